@@ -16,7 +16,8 @@ FROM fact_transactions f
 LEFT JOIN cards_hist k ON k.card_num = f.card_num AND f.trans_date BETWEEN k.effective_from AND k.effective_to
 LEFT JOIN terminals_hist t ON t.terminal_id = f.terminal AND f.trans_date BETWEEN t.effective_from AND t.effective_to
 LEFT JOIN accounts_hist a ON a.account = k.account AND f.trans_date BETWEEN a.effective_from AND a.effective_to
-LEFT JOIN clients_hist c ON c.client_id = a.client AND f.trans_date BETWEEN c.effective_from AND c.effective_to"""
+LEFT JOIN clients_hist c ON c.client_id = a.client AND f.trans_date BETWEEN c.effective_from AND c.effective_to
+WHERE f.trans_date IS NOT NULL"""
 
 # The rules read a table ``seen``: mart rows with their ``place`` in order, once per ``run`` that sees them.
 _NUMBERED = f"SELECT *, row_number() OVER () AS place FROM ({MART} ORDER BY ALL NULLS FIRST)"
