@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from nightledger import schemas
 from nightledger.queries import warehouse_sql
 from nightledger.replay.capture import CAPTURED_SCHEMAS
+from nightledger.sources.drop_folder import DropFolder
 from tests import workbooks
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
@@ -44,6 +47,25 @@ def write_capture(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def drop_folder_with(spark: SparkSession, parent: Path, files: Mapping[str, str | bytes]) -> DropFolder:
+    """The folders ``drop`` and ``archive`` under ``parent``, with ``files`` in the first."""
+    (parent / "drop").mkdir(exist_ok=True)
+    for name, content in files.items():
+        (parent / "drop" / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return DropFolder(spark, parent / "drop", parent / "archive")
+
+
+def file_names(folder: Path) -> list[str]:
+    return sorted(path.name for path in folder.rglob("*") if path.is_file())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which after an action on ``rows`` is the one that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _store(database, name: str, rows: pa.Table) -> None:
     database.register("given_rows", rows)
     database.execute(f"CREATE TABLE {name} AS SELECT * FROM given_rows")
