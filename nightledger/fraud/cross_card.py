@@ -37,7 +37,8 @@ def witnessed_transactions(mart: DataFrame, minutes: int = 60) -> DataFrame:
     latest_witness = f"""array_max(filter(sightings, other ->
         other.card_num != card_num AND other.terminal_city != terminal_city
         AND other.trans_date <= trans_date AND other.trans_date >= trans_date - {literal(reach)})).trans_date"""
-    candidates = uses.join(_sightings_in_reach(_contested(uses), minutes), ["client", "minute"])
+    contested = checkpointed(_contested(uses))
+    candidates = contested.join(_sightings_in_reach(contested, minutes), ["client", "minute"])
     return candidates.selectExpr(
         "client", "trans_id", "trans_date", "card_num", "terminal_city", f"{latest_witness} AS witness_dt"
     ).where("witness_dt IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +13,9 @@ from nightledger.functions.literals import literal
 from nightledger.functions.money import total
 from nightledger.functions.times import DAY, midnight
 from nightledger.operators.frames import aggregate, union_all
-from nightledger.operators.skew import reshuffled
-from nightledger.schemas import REPORT_SCHEMA
+from nightledger.operators.periods import HAS_DURATION
+from nightledger.operators.skew import join_splittably, rows_with_keys
+from nightledger.schemas import Histories
 from nightledger.storage.scratch import written
 
 
@@ -24,13 +25,13 @@ def rescreen(transactions: DataFrame, screening: Screening, entries: DataFrame)
     Only the cards that ever led to one of these passports go through the mart.
     """
     histories = screening.histories
-    holders = histories.clients.join(entries, "passport_num", "left_semi")
-    cards = written(cards_of(accounts_of(holders, histories), histories).select("card_num").distinct())
-    mart = build_mart(transactions.join(cards, "card_num", "left_semi"), histories._replace(clients=holders))
-    matches = mart.join(entries, "passport_num").where("trans_date > entry_dt")
+    holders = rows_with_keys(histories.clients, entries, "passport_num")
+    cards = written(cards_of(accounts_of(holders, histories), histories).select("card_num"))
+    mart = build_mart(rows_with_keys(transactions, cards, "card_num"), histories)
+    matches = join_splittably(mart, entries, "passport_num").where("trans_date > entry_dt")
     return aggregate(
         union_all([entries, matches]),
-        [reshuffled("passport_num"), "entry_dt"],
+        ["passport_num", "entry_dt"],
         "count(trans_date) AS transactions",
         "count(DISTINCT card_num) AS cards",
         f"{total('amt', where=f'oper_result = {literal(screening.settings.success)}')} AS success_amt",
@@ -45,10 +46,32 @@ def restate_report(
     """The report rows up to ``last_day`` whose number a load changes, with ``rows_before`` and ``rows_after``.
 
     The load added ``appended`` to the ``stored`` transactions and turned ``before`` into ``after``.
+    No rule looks beyond one card, so only the cards that the load touches are screened again.
     """
-    reported = f"trans_date < {literal(midnight(last_day) + DAY)}"
-    old = report_every_day(stored.where(reported), before)
-    new = report_every_day(stored.unionByName(appended).where(reported), after)
-    both = union_all([old.selectExpr("*", "true AS is_old"), new.selectExpr("*", "false AS is_old")])
+    end = midnight(last_day) + DAY
+    stored, late = (rows.where(f"trans_date < {literal(end)}") for rows in (stored, appended))
+    cards = written(union_all([late.select("card_num"), _cards_seen_otherwise(stored, before, after, end)]).distinct())
+    # Transactions without a card count as one card, which no join finds.
+    touched = written(union_all([rows_with_keys(stored, cards, "card_num"), stored.where("card_num IS NULL")]))
+    return _differences(report_every_day(touched, before), report_every_day(touched.unionByName(late), after))
+
+
+def _cards_seen_otherwise(stored: DataFrame, before: Screening, after: Screening, end: datetime) -> DataFrame:
+    """The cards that lead to a version or a listing that ``before`` and ``after`` disagree on before ``end``."""
+
+    def past(history: DataFrame) -> DataFrame:
+        started = history.where(f"{HAS_DURATION} AND effective_from < {literal(end)}")
+        return started.selectExpr("* EXCEPT (effective_to)", f"least(effective_to, {literal(end)}) AS effective_to")
+
+    changed = Histories(*(_differences(past(old), past(new)) for old, new in zip(before.histories, after.histories)))
+    listed = rows_with_keys(after.histories.clients, _differences(before.blacklist, after.blacklist), "passport_num")
+    accounts = union_all([changed.accounts, accounts_of(union_all([changed.clients, listed]), after.histories)])
+    at_terminals = rows_with_keys(stored, changed.terminals.selectExpr("terminal_id AS terminal"), "terminal")
+    return union_all([changed.cards, cards_of(accounts, after.histories), at_terminals]).select("card_num")
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that the two hold a different number of times, with both numbers."""
+    both = union_all([before.selectExpr("*", "true AS is_old"), after.selectExpr("*", "false AS is_old")])
     sizes = ("count_if(is_old) AS rows_before", "count_if(NOT is_old) AS rows_after")
-    return aggregate(both, REPORT_SCHEMA.fieldNames(), *sizes).where("rows_before != rows_after")
+    return aggregate(both, before.columns, *sizes).where("rows_before != rows_after")

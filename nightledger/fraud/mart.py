@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from nightledger.functions.literals import literal
 from nightledger.functions.text import full_name
 from nightledger.operators.periods import BOUNDS, join_as_of
-from nightledger.operators.skew import reshuffled
+from nightledger.operators.skew import rows_with_keys
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TRANSACTION_SCHEMA, Dimension, Histories
 
 # Sorting by all of these, nulls first, gives rows of the same second a fixed order.
@@ -66,11 +66,9 @@ def valid_since(histories: Histories, start: datetime) -> Histories:
 
 def accounts_of(clients: DataFrame, histories: Histories) -> DataFrame:
     """The account versions that belong to any ``client_id`` of ``clients``."""
-    owners = clients.selectExpr("client_id AS client").distinct().selectExpr(reshuffled("client"))
-    return histories.accounts.join(owners, "client", "left_semi")
+    return rows_with_keys(histories.accounts, clients.selectExpr("client_id AS client"), "client")
 
 
 def cards_of(accounts: DataFrame, histories: Histories) -> DataFrame:
     """The card versions that belong to any ``account`` of ``accounts``."""
-    numbers = accounts.select("account").distinct().selectExpr(reshuffled("account"))
-    return histories.cards.join(numbers, "account", "left_semi")
+    return rows_with_keys(histories.cards, accounts, "account")

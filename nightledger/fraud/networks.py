@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from nightledger.fraud.rules import Rule, Screening
 from nightledger.operators.frames import aggregate, union_all
 from nightledger.operators.graph import connected_components, nearest_seeds, shared_memberships, spread_from_seeds
-from nightledger.operators.skew import reshuffled
+from nightledger.operators.skew import join_splittably, rows_with_keys
 
 
 def client_groups(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every client with the ``group_id`` (its least client) and ``group_size`` of all it is linked to."""
     members = connected_components(_links(clients, accounts))
     groups = aggregate(members, ["component"], "min(member) AS group_id", "count(*) AS group_size")
-    linked = members.join(groups.selectExpr(reshuffled("component"), "group_id", "group_size"), "component")
+    linked = join_splittably(members, groups, "component")
     return (
         _members(clients)
         .join(linked, "member", "left")
@@ -26,8 +26,7 @@ def client_groups(clients: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def distance_to_blacklist(clients: DataFrame, accounts: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clients who ever held a listed passport or are linked to one who did, with the fewest links between."""
-    passports = blacklist.where("passport_num != ''").select("passport_num").distinct()
-    listed = clients.join(passports.selectExpr(reshuffled("passport_num")), "passport_num", "left_semi")
+    listed = rows_with_keys(clients, blacklist.where("passport_num != ''"), "passport_num")
     reached = nearest_seeds(_links(clients, accounts), _members(listed))
     return reached.selectExpr("member AS client_id", "hops", "seed AS nearest_listed")
 
@@ -49,8 +48,7 @@ def _links(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     personal = clients.selectExpr(
         "client_id AS member", "stack(2, 'passport', passport_num, 'phone', phone) AS (kind, value)"
     )
-    owned = accounts.selectExpr("client AS member", "'account' AS kind", "account AS value").join(
-        _members(clients).selectExpr(reshuffled("member")), "member", "left_semi"
-    )
-    held = union_all([personal, owned]).where("member IS NOT NULL AND value != ''")
-    return shared_memberships(held.selectExpr("member", "concat(kind, ':', value) AS token"))
+    owned = accounts.selectExpr("client AS member", "'account' AS kind", "account AS value")
+    held = union_all([personal, rows_with_keys(owned, _members(clients), "member")])
+    tokens = held.where("member IS NOT NULL AND value != ''").selectExpr("member", "concat(kind, ':', value) AS token")
+    return shared_memberships(tokens)

@@ -20,7 +20,7 @@ from nightledger.functions.times import MICROSECOND
 from nightledger.operators.frames import aggregate, descending, over, top_rows, union_all
 from nightledger.operators.periods import intersect_periods
 from nightledger.operators.sequences import UP_TO_HERE, slice_heavy_keys
-from nightledger.operators.skew import HeavyKeys, find_heavy_keys, reshuffled
+from nightledger.operators.skew import HeavyKeys, find_heavy_keys, rows_with_keys, unpartitioned
 from nightledger.schemas import Histories
 
 GUESSING_RUN = 4
@@ -105,7 +105,7 @@ class Screening:
         if set(rules) == {Rule.AMOUNT_GUESSING}:
             transactions = transactions.where(self.settings.is_withdrawal)
         elif set(rules) <= set(DOCUMENT_RULES):
-            transactions = transactions.join(self._cards_at_risk(transactions, rules), "card_num", "left_semi")
+            transactions = rows_with_keys(transactions, self._cards_at_risk(transactions, rules), "card_num")
         return as_hits(self.judge(transactions, rules), rules)
 
     def latest_guesses(self, transactions: DataFrame) -> DataFrame:
@@ -128,12 +128,12 @@ class Screening:
         if Rule.EXPIRED_PASSPORT in rules:
             doubtful_clients.append(clients.where(F.col("passport_valid_to") <= last_day))
         if Rule.BLACKLISTED_PASSPORT in rules:
-            doubtful_clients.append(clients.join(self._entries(), "passport_num", "left_semi"))
+            doubtful_clients.append(rows_with_keys(clients, self._entries(), "passport_num"))
         if Rule.EXPIRED_CONTRACT in rules:
             doubtful_accounts.append(accounts.where(F.col("valid_to") <= last_day))
         if doubtful_clients:
             doubtful_accounts.append(accounts_of(union_all(doubtful_clients), self.histories))
-        return cards_of(union_all(doubtful_accounts), self.histories).select("card_num")
+        return cards_of(union_all(doubtful_accounts), self.histories)
 
     def _with_evidence(
         self, transactions: DataFrame, histories: Histories, rules: Collection[Rule], heavy_cards: HeavyKeys | None
@@ -197,12 +197,12 @@ def _with_listings(clients: DataFrame, entries: DataFrame) -> DataFrame:
     )
     in_order = (["passport_num"], ["effective_from"])
     steps = aggregate(changes, ["passport_num", "effective_from"], "sum(added) AS added").selectExpr(
-        reshuffled("passport_num"),
+        "passport_num",
         "effective_from",
         f"coalesce(lead(effective_from) {over(*in_order)} - {tick}, {literal(datetime.max)}) AS effective_to",
         f"sum(added) {over(*in_order, UP_TO_HERE)} AS listings",
     )
-    return intersect_periods(clients, steps, "passport_num", "left")
+    return intersect_periods(clients, unpartitioned(steps, "passport_num"), "passport_num", "left")
 
 
 def as_hits(judged: DataFrame, rules: Collection[Rule]) -> DataFrame:

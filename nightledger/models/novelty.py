@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.fraud.rules import ALL_RULES, Screening
 from nightledger.operators.frames import aggregate, top_rows
-from nightledger.operators.skew import reshuffled
+from nightledger.operators.skew import join_splittably
 from nightledger.storage.scratch import checkpointed
 
 # Respects in which a transaction falls into one of four classes, numbered from 0.
@@ -61,9 +61,8 @@ def _surprises(uses: DataFrame) -> DataFrame:
     usual_mean = (overall.amt_sum or 0) / max(overall.uses, 1)
     usual_square = (overall.amt_squares or 0) / max(overall.uses, 1)
 
-    cards = aggregate(uses, ["card_num"], *tallies).selectExpr(reshuffled("card_num"), "* EXCEPT (card_num)")
+    cards = aggregate(uses, ["card_num"], *tallies)
     visits = aggregate(uses, ["card_num", "terminal_city"], "count(*) AS visits")
-    visits = visits.selectExpr(reshuffled("card_num"), "terminal_city", "visits")
     others = f"(uses - 1 + {_PRIOR_ROWS})"
     mean = f"(amt_sum - log_amt + {_PRIOR_ROWS} * {usual_mean}D) / {others}"
     variance = f"(amt_squares - log_amt * log_amt + {_PRIOR_ROWS} * {usual_square}D) / {others} - pow({mean}, 2)"
@@ -76,5 +75,5 @@ def _surprises(uses: DataFrame) -> DataFrame:
         shares = ", ".join(f"{(count + 1) / (overall.uses + _CLASS_COUNT)}D" for count in overall[f"{respect}_uses"])
         likelihood = f"({respect}_uses[{respect}] - 1 + {_PRIOR_ROWS} * array({shares})[{respect}]) / {others}"
         columns.append(f"-ln({likelihood}) AS {respect}_surprise")
-    joined = uses.join(cards, "card_num").join(visits, ["card_num", "terminal_city"], "left")
+    joined = join_splittably(join_splittably(uses, cards, "card_num"), visits, ["card_num", "terminal_city"], "left")
     return joined.selectExpr(*uses.columns, *columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightledger.operators.frames import over, top_rows, union_all
-from nightledger.operators.skew import find_heavy_keys, reshuffled
+from nightledger.operators.skew import find_heavy_keys, rows_with_keys
 from nightledger.storage.scratch import checkpointed
 
 
@@ -39,8 +39,7 @@ def stored_matches(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     With a batch that is small enough to broadcast, ``stored`` is scanned and never shuffled.
     """
-    matches = stored.join(batch.select(key).distinct().selectExpr(reshuffled(key)), key, "left_semi")
-    return matches.selectExpr(*(reshuffled(name) if name == key else name for name in stored.columns)).distinct()
+    return rows_with_keys(stored, batch, key).distinct()
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.operators import graph_tasks
 from nightledger.operators.frames import aggregate, union_all
-from nightledger.operators.skew import reshuffled, rows_per_task
+from nightledger.operators.skew import join_splittably, rows_per_task
 from nightledger.storage.scratch import checkpointed, written
 
 cloudpickle.register_pickle_by_value(graph_tasks)
@@ -22,8 +22,7 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 def shared_memberships(memberships: DataFrame) -> DataFrame:
     """The distinct memberships of tokens with several members, each with its token's least member as ``anchor``."""
     tokens = aggregate(memberships, ["token"], "min(member) AS anchor", "max(member) AS last")
-    shared = tokens.where("anchor != last").selectExpr(reshuffled("token"), "anchor")
-    return checkpointed(memberships.join(shared, "token").distinct())
+    return checkpointed(join_splittably(memberships, tokens.where("anchor != last").drop("last"), "token").distinct())
 
 
 def connected_components(shared: DataFrame) -> DataFrame:
@@ -35,8 +34,8 @@ def connected_components(shared: DataFrame) -> DataFrame:
     """
     edges = shared.where("member != anchor").selectExpr("member AS a", "anchor AS b")
     merges = []
-    for attempt in itertools.count():
-        ranked = edges.selectExpr(f"xxhash64({attempt}, a) AS a_priority", "a", f"xxhash64({attempt}, b) AS b_priority", "b")
+    for seed in itertools.count():
+        ranked = edges.selectExpr(f"xxhash64({seed}, a) AS a_priority", "a", f"xxhash64({seed}, b) AS b_priority", "b")
         proposals = ranked.mapInArrow(graph_tasks.local_leaders, "node string, priority bigint, leader string")
         merges.append(checkpointed(aggregate(proposals, ["node"], "min(struct(priority, leader)).leader AS leader")))
         edges = checkpointed(_contract(edges, merges[-1]))
@@ -62,15 +61,12 @@ def nearest_seeds(shared: DataFrame, seeds: DataFrame) -> DataFrame:
     A component whose size is checked to fit a task is searched there, whatever its length. Larger
     ones are searched by the whole cluster, one hop at a time.
     """
-    starts = seeds.select("member").distinct().selectExpr(reshuffled("member"))
-    placed = checkpointed(
-        shared.join(connected_components(shared), "member")
-        .join(starts.selectExpr("member", "true AS listed"), "member", "left")
-        .selectExpr("component", "member", "token", "listed IS NOT NULL AS is_seed")
-    )
+    starts = seeds.select("member").distinct()
+    members = connected_components(shared).join(starts.selectExpr("member", "true AS is_seed"), "member", "left")
+    placed = checkpointed(join_splittably(shared.drop("anchor"), members, "member"))
     components = aggregate(placed, ["component"], "count(*) AS size", "bool_or(is_seed) AS seeded").where("seeded")
-    sizes = components.selectExpr(reshuffled("component"), f"size <= {rows_per_task(shared)} AS fits")
-    reachable = checkpointed(placed.join(sizes, "component"))
+    sizes = components.selectExpr("component", f"size <= {rows_per_task(shared)} AS fits")
+    reachable = checkpointed(join_splittably(placed, sizes, "component"))
     searched = reachable.where("fits").groupBy("component")
     in_tasks = searched.applyInArrow(graph_tasks.search_component, "member string, hops int, seed string")
     return union_all(
@@ -86,9 +82,8 @@ def _search_by_hops(memberships: DataFrame) -> list[DataFrame]:
     """The members at each distance from 1 on. A level's neighbours lie in it, or one level nearer or farther."""
     levels = [memberships.where("is_seed").selectExpr("member", "0 AS hops", "member AS seed").distinct()]
     while not levels[-1].isEmpty():
-        frontier = levels[-1].selectExpr(reshuffled("member"), "seed")
-        tokens = aggregate(memberships.join(frontier, "member"), ["token"], "min(seed) AS seed")
-        touched = memberships.join(tokens.selectExpr(reshuffled("token"), "seed"), "token")
+        tokens = aggregate(join_splittably(memberships, levels[-1], "member"), ["token"], "min(seed) AS seed")
+        touched = join_splittably(memberships, tokens, "token")
         neighbours = aggregate(touched, ["member"], f"{len(levels)} AS hops", "min(seed) AS seed")
         levels.append(written(neighbours.join(union_all(levels[-2:]), "member", "left_anti")))
     return levels[1:]
@@ -112,8 +107,8 @@ def spread_from_seeds(edges: DataFrame, seeds: DataFrame, steps: int, damping: f
     for step in range(steps):
         here, there = sides if step % 2 == 0 else reversed(sides)
         scores = checkpointed(_totals(union_all([nodes, scores])))
-        shares = scores.where("wave > 0").selectExpr(f"concat(node, '') AS {here}", f"{damping}D * wave / degree AS wave")
-        arriving = edges.join(shares, here).selectExpr(f"'{there}' AS side", f"{there} AS node", "wave")
+        shares = scores.where("wave > 0").selectExpr(f"node AS {here}", f"{damping}D * wave / degree AS wave")
+        arriving = join_splittably(edges, shares, here).selectExpr(f"'{there}' AS side", f"{there} AS node", "wave")
         resting = scores.selectExpr("side", "node", f"settled + {1 - damping}D * wave AS settled")
         scores = union_all([resting, arriving])
     return _totals(union_all([nodes, scores])).selectExpr("side", "node", "settled + wave AS score")

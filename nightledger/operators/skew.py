@@ -6,9 +6,11 @@ them. Both paths are exact, so which keys count as heavy changes the speed and n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.functions.literals import is_one_of
 from nightledger.operators.frames import aggregate
@@ -53,11 +55,22 @@ def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
     return HeavyKeys(key, tuple(row.hash for row in largest), largest[0].size if largest else 0)
 
 
-def reshuffled(key: str) -> str:
-    """A text column under its own name, but no longer known to Spark as the key it is partitioned by.
+def join_splittably(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose heavy keys adaptive execution can split. The first of ``keys`` is text.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
-    nothing afterwards relies on the join's partitioning. Use this between such a join and a
-    grouping on the same key.
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing afterwards
+    relies on the join's partitioning. A plain join next to a grouping or another join on the same
+    key shares their shuffle instead, and so leaves a heavy key in one task.
     """
-    return f"concat({key}, '') AS {key}"
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return unpartitioned(unpartitioned(rows, keys[0]).join(unpartitioned(summary, keys[0]), keys, how), keys[0])
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose text ``key`` occurs in ``wanted``. Either side may have heavy keys."""
+    return join_splittably(rows, wanted.select(key).distinct(), key, "left_semi").selectExpr(*rows.columns)
+
+
+def unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but Spark no longer knows them to be partitioned by ``key``."""
+    return rows.withColumn(key, F.expr(f"concat({key}, '')"))

@@ -10,7 +10,7 @@ from nightledger.functions.text import strip
 from nightledger.operators.frames import aggregate, over, union_all
 from nightledger.operators.periods import BOUNDS, HAS_DURATION, IS_LIVE, IS_OPEN
 from nightledger.operators.sequences import BEFORE_HERE, UP_TO_HERE, slice_heavy_keys, with_running
-from nightledger.operators.skew import find_heavy_keys, reshuffled
+from nightledger.operators.skew import find_heavy_keys, join_splittably
 from nightledger.schemas import DIMENSIONS, TEXT, Dimension, Histories
 from nightledger.storage.scratch import checkpointed
 
@@ -70,7 +70,7 @@ def list_changes(stored: Histories, merged: Histories) -> DataFrame:
         "changed_at IS NOT NULL AND deleted_flg IS NOT NULL AND was_stored IS NULL"
     )
     firsts = aggregate(after, _KEY, "min(effective_from) AS first_at")
-    return added.join(firsts.selectExpr("history", reshuffled("business_key"), "first_at"), _KEY).selectExpr(
+    return join_splittably(added, firsts, _KEY).selectExpr(
         *_KEY,
         "changed_at",
         """CASE WHEN deleted_flg THEN 'delete'

@@ -12,7 +12,7 @@ from nightledger.functions.money import total
 from nightledger.operators.appending import stored_matches
 from nightledger.operators.frames import aggregate, union_all
 from nightledger.operators.periods import BOUNDS, join_as_of
-from nightledger.operators.skew import reshuffled
+from nightledger.operators.skew import join_splittably, unpartitioned
 from nightledger.schemas import TRANSACTION_SCHEMA, Dimension, Histories
 from nightledger.storage.scratch import checkpointed
 
@@ -40,8 +40,8 @@ def unresolved_links(transactions: DataFrame, histories: Histories) -> DataFrame
     # A deleted version may overlap an undeleted one, and then the link is sound.
     broken = join_as_of(doubtful, versions.where("NOT deleted_flg"), "target", "trans_date", "left_anti")
     per_key = aggregate(
-        broken,
-        ["to_date(trans_date) AS trans_day", "link", reshuffled("target"), "deleted"],
+        unpartitioned(broken, "target"),
+        ["to_date(trans_date) AS trans_day", "link", "target", "deleted"],
         "count(*) AS transactions",
         "sum(amt) AS amt",
     )
@@ -67,10 +67,9 @@ def classify_arrivals(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The staged rows, each with its ``arrival``: no_id, new, resent or conflicting."""
     content = f"struct({', '.join(TRANSACTION_SCHEMA.fieldNames())}) AS content"
     twins = checkpointed(stored_matches(staged, stored, "trans_id"))
-    stored_ids = twins.select("trans_id").distinct().selectExpr(reshuffled("trans_id"), "true AS id_stored")
+    stored_ids = twins.select("trans_id").distinct().selectExpr("trans_id", "true AS id_stored")
     return (
-        staged.selectExpr("*", content)
-        .join(stored_ids, "trans_id", "left")
+        join_splittably(staged.selectExpr("*", content), stored_ids, "trans_id", "left")
         .join(twins.selectExpr(content, "true AS row_stored"), "content", "left")
         .selectExpr(
             *staged.columns,
