@@ -38,7 +38,7 @@ LINKS: tuple[tuple[Dimension, str, tuple[str, ...]], ...] = (
     (CARDS, "card_num", ("account",)),
     (TERMINALS, "terminal", ("terminal_city",)),
     (ACCOUNTS, "account", ("client", "valid_to")),
-    (CLIENTS, "client", ("last_name", "first_name", "patronymic", "passport_num", "passport_valid_to", "phone")),
+    (CLIENTS, "client", (f"{full_name()} AS fio", "passport_num", "passport_valid_to", "phone")),
 )
 
 
@@ -56,7 +56,9 @@ def build_mart(transactions: DataFrame, histories: Histories) -> DataFrame:
         versions = history.selectExpr(f"{dimension.key} AS {link}", *attributes, *added, *BOUNDS)
         rows = join_as_of(rows, versions, link, "trans_date")
         carried += added
-    return rows.selectExpr(*(f"{full_name()} AS fio" if name == "fio" else name for name in MART_COLUMNS), *carried)
+    # Without a client, only the spaces between the three names are left.
+    columns = ("coalesce(fio, '  ') AS fio" if column == "fio" else column for column in MART_COLUMNS)
+    return rows.selectExpr(*columns, *carried)
 
 
 def valid_since(histories: Histories, start: datetime) -> Histories:

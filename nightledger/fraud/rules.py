@@ -10,6 +10,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Enum
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,12 @@ from nightledger.operators.periods import intersect_periods
 from nightledger.operators.sequences import UP_TO_HERE, slice_heavy_keys
 from nightledger.operators.skew import HeavyKeys, find_heavy_keys, rows_with_keys, unpartitioned
 from nightledger.schemas import Histories
+from nightledger.storage.scratch import written
 
 GUESSING_RUN = 4
 
+_HOLDER = ("passport_num", "fio", "phone")
+
 
 class Rule(Enum):
     """A fraud rule: its label in the report, spelled as readers expect it, and its count column."""
@@ -82,11 +87,11 @@ class Screening:
         """
         histories = self.histories
         if Rule.BLACKLISTED_PASSPORT in rules:
-            histories = histories._replace(clients=_with_listings(histories.clients, self._entries()))
+            histories = histories._replace(clients=self._clients_with_listings)
         if set(rules) <= set(DOCUMENT_RULES):
             mart = build_mart(transactions, histories)
         else:
-            mart = self._with_evidence(transactions, histories, rules, heavy_cards)
+            mart = self._mart_with_evidence(transactions, histories, Rule.AMOUNT_GUESSING in rules, heavy_cards)
         counts = {
             Rule.EXPIRED_PASSPORT: "if(trans_date > passport_valid_to, 1L, 0L)",
             Rule.BLACKLISTED_PASSPORT: "coalesce(listings, 0L)",
@@ -115,6 +120,11 @@ class Screening:
         rules = [Rule.AMOUNT_GUESSING]
         return as_hits(self.judge(latest, rules, HeavyKeys("card_num")), rules).where("superseded_on IS NULL")
 
+    @cached_property
+    def _clients_with_listings(self) -> DataFrame:
+        """Written out, because Spark would take the result of a join to be too large to broadcast."""
+        return written(_with_listings(self.histories.clients, self._entries()))
+
     def _entries(self) -> DataFrame:
         if self.blacklist is None:
             raise ValueError("the blacklist rule needs a blacklist")
@@ -135,25 +145,26 @@ class Screening:
             doubtful_accounts.append(accounts_of(union_all(doubtful_clients), self.histories))
         return cards_of(union_all(doubtful_accounts), self.histories)
 
-    def _with_evidence(
-        self, transactions: DataFrame, histories: Histories, rules: Collection[Rule], heavy_cards: HeavyKeys | None
+    def _mart_with_evidence(
+        self, transactions: DataFrame, histories: Histories, with_guessing: bool, heavy_cards: HeavyKeys | None
     ) -> DataFrame:
         dated = transactions.where("trans_date IS NOT NULL")
         if heavy_cards is None:
             heavy_cards = find_heavy_keys(dated, "card_num")
-        if Rule.AMOUNT_GUESSING in rules:
-            behind, lane = GUESSING_RUN - 1, self.settings.is_withdrawal
-        else:
-            behind, lane = 1, None
+        behind, lane = (GUESSING_RUN - 1, self.settings.is_withdrawal) if with_guessing else (1, None)
         mart = build_mart(slice_heavy_keys(dated, heavy_cards, TRANSACTION_ORDER, behind, lane), histories)
-        # Card numbers share their first digits, so a leading hash makes the sort compare far fewer rows.
-        mart = mart.selectExpr("*", "xxhash64(card_num, slice) AS sequence")
-        sequence = ["sequence", "card_num", "slice"]
-        if Rule.DIFFERENT_CITIES in rules:
-            mart = mart.selectExpr("*", _move_evidence(over(sequence, MART_COLUMNS)))
-        if Rule.AMOUNT_GUESSING in rules:
-            mart = mart.selectExpr("*", *_guessing_evidence(over([*sequence, lane], MART_COLUMNS), self.settings))
-        return mart.where("NOT borrowed").drop("sequence", "slice", "borrowed")
+
+        # Card numbers share their first digits, so a leading hash spares the sort most row comparisons.
+        uses = over(["sequence", "card_num", "slice"], MART_COLUMNS)
+        moved_since = f"if(terminal_city != lag(terminal_city) {uses}, lag(trans_date) {uses}, NULL) AS moved_since"
+        neighbours = _neighbouring_withdrawals(uses, self.settings) if with_guessing else []
+        evidence = _guessing_evidence(self.settings) if with_guessing else []
+        return (
+            mart.selectExpr("*", "xxhash64(card_num, slice) AS sequence")
+            .selectExpr("*", moved_since, *neighbours)
+            .where("NOT borrowed")
+            .selectExpr(*mart.drop("slice", "borrowed").columns, "moved_since", *evidence)
+        )
 
 
 def within(since: str, limit: timedelta) -> str:
@@ -161,28 +172,33 @@ def within(since: str, limit: timedelta) -> str:
     return f"trans_date <= {since} + {literal(limit)}"
 
 
-def _move_evidence(uses: str) -> str:
-    return f"if(terminal_city != lag(terminal_city) {uses}, lag(trans_date) {uses}, NULL) AS moved_since"
+def _neighbouring_withdrawals(uses: str, settings: RuleSettings) -> list[str]:
+    """Skipping the other operations as nulls lets the guessing rule share the city rule's sort."""
+    attempt = f"if({settings.is_withdrawal}, struct(trans_date, amt, oper_result, {', '.join(_HOLDER)}), NULL)"
+    return [
+        *(f"lag({attempt}, {step}) IGNORE NULLS {uses} AS earlier_{step}" for step in range(1, GUESSING_RUN)),
+        f"lead(if({settings.is_withdrawal}, trans_date, NULL)) IGNORE NULLS {uses} AS next_withdrawal_at",
+    ]
 
 
-def _guessing_evidence(withdrawals: str, settings: RuleSettings) -> list[str]:
+def _guessing_evidence(settings: RuleSettings) -> list[str]:
     def run(column: str) -> list[str]:
         """The column's values in this withdrawal and the three before it, newest first."""
-        return [column, *(f"lag({column}, {step}) {withdrawals}" for step in range(1, GUESSING_RUN))]
+        return [column, *(f"earlier_{step}.{column}" for step in range(1, GUESSING_RUN))]
 
-    amounts, results = run("amt"), run("oper_result")
+    results = run("oper_result")
     # The oldest attempt only sets the starting amount. Its result does not matter.
     completes_run = [
         settings.is_withdrawal,
         f"{results[0]} = {literal(settings.success)}",
         *(f"{result} = {literal(settings.reject)}" for result in results[1:-1]),
-        *(f"{newer} < {older}" for newer, older in zip(amounts, amounts[1:])),
+        *(f"{newer} < {older}" for newer, older in pairwise(run("amt"))),
     ]
-    holder = ", ".join(f"greatest({', '.join(run(column))}) AS {column}" for column in ("passport_num", "fio", "phone"))
+    holder = ", ".join(f"greatest({', '.join(run(column))}) AS {column}" for column in _HOLDER)
     return [
         f"if({' AND '.join(completes_run)}, {run('trans_date')[-1]}, NULL) AS guessing_since",
         f"struct({holder}) AS guessing_holder",
-        f"to_date(lead(trans_date) {withdrawals}) AS next_withdrawal_on",
+        "to_date(next_withdrawal_at) AS next_withdrawal_on",
     ]
 
 
@@ -214,7 +230,7 @@ def as_hits(judged: DataFrame, rules: Collection[Rule]) -> DataFrame:
         outcomes.append(f"""struct(
             {literal(rule.label)} AS event_type,
             {rule.column} AS hits,
-            {"guessing_holder" if guessing else "struct(passport_num, fio, phone)"} AS holder,
+            {"guessing_holder" if guessing else f"struct({', '.join(_HOLDER)})"} AS holder,
             {began_at.get(rule, "trans_date")} AS began_at,
             {"next_withdrawal_on" if guessing else "CAST(NULL AS DATE)"} AS superseded_on)""")
     return (

@@ -31,7 +31,8 @@ def split_fields(line: str) -> str:
 
     Unlike ``from_csv``, this keeps the number of fields, so an empty surplus field shows.
     """
-    fields = f"""regexp_extract_all(concat({line}, ';'), '((?:"{_BETWEEN_QUOTES}")?+[^;]*+);', 1)"""
+    around_quotes = f"""regexp_extract_all(concat({line}, ';'), '((?:"{_BETWEEN_QUOTES}")?+[^;]*+);', 1)"""
+    fields = f"""if(contains({line}, '"'), {around_quotes}, split({line}, ';'))"""
     unquoted = f"""replace(regexp_replace(field, '^"({_BETWEEN_QUOTES})"', '$1'), '""', '"')"""
     return f"""transform({fields}, field -> CASE
         WHEN field IN ('', '""') THEN NULL

@@ -90,30 +90,39 @@ def _search_by_hops(memberships: DataFrame) -> list[DataFrame]:
 
 
 def spread_from_seeds(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Personalised PageRank after exactly ``steps`` steps, on a graph of two sides.
+    """Personalised PageRank after exactly ``steps`` steps, one or more, on a graph of two sides.
 
     ``edges`` has two columns of node names, one per side; repeats count once. ``seeds`` names nodes
     of the first side, which start with equal shares of 1. Returns (side, node, score) for all nodes.
 
-    The score is a sum of *waves*: what is left of the seeds' shares after 0, 1, 2… steps. A wave
-    lies on one side only, so each step sends it along one direction of the edges, not both.
+    A side's scores depend only on the other side's scores of the step before. Each pass over the
+    edges therefore goes one way and carries two consecutive steps, which halves the work. The
+    passes form one plan, so the edges are shuffled once per side and not once per step.
     """
     sides = edges.columns
     edges = written(edges.distinct())
-    ends = edges.selectExpr(f"stack(2, '{sides[0]}', {sides[0]}, '{sides[1]}', {sides[1]}) AS (side, node)")
-    nodes = written(aggregate(ends, ["side", "node"], "count(*) AS degree"))
-    starts = checkpointed(nodes.where(f"side = '{sides[0]}'").join(seeds.toDF("node").distinct(), "node", "left_semi"))
-    scores = starts.selectExpr("side", "node", f"1D / {max(starts.count(), 1)} AS wave", "0D AS settled")
-    for step in range(steps):
-        here, there = sides if step % 2 == 0 else reversed(sides)
-        scores = checkpointed(_totals(union_all([nodes, scores])))
-        shares = scores.where("wave > 0").selectExpr(f"node AS {here}", f"{damping}D * wave / degree AS wave")
-        arriving = join_splittably(edges, shares, here).selectExpr(f"'{there}' AS side", f"{there} AS node", "wave")
-        resting = scores.selectExpr("side", "node", f"settled + {1 - damping}D * wave AS settled")
-        scores = union_all([resting, arriving])
-    return _totals(union_all([nodes, scores])).selectExpr("side", "node", "settled + wave AS score")
-
-
-def _totals(scores: DataFrame) -> DataFrame:
-    sums = (f"coalesce(sum({column}), 0) AS {column}" for column in ("degree", "wave", "settled"))
-    return aggregate(scores, ["side", "node"], *sums)
+    starts = written(seeds.toDF(sides[0]).distinct().selectExpr("*", "true AS is_seed"))
+    first_side = checkpointed(aggregate(edges, sides[:1], "count(*) AS degree").join(starts, sides[0], "left"))
+    base = f"if(is_seed, 1D / {max(first_side.where('is_seed').count(), 1)}, 0D)"
+
+    def step_from(scores: DataFrame, here: str, there: str) -> DataFrame:
+        shares = scores.selectExpr(here, "score / degree AS share", "next_score / degree AS next_share")
+        sums = ("count(*) AS degree", "sum(share) AS received", "sum(next_share) AS next_received")
+        nodes = aggregate(join_splittably(edges, shares, here), [there], *sums)
+        nodes = nodes.join(starts, there, "left") if there == sides[0] else nodes.selectExpr("*", "false AS is_seed")
+        updated = f"{1 - damping}D * {base} + {damping}D * {{}}"
+        return nodes.selectExpr(
+            there, "degree", f"{updated.format('received')} AS score", f"{updated.format('next_received')} AS next_score"
+        )
+
+    scores = first_side.selectExpr("*", f"{base} AS score", f"{1 - damping}D * {base} AS next_score")
+    here, there = sides
+    for _ in range(steps - 1):
+        scores, here, there = step_from(scores, here, there), there, here
+    scores = checkpointed(scores)
+    return union_all(
+        [
+            scores.selectExpr(f"'{here}' AS side", f"{here} AS node", "next_score AS score"),
+            step_from(scores, here, there).selectExpr(f"'{there}' AS side", f"{there} AS node", "score"),
+        ]
+    )

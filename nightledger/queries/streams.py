@@ -85,7 +85,7 @@ def stream_blacklist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blacklist alerts from a stream of transactions and a stream of entries, whichever side comes first."""
     sandbox = Sandbox(Capture(spark, data_dir))
     capture, table = sandbox.capture, _alert_table(sandbox)
-    entries = Arrivals(capture.blacklist, "entry_dt", sandbox.path("entry_inbox"), len(_IN_ORDER))
+    entries = Arrivals(capture.blacklist, "entry_dt", len(_IN_ORDER))
     for stream, wave in zip(_transaction_waves(sandbox, _IN_ORDER), reversed(_IN_ORDER)):
         entries.deliver(wave)
         alerts.start_blacklist_alerts(
@@ -122,7 +122,7 @@ def _behaviour_alerts(sandbox: Sandbox, rule: Rule) -> DataFrame:
 
 def _transaction_waves(sandbox: Sandbox, order: Sequence[int]) -> Iterator[DataFrame]:
     """Deliver the stored transactions wave by wave, yielding their stream after each."""
-    arrivals = Arrivals(sandbox.capture.transactions, "trans_date", sandbox.path("inbox"), len(order))
+    arrivals = Arrivals(sandbox.capture.transactions, "trans_date", len(order))
     for wave in order:
         arrivals.deliver(wave)
         yield arrivals.stream()

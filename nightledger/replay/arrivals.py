@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from nightledger.functions.times import SECOND, period_number
+from nightledger.session import run_together
 from nightledger.storage.folders import Folder
+from nightledger.storage.scratch import scratch_path
 
 
 class Arrivals:
@@ -14,17 +18,24 @@ class Arrivals:
     Rows of the same time share a wave, and rows without a time come in wave 0.
     """
 
-    def __init__(self, rows: DataFrame, moment: str, inbox: str, waves: int) -> None:
+    def __init__(self, rows: DataFrame, moment: str, waves: int) -> None:
+        spark = rows.sparkSession
+        self._reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        self._folder = Folder(spark, scratch_path(spark, "arrivals"))
+        self._folder.make("inbox")
+
         second = period_number(moment, SECOND)
         shares = ", ".join(f"{wave / waves}D" for wave in range(1, waves))
         cuts = rows.selectExpr(f"percentile_approx({second}, array({shares}), 100)").first()[0] or []
-        self._wave = " + ".join(["0", *(f"if({second} > {cut}L, 1, 0)" for cut in cuts)])
-        self._rows = rows
-        self._inbox = inbox
-        Folder(rows.sparkSession, inbox).make()
+        wave_of_row = " + ".join(["0", *(f"if({second} > {cut}L, 1, 0)" for cut in cuts)])
+
+        def prepare(wave: int) -> None:
+            rows.where(f"{wave_of_row} = {wave}").write.parquet(f"{self._folder.uri}/waiting/{wave}")
+
+        run_together(spark, [partial(prepare, wave) for wave in range(waves)])
 
     def deliver(self, wave: int) -> None:
-        self._rows.where(f"{self._wave} = {wave}").write.parquet(self._inbox, mode="append")
+        self._folder.rename(f"waiting/{wave}", f"inbox/{wave}")
 
     def stream(self) -> DataFrame:
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
+        return self._reader.parquet(f"{self._folder.uri}/inbox")

@@ -73,8 +73,8 @@ class Capture:
         """What ``DropFolder.read`` would return, without making the files."""
         if feed.kind == CSV:
             return self.read(DROP_LINES).selectExpr("file_name", "array(line_no) AS position", "line")
-        # Workbooks are compressed, so few bytes are much work.
-        return self.read(DROP_WORKBOOKS).hint("rebalance")
+        # Workbooks are compressed, so dividing them by size would give too few tasks.
+        return self.read(DROP_WORKBOOKS).repartition(self.spark.sparkContext.defaultParallelism, "file_name")
 
     def staged(self, feed: Feed) -> DataFrame:
         """The rows that the run would stage from a feed."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import itertools
 import posixpath
-import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -30,7 +30,7 @@ _RECORD = pa.struct(
     }
 )
 _RECORDS_PER_BATCH = 10_000
-_CELL_ADDRESS = re.compile("([A-Z]{1,3})[0-9]+")
+_MOST_COLUMNS = 16_384
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -105,35 +105,40 @@ def _find_parts(workbook: zipfile.ZipFile) -> tuple[str, str | None]:
 
 
 def _elements(workbook: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+    """A part's elements of one name, in whatever namespace, without holding the whole part in memory."""
+    ending = "}" + name
     with workbook.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if _name_of(element) == name:
+            if element.tag.endswith(ending):
                 yield element
                 element.clear()
 
 
 def _cell_text(cell: Element, shared: list[str]) -> str | None:
     for child in cell:
-        if _name_of(child) == "is":
+        if child.tag.endswith("}is"):
             return _text_of(child)
-        if _name_of(child) == "v" and child.text is not None:
+        if child.tag.endswith("}v") and child.text is not None:
             return shared[int(child.text)] if cell.get("t") == "s" else child.text
     return None
 
 
 def _text_of(item: Element) -> str:
     """A string's own text and that of its formatted runs, without phonetic hints."""
-    if _name_of(item) == "t":
-        return item.text or ""
-    return "".join(_text_of(child) for child in item if _name_of(child) in ("t", "r"))
-
-
-def _name_of(element: Element) -> str:
-    return element.tag.rpartition("}")[2]
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += _text_of(child)
+    return text
 
 
 def _column_of(address: str) -> int:
-    match = _CELL_ADDRESS.fullmatch(address)
-    if match is None:
+    """The column of an address such as ``B7``, counted from 0."""
+    number = 0
+    for letter in address.rstrip(string.digits):
+        number = 26 * number + string.ascii_uppercase.index(letter) + 1
+    if not 1 <= number <= _MOST_COLUMNS:
         raise ValueError(f"bad cell address {address}")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(match[1]))) - 1
+    return number - 1

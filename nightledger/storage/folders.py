@@ -24,5 +24,9 @@ class Folder:
         entries = self._files.listStatus(self._path_of(f"{self.uri}/{inside}"))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._path_of(f"{self.uri}/{name}"), self._path_of(f"{self.uri}/{new_name}")):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.uri}")
+
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._path_of(f"{self.uri}/{name}"))
