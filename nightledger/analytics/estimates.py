@@ -6,8 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from nightledger.operators.frames import aggregate
+from nightledger.operators.frames import aggregate, local_frame, union_all
 from nightledger.operators.periods import BOUNDS, join_as_of
+from nightledger.schemas import TEXT, schema_of
 
 # 2^14 registers: a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -20,7 +21,7 @@ _MERGE_GROUP = "spark_partition_id() div 256 AS merge_group"
 def card_sketches(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the cards used in each city on each day."""
     uses = transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL")
-    cities = terminals.where("terminal_city IS NOT NULL").selectExpr("terminal_id AS terminal", "terminal_city", *BOUNDS)
+    cities = terminals.selectExpr("terminal_id AS terminal", "terminal_city", *BOUNDS).dropna()
     return aggregate(
         join_as_of(uses, cities, "terminal", "trans_date", "inner"),
         ["terminal_city", "to_date(trans_date) AS trans_day"],
@@ -62,17 +63,18 @@ def frequent_rejects(transactions: DataFrame, share: float = 0.002) -> DataFrame
     # The sketch's counts err by less than 3.5 / tracked of the rows, a fifth of the share.
     tracked = math.ceil(17.5 / share)
     kinds = {"card": "card_num", "terminal": "terminal"}
-    rejected = transactions.where("oper_result = 'reject'").selectExpr(*kinds.values(), _MERGE_GROUP)
+    # Spark cannot combine zero sketches, so one row without a result is always there.
+    blank = local_frame(transactions.sparkSession, [(None,)], schema_of(oper_result=TEXT))
     partial = aggregate(
-        rejected,
+        union_all([transactions.where("oper_result = 'reject'"), blank]).selectExpr("*", _MERGE_GROUP),
         ["merge_group"],
-        "count(*) AS all_rejects",
+        "count(oper_result) AS all_rejects",
         *(f"approx_top_k_accumulate({column}, {tracked}) AS {kind}_sketch" for kind, column in kinds.items()),
     )
     merged = partial.selectExpr(
         "sum(all_rejects) AS all_rejects",
         *(f"approx_top_k_combine({kind}_sketch, {tracked}) AS {kind}_sketch" for kind in kinds),
-    ).where("all_rejects > 0")
+    )
     # No more values than this can each hold half of the share.
     most = math.ceil(2 / share)
     tops = ", ".join(f"'{kind}', approx_top_k_estimate({kind}_sketch, {most})" for kind in kinds)

@@ -57,7 +57,7 @@ def _contested(uses: DataFrame) -> DataFrame:
 
 def _sightings_in_reach(uses: DataFrame, minutes: int) -> DataFrame:
     """Per client and minute, five ``sightings`` at most for each of its seconds and each minute in reach before it."""
-    by_second = checkpointed(_representatives(uses.drop("trans_id"), ["client", "minute", "trans_date"]))
+    by_second = checkpointed(_representatives(uses.drop("trans_id").distinct(), ["client", "minute", "trans_date"]))
     by_minute = _representatives(by_second, ["client", "minute"])
     both = by_second.selectExpr("*", "true AS exact").unionByName(by_minute.selectExpr("*", "false AS exact"))
     summaries = aggregate(

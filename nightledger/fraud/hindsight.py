@@ -34,7 +34,7 @@ def rescreen(transactions: DataFrame, screening: Screening, entries: DataFrame)
         ["passport_num", "entry_dt"],
         "count(trans_date) AS transactions",
         "count(DISTINCT card_num) AS cards",
-        f"{total('amt', where=f'oper_result = {literal(screening.settings.success)}')} AS success_amt",
+        f"{total('amt', where=f'oper_result = {literal(screening.settings.words.success)}')} AS success_amt",
         "min(trans_date) AS first_dt",
         "max(trans_date) AS last_dt",
     )

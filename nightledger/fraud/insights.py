@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.rules import ALL_RULES, BEHAVIOUR_RULES, GUESSING_RUN, Rule, RuleSettings, Screening, within
+from nightledger.fraud.evidence import GUESSING_RUN, Vocabulary, within
+from nightledger.fraud.rules import ALL_RULES, BEHAVIOUR_RULES, Rule, Screening
 from nightledger.functions.literals import literal
 from nightledger.functions.money import total
 from nightledger.functions.times import DAY, period_number
@@ -18,12 +19,13 @@ from nightledger.schemas import COUNT, schema_of
 from nightledger.storage.scratch import checkpointed
 
 
-def withdrawal_sequences(transactions: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
+def withdrawal_sequences(transactions: DataFrame, words: Vocabulary = Vocabulary()) -> DataFrame:
     """Each card's number of withdrawals, and the times, amounts and results of its last four, newest first."""
-    withdrawals = transactions.where(f"{settings.is_withdrawal} AND trans_date IS NOT NULL")
+    withdrawals = transactions.where(f"{words.is_withdrawal} AND trans_date IS NOT NULL")
     newest_first = descending(["trans_date", "trans_id", "oper_result", "amt"])
     latest = top_rows(withdrawals, ["card_num"], newest_first, GUESSING_RUN)
-    runs = aggregate(latest, ["card_num"], "sort_array(collect_list(struct(place, trans_date, amt, oper_result))) AS run")
+    attempt = "struct(place, trans_date, amt, oper_result)"
+    runs = aggregate(latest, ["card_num"], f"sort_array(collect_list({attempt})) AS run")
     counts = aggregate(withdrawals, ["card_num AS counted_card"], "count(*) AS withdrawals")
     return runs.join(counts, F.expr("card_num <=> counted_card")).selectExpr(
         "card_num", "withdrawals", "run.trans_date AS dates", "run.amt AS amounts", "run.oper_result AS results"
@@ -83,8 +85,8 @@ def terminal_hotspots(transactions: DataFrame, screening: Screening, places: int
         f"sum({hits}) AS hits",
         "count(*) AS transactions",
     )
-    ranked = top_rows(terminals.where("hits > 0"), ["terminal_city"], ["hit_cards DESC", "hits DESC", "terminal"], places)
-    return ranked.selectExpr(
+    worst_first = ["hit_cards DESC", "hits DESC", "terminal"]
+    return top_rows(terminals.where("hits > 0"), ["terminal_city"], worst_first, places).selectExpr(
         "terminal_city", "place", "terminal", "hit_cards", "hits", "transactions", "hits / transactions AS hit_rate"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from nightledger.functions.literals import literal
 from nightledger.functions.text import full_name
 from nightledger.operators.periods import BOUNDS, join_as_of
-from nightledger.operators.skew import rows_with_keys
+from nightledger.operators.skew import fits_broadcast, rows_with_keys
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TRANSACTION_SCHEMA, Dimension, Histories
 
 # Sorting by all of these, nulls first, gives rows of the same second a fixed order.
@@ -61,6 +61,11 @@ def build_mart(transactions: DataFrame, histories: Histories) -> DataFrame:
     return rows.selectExpr(*columns, *carried)
 
 
+def joins_in_place(histories: Histories) -> bool:
+    """Whether all histories are small enough for Spark to broadcast, so that the mart needs no shuffle."""
+    return all(map(fits_broadcast, histories))
+
+
 def valid_since(histories: Histories, start: datetime) -> Histories:
     """The versions that transactions from ``start`` on can match."""
     return Histories(*(history.where(f"effective_to >= {literal(start)}") for history in histories))

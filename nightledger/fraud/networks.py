@@ -33,7 +33,7 @@ def distance_to_blacklist(clients: DataFrame, accounts: DataFrame, blacklist: Da
 
 def propagate_risk(transactions: DataFrame, screening: Screening, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """Each card's and terminal's exposure to the cards that guess amounts. The risks add up to 1."""
-    uses = transactions.where("card_num IS NOT NULL AND terminal IS NOT NULL").selectExpr("card_num AS card", "terminal")
+    uses = transactions.selectExpr("card_num AS card", "terminal").where("card IS NOT NULL AND terminal IS NOT NULL")
     guessers = screening.hits(transactions, [Rule.AMOUNT_GUESSING]).select("card_num")
     scores = spread_from_seeds(uses, guessers, steps, damping)
     return scores.selectExpr("side AS node_kind", "node AS node_id", "score AS risk")

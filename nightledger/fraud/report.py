@@ -56,7 +56,7 @@ def midnight_misses(transactions: DataFrame, screening: Screening, look_back: ti
     reach = max(settings.city_limit, settings.guessing_limit)
     # Far from midnight only withdrawals matter: a later one hides a run of guesses.
     near_midnight = f"to_date(trans_date - {literal(reach + SECOND)}) < to_date(trans_date + {literal(reach)})"
-    hits = screening.hits(transactions.where(f"{near_midnight} OR {settings.is_withdrawal}"), BEHAVIOUR_RULES)
+    hits = screening.hits(transactions.where(f"{near_midnight} OR {settings.words.is_withdrawal}"), BEHAVIOUR_RULES)
     missed = hits.where(f"{_seen_on_its_day(reach)} AND NOT ({_seen_on_its_day(look_back)})")
     return missed.selectExpr(*ALERT_SCHEMA.fieldNames())
 

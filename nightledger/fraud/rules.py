@@ -11,25 +11,21 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Enum
 from functools import cached_property
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.mart import MART_COLUMNS, TRANSACTION_ORDER, accounts_of, build_mart, cards_of
+from nightledger.fraud.evidence import GUESSING_RUN, HOLDER, Vocabulary, mart_with_evidence, within
+from nightledger.fraud.mart import TRANSACTION_ORDER, accounts_of, build_mart, cards_of, joins_in_place
 from nightledger.functions.literals import literal
 from nightledger.functions.times import MICROSECOND
 from nightledger.operators.frames import aggregate, descending, over, top_rows, union_all
 from nightledger.operators.periods import intersect_periods
-from nightledger.operators.sequences import UP_TO_HERE, slice_heavy_keys
-from nightledger.operators.skew import HeavyKeys, find_heavy_keys, rows_with_keys, unpartitioned
+from nightledger.operators.sequences import UP_TO_HERE
+from nightledger.operators.skew import HeavyKeys, rows_with_keys, unpartitioned
 from nightledger.schemas import Histories
 from nightledger.storage.scratch import written
 
-GUESSING_RUN = 4
-
-_HOLDER = ("passport_num", "fio", "phone")
-
 
 class Rule(Enum):
     """A fraud rule: its label in the report, spelled as readers expect it, and its count column."""
@@ -52,17 +48,11 @@ ALL_RULES = tuple(Rule)
 
 @dataclass(frozen=True)
 class RuleSettings:
-    """The time limits, both inclusive, and the exact words by which the feed names operations and results."""
+    """The time limits, both inclusive, and the feed's words for operations and results."""
 
     city_limit: timedelta = timedelta(hours=1)
     guessing_limit: timedelta = timedelta(minutes=20)
-    withdrawal: str = "withdraw"
-    success: str = "success"
-    reject: str = "reject"
-
-    @property
-    def is_withdrawal(self) -> str:
-        return f"oper_type <=> {literal(self.withdrawal)}"
+    words: Vocabulary = Vocabulary()
 
 
 @dataclass(frozen=True)
@@ -81,9 +71,7 @@ class Screening:
     ) -> DataFrame:
         """Every mart row, with a column per rule that counts the row's hits.
 
-        The behaviour rules also add their evidence, whatever the time limits: ``moved_since`` is
-        when the card was last used if that was in another city, and ``guessing_since`` is when the
-        run of falling attempts began that this row completes.
+        With a behaviour rule the rows are those of :func:`mart_with_evidence`.
         """
         histories = self.histories
         if Rule.BLACKLISTED_PASSPORT in rules:
@@ -91,7 +79,8 @@ class Screening:
         if set(rules) <= set(DOCUMENT_RULES):
             mart = build_mart(transactions, histories)
         else:
-            mart = self._mart_with_evidence(transactions, histories, Rule.AMOUNT_GUESSING in rules, heavy_cards)
+            words = self.settings.words if Rule.AMOUNT_GUESSING in rules else None
+            mart = mart_with_evidence(transactions, histories, words, heavy_cards)
         counts = {
             Rule.EXPIRED_PASSPORT: "if(trans_date > passport_valid_to, 1L, 0L)",
             Rule.BLACKLISTED_PASSPORT: "coalesce(listings, 0L)",
@@ -108,14 +97,14 @@ class Screening:
         transaction, and ``superseded_on`` the day of the withdrawal that followed a run of guesses.
         """
         if set(rules) == {Rule.AMOUNT_GUESSING}:
-            transactions = transactions.where(self.settings.is_withdrawal)
-        elif set(rules) <= set(DOCUMENT_RULES):
+            transactions = transactions.where(self.settings.words.is_withdrawal)
+        elif set(rules) <= set(DOCUMENT_RULES) and not joins_in_place(self.histories):
             transactions = rows_with_keys(transactions, self._cards_at_risk(transactions, rules), "card_num")
         return as_hits(self.judge(transactions, rules), rules)
 
     def latest_guesses(self, transactions: DataFrame) -> DataFrame:
         """The amount-guessing hits among each card's last four withdrawals, which are all that is joined."""
-        withdrawals = transactions.where(f"{self.settings.is_withdrawal} AND trans_date IS NOT NULL")
+        withdrawals = transactions.where(f"{self.settings.words.is_withdrawal} AND trans_date IS NOT NULL")
         latest = top_rows(withdrawals, ["card_num"], descending(TRANSACTION_ORDER), GUESSING_RUN).drop("place")
         rules = [Rule.AMOUNT_GUESSING]
         return as_hits(self.judge(latest, rules, HeavyKeys("card_num")), rules).where("superseded_on IS NULL")
@@ -131,7 +120,7 @@ class Screening:
         return self.blacklist.where("passport_num IS NOT NULL AND entry_dt IS NOT NULL")
 
     def _cards_at_risk(self, transactions: DataFrame, rules: Collection[Rule]) -> DataFrame:
-        """The cards that ever led to a listed or expired document. No other card needs the mart's joins."""
+        """The cards that ever led to a listed or expired document. No other card needs the mart's shuffles."""
         clients, accounts = self.histories.clients, self.histories.accounts
         last_day = transactions.selectExpr("to_date(max(trans_date))").scalar()
         doubtful_clients, doubtful_accounts = [], []
@@ -145,62 +134,6 @@ class Screening:
             doubtful_accounts.append(accounts_of(union_all(doubtful_clients), self.histories))
         return cards_of(union_all(doubtful_accounts), self.histories)
 
-    def _mart_with_evidence(
-        self, transactions: DataFrame, histories: Histories, with_guessing: bool, heavy_cards: HeavyKeys | None
-    ) -> DataFrame:
-        dated = transactions.where("trans_date IS NOT NULL")
-        if heavy_cards is None:
-            heavy_cards = find_heavy_keys(dated, "card_num")
-        behind, lane = (GUESSING_RUN - 1, self.settings.is_withdrawal) if with_guessing else (1, None)
-        mart = build_mart(slice_heavy_keys(dated, heavy_cards, TRANSACTION_ORDER, behind, lane), histories)
-
-        # Card numbers share their first digits, so a leading hash spares the sort most row comparisons.
-        uses = over(["sequence", "card_num", "slice"], MART_COLUMNS)
-        moved_since = f"if(terminal_city != lag(terminal_city) {uses}, lag(trans_date) {uses}, NULL) AS moved_since"
-        neighbours = _neighbouring_withdrawals(uses, self.settings) if with_guessing else []
-        evidence = _guessing_evidence(self.settings) if with_guessing else []
-        return (
-            mart.selectExpr("*", "xxhash64(card_num, slice) AS sequence")
-            .selectExpr("*", moved_since, *neighbours)
-            .where("NOT borrowed")
-            .selectExpr(*mart.drop("slice", "borrowed").columns, "moved_since", *evidence)
-        )
-
-
-def within(since: str, limit: timedelta) -> str:
-    """SQL that is true if a mart row comes at most ``limit`` after its evidence column ``since``."""
-    return f"trans_date <= {since} + {literal(limit)}"
-
-
-def _neighbouring_withdrawals(uses: str, settings: RuleSettings) -> list[str]:
-    """Skipping the other operations as nulls lets the guessing rule share the city rule's sort."""
-    attempt = f"if({settings.is_withdrawal}, struct(trans_date, amt, oper_result, {', '.join(_HOLDER)}), NULL)"
-    return [
-        *(f"lag({attempt}, {step}) IGNORE NULLS {uses} AS earlier_{step}" for step in range(1, GUESSING_RUN)),
-        f"lead(if({settings.is_withdrawal}, trans_date, NULL)) IGNORE NULLS {uses} AS next_withdrawal_at",
-    ]
-
-
-def _guessing_evidence(settings: RuleSettings) -> list[str]:
-    def run(column: str) -> list[str]:
-        """The column's values in this withdrawal and the three before it, newest first."""
-        return [column, *(f"earlier_{step}.{column}" for step in range(1, GUESSING_RUN))]
-
-    results = run("oper_result")
-    # The oldest attempt only sets the starting amount. Its result does not matter.
-    completes_run = [
-        settings.is_withdrawal,
-        f"{results[0]} = {literal(settings.success)}",
-        *(f"{result} = {literal(settings.reject)}" for result in results[1:-1]),
-        *(f"{newer} < {older}" for newer, older in pairwise(run("amt"))),
-    ]
-    holder = ", ".join(f"greatest({', '.join(run(column))}) AS {column}" for column in _HOLDER)
-    return [
-        f"if({' AND '.join(completes_run)}, {run('trans_date')[-1]}, NULL) AS guessing_since",
-        f"struct({holder}) AS guessing_holder",
-        "to_date(next_withdrawal_at) AS next_withdrawal_on",
-    ]
-
 
 def _with_listings(clients: DataFrame, entries: DataFrame) -> DataFrame:
     """Cut client versions wherever their passport gets listed, and count the ``listings`` in force.
@@ -230,7 +163,7 @@ def as_hits(judged: DataFrame, rules: Collection[Rule]) -> DataFrame:
         outcomes.append(f"""struct(
             {literal(rule.label)} AS event_type,
             {rule.column} AS hits,
-            {"guessing_holder" if guessing else f"struct({', '.join(_HOLDER)})"} AS holder,
+            {"guessing_holder" if guessing else f"struct({', '.join(HOLDER)})"} AS holder,
             {began_at.get(rule, "trans_date")} AS began_at,
             {"next_withdrawal_on" if guessing else "CAST(NULL AS DATE)"} AS superseded_on)""")
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StringType, StructType
+
 from nightledger.functions.literals import literal
 
 # Unicode white space and the separators U+001C to U+001F. None lies beyond U+3000.
@@ -16,6 +18,11 @@ def strip(value: str) -> str:
     return f"btrim({value}, {literal(WHITE_SPACE)})"
 
 
+def stripped_columns(schema: StructType) -> list[str]:
+    """All columns of ``schema``, those of text stripped."""
+    return [f"{strip(f.name)} AS {f.name}" if isinstance(f.dataType, StringType) else f.name for f in schema]
+
+
 def at_most(value: str, characters: int) -> str:
     """The text if it fits into ``characters``, else null."""
     return f"if(length({value}) <= {characters}, {value}, NULL)"

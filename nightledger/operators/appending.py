@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nightledger.operators.frames import over, top_rows, union_all
-from nightledger.operators.skew import find_heavy_keys, rows_with_keys
-from nightledger.storage.scratch import checkpointed
+from nightledger.operators.frames import over, top_rows
+from nightledger.operators.skew import find_heavy_keys, rows_with_keys, split_off_surplus
 
 
 def first_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -20,18 +19,10 @@ def mark_first_per_key(rows: DataFrame, key: str) -> DataFrame:
     Rows without a key, and the rows of heavy keys, are not shuffled.
     """
     keyed = rows.where(f"{key} IS NOT NULL")
-    heavy = find_heavy_keys(keyed, key)
-    place = f"row_number() {over([key], _precedence(rows, key))}"
-    parts = [
-        rows.where(f"{key} IS NULL").selectExpr("*", "false AS is_first"),
-        keyed.where(f"NOT {heavy.condition}").selectExpr("*", f"{place} = 1 AS is_first"),
-    ]
-    if heavy:
-        numbered = checkpointed(keyed.where(heavy.condition).selectExpr("*", "monotonically_increasing_id() AS row_id"))
-        one_per_heavy_key = first_per_key(numbered, key).selectExpr("row_id", "true AS chosen").hint("broadcast")
-        marked = numbered.join(one_per_heavy_key, "row_id", "left")
-        parts.append(marked.selectExpr(*rows.columns, "chosen IS NOT NULL AS is_first"))
-    return union_all(parts)
+    order = _precedence(rows, key)
+    contenders, surplus = split_off_surplus(keyed, find_heavy_keys(keyed, key), order, keep=1)
+    marked = contenders.selectExpr("*", f"row_number() {over([key], order)} = 1 AS is_first")
+    return marked.unionByName(surplus.unionByName(rows.where(f"{key} IS NULL")).selectExpr("*", "false AS is_first"))
 
 
 def stored_matches(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

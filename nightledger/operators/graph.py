@@ -107,13 +107,11 @@ def spread_from_seeds(edges: DataFrame, seeds: DataFrame, steps: int, damping: f
 
     def step_from(scores: DataFrame, here: str, there: str) -> DataFrame:
         shares = scores.selectExpr(here, "score / degree AS share", "next_score / degree AS next_share")
-        sums = ("count(*) AS degree", "sum(share) AS received", "sum(next_share) AS next_received")
+        sums = ("count(*) AS degree", "sum(share) AS score", "sum(next_share) AS next_score")
         nodes = aggregate(join_splittably(edges, shares, here), [there], *sums)
         nodes = nodes.join(starts, there, "left") if there == sides[0] else nodes.selectExpr("*", "false AS is_seed")
-        updated = f"{1 - damping}D * {base} + {damping}D * {{}}"
-        return nodes.selectExpr(
-            there, "degree", f"{updated.format('received')} AS score", f"{updated.format('next_received')} AS next_score"
-        )
+        damped = (f"{1 - damping}D * {base} + {damping}D * {name} AS {name}" for name in ("score", "next_score"))
+        return nodes.selectExpr(there, "degree", *damped)
 
     scores = first_side.selectExpr("*", f"{base} AS score", f"{1 - damping}D * {base} AS next_score")
     here, there = sides

@@ -4,29 +4,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.literals import literal
-from nightledger.operators.frames import aggregate, over
+from nightledger.functions.times import SECOND, period_number
+from nightledger.operators.frames import aggregate, over, union_all
 from nightledger.operators.sequences import BEFORE_HERE, UP_TO_HERE
+from nightledger.operators.skew import find_heavy_keys, fits_broadcast, join_splittably
 from nightledger.schemas import OPEN_END
+from nightledger.storage.scratch import checkpointed
 
 BOUNDS = ("effective_from", "effective_to")
 IS_OPEN = f"effective_to <=> {literal(OPEN_END)}"
 IS_LIVE = f"{IS_OPEN} AND NOT deleted_flg"
 HAS_DURATION = "effective_from <= effective_to"
 
+CROWDED_VERSIONS_SETTING = "spark.nightledger.crowdedKeyVersions"
 
-def join_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str, how: str = "left") -> DataFrame:
+# From about a minute to longer than any timestamp reaches.
+_CELL_SECONDS = tuple(64**power for power in range(1, 9))
+
+
+def join_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, moment: str, how: Literal["left", "inner", "left_anti"] = "left"
+) -> DataFrame:
     """Join each row to the versions of its ``key`` that were valid at its ``moment``.
 
     This is an equi-join with the bounds as a residual condition: Spark broadcasts ``versions`` if
     their size allows, and otherwise shuffles both sides and splits the partitions of heavy keys.
+    That compares a row with all versions of its key, so keys with very many are joined by time as well.
+    """
+    most_versions = int(versions.sparkSession.conf.get(CROWDED_VERSIONS_SETTING, "1000"))
+    crowded = not fits_broadcast(versions) and find_heavy_keys(versions.where(f"{key} IS NOT NULL"), key, most_versions)
+    if not crowded:
+        return _join_valid(rows, versions, [key], moment, how)
+
+    ordinary = _join_valid(*(side.where(f"NOT {crowded.condition}") for side in (rows, versions)), [key], moment, how)
+    asking = checkpointed(rows.where(crowded.condition))
+    matched = _join_by_time(asking, versions.where(crowded.condition), key, moment)
+    unmatched = join_splittably(asking, matched.select(key, moment).distinct(), [key, moment], "left_anti")
+    return union_all([ordinary, *{"inner": [matched], "left": [matched, unmatched], "left_anti": [unmatched]}[how]])
+
+
+def _join_valid(rows: DataFrame, versions: DataFrame, keys: Sequence[str], moment: str, how: str) -> DataFrame:
+    renamed = {key: f"version_{key}" for key in keys}
+    same_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    valid = F.expr(f"{same_keys} AND {moment} >= effective_from AND {moment} <= effective_to")
+    return rows.join(versions.withColumnsRenamed(renamed), valid, how).drop(*renamed.values(), *BOUNDS)
+
+
+def _join_by_time(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:
+    """The inner join, on a grid of time with cells of several widths.
+
+    A version goes into the one or two cells it touches of the least width that exceeds its length.
+    A row looks into its own cell of each width, where it meets few versions that it does not match.
     """
-    valid = f"{key} = version_key AND {moment} >= effective_from AND {moment} <= effective_to"
-    return rows.join(versions.withColumnRenamed(key, "version_key"), F.expr(valid), how).drop("version_key", *BOUNDS)
+    widths = f"array({', '.join(map(literal, _CELL_SECONDS))})"
+    start, end, second = (period_number(column, SECOND) for column in (*BOUNDS, moment))
+    placed = (
+        versions.where(HAS_DURATION)
+        .selectExpr("*", f"array_min(filter({widths}, width -> width > {end} - {start})) AS width")
+        .selectExpr("*", f"explode(sequence({start} div width, {end} div width)) AS cell")
+    )
+    looking = rows.selectExpr("*", f"explode({widths}) AS width").selectExpr("*", f"{second} div width AS cell")
+    return _join_valid(looking, placed, [key, "width", "cell"], moment, "inner").drop("width", "cell")
 
 
 def intersect_periods(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:

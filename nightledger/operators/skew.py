@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.literals import is_one_of
-from nightledger.operators.frames import aggregate
+from nightledger.operators.frames import aggregate, top_rows
+from nightledger.storage.scratch import checkpointed
 
 HEAVY_ROWS_SETTING = "spark.nightledger.heavyKeyRows"
 
@@ -25,7 +26,7 @@ _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The hashes of at most 10,000 values of the column ``key``, and the size of the largest."""
+    """The hashes of at most 10,000 values of ``key``, one or more columns as SQL, and the size of the largest."""
 
     key: str
     hashes: tuple[int, ...] = ()
@@ -45,16 +46,37 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
 
 
-def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
-    """Estimate from a thin sample of one column which of its values are heavy. Null is a value too."""
-    limit = rows_per_task(rows)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size lets it broadcast ``rows``. Asking runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def find_heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> HeavyKeys:
+    """Estimate from a thin sample which values of ``key`` have over ``limit`` rows. Null is a value too."""
+    limit = limit or rows_per_task(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / limit)
-    sample = rows.select(key).sample(fraction, seed=0)
-    sizes = aggregate(sample, [f"xxhash64({key}) AS hash"], f"CAST(count(*) / {fraction} AS BIGINT) AS size")
+    sample = rows.selectExpr(f"xxhash64({key}) AS hash").sample(fraction, seed=0)
+    sizes = aggregate(sample, ["hash"], f"CAST(count(*) / {fraction} AS BIGINT) AS size")
     largest = sizes.where(f"size > {limit}").orderBy("size", ascending=False).take(_MOST_HEAVY_KEYS)
     return HeavyKeys(key, tuple(row.hash for row in largest), largest[0].size if largest else 0)
 
 
+def split_off_surplus(
+    rows: DataFrame, heavy: HeavyKeys, order: Sequence[str], keep: int
+) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` in two: all but the surplus, and the surplus, which is what follows a heavy key's first ``keep``.
+
+    The surplus is never shuffled. What is broadcast has ``keep`` rows per heavy key.
+    """
+    if not heavy:
+        return rows, rows.where("false")
+    numbered = checkpointed(rows.where(heavy.condition).selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    first = checkpointed(top_rows(numbered, [heavy.key], [*order, "row_id"], keep))
+    surplus = numbered.join(first.select("row_id").hint("broadcast"), "row_id", "left_anti")
+    return rows.where(f"NOT {heavy.condition}").unionByName(first.select(rows.columns)), surplus.drop("row_id")
+
+
 def join_splittably(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose heavy keys adaptive execution can split. The first of ``keys`` is text.
 

@@ -6,12 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from nightledger.functions.text import strip
+from nightledger.functions.text import stripped_columns
 from nightledger.operators.frames import aggregate, over, union_all
 from nightledger.operators.periods import BOUNDS, HAS_DURATION, IS_LIVE, IS_OPEN
 from nightledger.operators.sequences import BEFORE_HERE, UP_TO_HERE, slice_heavy_keys, with_running
 from nightledger.operators.skew import find_heavy_keys, join_splittably
-from nightledger.schemas import DIMENSIONS, TEXT, Dimension, Histories
+from nightledger.schemas import DIMENSIONS, Dimension, Histories
+from nightledger.sources.extracts import CHANGE_TIME
 from nightledger.storage.scratch import checkpointed
 
 _KEY = ["history", "business_key"]
@@ -60,10 +61,11 @@ def find_damaged_keys(histories: Histories) -> DataFrame:
 def list_changes(stored: Histories, merged: Histories) -> DataFrame:
     """The versions that a load added, each as an insert, update, delete or restore."""
     after = checkpointed(_all_versions(merged).where("business_key IS NOT NULL"))
+    tombstones = after.where("deleted_flg")
     happenings = [
         after.selectExpr(*_KEY, "effective_from AS changed_at", "deleted_flg"),
         _all_versions(stored).selectExpr(*_KEY, "effective_from AS changed_at", "true AS was_stored"),
-        after.where("deleted_flg").selectExpr(*_KEY, "effective_to + INTERVAL 1 SECOND AS changed_at", "true AS revives"),
+        tombstones.selectExpr(*_KEY, "effective_to + INTERVAL 1 SECOND AS changed_at", "true AS revives"),
     ]
     flags = (f"bool_or({flag}) AS {flag}" for flag in ("deleted_flg", "was_stored", "revives"))
     added = aggregate(union_all(happenings), [*_KEY, "changed_at"], *flags).where(
@@ -121,7 +123,8 @@ def daily_census(histories: Histories, days: DataFrame) -> DataFrame:
     )
     starts = versions.selectExpr(*_KEY, "to_date(effective_from) AS census_day", "deleted_flg").distinct()
     names = ", ".join(f"'{dimension.history_table}'" for dimension in DIMENSIONS)
-    asked = days.toDF("census_day").dropna().distinct().selectExpr("*", f"explode(array({names})) AS history", "1 AS asked")
+    dates = days.toDF("census_day").dropna().distinct()
+    asked = dates.selectExpr("census_day", f"explode(array({names})) AS history", "true AS asked")
     calendar = aggregate(
         union_all([moves, starts, asked]),
         ["history", "census_day"],
@@ -145,14 +148,10 @@ def compare_with_sources(tables: Iterable[tuple[Dimension, DataFrame, DataFrame]
 
 def _compare_with_source(dimension: Dimension, source: DataFrame, history: DataFrame) -> DataFrame:
     key = dimension.key
-    stripped = source.selectExpr(
-        *(f"{strip(field.name)} AS {field.name}" if field.dataType == TEXT else field.name for field in dimension.entity),
-        "coalesce(update_dt, create_dt) AS source_dt",
-        "true AS in_source",
-    )
+    cleaned = source.selectExpr(*stripped_columns(dimension.entity), f"{CHANGE_TIME} AS source_dt", "true AS in_source")
     live = history.where(IS_LIVE).selectExpr(*dimension.columns, "false AS in_source")
     states = aggregate(
-        union_all([stripped, live]),
+        union_all([cleaned, live]),
         [key, *map(dimension.comparable, dimension.attributes)],
         "bool_or(in_source) AS in_source",
         "bool_or(NOT in_source) AS is_live",

@@ -68,7 +68,9 @@ WHERE amounts[1] > amounts[2] AND amounts[2] > amounts[3] AND amounts[3] > amoun
 
 _PASSPORT = _labelled("outdated passport", "seen WHERE trans_date > passport_valid_to")
 _CONTRACT = _labelled("outdated contract", "seen WHERE trans_date > valid_to")
-_BLACKLIST = _labelled("blacklist passport", "seen JOIN fact_blacklist USING (passport_num) WHERE trans_date > entry_dt")
+_BLACKLIST = _labelled(
+    "blacklist passport", "seen JOIN fact_blacklist USING (passport_num) WHERE trans_date > entry_dt"
+)
 _DOCUMENTS = (_PASSPORT, _BLACKLIST, _CONTRACT)
 _NIGHTLY_BEHAVIOUR = (_cities(), _guessing(latest_only=True))
 
@@ -148,7 +150,8 @@ SELECT card_num, min(event_dt) AS opened_at, max(event_dt) AS closed_at, count(*
 FROM (
     SELECT *, count(*) FILTER (after_quiet) OVER (PARTITION BY card_num ORDER BY event_dt) AS case_number
     FROM (
-        SELECT *, event_dt - INTERVAL 1 DAY > lag(event_dt) OVER (PARTITION BY card_num ORDER BY event_dt) AS after_quiet
+        SELECT *,
+               event_dt - INTERVAL 1 DAY > lag(event_dt) OVER (PARTITION BY card_num ORDER BY event_dt) AS after_quiet
         FROM ({ALL_HITS}) WHERE card_num IS NOT NULL))
 GROUP BY card_num, case_number"""
 

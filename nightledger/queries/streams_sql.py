@@ -10,7 +10,8 @@ SELECT * EXCLUDE (file_name) FROM ({STAGED_TRANSACTIONS}) ANTI JOIN fact_transac
 WHERE trans_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY trans_id
-    ORDER BY try_strptime(regexp_extract(file_name, '_(\d{{8}})\.[^._]*$', 1), '%d%m%Y') NULLS LAST, {FIRST_OF_AN_ID})"""
+    ORDER BY try_strptime(regexp_extract(file_name, '_(\d{{8}})\.[^._]*$', 1), '%d%m%Y') NULLS LAST,
+             {FIRST_OF_AN_ID})"""
 
 ENTRIES_APPENDED_BY_FILE_DATE = """
 SELECT passport_num, entry_dt FROM stg_blacklist ANTI JOIN fact_blacklist USING (passport_num)

@@ -121,7 +121,7 @@ REPORT_SCHEMA = schema_of(event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, ev
 ALERT_SCHEMA = schema_of(*schema_of(trans_id=TEXT, card_num=TEXT), *REPORT_SCHEMA)
 HIT_SCHEMA = schema_of(*ALERT_SCHEMA, client=TEXT, terminal=TEXT, terminal_city=TEXT, amt=MONEY)
 MARK_SCHEMA = schema_of(schema_name=TEXT, table_name=TEXT, max_update_dt=TIME)
-FILE_SCHEMA = schema_of(file_kind=TEXT, file_name=TEXT, file_size=COUNT, modified_ns=COUNT)
+FILE_SCHEMA = schema_of(file_kind=TEXT, file_name=TEXT, path=TEXT, file_size=COUNT, modified_ns=COUNT)
 FILE_AUDIT_SCHEMA = schema_of(
     *FILE_SCHEMA, feed=TEXT, status=TEXT, staged_rows=COUNT, reason=TEXT, header_position=T.ArrayType(COUNT)
 )

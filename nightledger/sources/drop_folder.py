@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from nightledger.operators.frames import local_frame
+from nightledger.operators.skew import find_heavy_keys, rows_per_task
 from nightledger.schemas import COUNT, FILE_SCHEMA, TEXT, schema_of
 from nightledger.sources import files
 from nightledger.sources.feeds import CSV, XLSX, Feed
@@ -24,17 +27,19 @@ _RAW_SCHEMAS = {
     XLSX: schema_of(file_name=TEXT, content=T.BinaryType()),
 }
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark reports names as URI paths, in which a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 _KIND_BY_EXTENSION = f"if(endswith(lower(file_name), '.{XLSX}'), '{XLSX}', '{CSV}')"
+_IN_PARTS = ".parts"
+_PART = "part-"
 
 
 class DropFolder:
     """Dropped files under ``path``, and the ``archive`` to which they move once loaded.
 
     A file is a workbook if its name ends in ``.xlsx`` and text otherwise. With ``by_kind`` the two
-    kinds lie in the subfolders ``xlsx`` and ``csv`` instead, whatever their extensions. Files must
-    appear whole, for example by being renamed into the folder.
+    kinds lie in the subfolders ``xlsx`` and ``csv`` instead, whatever their extensions.
+
+    A text file too large for one writer may come as a folder ``<name>.parts``, whose files
+    ``part-<number>`` count as one. Files must appear whole, for example by being renamed into place.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive: str, by_kind: bool = False) -> None:
@@ -45,15 +50,14 @@ class DropFolder:
 
     def listing(self) -> DataFrame:
         """The files that are there now, including the empty ones that a scan skips."""
-        kinds = (CSV, XLSX) if self._by_kind else (None,)
-        entries = (
-            (kind, entry.base_name, entry.size, entry.mtime_ns)
-            for kind in kinds
-            for entry in files.list_files(f"{self._folder.uri}/{kind or ''}")
-        )
-        return local_frame(self.spark, entries, FILE_SCHEMA).selectExpr(
-            f"coalesce(file_kind, {_KIND_BY_EXTENSION}) AS file_kind", "* EXCEPT (file_kind)"
-        )
+        entries = []
+        for kind in (CSV, XLSX) if self._by_kind else ("",):
+            for entry in files.list_folder(f"{self._folder.uri}/{kind}"):
+                if entry.is_file or entry.base_name.endswith(_IN_PARTS):
+                    name = entry.base_name if entry.is_file else entry.base_name.removesuffix(_IN_PARTS)
+                    entries.append((kind, name, posixpath.join(kind, entry.base_name), entry.size, entry.mtime_ns))
+        listed = local_frame(self.spark, entries, FILE_SCHEMA)
+        return listed if self._by_kind else listed.withColumn("file_kind", F.expr(_KIND_BY_EXTENSION))
 
     def read(self, feed: Feed) -> DataFrame:
         """A feed's raw content: (file_name, position, line) for text, (file_name, content) for workbooks."""
@@ -69,14 +73,20 @@ class DropFolder:
 
     def archive(self, listed: DataFrame) -> None:
         """Move rows of :meth:`listing` into a new folder of the archive, on the executors."""
-        target = f"{self._archive.uri}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        paths = listed.selectExpr(self._relative_path(), "file_size", "modified_ns")
+        target = f"{self._archive.uri}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        paths = listed.select("path", "file_size", "modified_ns")
         _run(paths.mapInArrow(partial(files.move_files, self._folder.uri, target), "files bigint"))
 
     def put(self, pieces: DataFrame) -> None:
-        """Create files from rows of (file_kind, file_name, piece_no, content), on the executors."""
+        """Create files on the executors from rows of (file_kind, file_name, piece_no, content).
+
+        The pieces of a text file are whole lines. One with too many for a task is written in parts.
+        """
+        large = find_heavy_keys(pieces.where(f"file_kind = '{CSV}'"), "file_kind, file_name")
+        subfolder = "concat(file_kind, '/')" if self._by_kind else "''"
+        part = f"if({large.condition}, concat('{_IN_PARTS}/{_PART}', piece_no div {rows_per_task(pieces)}), '')"
         ordered = (
-            pieces.selectExpr(self._relative_path(), "piece_no", "content")
+            pieces.selectExpr(f"concat({subfolder}, file_name, {part}) AS path", "piece_no", "content")
             .repartition("path")
             .sortWithinPartitions("path", "piece_no")
         )
@@ -85,18 +95,10 @@ class DropFolder:
     def _subfolder(self, feed: Feed) -> str:
         return feed.kind if self._by_kind else ""
 
-    def _relative_path(self) -> str:
-        return "concat(file_kind, '/', file_name) AS path" if self._by_kind else "file_name AS path"
-
     def _scan(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        reader = reader.options(pathGlobFilter=f"{feed.prefix}*", ignoreMissingFiles=True)
-        path = f"{self._folder.uri}/{self._subfolder(feed)}"
-        if feed.kind == CSV:
-            lines = reader.load(path, "text", "line string")
-            raw = lines.selectExpr(_FILE_NAME, "_metadata.file_block_start AS block_start", "line")
-        else:
-            workbooks = reader.load(path, "binaryFile", _BINARY_FILE_COLUMNS)
-            raw = workbooks.selectExpr(_FILE_NAME, "content")
+        folder = f"{self._folder.uri}/{self._subfolder(feed)}".rstrip("/")
+        reader = reader.option("ignoreMissingFiles", True)
+        raw = (_scan_lines if feed.kind == CSV else _scan_workbooks)(reader, folder, feed.prefix)
         return raw if self._by_kind else raw.where(f"{_KIND_BY_EXTENSION} = '{feed.kind}'")
 
 
@@ -107,7 +109,30 @@ def with_positions(raw: DataFrame) -> DataFrame:
     """
     if "block_start" not in raw.columns:
         return raw
-    return raw.selectExpr("file_name", "array(block_start, monotonically_increasing_id()) AS position", "line")
+    return raw.selectExpr("file_name", "array(part, block_start, monotonically_increasing_id()) AS position", "line")
+
+
+def _scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, prefix: str) -> DataFrame:
+    folder_and_parts = f"{folder}{{,/{prefix}*{_IN_PARTS}}}"
+    lines = reader.load(folder_and_parts, "text", "line string", pathGlobFilter=f"{{{prefix},{_PART}}}*")
+    is_part = f"startswith(_metadata.file_name, '{_PART}')"
+    whole = f"regexp_extract(_metadata.file_path, '/([^/]*){_IN_PARTS}/[^/]*$', 1)"
+    return lines.selectExpr(
+        _decoded(f"if({is_part}, {whole}, _metadata.file_name)"),
+        f"if({is_part}, try_cast(regexp_substr(_metadata.file_name, '[0-9]+') AS BIGINT), 0L) AS part",
+        "_metadata.file_block_start AS block_start",
+        "line",
+    )
+
+
+def _scan_workbooks(reader: DataFrameReader | DataStreamReader, folder: str, prefix: str) -> DataFrame:
+    workbooks = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=f"{prefix}*")
+    return workbooks.selectExpr(_decoded("_metadata.file_name"), "content")
+
+
+def _decoded(name: str) -> str:
+    """Spark reports names as URI paths, in which a plus sign stands for itself."""
+    return f"url_decode(replace({name}, '+', '%2B')) AS file_name"
 
 
 def _run(tasks: DataFrame) -> None:

@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.functions.literals import literal
-from nightledger.functions.text import strip
+from nightledger.functions.text import strip, stripped_columns
 from nightledger.functions.times import round_to_second
-from nightledger.schemas import TEXT, Dimension
+from nightledger.schemas import Dimension
+
+CHANGE_TIME = "coalesce(update_dt, create_dt)"
 
 # Gives the source table of a dimension.
 SourceSystem = Callable[[Dimension], DataFrame]
@@ -29,11 +31,8 @@ def changed_rows(source: DataFrame, dimension: Dimension, mark: datetime) -> Dat
     """The rows created or changed after ``mark``, with text stripped and the change time in whole seconds."""
     # Spelled out because a filter on coalesce() is pushed down neither to Parquet nor to a database.
     changed = f"update_dt > {literal(mark)} OR (update_dt IS NULL AND create_dt > {literal(mark)})"
-    cleaned = (
-        f"{strip(field.name)} AS {field.name}" if field.dataType == TEXT else field.name for field in dimension.entity
-    )
-    change_time = round_to_second("coalesce(update_dt, create_dt)")
-    return source.where(changed).selectExpr(*cleaned, f"{change_time} AS update_dt")
+    cleaned = stripped_columns(dimension.entity)
+    return source.where(changed).selectExpr(*cleaned, f"{round_to_second(CHANGE_TIME)} AS update_dt")
 
 
 def key_snapshot(source: DataFrame, dimension: Dimension) -> DataFrame:

@@ -33,10 +33,10 @@ def _tally(files: int) -> pa.RecordBatch:
     return pa.record_batch({"files": pa.array([files], pa.int64())})
 
 
-def list_files(folder_uri: str) -> list[fs.FileInfo]:
-    """The files directly in a folder, empty and hidden ones included; none if the folder is missing."""
+def list_folder(folder_uri: str) -> list[fs.FileInfo]:
+    """What lies directly in a folder, empty and hidden files included; nothing if the folder is missing."""
     system, folder = _locate(folder_uri)
-    return [entry for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)) if entry.is_file]
+    return system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
 
 def move_files(source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +48,8 @@ def move_files(source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatc
     moved = 0
     for listed in (row for batch in batches for row in batch.to_pylist()):
         found = system.get_file_info(_inside(source, listed["path"]))
-        if found.is_file and (found.size, found.mtime_ns) == (listed["file_size"], listed["modified_ns"]):
+        unchanged = (found.size, found.mtime_ns) == (listed["file_size"], listed["modified_ns"])
+        if found.type != fs.FileType.NotFound and unchanged:
             destination = _inside(target, listed["path"])
             system.create_dir(destination.rpartition("/")[0])
             system.move(found.path, destination)

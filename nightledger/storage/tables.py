@@ -8,8 +8,10 @@ replaces, and half-written output is never content. A table has one writer at a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ from nightledger.storage.folders import Folder
 _WRITE = "write="
 
 
-class Table:
+class Table(ABC):
     """What all kinds of table share. ``seed`` is existing Parquet data that the table starts from."""
 
     day_column: str | None = None
@@ -34,12 +36,12 @@ class Table:
         self._folder = Folder(spark, path)
         self._seed = seed
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        raise NotImplementedError
 
     def exists(self) -> bool:
-        return bool(self._seed or self._finished_writes())
+        return bool(self._seed) or any(self._finished_writes())
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
@@ -49,15 +51,17 @@ class Table:
     def _all_writes(self) -> list[str]:
         return [name for name in self._folder.names() if name.startswith(_WRITE)]
 
-    def _finished_writes(self) -> list[str]:
-        return [name for name in self._all_writes() if self._folder.has(f"{name}/_SUCCESS")]
+    def _finished_writes(self, tag: str | None = None, without: str | None = None) -> Iterator[str]:
+        """Newest first, and lazily, because each one costs a look at the file system."""
+        wanted = (name for name in reversed(self._all_writes()) if tag in (None, _tag_of(name)))
+        return (name for name in wanted if _tag_of(name) != without and self._folder.has(f"{name}/_SUCCESS"))
 
     def _stored_columns(self) -> list[str]:
         return self.schema.fieldNames()
 
     def _write(self, rows: DataFrame, tag: str | None = None, claimed_days: Collection[date] = ()) -> None:
         """Add a write, unless one with this ``tag`` has finished: a replayed batch changes nothing."""
-        if tag and any(_tag_of(name) == tag for name in self._finished_writes()):
+        if tag and any(self._finished_writes(tag)):
             return
         number = max(map(_number_of, self._all_writes()), default=0) + 1
         name = f"{_WRITE}{number:09d}-{tag or uuid.uuid4().hex}"
@@ -98,8 +102,8 @@ class ReplacedTable(Table):
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows, disregarding the write tagged ``without``."""
-        writes = [name for name in self._finished_writes() if _tag_of(name) != without]
-        return self._seed_rows() if self._seed and not writes else self._scan(writes[-1:], self.schema)
+        latest = list(islice(self._finished_writes(without=without), 1))
+        return self._seed_rows() if self._seed and not latest else self._scan(latest, self.schema)
 
 
 class AppendedTable(Table):
@@ -115,11 +119,11 @@ class AppendedTable(Table):
 
     def read_appended(self, without: str | None = None) -> DataFrame:
         """Like :meth:`read`, less the rows the table started from."""
-        return self._scan([name for name in self._finished_writes() if _tag_of(name) != without], self.schema)
+        return self._scan(list(self._finished_writes(without=without)), self.schema)
 
     def read_write(self, tag: str) -> DataFrame:
         """The rows that were appended under ``tag``."""
-        return self._scan([name for name in self._finished_writes() if _tag_of(name) == tag], self.schema)
+        return self._scan(list(self._finished_writes(tag)), self.schema)
 
 
 class TransactionTable(AppendedTable):
@@ -142,7 +146,7 @@ class TransactionTable(AppendedTable):
         return [*self.schema.fieldNames(), f"to_date(trans_date) AS {self.day_column}"]
 
     def _read_from(self, first: date, wanted_days: str) -> DataFrame:
-        parts = [self._scan(self._finished_writes(), schema_of(*self.schema, **{self.day_column: DATE}))]
+        parts = [self._scan(list(self._finished_writes()), schema_of(*self.schema, **{self.day_column: DATE}))]
         if self._seed:
             recent = self._seed_rows().where(f"trans_date >= {literal(midnight(first))}")
             parts.append(recent.selectExpr(*self._stored_columns()))
@@ -175,7 +179,7 @@ class DailyTable(Table):
         prefix = f"{self.day_column}="
         return {
             date.fromisoformat(name.removeprefix(prefix)): f"{write}/{name}"
-            for write in self._finished_writes()
+            for write in sorted(self._finished_writes())
             for name in self._folder.names(write)
             if name.startswith(prefix)
         }

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.fraud.evidence import GUESSING_RUN
 from nightledger.fraud.mart import TRANSACTION_ORDER
-from nightledger.fraud.rules import DOCUMENT_RULES, GUESSING_RUN, Rule, Screening, as_hits
+from nightledger.fraud.rules import DOCUMENT_RULES, Rule, Screening, as_hits
 from nightledger.functions.literals import literal
 from nightledger.operators.frames import descending, top_rows, union_all
 from nightledger.schemas import BLACKLIST_SCHEMA, TRANSACTION_SCHEMA, Histories
@@ -30,7 +31,12 @@ def start_document_alerts(
 
 
 def start_behaviour_alerts(
-    transactions: DataFrame, screening: Screening, rule: Rule, alerts: AppendedTable, state_path: str, progress: Progress
+    transactions: DataFrame,
+    screening: Screening,
+    rule: Rule,
+    alerts: AppendedTable,
+    state_path: str,
+    progress: Progress,
 ) -> StreamingQuery:
     """Append the hits of the city or the guessing rule. Batches must come in ascending order of time.
 
@@ -40,7 +46,7 @@ def start_behaviour_alerts(
     settings = screening.settings
     relevant, remembered, limit = {
         Rule.DIFFERENT_CITIES: ("true", 1, settings.city_limit),
-        Rule.AMOUNT_GUESSING: (settings.is_withdrawal, GUESSING_RUN - 1, settings.guessing_limit),
+        Rule.AMOUNT_GUESSING: (settings.words.is_withdrawal, GUESSING_RUN - 1, settings.guessing_limit),
     }[rule]
     state = ReplacedTable(alerts.spark, state_path, TRANSACTION_SCHEMA)
 

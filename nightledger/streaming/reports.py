@@ -67,7 +67,7 @@ def start_reject_spikes(
             "* EXCEPT (window_start)", f"explode(array(window_start, window_start - {literal(_STEP)})) AS window_start"
         )
         spiking = f"rejects >= {least_rejects} AND rejects >= {least_share} * transactions"
-        spikes.replace_days(_added_up(in_both_periods).where(f"{is_one_of('window_day', days)} AND {spiking}"), days, tag)
+        spikes.replace_days(_added_up(in_both_periods).where(is_one_of("window_day", days)).where(spiking), days, tag)
 
     return start_batches(transactions.where("terminal IS NOT NULL AND trans_date IS NOT NULL"), progress, revise)
 

@@ -13,10 +13,11 @@ from tests.unruly_night import write_unruly_night
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, to show that no result depends on it.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)

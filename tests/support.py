@@ -51,6 +51,7 @@ def drop_folder_with(spark: SparkSession, parent: Path, files: Mapping[str, str
     """The folders ``drop`` and ``archive`` under ``parent``, with ``files`` in the first."""
     (parent / "drop").mkdir(exist_ok=True)
     for name, content in files.items():
+        (parent / "drop" / name).parent.mkdir(exist_ok=True)
         (parent / "drop" / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return DropFolder(spark, parent / "drop", parent / "archive")
 

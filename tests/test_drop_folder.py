@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from nightledger.plans.staging import stage_files
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.feeds import TRANSACTION_FEED
-from nightledger.sources.intake import Intake
+from nightledger.sources.intake import ACCEPTED, Intake
 from nightledger.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, drop_folder_with, file_names, session_with
 from tests.workbooks import workbook, workbook_of_xml
@@ -26,7 +26,7 @@ RICH_SHEET = workbook_of_xml(
     "<si><r><t>T</t></r><r><rPr><b/></rPr><t>9</t></r><rPh><t>tee</t></rPh></si>",
 )
 FILES = {
-    "transactions_good.txt": (f"﻿\r\n \r\nany header\r\n{LINE}\r\n\r\n{LINE}\r\n8;;;\t", "accepted", 3),
+    "transactions_good.txt": (f"\ufeff\r\n\u00a0\r\nany header\r\n{LINE}\r\n\r\n{LINE}\r\n8;;;\t", "accepted", 3),
     "transactions [headless] 5%+я.csv": (f"{LINE}\n{LINE}\n", "accepted", 1),
     "transactions_header_only.txt": ("a;b;c;d;e;f;g;h\n", "accepted", 0),
     "transactions_amount.txt": (f"h\n{LINE}\n1;;abc\n", "amt is not an amount", 0),
@@ -103,6 +103,27 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, tmp
     assert_same_rows(Intake(lines, TRANSACTION_FEED).rows().select("trans_id"), [(str(n),) for n in range(1, 2001)])
 
 
+def test_a_folder_of_parts_is_one_file(spark, tmp_path):
+    drop = drop_folder_with(
+        spark,
+        tmp_path,
+        {
+            "transactions.txt.parts/part-2": "header\n1\n",
+            "transactions.txt.parts/part-10": "2\n",
+            "transactions_bad.txt.parts/part-0": "header\n3\n",
+            "transactions_bad.txt.parts/part-1": "4;never\n",
+            "transactions_of_last_year/transactions.txt": "header\n5\n",
+            "part-0": "header\n6\n",
+        },
+    )
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    stage_files(drop, warehouse, [TRANSACTION_FEED])
+    staged = warehouse.read("stg_transactions").select("trans_id", "file_name")
+    assert_same_rows(staged, [("1", "transactions.txt"), ("2", "transactions.txt")])
+    drop.archive(warehouse.file_audit.read().where(ACCEPTED))
+    assert file_names(tmp_path / "archive") == ["part-10", "part-2"]
+
+
 def test_a_missing_folder_empties_the_staging_table(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     stage_files(drop_folder_with(spark, tmp_path, {"transactions.txt": f"h\n{LINE}"}), warehouse, [TRANSACTION_FEED])

@@ -37,7 +37,8 @@ def test_active_cards(spark, folder):
 
 
 def test_amount_quantiles(spark, folder):
-    statement = "SELECT oper_type, oper_result, list(amt ORDER BY amt) FROM fact_transactions WHERE amt NOT NULL GROUP BY ALL"
+    statement = """SELECT oper_type, oper_result, list(amt ORDER BY amt)
+                   FROM fact_transactions WHERE amt IS NOT NULL GROUP BY ALL"""
     groups = {(kind, result): amounts for kind, result, amounts in database_of(folder).sql(statement).fetchall()}
     for kind, result, count, *estimates in analytics.approx_amount_quantiles(spark, folder).collect():
         amounts = groups.pop((kind, result))
@@ -74,7 +75,8 @@ def test_a_bloom_filter_is_small_and_can_be_extended(spark, tmp_path):
     half = build_bloom_filter(values.where("id < 100000"), "value", capacity=200_000)
     extend_bloom_filter(half, values.where("id >= 100000"), "value").write.parquet(f"{tmp_path}/filter")
     assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) < 3 * 200_000
-    assert might_contain(spark.read.parquet(f"{tmp_path}/filter"), values, "value", "maybe").where("NOT maybe").isEmpty()
+    stored = spark.read.parquet(f"{tmp_path}/filter")
+    assert might_contain(stored, values, "value", "maybe").where("NOT maybe").isEmpty()
 
 
 def test_the_sample_fills_every_stratum(spark, sample):

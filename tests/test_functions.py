@@ -15,7 +15,7 @@ from nightledger.operators.frames import local_frame
 from nightledger.schemas import TEXT, schema_of
 
 CASES = {
-    text.strip: {" \t a b　\x1f": "a b", " ": "", "​a": "​a", "007": "007", None: None},
+    text.strip: {"\u00a0\t a b\u3000\x1f": "a b", "\u2009": "", "\u200ba": "\u200ba", "007": "007", None: None},
     text.split_fields: {
         'a;"b;c";;""': ["a", "b;c", None, None],
         '"say ""hi""" ;x"y; ': ['say "hi" ', 'x"y', " "],

@@ -57,7 +57,8 @@ def test_every_kind_of_change_and_its_replay(spark):
     ]
     merged, rejected = merge(spark, CARDS, history, staged, keys)
     assert_same_rows(merged, expected)
-    assert_same_rows(rejected.select("card_num", "reason"), [("stale", "older than the open version"), (None, "no key")])
+    reasons = [("stale", "older than the open version"), (None, "no key")]
+    assert_same_rows(rejected.select("card_num", "reason"), reasons)
     assert_same_rows(merge(spark, CARDS, expected, staged, keys).history, expected)
 
 
@@ -85,7 +86,7 @@ def test_snapshots_merged_at_once_equal_snapshots_merged_one_by_one(spark):
     draw = random.Random(0)
     stored = [(f"T{n}", "ATM", "A", None, on(draw.choice([1, 2, 3])), OPEN_END, n % 5 == 0) for n in range(150)]
     history = local_frame(spark, stored, TERMINALS.history_schema)
-    listed = [(f"T{draw.randrange(200)}", "ATM", draw.choice("AAB"), None, on(draw.choice([2, 3, 4]))) for _ in range(600)]
+    listed = [(f"T{draw.randrange(200)}", "ATM", draw.choice("AAB"), None, on(day)) for day in [2, 3, 4] * 200]
     staged = local_frame(spark, listed, TERMINALS.staging_schema)
 
     at_once = checkpointed(merge_snapshots(history, staged, TERMINALS).history)

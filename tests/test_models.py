@@ -34,7 +34,8 @@ def other_future(sample, tmp_path_factory) -> str:
     """The sample with every result from the cut on turned into its opposite."""
     tables = {name: database_of(sample).sql(f"SELECT * FROM {name}").fetchall() for name in CAPTURED_SCHEMAS}
     opposite = "CASE oper_result WHEN 'reject' THEN 'success' WHEN 'success' THEN 'reject' END"
-    flipped = f"SELECT * REPLACE (if(trans_date >= {CUT}, {opposite}, oper_result) AS oper_result) FROM fact_transactions"
+    result = f"if(trans_date >= {CUT}, {opposite}, oper_result)"
+    flipped = f"SELECT * REPLACE ({result} AS oper_result) FROM fact_transactions"
     tables["fact_transactions"] = database_of(sample).sql(flipped).fetchall()
     return write_capture(tmp_path_factory.mktemp("future"), **tables)
 

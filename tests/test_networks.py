@@ -15,9 +15,11 @@ from tests.support import assert_same_rows, database_of, session_with
 
 MEMBERSHIPS = """
 SELECT client_id, token FROM (
-    SELECT client_id, unnest(['own ' || client_id, 'passport ' || nullif(passport_num, ''), 'phone ' || nullif(phone, '')])
+    SELECT client_id,
+           unnest(['own ' || client_id, 'passport ' || nullif(passport_num, ''), 'phone ' || nullif(phone, '')])
     FROM clients_hist
-    UNION SELECT client, 'account ' || nullif(account, '') FROM accounts_hist SEMI JOIN clients_hist ON client = client_id
+    UNION SELECT client, 'account ' || nullif(account, '')
+    FROM accounts_hist SEMI JOIN clients_hist ON client = client_id
 ) held(client_id, token) WHERE client_id IS NOT NULL AND token IS NOT NULL"""
 LISTED = "SELECT client_id FROM clients_hist JOIN fact_blacklist USING (passport_num) WHERE passport_num <> ''"
 

@@ -11,10 +11,11 @@ from nightledger.fraud.mart import TRANSACTION_ORDER, build_mart
 from nightledger.fraud.report import report_days
 from nightledger.operators.appending import unseen_rows
 from nightledger.operators.frames import aggregate
+from nightledger.operators.periods import BOUNDS
 from nightledger.operators.sequences import slice_heavy_keys
 from nightledger.operators.skew import find_heavy_keys, join_splittably
 from nightledger.replay.capture import Capture
-from nightledger.schemas import CLIENTS, Histories
+from nightledger.schemas import CLIENTS, DIMENSIONS, TERMINALS, Histories
 from nightledger.sources.extracts import changed_rows
 from nightledger.storage.tables import TransactionTable
 from tests.support import plan_of, session_with
@@ -91,12 +92,11 @@ def test_a_heavy_card_is_cut_into_small_slices_that_borrow_little(lopsided):
 def test_every_join_of_the_mart_splits_a_heavy_key(lopsided):
     versions = lopsided.sparkSession.range(999).selectExpr(
         *(f"string(id) AS {key}" for key in ("card_num", "terminal_id", "account", "client", "client_id")),
-        *(f"'' AS {name}" for name in (*CLIENTS.attributes, "valid_to", "terminal_city")),
+        *(f"'' AS {name}" for name in (*CLIENTS.attributes, *TERMINALS.attributes, "valid_to")),
         "TIMESTAMP_NTZ'2020-01-01' AS effective_from",
         "TIMESTAMP_NTZ'2999-12-31' AS effective_to",
     )
-    own_columns = (CLIENTS.columns, ["account", "valid_to", "client"], ["card_num", "account"], ["terminal_id", "terminal_city"])
-    histories = Histories(*(versions.select(*columns, "effective_from", "effective_to") for columns in own_columns))
+    histories = Histories(*(versions.select(*dimension.columns, *BOUNDS) for dimension in DIMENSIONS))
     assert split_joins(build_mart(lopsided, histories)) == 4
 
 

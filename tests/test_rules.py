@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from nightledger import schemas
+from nightledger.fraud.evidence import Vocabulary
 from nightledger.fraud.mart import build_mart
 from nightledger.fraud.report import report_days, report_every_day
 from nightledger.fraud.rules import DOCUMENT_RULES, Rule, RuleSettings, Screening
@@ -65,7 +66,8 @@ def test_the_mart_takes_the_version_of_the_moment_even_if_deleted(screening, tra
 def test_documents_fire_strictly_after_their_date_and_once_per_listing(screening, transactions):
     hits = screening.hits(transactions(*(use("expiring", second) for second in (0, 1, 2))), DOCUMENT_RULES)
     expected = [(at(second), rule.label, "Doe Jo ") for second in (1, 2) for rule in DOCUMENT_RULES]
-    assert_same_rows(hits.select("event_dt", "event_type", "fio"), [*expected, (at(2), "blacklist passport", "Doe Jo ")])
+    second_listing = (at(2), "blacklist passport", "Doe Jo ")
+    assert_same_rows(hits.select("event_dt", "event_type", "fio"), [*expected, second_listing])
 
 
 def test_different_cities(screening, transactions):
@@ -75,8 +77,8 @@ def test_different_cities(screening, transactions):
         *(use("unknown between", 0), use("unknown between", 1, None), use("unknown between", 2, "T-B")),
         *(use(None, 5), use(None, 5, "T-B")),
     )
-    hits = screening.hits(rows, [Rule.DIFFERENT_CITIES])
-    assert_same_rows(hits.select("card_num", "event_dt", "terminal_city"), [("an hour", at(3600), "B"), (None, at(5), "B")])
+    hits = screening.hits(rows, [Rule.DIFFERENT_CITIES]).select("card_num", "event_dt", "terminal_city")
+    assert_same_rows(hits, [("an hour", at(3600), "B"), (None, at(5), "B")])
 
 
 def test_amount_guessing(screening, transactions):
@@ -97,7 +99,7 @@ def test_amount_guessing(screening, transactions):
     latest = [("twenty minutes",), ("oldest succeeds",), ("payment between",)]
     assert_same_rows(screening.latest_guesses(rows).select("card_num"), latest)
     assert_same_rows(screening.hits(rows, [Rule.AMOUNT_GUESSING]).select("card_num"), [*latest, ("hidden later",)])
-    in_capitals = replace(screening, settings=RuleSettings(withdrawal="WITHDRAW"))
+    in_capitals = replace(screening, settings=RuleSettings(words=Vocabulary(withdrawal="WITHDRAW")))
     assert_same_rows(in_capitals.latest_guesses(rows).select("card_num"), [("capitals",)])
 
 

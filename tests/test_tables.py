@@ -34,7 +34,7 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, tmp_path, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = ReplacedTable(spark, tmp_path, SCHEMA)
     table.replace(rows((1, MONDAY)))
-    failing = spark.range(8, numPartitions=8).selectExpr("if(id = 7, raise_error('full'), id) AS number", "date(NULL) day")
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('full'), id) AS number", "date(NULL) AS day")
     with pytest.raises(PySparkException, match="full"):
         table.replace(failing)
     assert_same_rows(table.read(), [(1, MONDAY)])
