@@ -1,4 +1,4 @@
-"""The command line: create a warehouse, load it each night, and rebuild its report."""
+"""The command line: create a warehouse, load it nightly or continuously, and look after it."""
 
 from __future__ import annotations
 
@@ -14,11 +14,17 @@ from pyspark.sql import SparkSession
 from nightledger.plans.maintenance import describe_tables
 from nightledger.plans.nightly import run_nightly_load
 from nightledger.plans.reporting import ReportSettings, backfill_report, write_latest_report
+from nightledger.schemas import WAREHOUSE_SCHEMAS
 from nightledger.session import build_session
 from nightledger.sources.database import Database
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.extracts import SourceSystem, parquet_sources
+from nightledger.sources.feeds import FEEDS
 from nightledger.storage.warehouse import Warehouse, seeds_in
+from nightledger.streaming.loads import start_load
+from nightledger.streaming.runner import Progress
+
+_FEEDS = {feed.prefix: feed for feed in FEEDS}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -41,6 +47,13 @@ def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> None:
     run_nightly_load(drop, _sources(warehouse.spark, options), warehouse, options.run_time, _report_settings(options))
 
 
+def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load one feed's files as they arrive."""
+    drop, feed = DropFolder(warehouse.spark, options.drop, options.archive), _FEEDS[options.feed]
+    progress = Progress(f"{warehouse.root}/progress/{feed.prefix}", options.interval)
+    start_load(drop, feed, warehouse, progress).awaitTermination()
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Report again from the newest loaded day on."""
     write_latest_report(warehouse, _report_settings(options))
@@ -56,6 +69,13 @@ def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
     describe_tables(warehouse).orderBy("table_name").show(truncate=False)
 
 
+def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the folders that no table needs any more, for a retention job to remove."""
+    for name in WAREHOUSE_SCHEMAS:
+        for folder in warehouse.table(name).obsolete_folders():
+            print(folder)
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> SourceSystem:
     if not options.sources.startswith("jdbc:"):
         return parquet_sources(spark, options.sources)
@@ -70,21 +90,25 @@ def _report_settings(options: argparse.Namespace) -> ReportSettings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for run in (_create, _nightly, _report, _backfill, _status):
+    for run in (_create, _nightly, _watch, _report, _backfill, _status, _obsolete):
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
         command.add_argument("--seed", help="folder of exported tables, <table>.parquet, that it starts from")
         if run in (_nightly, _report, _backfill):
             command.add_argument("--look-back", type=int, default=1, help="seconds before midnight that a day sees")
+        if run in (_nightly, _watch):
+            command.add_argument("--drop", required=True, help="folder of the dropped files")
+            command.add_argument("--archive", required=True, help="folder to which loaded files move")
+        if run is _watch:
+            command.add_argument("--feed", required=True, choices=_FEEDS, help="what the files' names start with")
+            command.add_argument("--interval", help="such as '1 minute' (default: load what is there, then stop)")
         if run is _nightly:
-            _add_load_options(command)
+            _add_source_options(command)
     return parser
 
 
-def _add_load_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--drop", required=True, help="folder of the dropped files")
-    command.add_argument("--archive", required=True, help="folder to which loaded files move")
+def _add_source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--sources", required=True, help="JDBC URL, or folder with source_<dimension>.parquet")
     command.add_argument("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
     command.add_argument("--table-prefix", default="", help="what precedes the source tables' names, such as a schema")

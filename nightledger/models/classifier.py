@@ -6,32 +6,38 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.frames import aggregate, local_frame
-from nightledger.schemas import FLAG, schema_of
+from nightledger.operators.frames import aggregate, local_frame, union_all
+from nightledger.schemas import COUNT, FLAG, schema_of
 from nightledger.storage.scratch import checkpointed
 
 # Scores closer than 1 / this count as tied in the area under the ROC curve.
 _SCORE_LEVELS = 10_000
 
 
-def train_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
-    """Learn the boolean column ``label`` from never-null SQL ``features``, and save the model at the new ``path``."""
+def train_classifier(examples: DataFrame, features: Sequence[str], label: str, resolution: float, path: str) -> None:
+    """Learn the boolean column ``label`` from never-null SQL ``features``, and save the model at the new ``path``.
+
+    Examples whose features agree to within ``resolution`` are counted together, so the data is
+    read once and the optimiser iterates over the far fewer counts.
+    """
+    inputs = [f"input_{number}" for number in range(len(features))]
+    cell = [f"{label} AS outcome"] + [
+        f"rint(double({feature}) / {resolution}D) * {resolution}D AS {name}" for feature, name in zip(features, inputs)
+    ]
     # One featureless example of each kind keeps the fit defined where the data lacks a kind.
-    anchors = local_frame(examples.sparkSession, [(False,), (True,)], schema_of(outcome=FLAG))
-    rows = examples.selectExpr(f"{label} AS outcome", f"{_as_array(features)} AS inputs").unionByName(
-        anchors.selectExpr("outcome", f"array_repeat(0D, {len(features)}) AS inputs")
-    )
-    training = rows.select(F.expr("double(outcome) AS label"), array_to_vector(F.col("inputs")).alias("features"))
-    LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(checkpointed(training)).save(path)
+    anchors = local_frame(examples.sparkSession, [(False, 1), (True, 1)], schema_of(outcome=FLAG, weight=COUNT))
+    counted = checkpointed(union_all([aggregate(examples, cell, "count(*) AS weight"), anchors]).fillna(0))
+    training = counted.withColumns({"label": F.expr("double(outcome)"), "features": _as_vector(inputs)})
+    LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4).fit(training).save(path)
 
 
 def with_score(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
     """Add ``score``, the probability that the model saved at ``path`` gives each row."""
     model = LogisticRegressionModel.load(path).setPredictionCol("").setRawPredictionCol("")
-    scored = model.transform(rows.withColumn("features", array_to_vector(F.expr(_as_array(features)))))
+    scored = model.transform(rows.withColumn("features", _as_vector(features)))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
@@ -60,5 +66,5 @@ def record_trial(scored: DataFrame, label: str, path: str) -> DataFrame:
     return stored
 
 
-def _as_array(features: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({feature})' for feature in features)})"
+def _as_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.literals import literal
 from nightledger.functions.times import SECOND, period_number
 from nightledger.operators.frames import aggregate, over, union_all
-from nightledger.operators.sequences import BEFORE_HERE, UP_TO_HERE
+from nightledger.operators.sequences import BEFORE_HERE, with_running
 from nightledger.operators.skew import find_heavy_keys, fits_broadcast, join_splittably
 from nightledger.schemas import OPEN_END
 from nightledger.storage.scratch import checkpointed
@@ -86,20 +86,32 @@ def intersect_periods(left: DataFrame, right: DataFrame, key: str, how: str = "i
 
 
 def unite_periods(periods: DataFrame, keys: Sequence[str], slack: timedelta = timedelta(0)) -> DataFrame:
-    """Unite each key's periods that overlap, or where one starts at most ``slack`` after another ends.
-
-    Periods with the same start are united before the shuffle, then those that start on the same
-    day. The window over a whole key sees only what is still separate after that.
-    """
-    starts = aggregate(periods.where(HAS_DURATION), [*keys, "effective_from"], "max(effective_to) AS effective_to")
-    by_day = starts.selectExpr("*", "to_date(effective_from) AS start_day")
-    return _unite_within(_unite_within(by_day, [*keys, "start_day"], slack), keys, slack)
+    """Unite each key's periods that overlap, or where one starts at most ``slack`` after another ends."""
+    periods = periods.where(HAS_DURATION)
+    heavy = find_heavy_keys(periods, ", ".join(keys))
+    united = _unite_within(periods.where(f"NOT {heavy.condition}"), keys, slack)
+    return united.unionByName(_unite_by_day(periods.where(heavy.condition), keys, slack)) if heavy else united
+
+
+def _unite_by_day(periods: DataFrame, keys: Sequence[str], slack: timedelta) -> DataFrame:
+    """Once the periods inside earlier ones are gone, only a day's first and last stretch can reach other days."""
+    starts = aggregate(periods, [*keys, "effective_from"], "max(effective_to) AS effective_to")
+    extending = (
+        with_running(starts, keys, "effective_from", "max", "effective_to", "reached")
+        .where("reached IS NULL OR effective_to > reached")
+        .selectExpr("*", "to_date(effective_from) AS day")
+    )
+    in_day = over([*keys, "day"], ["effective_from"])
+    stretches = _unite_within(extending, [*keys, "day"], slack).selectExpr(
+        "*", f"if(lag(true) {in_day} AND lead(true) {in_day}, day, NULL) AS inner_day"
+    )
+    return _unite_within(stretches, [*keys, "inner_day"], slack).drop("inner_day")
 
 
 def _unite_within(periods: DataFrame, keys: Sequence[str], slack: timedelta) -> DataFrame:
     reached = f"max(effective_to) {over(keys, ['effective_from'], BEFORE_HERE)}"
     numbered = periods.selectExpr("*", f"effective_from > {reached} + {literal(slack)} AS after_gap").selectExpr(
-        "*", f"count(if(after_gap, 1, NULL)) {over(keys, ['effective_from'], UP_TO_HERE)} AS gaps"
+        "*", f"count_if(after_gap) {over(keys, ['effective_from'])} AS gaps"
     )
     bounds = ("min(effective_from) AS effective_from", "max(effective_to) AS effective_to")
     return aggregate(numbered, [*keys, "gaps"], *bounds).drop("gaps")

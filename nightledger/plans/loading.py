@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.operators.appending import unseen_rows
 from nightledger.operators.history import Revision, merge_changes, merge_snapshots
-from nightledger.schemas import DIMENSIONS, STG_BLACKLIST, STG_TRANSACTIONS, TERMINALS, Dimension
+from nightledger.schemas import SOURCE_DIMENSIONS, STG_BLACKLIST, STG_TRANSACTIONS, TERMINALS, Dimension
 from nightledger.session import run_together
 from nightledger.storage.tables import AppendedTable
 from nightledger.storage.warehouse import Warehouse
@@ -20,30 +20,34 @@ def load_staged(warehouse: Warehouse, run_time: datetime) -> None:
     run_together(
         warehouse.spark,
         [
-            *(partial(load_history, warehouse, dimension, run_time) for dimension in DIMENSIONS),
+            *(partial(load_source_changes, warehouse, dimension, run_time) for dimension in SOURCE_DIMENSIONS),
+            partial(load_terminals, warehouse, warehouse.read(TERMINALS.staging_table)),
             partial(load_transactions, warehouse, warehouse.read(STG_TRANSACTIONS)),
             partial(load_blacklist, warehouse, warehouse.read(STG_BLACKLIST)),
         ],
     )
 
 
-def load_history(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> None:
-    """Merge a dimension's staging table into its history."""
+def load_source_changes(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> None:
+    """Merge a source dimension's staging table and key snapshot into its history."""
     history, staged = warehouse.read(dimension.history_table), warehouse.read(dimension.staging_table)
-    if dimension is TERMINALS:
-        revision = merge_snapshots(history, staged, dimension)
-    else:
-        revision = merge_changes(history, staged, warehouse.read(dimension.keys_table), dimension, run_time)
+    revision = merge_changes(history, staged, warehouse.read(dimension.keys_table), dimension, run_time)
     store_revision(warehouse, dimension, revision)
 
 
+def load_terminals(warehouse: Warehouse, staged: DataFrame, tag: str | None = None) -> None:
+    """Merge daily snapshots into the terminal history."""
+    revision = merge_snapshots(warehouse.read(TERMINALS.history_table), staged, TERMINALS)
+    store_revision(warehouse, TERMINALS, revision, tag)
+
+
 def store_revision(warehouse: Warehouse, dimension: Dimension, revision: Revision, tag: str | None = None) -> None:
     """Make a merged history the current one, and set the rows it refused aside."""
     run_together(
         warehouse.spark,
         [
             partial(warehouse.replaced(dimension.history_table).replace, revision.history, tag),
-            partial(warehouse.rejects(dimension.staging_table).append, revision.rejected, tag),
+            partial(_set_aside, revision.rejected, warehouse.rejects(dimension.staging_table), tag),
         ],
     )
 
@@ -61,4 +65,11 @@ def load_blacklist(warehouse: Warehouse, staged: DataFrame, tag: str | None = No
 def _load_facts(facts: AppendedTable, rejects: AppendedTable, staged: DataFrame, key: str, tag: str | None) -> None:
     unseen = unseen_rows(staged.selectExpr(*facts.schema.fieldNames()), facts.read(), key)
     keyless = staged.where(f"{key} IS NULL").selectExpr("*", "'no key' AS reason")
-    run_together(facts.spark, [partial(facts.append, unseen, tag), partial(rejects.append, keyless, tag)])
+    run_together(facts.spark, [partial(facts.append, unseen, tag), partial(_set_aside, keyless, rejects, tag)])
+
+
+def _set_aside(rejected: DataFrame, log: AppendedTable, tag: str | None) -> None:
+    """Add to the log the rows that no earlier load has put there."""
+    content = f"struct({', '.join(log.schema.fieldNames())}) AS content"
+    logged = log.read().distinct().selectExpr(content)
+    log.append(rejected.selectExpr("*", content).join(logged, "content", "left_anti"), tag)

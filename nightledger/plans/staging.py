@@ -36,7 +36,7 @@ def stage_files(drop: DropFolder, warehouse: Warehouse, feeds: Sequence[Feed] =
     """
     listing = drop.listing()
     intakes = run_together(warehouse.spark, [partial(Intake, drop.read(feed), feed) for feed in feeds])
-    warehouse.file_audit.replace(audit_files(listing, intakes).hint("rebalance"))
+    warehouse.file_audit.replace(audit_files(listing, intakes))
     audit = warehouse.file_audit.read()
     run_together(warehouse.spark, [partial(_stage_feed, intake, audit, warehouse) for intake in intakes])
 

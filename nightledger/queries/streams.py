@@ -6,11 +6,9 @@ handles what has arrived and stops. The result is its output table after the las
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from nightledger import schemas
 from nightledger.fraud.rules import Rule
@@ -20,9 +18,10 @@ from nightledger.queries.warehouse import history_for_reading
 from nightledger.replay.arrivals import Arrivals
 from nightledger.replay.capture import Capture
 from nightledger.replay.sandbox import Sandbox
+from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.feeds import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from nightledger.storage.tables import AppendedTable, DailyTable
-from nightledger.storage.warehouse import STORED_TABLES
+from nightledger.storage.warehouse import STORED_TABLES, Warehouse
 from nightledger.streaming import alerts, loads, reports
 from nightledger.streaming.runner import Progress
 
@@ -35,33 +34,24 @@ def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(Capture(spark, data_dir))
     rows = AppendedTable(spark, sandbox.path("ingested"), schemas.STAGING_SCHEMAS[schemas.STG_TRANSACTIONS])
     audit = AppendedTable(spark, sandbox.path("file_audit"), schemas.FILE_AUDIT_SCHEMA)
-    _drop_by_date(
-        sandbox,
-        TRANSACTION_FEED,
-        lambda progress: loads.start_ingest(sandbox.drop, TRANSACTION_FEED, rows, audit, progress),
-    )
+    for drop in _file_waves(sandbox, TRANSACTION_FEED):
+        loads.start_ingest(drop, TRANSACTION_FEED, audit, rows.append, _progress(sandbox)).awaitTermination()
     return rows.read()
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that get appended to the facts when each day's files are loaded as they arrive."""
-    sandbox = Sandbox(Capture(spark, data_dir))
-    _drop_by_date(sandbox, TRANSACTION_FEED, partial(loads.start_transaction_load, sandbox.drop, sandbox.warehouse))
-    return sandbox.warehouse.transactions.read_appended()
+    return _loaded_from(Capture(spark, data_dir), TRANSACTION_FEED).transactions.read_appended()
 
 
 def stream_blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passports that get appended to the blacklist when each day's workbooks are loaded as they arrive."""
-    sandbox = Sandbox(Capture(spark, data_dir))
-    _drop_by_date(sandbox, BLACKLIST_FEED, partial(loads.start_blacklist_load, sandbox.drop, sandbox.warehouse))
-    return sandbox.warehouse.blacklist.read_appended()
+    return _loaded_from(Capture(spark, data_dir), BLACKLIST_FEED).blacklist.read_appended()
 
 
 def stream_terminals_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal history after each day's snapshot was merged as it arrived."""
-    sandbox = Sandbox(Capture(spark, data_dir))
-    _drop_by_date(sandbox, TERMINAL_FEED, partial(loads.start_terminal_load, sandbox.drop, sandbox.warehouse))
-    return history_for_reading(sandbox.warehouse, schemas.TERMINALS)
+    return history_for_reading(_loaded_from(Capture(spark, data_dir), TERMINAL_FEED), schemas.TERMINALS)
 
 
 def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +103,13 @@ def stream_terminal_reject_spikes(spark: SparkSession, data_dir: str) -> DataFra
     return spikes.read().drop("window_day")
 
 
+def _loaded_from(capture: Capture, feed: Feed) -> Warehouse:
+    sandbox = Sandbox(capture)
+    for drop in _file_waves(sandbox, feed):
+        loads.start_load(drop, feed, sandbox.warehouse, _progress(sandbox)).awaitTermination()
+    return sandbox.warehouse
+
+
 def _behaviour_alerts(sandbox: Sandbox, rule: Rule) -> DataFrame:
     table, screening, state = _alert_table(sandbox), sandbox.capture.screening, sandbox.path("state")
     for stream in _transaction_waves(sandbox, _IN_ORDER):
@@ -128,14 +125,14 @@ def _transaction_waves(sandbox: Sandbox, order: Sequence[int]) -> Iterator[DataF
         yield arrivals.stream()
 
 
-def _drop_by_date(sandbox: Sandbox, feed: Feed, start: Callable[[Progress], StreamingQuery]) -> None:
-    """Drop a feed's files date by date, undated ones last, and run the job after each date."""
+def _file_waves(sandbox: Sandbox, feed: Feed) -> Iterator[DropFolder]:
+    """Drop a feed's files date by date, undated ones last, yielding the folder after each date."""
     date = file_date("file_name")
     dates = sandbox.capture.raw(feed).where(feed.owns_name).select("file_name").distinct().selectExpr(date).distinct()
     for (day,) in sorted(dates.collect(), key=lambda row: (row[0] is None, row[0])):
         of_that_day = f"{date} = {literal(day)}" if day else f"{date} IS NULL"
         sandbox.deliver_files([feed.kind], where=f"{feed.owns_name} AND {of_that_day}")
-        start(_progress(sandbox)).awaitTermination()
+        yield sandbox.drop
 
 
 def _alert_table(sandbox: Sandbox) -> AppendedTable:

@@ -76,6 +76,7 @@ def audit_files(listing: DataFrame, intakes: Sequence[Intake]) -> DataFrame:
             "if(feed IS NOT NULL AND header_position IS NULL, 'the file is empty', reason) AS reason",
             "header_position",
         )
+        .hint("rebalance")
     )
 
 

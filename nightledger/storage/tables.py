@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from itertools import islice
 
@@ -48,6 +48,14 @@ class Table(ABC):
         if not self.exists():
             self._write(local_frame(self.spark, [], self.schema))
 
+    def obsolete_folders(self) -> list[str]:
+        """What a retention job may remove while no job is running: replaced and unfinished writes."""
+        needed = set(self._needed_writes())
+        return [f"{self._folder.uri}/{name}" for name in self._all_writes() if name not in needed]
+
+    def _needed_writes(self) -> Iterable[str]:
+        return self._finished_writes()
+
     def _all_writes(self) -> list[str]:
         return [name for name in self._folder.names() if name.startswith(_WRITE)]
 
@@ -105,6 +113,10 @@ class ReplacedTable(Table):
         latest = list(islice(self._finished_writes(without=without), 1))
         return self._seed_rows() if self._seed and not latest else self._scan(latest, self.schema)
 
+    def _needed_writes(self) -> Iterable[str]:
+        """The latest, and the one before it, from which a stream would replay its last batch."""
+        return islice(self._finished_writes(), 2)
+
 
 class AppendedTable(Table):
     """A table whose content is all its writes together."""
@@ -121,7 +133,7 @@ class AppendedTable(Table):
         """Like :meth:`read`, less the rows the table started from."""
         return self._scan(list(self._finished_writes(without=without)), self.schema)
 
-    def read_write(self, tag: str) -> DataFrame:
+    def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were appended under ``tag``."""
         return self._scan(list(self._finished_writes(tag)), self.schema)
 
@@ -175,6 +187,9 @@ class DailyTable(Table):
         """The rows of ``days``. Other days' files are not opened."""
         return self._scan([folder for day, folder in self._day_folders().items() if day in days], self.schema)
 
+    def _needed_writes(self) -> Iterable[str]:
+        return (folder.partition("/")[0] for folder in self._day_folders().values())
+
     def _day_folders(self) -> dict[date, str]:
         prefix = f"{self.day_column}="
         return {

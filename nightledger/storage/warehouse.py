@@ -67,6 +67,10 @@ class Warehouse:
         """The files whose rows the latest complete run loaded."""
         return ReplacedTable(self.spark, f"{self.root}/audit/loaded_files", schemas.FILE_SCHEMA)
 
+    def streamed_files(self, feed: str) -> AppendedTable:
+        """The verdict on every file of a feed that was loaded continuously."""
+        return AppendedTable(self.spark, f"{self.root}/audit/streamed/{feed}", schemas.FILE_AUDIT_SCHEMA)
+
     def rejects(self, staging_table: str) -> AppendedTable:
         """The log of a staging table's rows that loads have refused, each with its reason."""
         schema = schemas.schema_of(*schemas.STAGING_SCHEMAS[staging_table], reason=schemas.TEXT)

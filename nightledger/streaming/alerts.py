@@ -69,7 +69,10 @@ def start_blacklist_alerts(
     state_path: str,
     progress: Progress,
 ) -> StreamingQuery:
-    """Append one alert per matching transaction and blacklist entry, as soon as both streams have brought theirs."""
+    """Append one alert per matching transaction and blacklist entry, as soon as both streams have brought theirs.
+
+    New transactions meet all entries, and new entries the earlier transactions, so each pair meets once.
+    """
     spark, rules = alerts.spark, [Rule.BLACKLISTED_PASSPORT]
     past_transactions = AppendedTable(spark, f"{state_path}/transactions", TRANSACTION_SCHEMA)
     past_entries = AppendedTable(spark, f"{state_path}/entries", BLACKLIST_SCHEMA)
@@ -82,10 +85,10 @@ def start_blacklist_alerts(
                 partial(past_entries.append, batch.where("entry_dt IS NOT NULL"), tag),
             ],
         )
-        by_all_entries = Screening(histories, past_entries.read())
-        by_new_entries = Screening(histories, past_entries.read_write(tag))
-        of_new_transactions = by_all_entries.hits(past_transactions.read_write(tag), rules)
-        of_old_transactions = by_new_entries.hits(past_transactions.read(without=tag), rules)
-        alerts.append(of_new_transactions.unionByName(of_old_transactions), tag)
+        hits = [Screening(histories, past_entries.read()).hits(past_transactions.read_tagged(tag), rules)]
+        new_entries = past_entries.read_tagged(tag)
+        if not new_entries.isEmpty():
+            hits.append(Screening(histories, new_entries).hits(past_transactions.read(without=tag), rules))
+        alerts.append(union_all(hits), tag)
 
     return start_batches(union_all([transactions, entries]), progress, match)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.operators.history import merge_snapshots
-from nightledger.plans.loading import load_blacklist, load_transactions, store_revision
-from nightledger.schemas import TERMINALS
+from nightledger.plans.loading import load_blacklist, load_terminals, load_transactions
 from nightledger.sources.drop_folder import DropFolder, with_positions
 from nightledger.sources.feeds import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from nightledger.sources.intake import ACCEPTED, Intake, audit_files
@@ -15,47 +16,32 @@ from nightledger.storage.tables import AppendedTable
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.runner import Progress, start_batches
 
+_LOADS = {TRANSACTION_FEED: load_transactions, BLACKLIST_FEED: load_blacklist, TERMINAL_FEED: load_terminals}
+
 
 def start_ingest(
-    drop: DropFolder, feed: Feed, rows: AppendedTable, audit: AppendedTable, progress: Progress
+    drop: DropFolder, feed: Feed, audit: AppendedTable, store: Callable[[DataFrame, str], None], progress: Progress
 ) -> StreamingQuery:
-    """Append each new file's verdict to ``audit`` and, if it is accepted, its data to ``rows``; then archive it."""
+    """Log each new file's verdict in ``audit``, call ``store(rows, tag)`` with the accepted rows, then archive."""
 
     def ingest(batch: DataFrame, tag: str) -> None:
-        intake = Intake(with_positions(batch), feed)
-        arrived = drop.listing().join(batch.select("file_name").distinct(), "file_name", "left_semi")
-        audit.append(audit_files(arrived, [intake]).hint("rebalance"), tag)
-        verdicts = audit.read_write(tag)
-        rows.append(intake.rows(verdicts), tag)
+        intake, listing = Intake(with_positions(batch), feed), drop.listing()
+        read = listing.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        # A file of no bytes is in no batch.
+        empty = listing.where(f"file_size = 0 AND {feed.owns_name}").join(audit.read(), "path", "left_anti")
+        audit.append(audit_files(read.unionByName(empty), [intake]), tag)
+        verdicts = audit.read_tagged(tag)
+        store(intake.rows(verdicts), tag)
         drop.archive(verdicts.where(ACCEPTED))
 
     return start_batches(drop.read_stream(feed), progress, ingest)
 
 
-def start_transaction_load(drop: DropFolder, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
-    """Append arriving transactions to the facts. The first batch that holds an id decides its row."""
-
-    def load(batch: DataFrame, tag: str) -> None:
-        load_transactions(warehouse, Intake(with_positions(batch), TRANSACTION_FEED).rows(), tag)
-
-    return start_batches(drop.read_stream(TRANSACTION_FEED), progress, load)
-
-
-def start_blacklist_load(drop: DropFolder, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
-    """Append arriving blacklist entries to the facts. The first batch that lists a passport decides its date."""
-
-    def load(batch: DataFrame, tag: str) -> None:
-        load_blacklist(warehouse, Intake(batch, BLACKLIST_FEED).rows(), tag)
-
-    return start_batches(drop.read_stream(BLACKLIST_FEED), progress, load)
-
-
-def start_terminal_load(drop: DropFolder, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
-    """Merge arriving snapshots into the terminal history. All workbooks of one date must arrive in one batch."""
-
-    def load(batch: DataFrame, tag: str) -> None:
-        staged = Intake(batch, TERMINAL_FEED).rows()
-        revision = merge_snapshots(warehouse.read(TERMINALS.history_table), staged, TERMINALS)
-        store_revision(warehouse, TERMINALS, revision, tag)
+def start_load(drop: DropFolder, feed: Feed, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+    """Load a feed into the warehouse batch by batch, as the nightly run would.
 
-    return start_batches(drop.read_stream(TERMINAL_FEED), progress, load)
+    The first batch that holds a transaction id or a passport decides its row. All terminal
+    workbooks of one date must arrive in one batch, since together they are a snapshot.
+    """
+    audit = warehouse.streamed_files(feed.prefix)
+    return start_ingest(drop, feed, audit, partial(_LOADS[feed], warehouse), progress)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,7 +116,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 def assert_matches_sql(actual: DataFrame, database, statement: str) -> None:
     """The same column names, types and rows, of which there must be some."""
-    expected = database.sql(statement)
+    own_connection = database.cursor()
+    expected = own_connection.sql(statement)
     assert actual.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     rows = expected.fetchall()
     assert rows, "the data gives this query nothing to find"
@@ -127,6 +130,17 @@ def _spark_type(name: str) -> str:
     return _SPARK_TYPE_NAMES.get(name.lower(), name.lower())
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` with the parameters of every selected test that uses the fixture.
+
+    On small data one query leaves most cores idle. Each test then waits for the entry under its name.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A second session on the same cluster, with its own SQL settings."""
     session = spark.newSession()

@@ -55,16 +55,17 @@ def test_join_as_of(request, session, how):
     assert_same_rows(join_as_of(asked, local_frame(spark, versions, VERSION), "key", "moment", how), expected)
 
 
-def test_united_periods_are_the_runs_of_covered_seconds(spark):
-    draw = random.Random(0)
-    spans = [(draw.choice(["a", None]), draw.randrange(300), draw.choice([-2, 0, 0, 3, 25])) for _ in range(90)]
+@pytest.mark.parametrize("session", ["spark", "spark_as_at_scale"])
+def test_united_periods_are_the_runs_of_covered_hours(request, session):
+    spark, draw, hour = request.getfixturevalue(session), random.Random(0), timedelta(hours=1)
+    spans = [(draw.choice(["a", None]), draw.randrange(2000), draw.choice([-2, *[0] * 20, 3, 60])) for _ in range(900)]
     expected = []
     for key in ("a", None):
-        covered = {second for own, start, length in spans if own == key for second in range(start, start + length + 1)}
-        starts, ends = (sorted(second for second in covered if second + step not in covered) for step in (-1, 1))
-        expected += [(key, at(start), at(end)) for start, end in zip(starts, ends)]
-    periods = local_frame(spark, [(key, 0, at(start), at(start + length)) for key, start, length in spans], VERSION)
-    assert_same_rows(unite_periods(periods, ["key"], timedelta(seconds=1)), expected)
+        covered = {number for own, start, length in spans if own == key for number in range(start, start + length + 1)}
+        starts, ends = (sorted(number for number in covered if number + step not in covered) for step in (-1, 1))
+        expected += [(key, START + start * hour, START + end * hour) for start, end in zip(starts, ends)]
+    periods = [(key, 0, START + start * hour, START + (start + length) * hour) for key, start, length in spans]
+    assert_same_rows(unite_periods(local_frame(spark, periods, VERSION), ["key"], hour), expected)
 
 
 @pytest.mark.parametrize(("function", "combine", "first"), [("sum", None, 0), ("max", max, None)])

@@ -2,43 +2,73 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger.queries import streams
-from nightledger.streaming import alerts, loads, reports, runner
-from tests.support import assert_matches_sql, database_of
+from nightledger.sources.feeds import TRANSACTION_FEED
+from nightledger.storage.warehouse import Warehouse
+from nightledger.streaming import alerts, loads, reports
+from nightledger.streaming.runner import Progress, start_batches
+from tests.support import assert_matches_sql, assert_same_rows, database_of, drop_folder_with, file_names, side_by_side
 from tests.test_against_sql import STATEMENTS
 
 STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
 
 
-@pytest.fixture
-def handled_tags(monkeypatch) -> list[str]:
-    """Make each stream die once, at the end of its second batch, and start it again."""
-    tags = []
+def test_files_are_judged_once_and_archived_only_when_stored(spark, tmp_path):
+    # The bad and the empty file are made up for the test.
+    files = {"transactions_1.txt": "h\n1\n;", "transactions_bad.txt": "h\n2;never", "transactions_empty.txt": ""}
+    drop, progress = drop_folder_with(spark, tmp_path, files), Progress(tmp_path / "progress")
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    audit = warehouse.streamed_files(TRANSACTION_FEED.prefix)
+
+    def fail(rows, tag: str) -> None:
+        raise OSError("the disk is full")
+
+    with pytest.raises(StreamingQueryException, match="the disk is full"):
+        loads.start_ingest(drop, TRANSACTION_FEED, audit, fail, progress).awaitTermination()
+    assert file_names(tmp_path / "drop") == sorted(files)
+
+    drop_folder_with(spark, tmp_path, {"transactions_2.txt": "h\n1\n3\n"})
+    loads.start_load(drop, TRANSACTION_FEED, warehouse, progress).awaitTermination()
+    assert_same_rows(warehouse.transactions.read().select("trans_id"), [("1",), ("3",)])
+    assert_same_rows(warehouse.rejects("stg_transactions").read().select("reason"), [("no key",)])
+    assert Counter(row.status for row in audit.read().collect()) == {"accepted": 2, "rejected": 2}
+    assert file_names(tmp_path / "archive") == ["transactions_1.txt", "transactions_2.txt"]
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, unruly):
+    """Each stream dies once, at the end of its second batch, and is started again."""
+    database, tags_by_stream = database_of(unruly), defaultdict(list)
 
     def start_and_die_once(stream, progress, handle):
+        tags = tags_by_stream[progress.path]
+
         def handle_then_die(batch, tag: str) -> None:
             handle(batch, tag)
             tags.append(tag)
             if len(tags) == 2:
                 raise OSError("the power went out")
 
-        query = runner.start_batches(stream, progress, handle_then_die)
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as error:
-            assert "the power went out" in str(error)
-            query = runner.start_batches(stream, progress, handle_then_die)
-        return query
+        if len(tags) == 1:
+            with pytest.raises(StreamingQueryException, match="the power went out"):
+                start_batches(stream, progress, handle_then_die).awaitTermination()
+        elif tags:
+            assert tags[0] != tags[1] == tags[2]
+        return start_batches(stream, progress, handle_then_die)
 
-    for module in (alerts, loads, reports):
-        monkeypatch.setattr(module, "start_batches", start_and_die_once)
-    return tags
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (alerts, loads, reports):
+            patch.setattr(module, "start_batches", start_and_die_once)
+        yield from side_by_side(
+            request, lambda query: assert_matches_sql(query(spark, unruly), database, STATEMENTS[query])
+        )
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_a_replayed_batch_changes_nothing(spark, unruly, handled_tags, query):
-    assert_matches_sql(query(spark, unruly), database_of(unruly), STATEMENTS[query])
-    assert handled_tags[0] != handled_tags[1] == handled_tags[2] != handled_tags[3]
+def test_a_replayed_batch_changes_nothing(request, interrupted_runs, query):
+    interrupted_runs[request.node.name].result()

@@ -55,7 +55,7 @@ def test_a_tag_is_written_once(spark, tmp_path, rows):
         table.append(rows((number, None)), tag)
     assert_same_rows(table.read(), [(0, None), (1, None)])
     assert_same_rows(table.read(without="batch-1"), [(0, None)])
-    assert_same_rows(table.read_write("batch-1"), [(1, None)])
+    assert_same_rows(table.read_tagged("batch-1"), [(1, None)])
 
 
 def test_days_are_replaced_cleared_or_left_alone(spark, tmp_path, rows):
@@ -68,6 +68,19 @@ def test_days_are_replaced_cleared_or_left_alone(spark, tmp_path, rows):
     assert_same_rows(table.read(), [])
 
 
+def test_only_writes_that_no_reader_needs_are_obsolete(spark, tmp_path, rows):
+    replaced = ReplacedTable(spark, tmp_path / "replaced", SCHEMA)
+    appended = AppendedTable(spark, tmp_path / "appended", SCHEMA)
+    daily = DailyTable(spark, tmp_path / "daily", SCHEMA, "day")
+    for tag, day in (("a", MONDAY), ("b", TUESDAY), ("c", TUESDAY)):
+        replaced.replace(rows((1, day)), tag)
+        appended.append(rows((1, day)), tag)
+        daily.replace_days(rows((1, day)), [], tag)
+    (tmp_path / "appended" / "write=000000004-d").mkdir()
+    tags = [[folder[-1] for folder in table.obsolete_folders()] for table in (replaced, appended, daily)]
+    assert tags == [["a"], ["d"], ["b"]]
+
+
 def test_transactions_are_read_by_day_from_seed_and_appends(spark, tmp_path):
     def transactions(*moments):
         values = [(str(moment), moment, "K", "payment", Decimal(1), "success", "T") for moment in moments]
