@@ -6,9 +6,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-from nightledger.operators.frames import aggregate, local_frame, union_all
+from nightledger.operators.frames import aggregate
 from nightledger.operators.periods import BOUNDS, join_as_of
-from nightledger.schemas import TEXT, schema_of
 
 # 2^14 registers: a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -62,25 +61,22 @@ def frequent_rejects(transactions: DataFrame, share: float = 0.002) -> DataFrame
     """The cards and terminals with at least ``share`` of all rejected transactions, and none with under half of it."""
     # The sketch's counts err by less than 3.5 / tracked of the rows, a fifth of the share.
     tracked = math.ceil(17.5 / share)
-    kinds = {"card": "card_num", "terminal": "terminal"}
-    # Spark cannot combine zero sketches, so one row without a result is always there.
-    blank = local_frame(transactions.sparkSession, [(None,)], schema_of(oper_result=TEXT))
+    keys = transactions.where("oper_result = 'reject'").selectExpr(
+        "stack(2, 'card', card_num, 'terminal', terminal) AS (key_kind, key_value)", _MERGE_GROUP
+    )
     partial = aggregate(
-        union_all([transactions.where("oper_result = 'reject'"), blank]).selectExpr("*", _MERGE_GROUP),
-        ["merge_group"],
-        "count(oper_result) AS all_rejects",
-        *(f"approx_top_k_accumulate({column}, {tracked}) AS {kind}_sketch" for kind, column in kinds.items()),
+        keys,
+        ["key_kind", "merge_group"],
+        "count(*) AS all_rejects",
+        f"approx_top_k_accumulate(key_value, {tracked}) AS sketch",
     )
-    merged = partial.selectExpr(
-        "sum(all_rejects) AS all_rejects",
-        *(f"approx_top_k_combine({kind}_sketch, {tracked}) AS {kind}_sketch" for kind in kinds),
+    merged = aggregate(
+        partial, ["key_kind"], "sum(all_rejects) AS all_rejects", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
     )
     # No more values than this can each hold half of the share.
     most = math.ceil(2 / share)
-    tops = ", ".join(f"'{kind}', approx_top_k_estimate({kind}_sketch, {most})" for kind in kinds)
     return (
-        merged.selectExpr("all_rejects", f"stack({len(kinds)}, {tops}) AS (key_kind, top)")
-        .selectExpr("all_rejects", "key_kind", "inline(top) AS (key_value, rejects)")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most})) AS (key_value, rejects)")
         .where(f"key_value IS NOT NULL AND rejects >= {0.75 * share}D * all_rejects")
-        .drop("all_rejects")
+        .select("key_kind", "key_value", "rejects")
     )

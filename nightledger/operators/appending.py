@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightledger.operators.frames import over, top_rows
-from nightledger.operators.skew import find_heavy_keys, rows_with_keys, split_off_surplus
+from nightledger.operators.skew import find_heavy_keys, join_splittably, rows_with_keys, split_off_surplus
 
 
 def first_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -35,7 +35,8 @@ def stored_matches(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key`` that is in ``batch`` and not in ``stored``, of which only the key is read."""
-    return first_per_key(batch, key).join(stored_matches(batch, stored.select(key), key), key, "left_anti")
+    seen = stored_matches(batch, stored.select(key), key)
+    return first_per_key(join_splittably(batch, seen, key, "left_anti"), key)
 
 
 def _precedence(rows: DataFrame, key: str) -> list[str]:

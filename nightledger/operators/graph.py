@@ -43,14 +43,14 @@ def connected_components(shared: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.selectExpr("node AS leader", "leader AS final")
-        labels = earlier.join(later, "leader", "left").selectExpr("node", "coalesce(final, leader) AS leader")
+        followed = join_splittably(earlier, labels.selectExpr("node AS leader", "leader AS final"), "leader", "left")
+        labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
     return labels.selectExpr("node AS member", "leader AS component")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(merge.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end)
+        edges = join_splittably(edges, merge.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end)
     between = edges.where("a_leader != b_leader")
     return between.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b").distinct()
 

@@ -16,6 +16,7 @@ from nightledger.functions.literals import literal
 from nightledger.functions.times import midnight
 from nightledger.operators.frames import aggregate, distinct_days, over, union_all
 from nightledger.operators.periods import IS_OPEN
+from nightledger.operators.skew import join_splittably
 from nightledger.schemas import OPEN_END, Dimension
 from nightledger.storage.scratch import checkpointed
 
@@ -52,12 +53,12 @@ def merge_changes(
     )
     # Most keys have one event and are still in the source. They skip the sorting.
     changing = checkpointed(per_key.where("events > 1 OR vanished"))
-    settled = events.join(changing, key, "left_anti").selectExpr(
+    settled = join_splittably(events, changing, key, "left_anti").selectExpr(
         *dimension.columns, "effective_from", f"{literal(OPEN_END)} AS effective_to", "deleted_flg"
     )
     batch_end = staged.selectExpr(f"coalesce(max(update_dt), {literal(run_time)})").scalar()
     deleted_at = F.when(F.expr("vanished AND effective_from = last_at"), F.greatest(batch_end, "last_at"))
-    revised = _revise(events.join(changing, key), dimension, deleted_at, _NOT_IN_SOURCE)
+    revised = _revise(join_splittably(events, changing, key), dimension, deleted_at, _NOT_IN_SOURCE)
     closed = history.where(f"NOT ({_is_event(dimension)})")
     return Revision(union_all([closed, settled, revised]), _rejected(staged, changing, dimension))
 
@@ -75,7 +76,7 @@ def merge_snapshots(history: DataFrame, staged: DataFrame, dimension: Dimension)
         array_min(filter(CAST(array({snapshots}) AS ARRAY<TIMESTAMP_NTZ>),
                          taken -> if(staged, taken > effective_from, taken >= effective_from))),
         NULL)""")
-    revised = _revise(events.join(per_key, dimension.key, "left"), dimension, deleted_at, _NOT_IN_SNAPSHOT)
+    revised = _revise(join_splittably(events, per_key, dimension.key, "left"), dimension, deleted_at, _NOT_IN_SNAPSHOT)
     closed = history.where(f"NOT ({_is_event(dimension)})")
     return Revision(union_all([closed, revised]), _rejected(staged, per_key, dimension))
 
@@ -171,7 +172,7 @@ def _revise(events: DataFrame, dimension: Dimension, deleted_at: Column, deletio
 
 
 def _rejected(staged: DataFrame, per_key: DataFrame, dimension: Dimension) -> DataFrame:
-    judged = staged.join(per_key, dimension.key, "left").selectExpr(
+    judged = join_splittably(staged, per_key, dimension.key, "left").selectExpr(
         *staged.columns,
         f"""CASE WHEN {dimension.key} IS NULL THEN 'no key'
                  WHEN update_dt IS NULL THEN 'no change time'

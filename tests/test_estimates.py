@@ -7,10 +7,11 @@ from collections import Counter
 
 import pytest
 
+from nightledger.analytics.estimates import frequent_rejects
 from nightledger.fraud.insights import sample_for_review
 from nightledger.operators.bloom import build_bloom_filter, extend_bloom_filter, might_contain
 from nightledger.queries import analytics, fraud, fraud_sql, ingestion_sql
-from tests.support import assert_same_rows, database_of
+from tests.support import assert_same_rows, database_of, session_with
 
 ACTIVE_CARDS = """
 WITH uses AS (
@@ -59,6 +60,19 @@ def test_heavy_hitters(spark, folder):
     assert all(exact[key] >= 0.001 * len(rows) >= abs(count - exact[key]) for key, count in found.items())
 
 
+def test_heavy_hitters_among_far_more_cards_than_the_sketch_tracks(spark):
+    # Of 300,000 rejections, card n has 150 * n for n up to 5. Without adaptive execution some tasks get no rows.
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    rejects = session.range(300_000).selectExpr(
+        "string(if(id % 2000 < 15, ceil((sqrt(8 * (id % 2000) + 9) - 1) / 2), -id)) AS card_num",
+        "string(NULL) AS terminal",
+        "'reject' AS oper_result",
+    )
+    found = {int(card): count for _, card, count in frequent_rejects(rejects).collect()}
+    assert {4, 5} <= found.keys() <= {2, 3, 4, 5}
+    assert all(abs(count - 150 * card) <= 150 for card, count in found.items())
+
+
 def test_seen_ids(spark, folder):
     statement = f"""SELECT DISTINCT trans_id, EXISTS (FROM fact_transactions f WHERE f.trans_id = s.trans_id)
                     FROM ({ingestion_sql.STAGED_TRANSACTIONS}) s WHERE trans_id IS NOT NULL"""

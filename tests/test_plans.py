@@ -100,6 +100,12 @@ def test_every_join_of_the_mart_splits_a_heavy_key(lopsided):
     assert split_joins(build_mart(lopsided, histories)) == 4
 
 
+def test_a_merge_sorts_by_key_and_day_never_by_key_alone(spark_as_at_scale, unruly):
+    plan = plan_of(Capture(spark_as_at_scale, unruly).merged(CLIENTS).history)
+    for finer in ("effective_from", "day", "inner_day"):
+        assert re.search(rf"hashpartitioning\(client_id#\d+, {finer}#", plan)
+
+
 def test_a_join_to_a_summary_is_split_only_if_made_splittable(lopsided):
     summary = aggregate(lopsided, ["card_num"], "count(*) AS uses")
     assert split_joins(lopsided.join(summary, "card_num")) == 0
