@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import posixpath
 import uuid
 from datetime import UTC, datetime
@@ -22,6 +23,8 @@ from nightledger.storage.folders import Folder
 
 cloudpickle.register_pickle_by_value(files)
 
+_Reader = DataFrameReader | DataStreamReader
+
 _RAW_SCHEMAS = {
     CSV: schema_of(file_name=TEXT, position=T.ArrayType(COUNT), line=TEXT),
     XLSX: schema_of(file_name=TEXT, content=T.BinaryType()),
@@ -63,13 +66,17 @@ class DropFolder:
         """A feed's raw content: (file_name, position, line) for text, (file_name, content) for workbooks."""
         if not self._folder.has(self._subfolder(feed)):
             return local_frame(self.spark, [], _RAW_SCHEMAS[feed.kind])
-        return with_positions(self._scan(self.spark.read, feed))
+        folder = self._folder_of(feed)
+        names = (entry.base_name for entry in files.list_folder(folder) if not entry.is_file)
+        in_parts = [f"{folder}/{_parts_pattern(feed)}"] if fnmatch.filter(names, _parts_pattern(feed)) else []
+        return with_positions(self._scan(self.spark.read, [folder, *in_parts], feed))
 
     def read_stream(self, feed: Feed) -> DataFrame:
         """A feed's new files as a stream. Pass each batch through :func:`with_positions`."""
         self._folder.make(self._subfolder(feed))
         # Spark would otherwise pass over a file that is a week older than the newest it has seen.
-        return self._scan(self.spark.readStream.option("maxFileAge", "36500d"), feed)
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return self._scan(reader, f"{self._folder_of(feed)}{{,/{_parts_pattern(feed)}}}", feed)
 
     def archive(self, listed: DataFrame) -> None:
         """Move rows of :meth:`listing` into a new folder of the archive, on the executors."""
@@ -95,10 +102,12 @@ class DropFolder:
     def _subfolder(self, feed: Feed) -> str:
         return feed.kind if self._by_kind else ""
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        folder = f"{self._folder.uri}/{self._subfolder(feed)}".rstrip("/")
+    def _folder_of(self, feed: Feed) -> str:
+        return f"{self._folder.uri}/{self._subfolder(feed)}".rstrip("/")
+
+    def _scan(self, reader: _Reader, paths: str | list[str], feed: Feed) -> DataFrame:
         reader = reader.option("ignoreMissingFiles", True)
-        raw = (_scan_lines if feed.kind == CSV else _scan_workbooks)(reader, folder, feed.prefix)
+        raw = (_scan_lines if feed.kind == CSV else _scan_workbooks)(reader, paths, feed.prefix)
         return raw if self._by_kind else raw.where(f"{_KIND_BY_EXTENSION} = '{feed.kind}'")
 
 
@@ -112,9 +121,12 @@ def with_positions(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("file_name", "array(part, block_start, monotonically_increasing_id()) AS position", "line")
 
 
-def _scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, prefix: str) -> DataFrame:
-    folder_and_parts = f"{folder}{{,/{prefix}*{_IN_PARTS}}}"
-    lines = reader.load(folder_and_parts, "text", "line string", pathGlobFilter=f"{{{prefix},{_PART}}}*")
+def _parts_pattern(feed: Feed) -> str:
+    return f"{feed.prefix}*{_IN_PARTS}"
+
+
+def _scan_lines(reader: _Reader, paths: str | list[str], prefix: str) -> DataFrame:
+    lines = reader.load(paths, "text", "line string", pathGlobFilter=f"{{{prefix},{_PART}}}*")
     is_part = f"startswith(_metadata.file_name, '{_PART}')"
     whole = f"regexp_extract(_metadata.file_path, '/([^/]*){_IN_PARTS}/[^/]*$', 1)"
     return lines.selectExpr(
@@ -125,8 +137,8 @@ def _scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, prefix:
     )
 
 
-def _scan_workbooks(reader: DataFrameReader | DataStreamReader, folder: str, prefix: str) -> DataFrame:
-    workbooks = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=f"{prefix}*")
+def _scan_workbooks(reader: _Reader, paths: str | list[str], prefix: str) -> DataFrame:
+    workbooks = reader.load(paths, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=f"{prefix}*")
     return workbooks.selectExpr(_decoded("_metadata.file_name"), "content")
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,8 @@ from nightledger.session import build_session
 from tests.support import session_with
 from tests.unruly_night import write_unruly_night
 
+_RUNNING = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,6 +39,11 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def unruly(tmp_path_factory) -> str:
     return write_unruly_night(tmp_path_factory.mktemp("unruly"), seed=1)
@@ -44,3 +53,35 @@ def unruly(tmp_path_factory) -> str:
 def spark_as_at_scale(spark):
     """A session in which small data takes the paths of large data: no broadcasts, and most keys count as heavy."""
     return session_with(spark, {HEAVY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(scope="session")
+def nights(spark, spark_as_at_scale, sample, largest, unruly):
+    """By name, a capture with the session to run it in. The unruly one takes the paths meant for large data."""
+    return {"sample": (spark, sample), "largest": (spark, largest), "unruly": (spark_as_at_scale, unruly)}
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start all of a module's tests that use this at once, since on small data one query leaves most cores idle.
+
+    Such tests may take parameters, and fixtures of module or session scope.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for test in request.session.items:
+            if test.module is request.module and request.fixturename in test.fixturenames:
+                given = test.callspec.params if hasattr(test, "callspec") else {}
+                names = inspect.signature(test.function).parameters
+                fixtures = {name: request.getfixturevalue(name) for name in names if name not in given}
+                test.stash[_RUNNING] = pool.submit(test.function, **given, **fixtures)
+        yield
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """For a test that is running already, wait for its outcome instead of calling it."""
+    if _RUNNING not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_RUNNING].result()
+    return True

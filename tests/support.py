@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -13,7 +13,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +23,7 @@ from nightledger.replay.capture import CAPTURED_SCHEMAS
 from nightledger.sources.drop_folder import DropFolder
 from tests import workbooks
 
+_CONNECTING = threading.Lock()
 _SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 _AFTER_LOAD = {
     "clients_hist": warehouse_sql.MERGED_CLIENTS,
@@ -74,7 +74,8 @@ def _store(database, name: str, rows: pa.Table) -> None:
     database.execute(f"CREATE TABLE {name} AS SELECT * FROM given_rows")
 
 
-def _open(folder: str):
+@cache
+def _database(folder: str, loaded: bool):
     database = duckdb.connect()
     for name in CAPTURED_SCHEMAS:
         database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{folder}/{name}.parquet'")
@@ -82,23 +83,27 @@ def _open(folder: str):
     for name, read in (("stg_terminals", workbooks.terminal_rows), ("stg_blacklist", workbooks.blacklist_rows)):
         rows = [row for file in dropped for row in read(*file) or []]
         _store(database, name, arrow_table(rows, schemas.STAGING_SCHEMAS[name]))
+    if loaded:
+        for name, statement in _AFTER_LOAD.items():
+            columns = "* REPLACE (effective_to::TIMESTAMP AS effective_to)" if name.endswith("_hist") else "*"
+            database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT {columns} FROM ({statement})")
     return database
 
 
 @cache
+def _connection(folder: str, loaded: bool, thread: int):
+    with _CONNECTING:
+        return _database(folder, loaded).cursor()
+
+
 def database_of(folder: str):
     """A capture's tables in DuckDB, plus the two workbook feeds as read by :mod:`tests.workbooks`."""
-    return _open(folder)
+    return _connection(folder, False, threading.get_ident())
 
 
-@cache
 def loaded_database_of(folder: str):
     """:func:`database_of`, with histories and facts as the nightly load should leave them."""
-    database = _open(folder)
-    for name, statement in _AFTER_LOAD.items():
-        columns = "* REPLACE (effective_to::TIMESTAMP AS effective_to)" if name.endswith("_hist") else "*"
-        database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT {columns} FROM ({statement})")
-    return database
+    return _connection(folder, True, threading.get_ident())
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
@@ -116,8 +121,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 def assert_matches_sql(actual: DataFrame, database, statement: str) -> None:
     """The same column names, types and rows, of which there must be some."""
-    own_connection = database.cursor()
-    expected = own_connection.sql(statement)
+    expected = database.sql(statement)
     assert actual.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     rows = expected.fetchall()
     assert rows, "the data gives this query nothing to find"
@@ -130,17 +134,6 @@ def _spark_type(name: str) -> str:
     return _SPARK_TYPE_NAMES.get(name.lower(), name.lower())
 
 
-def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
-    """For a fixture: start ``check`` with the parameters of every selected test that uses the fixture.
-
-    On small data one query leaves most cores idle. Each test then waits for the entry under its name.
-    """
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
-        pool.shutdown(cancel_futures=True)
-
-
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A second session on the same cluster, with its own SQL settings."""
     session = spark.newSession()

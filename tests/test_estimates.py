@@ -13,6 +13,8 @@ from nightledger.operators.bloom import build_bloom_filter, extend_bloom_filter,
 from nightledger.queries import analytics, fraud, fraud_sql, ingestion_sql
 from tests.support import assert_same_rows, database_of, session_with
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 ACTIVE_CARDS = """
 WITH uses AS (
     SELECT DISTINCT terminal_city, trans_date::DATE AS day, card_num
@@ -23,13 +25,12 @@ SELECT terminal_city, today, count(DISTINCT card_num) FILTER (day = today), coun
 FROM (SELECT DISTINCT terminal_city, day AS today FROM uses) JOIN uses USING (terminal_city)
 WHERE day BETWEEN today - 6 AND today GROUP BY ALL"""
 
-
-@pytest.fixture(params=["largest", "unruly"])
-def folder(request, data_root, unruly) -> str:
-    return unruly if request.param == "unruly" else str(data_root / "sf0.1")
+on_both_nights = pytest.mark.parametrize("night", ["largest", "unruly"])
 
 
-def test_active_cards(spark, folder):
+@on_both_nights
+def test_active_cards(nights, night):
+    spark, folder = nights[night]
     exact = sorted(database_of(folder).sql(ACTIVE_CARDS).fetchall())
     estimated = sorted(analytics.approx_active_cards(spark, folder).collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
@@ -37,7 +38,9 @@ def test_active_cards(spark, folder):
     assert all(error <= max(0.05 * truth, 2) for error, truth in errors)
 
 
-def test_amount_quantiles(spark, folder):
+@on_both_nights
+def test_amount_quantiles(nights, night):
+    spark, folder = nights[night]
     statement = """SELECT oper_type, oper_result, list(amt ORDER BY amt)
                    FROM fact_transactions WHERE amt IS NOT NULL GROUP BY ALL"""
     groups = {(kind, result): amounts for kind, result, amounts in database_of(folder).sql(statement).fetchall()}
@@ -51,7 +54,9 @@ def test_amount_quantiles(spark, folder):
     assert not groups
 
 
-def test_heavy_hitters(spark, folder):
+@on_both_nights
+def test_heavy_hitters(nights, night):
+    spark, folder = nights[night]
     rejects = database_of(folder).sql("SELECT card_num, terminal FROM fact_transactions WHERE oper_result = 'reject'")
     rows = rejects.fetchall()
     exact = Counter(key for row in rows for key in zip(("card", "terminal"), row) if key[1] is not None)
@@ -73,7 +78,9 @@ def test_heavy_hitters_among_far_more_cards_than_the_sketch_tracks(spark):
     assert all(abs(count - 150 * card) <= 150 for card, count in found.items())
 
 
-def test_seen_ids(spark, folder):
+@on_both_nights
+def test_seen_ids(nights, night):
+    spark, folder = nights[night]
     statement = f"""SELECT DISTINCT trans_id, EXISTS (FROM fact_transactions f WHERE f.trans_id = s.trans_id)
                     FROM ({ingestion_sql.STAGED_TRANSACTIONS}) s WHERE trans_id IS NOT NULL"""
     stored = dict(database_of(folder).sql(statement).fetchall())
@@ -84,12 +91,13 @@ def test_seen_ids(spark, folder):
     assert outcomes[False, False] >= 0.99 * (len(stored) - outcomes[True, True]) - 5
 
 
-def test_a_bloom_filter_is_small_and_can_be_extended(spark, tmp_path):
+def test_a_bloom_filter_is_small_and_can_be_extended(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("bloom") / "filter"
     values = spark.range(200_000).selectExpr("string(id) AS value", "id")
     half = build_bloom_filter(values.where("id < 100000"), "value", capacity=200_000)
-    extend_bloom_filter(half, values.where("id >= 100000"), "value").write.parquet(f"{tmp_path}/filter")
-    assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) < 3 * 200_000
-    stored = spark.read.parquet(f"{tmp_path}/filter")
+    extend_bloom_filter(half, values.where("id >= 100000"), "value").write.parquet(str(folder))
+    assert sum(file.stat().st_size for file in folder.iterdir()) < 3 * 200_000
+    stored = spark.read.parquet(str(folder))
     assert might_contain(stored, values, "value", "maybe").where("NOT maybe").isEmpty()
 
 

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from nightledger.operators.frames import local_frame
 from nightledger.operators.history import merge_changes, merge_snapshots, repair_history
 from nightledger.replay.capture import Capture
@@ -10,6 +12,8 @@ from nightledger.schemas import CARDS, CLIENTS, OPEN_END, TERMINALS, schema_of
 from nightledger.storage.scratch import checkpointed
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 RUN_TIME = datetime(2024, 1, 31, 23, 59)
 
 

@@ -16,6 +16,8 @@ from nightledger.replay.capture import CAPTURED_SCHEMAS
 from nightledger.schemas import OPEN_END
 from tests.support import assert_same_rows, database_of, write_capture
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CUT = "TIMESTAMP '2024-02-21'"
 
 
@@ -24,11 +26,6 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.fixture(scope="module")
-def largest(data_root) -> str:
-    return str(data_root / "sf0.1")
-
-
 @pytest.fixture(scope="module")
 def other_future(sample, tmp_path_factory) -> str:
     """The sample with every result from the cut on turned into its opposite."""
@@ -100,13 +97,14 @@ def test_segments_are_tight_and_stable(spark, data_root, scale):
     assert distances[np.arange(len(cards)), segment].sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
-def test_identical_cards_form_one_segment(spark, tmp_path):
+def test_identical_cards_form_one_segment(spark, tmp_path_factory):
     rows = [("1", datetime(2024, 1, 1), card, None, Decimal("0.1"), None, None) for card in "ABC" * 5]
-    segments = models.card_behaviour_segments(spark, write_capture(tmp_path, fact_transactions=rows))
+    folder = write_capture(tmp_path_factory.mktemp("identical"), fact_transactions=rows)
+    segments = models.card_behaviour_segments(spark, folder)
     assert_same_rows(segments.select("card_num", "segment"), [("A", 0), ("B", 0), ("C", 0)])
 
 
-def test_planted_oddities_lead_the_discoveries_unless_a_rule_has_them(spark, tmp_path):
+def test_planted_oddities_lead_the_discoveries_unless_a_rule_has_them(spark, tmp_path_factory):
     draw, first_day = random.Random(0), datetime(2024, 1, 1)
 
     def payment(name: str, card: int, day: int, hour: float = 14, factor: int = 1, terminal: str = "home") -> tuple:
@@ -117,7 +115,8 @@ def test_planted_oddities_lead_the_discoveries_unless_a_rule_has_them(spark, tmp
     rows += [payment("amount", 1, 9, hour=16, factor=500), payment("hour", 2, 9, hour=3)]
     rows += [payment("city", 3, 9, hour=17, terminal="away"), payment("caught", 4, 9, 14.5, 500, "away")]
     terminals = [(city, "POS", city, None, datetime(2020, 1, 1), OPEN_END, False) for city in ("home", "away")]
-    folder = write_capture(tmp_path, fact_transactions=[*rows, (None,) * 7], terminals_hist=terminals)
+    rows.append((None,) * 7)
+    folder = write_capture(tmp_path_factory.mktemp("planted"), fact_transactions=rows, terminals_hist=terminals)
 
     leads = models.novel_fraud_discovery(spark, folder).where("trans_day = '2024-01-10'").orderBy("place").collect()
     assert [row.place for row in leads] == list(range(1, 21))

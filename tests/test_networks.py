@@ -9,10 +9,13 @@ import pytest
 
 from nightledger.operators.frames import local_frame
 from nightledger.operators.graph import connected_components, nearest_seeds, shared_memberships, spread_from_seeds
+from nightledger.operators.skew import HEAVY_ROWS_SETTING
 from nightledger.queries import fraud, fraud_sql
 from nightledger.schemas import TEXT, schema_of
 from tests.support import assert_same_rows, database_of, session_with
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MEMBERSHIPS = """
 SELECT client_id, token FROM (
     SELECT client_id,
@@ -41,23 +44,23 @@ def nearest(seeds: set[str], memberships: list[tuple]) -> list[tuple]:
     return [(member, *min(found)) for member, found in options.items()]
 
 
-@pytest.fixture(params=["sample", "unruly"])
-def night(request, spark, spark_as_at_scale):
-    return spark if request.param == "sample" else spark_as_at_scale, request.getfixturevalue(request.param)
-
-
-def test_client_groups(night):
-    memberships = database_of(night[1]).sql(MEMBERSHIPS).fetchall()
+@pytest.mark.parametrize("night", ["sample", "unruly"])
+def test_client_groups(nights, night):
+    spark, folder = nights[night]
+    memberships = database_of(folder).sql(MEMBERSHIPS).fetchall()
     groups = {client: distances_from(client, memberships) for client in {client for client, _ in memberships}}
     assert max(map(len, groups.values())) > 2
     expected = [(client, min(group), len(group)) for client, group in groups.items()]
-    assert_same_rows(fraud.linked_client_groups(*night), expected)
+    assert_same_rows(fraud.linked_client_groups(spark, folder), expected)
 
 
-def test_distance_to_the_blacklist(night):
-    database = database_of(night[1])
+@pytest.mark.parametrize("night", ["sample", "unruly"])
+def test_distance_to_the_blacklist(nights, night):
+    spark, folder = nights[night]
+    database = database_of(folder)
     listed = {client for (client,) in database.sql(LISTED).fetchall()} - {None}
-    assert_same_rows(fraud.blacklist_link_distance(*night), nearest(listed, database.sql(MEMBERSHIPS).fetchall()))
+    expected = nearest(listed, database.sql(MEMBERSHIPS).fetchall())
+    assert_same_rows(fraud.blacklist_link_distance(spark, folder), expected)
 
 
 def test_a_long_chain_over_many_partitions_is_one_component(spark):
@@ -68,9 +71,9 @@ def test_a_long_chain_over_many_partitions_is_one_component(spark):
     assert_same_rows(connected_components(shared).groupBy("component").count().select("count"), [(151,), (300,)])
 
 
-@pytest.mark.parametrize("session", ["spark", "spark_as_at_scale"])
-def test_searching_in_one_task_and_hop_by_hop_agree_with_brute_force(request, session):
-    spark, draw = request.getfixturevalue(session), random.Random(0)
+@pytest.mark.parametrize("rows_per_task", ["1000", "2"])
+def test_searching_in_one_task_and_hop_by_hop_agree_with_brute_force(spark, rows_per_task):
+    spark, draw = session_with(spark, {HEAVY_ROWS_SETTING: rows_per_task}), random.Random(0)
     memberships = [(f"m{draw.randrange(90)}", f"t{draw.randrange(60)}") for _ in range(150)]
     seeds = {"alone", *(f"m{number}" for number in range(12))}
     shared = shared_memberships(local_frame(spark, memberships, schema_of(member=TEXT, token=TEXT)))

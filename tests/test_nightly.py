@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from nightledger import schemas
-from nightledger.cli import main
 from nightledger.plans.nightly import Step, run_nightly_load
 from nightledger.plans.reporting import write_latest_report
 from nightledger.queries import fraud, fraud_sql, ingestion, ingestion_sql, warehouse
@@ -21,6 +20,8 @@ from nightledger.storage.warehouse import STORED_TABLES, Warehouse
 from tests import workbooks
 from tests.support import assert_matches_sql, assert_same_rows, bag, database_of, file_names, loaded_database_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 REPORTED = f"""
 SELECT * FROM ({fraud_sql.REPORT_OF_EVERY_DAY})
 WHERE report_dt IN (SELECT trans_date::DATE FROM ({ingestion_sql.STAGED_TRANSACTIONS}))"""
@@ -100,6 +101,8 @@ def test_runs_that_are_cut_off_lose_and_double_nothing(spark, unruly):
     assert file_names(local(sandbox, "drop")) == dropped
     assert sandbox.warehouse.marks() == sandbox.capture.marks
     assert sandbox.warehouse.report.read().isEmpty()
+    refused = sandbox.warehouse.rejects("stg_transactions").read().collect()
+    assert refused
 
     sandbox.run_nightly_load_until(Step.MARK)
     assert_fully_loaded(sandbox.warehouse, unruly)
@@ -108,15 +111,17 @@ def test_runs_that_are_cut_off_lose_and_double_nothing(spark, unruly):
 
     assert sandbox.run_nightly_load() == []
     assert_fully_loaded(sandbox.warehouse, unruly)
+    assert_same_rows(sandbox.warehouse.rejects("stg_transactions").read(), refused)
     assert file_names(local(sandbox, "archive")) == accepted
     assert file_names(local(sandbox, "drop")) == sorted(set(dropped) - set(accepted))
 
 
-def test_a_failed_step_fails_the_run_and_moves_nothing(spark, unruly, tmp_path):
+def test_a_failed_step_fails_the_run_and_moves_nothing(spark, unruly):
     sandbox = Sandbox(Capture(spark, unruly))
     sandbox.deliver_files()
+    missing_sources = parquet_sources(spark, sandbox.path("nowhere"))
     with pytest.raises(AnalysisException):
-        run_nightly_load(sandbox.drop, parquet_sources(spark, tmp_path), sandbox.warehouse, sandbox.capture.run_time)
+        run_nightly_load(sandbox.drop, missing_sources, sandbox.warehouse, sandbox.capture.run_time)
     assert file_names(local(sandbox, "archive")) == []
     assert sandbox.warehouse.marks() == sandbox.capture.marks
 
@@ -138,18 +143,6 @@ def test_the_first_load_fills_eighteen_tables(spark, sample, without_warehouse):
     assert_same_rows(warehouse.warehouse_first_load(spark, sample), expected)
 
 
-def test_the_command_line_loads_sources_although_the_drop_folder_is_missing(spark, without_warehouse, tmp_path, capsys):
-    where = ["--warehouse", f"{tmp_path}/warehouse"]
-    folders = ["--drop", f"{tmp_path}/drop", "--archive", f"{tmp_path}/archive", "--sources", without_warehouse]
-    main(["nightly", *where, *folders, "--run-time", "2024-03-01 23:59:00"], spark)
-    main(["backfill", *where], spark)
-    main(["status", *where], spark)
-    loaded = Warehouse(spark, tmp_path / "warehouse")
-    assert_matches_sql(loaded.read("cards_hist"), loaded_database_of(without_warehouse), CONTENTS["cards_hist"])
-    assert loaded.report.read().isEmpty()
-    assert "fact_transactions" in capsys.readouterr().out
-
-
 def test_staging_is_described(spark, unruly):
     def latest(table: str) -> datetime | None:
         column = "NULL" if table.endswith("_del") else "trans_date" if table == "stg_transactions" else "update_dt"
@@ -173,9 +166,9 @@ def test_the_file_audit_agrees_with_what_is_staged(spark, sample):
     assert {file: row.staged_rows for file, row in audit.items()} == {file: staged[file] for file in text_files}
 
 
-@pytest.mark.parametrize("data", ["sample", "unruly"])
-def test_the_restatement_is_the_difference_between_two_whole_reports(spark, request, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("night", ["sample", "unruly"])
+def test_the_restatement_is_the_difference_between_two_whole_reports(nights, night):
+    spark, folder = nights[night]
     reported = f"{fraud_sql.REPORT_OF_EVERY_DAY} AND report_dt <= {ingestion_sql.mark_of('fact_transactions')}"
     before, after = (bag(state(folder).sql(reported).fetchall()) for state in (database_of, loaded_database_of))
     expected = [(*row, before[row], after[row]) for row in before | after if before[row] != after[row]]

@@ -17,6 +17,8 @@ from nightledger.operators.frames import local_frame
 from nightledger.schemas import OPEN_END, Histories
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DAY = date(2024, 1, 20)
 ALWAYS = (datetime(2020, 1, 1), OPEN_END, False)
 
@@ -50,7 +52,7 @@ def screening(spark) -> Screening:
     return Screening(histories, local_frame(spark, [("P", at(0)), ("P", at(1)), ("P", None)], schemas.BLACKLIST_SCHEMA))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def transactions(spark):
     return lambda *rows: local_frame(spark, rows, schemas.TRANSACTION_SCHEMA)
 

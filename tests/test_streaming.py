@@ -12,7 +12,7 @@ from nightledger.sources.feeds import TRANSACTION_FEED
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming import alerts, loads, reports
 from nightledger.streaming.runner import Progress, start_batches
-from tests.support import assert_matches_sql, assert_same_rows, database_of, drop_folder_with, file_names, side_by_side
+from tests.support import assert_matches_sql, assert_same_rows, database_of, drop_folder_with, file_names
 from tests.test_against_sql import STATEMENTS
 
 STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
@@ -41,9 +41,9 @@ def test_files_are_judged_once_and_archived_only_when_stored(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def interrupted_runs(request, spark, unruly):
+def power_cuts():
     """Each stream dies once, at the end of its second batch, and is started again."""
-    database, tags_by_stream = database_of(unruly), defaultdict(list)
+    tags_by_stream = defaultdict(list)
 
     def start_and_die_once(stream, progress, handle):
         tags = tags_by_stream[progress.path]
@@ -64,11 +64,10 @@ def interrupted_runs(request, spark, unruly):
     with pytest.MonkeyPatch.context() as patch:
         for module in (alerts, loads, reports):
             patch.setattr(module, "start_batches", start_and_die_once)
-        yield from side_by_side(
-            request, lambda query: assert_matches_sql(query(spark, unruly), database, STATEMENTS[query])
-        )
+        yield
 
 
+@pytest.mark.usefixtures("side_by_side")
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_a_replayed_batch_changes_nothing(request, interrupted_runs, query):
-    interrupted_runs[request.node.name].result()
+def test_a_replayed_batch_changes_nothing(spark, unruly, power_cuts, query):
+    assert_matches_sql(query(spark, unruly), database_of(unruly), STATEMENTS[query])
