@@ -1,7 +1,7 @@
 """The five fraud rules.
 
-All rules are columns of one pass over the mart, so screening with five costs one scan and one
-shuffle by card, and the mart is never stored.
+All rules are columns of one pass over the mart, so screening with five costs one set of joins and
+one shuffle by card, and the mart is never stored.
 """
 
 from __future__ import annotations

@@ -38,7 +38,8 @@ def connected_components(shared: DataFrame) -> DataFrame:
         ranked = edges.selectExpr(f"xxhash64({seed}, a) AS a_priority", "a", f"xxhash64({seed}, b) AS b_priority", "b")
         proposals = ranked.mapInArrow(graph_tasks.local_leaders, "node string, priority bigint, leader string")
         merges.append(checkpointed(aggregate(proposals, ["node"], "min(struct(priority, leader)).leader AS leader")))
-        edges = checkpointed(_contract(edges, merges[-1]))
+        # Written, because a checkpoint keeps Spark's estimate of the size, which each pass would cube.
+        edges = written(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
     labels = merges.pop()

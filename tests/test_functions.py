@@ -1,3 +1,5 @@
+"""Scalar expressions. The malformed values are made up for these tests."""
+
 from __future__ import annotations
 
 import csv

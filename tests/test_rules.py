@@ -1,4 +1,4 @@
-"""The rules at their exact boundaries. Each card is named after the case it stands for."""
+"""The rules at their exact boundaries. The holder is made up, and each card is named after its case."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from nightledger import schemas
 from nightledger.fraud.evidence import Vocabulary
 from nightledger.fraud.mart import build_mart
 from nightledger.fraud.report import report_days, report_every_day
-from nightledger.fraud.rules import DOCUMENT_RULES, Rule, RuleSettings, Screening
+from nightledger.fraud.rules import BEHAVIOUR_RULES, DOCUMENT_RULES, Rule, RuleSettings, Screening, as_hits
 from nightledger.operators.frames import local_frame
+from nightledger.operators.skew import find_heavy_keys
+from nightledger.replay.capture import Capture
 from nightledger.schemas import OPEN_END, Histories
 from tests.support import assert_same_rows
 
@@ -115,3 +117,11 @@ def test_a_day_sees_only_its_look_back_and_nothing_later(screening, transactions
     assert_same_rows(report_every_day(rows, screening).select("event_dt"), [(at(10),), (at(1200),)])
     farther = report_days(rows, screening, [DAY], look_back=timedelta(hours=1))
     assert_same_rows(farther.select("event_dt"), [(at(10),), (at(20),), (at(1200),)])
+
+
+@pytest.mark.parametrize("most_rows", [10**8, 10**9, 10**12], ids=["ten minutes", "a minute", "a second"])
+def test_hits_do_not_depend_on_how_thinly_heavy_cards_are_sliced(spark, unruly, most_rows):
+    capture = Capture(spark, unruly)
+    heavy = replace(find_heavy_keys(capture.transactions, "card_num", limit=1), most_rows=most_rows)
+    sliced = as_hits(capture.screening.judge(capture.transactions, BEHAVIOUR_RULES, heavy), BEHAVIOUR_RULES)
+    assert_same_rows(sliced, capture.screening.hits(capture.transactions, BEHAVIOUR_RULES))
