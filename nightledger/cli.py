@@ -92,9 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run in (_create, _nightly, _watch, _report, _backfill, _status, _obsolete):
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, seed=None)
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
-        command.add_argument("--seed", help="folder of exported tables, <table>.parquet, that it starts from")
+        if run is _create:
+            command.add_argument("--seed", help="folder of exported tables, <table>.parquet, that it starts from")
         if run in (_nightly, _report, _backfill):
             command.add_argument("--look-back", type=int, default=1, help="seconds before midnight that a day sees")
         if run in (_nightly, _watch):

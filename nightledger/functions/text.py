@@ -19,8 +19,9 @@ def strip(value: str) -> str:
 
 
 def stripped_columns(schema: StructType) -> list[str]:
-    """All columns of ``schema``, those of text stripped."""
-    return [f"{strip(f.name)} AS {f.name}" if isinstance(f.dataType, StringType) else f.name for f in schema]
+    """All columns of ``schema``, those of text stripped. A source may hold the latter as numbers."""
+    texts = {field.name for field in schema if isinstance(field.dataType, StringType)}
+    return [f"{strip(f'string({name})')} AS {name}" if name in texts else name for name in schema.fieldNames()]
 
 
 def at_most(value: str, characters: int) -> str:

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.functions.literals import literal
-from nightledger.functions.text import strip, stripped_columns
+from nightledger.functions.text import stripped_columns
 from nightledger.functions.times import round_to_second
 from nightledger.schemas import Dimension
 
-CHANGE_TIME = "coalesce(update_dt, create_dt)"
+CHANGE_TIME = "CAST(coalesce(update_dt, create_dt) AS TIMESTAMP_NTZ)"
 
 # Gives the source table of a dimension.
 SourceSystem = Callable[[Dimension], DataFrame]
@@ -38,4 +38,4 @@ def changed_rows(source: DataFrame, dimension: Dimension, mark: datetime) -> Dat
 def key_snapshot(source: DataFrame, dimension: Dimension) -> DataFrame:
     """Every stripped key that the source holds now. A stored key that is missing here was deleted."""
     key = dimension.key
-    return source.where(f"{key} IS NOT NULL").selectExpr(f"{strip(f'CAST({key} AS STRING)')} AS {key}").distinct()
+    return source.where(f"{key} IS NOT NULL").selectExpr(*stripped_columns(dimension.entity[:1])).distinct()

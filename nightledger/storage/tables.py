@@ -65,7 +65,7 @@ class Table(ABC):
         return (name for name in wanted if _tag_of(name) != without and self._folder.has(f"{name}/_SUCCESS"))
 
     def _stored_columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
 
     def _write(self, rows: DataFrame, tag: str | None = None, claimed_days: Collection[date] = ()) -> None:
         """Add a write, unless one with this ``tag`` has finished: a replayed batch changes nothing."""
@@ -155,7 +155,7 @@ class TransactionTable(AppendedTable):
         return self._read_from(day, f"{self.day_column} >= {literal(day)}")
 
     def _stored_columns(self) -> list[str]:
-        return [*self.schema.fieldNames(), f"to_date(trans_date) AS {self.day_column}"]
+        return [*super()._stored_columns(), f"to_date(trans_date) AS {self.day_column}"]
 
     def _read_from(self, first: date, wanted_days: str) -> DataFrame:
         parts = [self._scan(list(self._finished_writes()), schema_of(*self.schema, **{self.day_column: DATE}))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from nightledger.functions.literals import is_one_of
 from nightledger.operators.frames import local_frame
 from nightledger.schemas import Histories
 from nightledger.session import run_together
+from nightledger.storage.folders import Folder
 from nightledger.storage.tables import AppendedTable, DailyTable, ReplacedTable, Table, TransactionTable
 
 SCHEMA_NAME = "public"
@@ -36,12 +38,22 @@ class Warehouse:
 
     ``seeds`` gives, by table name, existing Parquet histories, facts and marks to start from. The
     warehouse behaves as a writable copy of them, without copying or changing their files.
+    :meth:`create` records them, after which they need not be given again.
     """
 
     def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = str(root)
-        self._seeds = seeds or {}
+        self._given_seeds = seeds
+
+    @cached_property
+    def _seeds(self) -> Mapping[str, str]:
+        return dict(self._recorded_seeds.read().collect()) if self._given_seeds is None else self._given_seeds
+
+    @property
+    def _recorded_seeds(self) -> ReplacedTable:
+        columns = schemas.schema_of(table_name=schemas.TEXT, path=schemas.TEXT)
+        return ReplacedTable(self.spark, f"{self.root}/audit/seeds", columns)
 
     @property
     def transactions(self) -> TransactionTable:
@@ -106,6 +118,9 @@ class Warehouse:
 
     def create(self) -> None:
         """Make whichever of the eighteen tables are missing. Existing rows and marks stay."""
+        if self._seeds and not self._recorded_seeds.exists():
+            paths = [(name, Folder(self.spark, path).uri) for name, path in self._seeds.items()]
+            self._recorded_seeds.replace(local_frame(self.spark, paths, self._recorded_seeds.schema))
         data_tables = [*schemas.STAGING_SCHEMAS, *schemas.TARGET_SCHEMAS]
         run_together(self.spark, (self.table(name).create for name in data_tables))
         if not self.table(schemas.LOAD_MARKS).exists():

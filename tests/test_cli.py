@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from nightledger.cli import main
+from nightledger.replay.capture import Capture
 from nightledger.schemas import OPEN_END
 from nightledger.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, drop_folder_with, file_names, write_capture
@@ -32,3 +33,10 @@ def test_a_night_without_a_drop_folder_then_a_watched_file_and_a_backfill(spark,
 
     main(["status", *where], spark)
     assert "|fact_transactions|1 " in capsys.readouterr().out
+
+
+def test_a_warehouse_remembers_the_tables_it_took_over(spark, unruly, tmp_path):
+    main(["create", "--warehouse", str(tmp_path), "--seed", unruly], spark)
+    warehouse, capture = Warehouse(spark, tmp_path), Capture(spark, unruly)
+    assert warehouse.marks() == capture.marks
+    assert_same_rows(warehouse.transactions.read(), capture.transactions)
