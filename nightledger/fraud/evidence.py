@@ -35,7 +35,7 @@ class Vocabulary:
 def mart_with_evidence(
     transactions: DataFrame, histories: Histories, words: Vocabulary | None, heavy_cards: HeavyKeys | None = None
 ) -> DataFrame:
-    """The mart, with ``moved_since``: when the card was last used, if that was in another city.
+    """The mart, with the card's ``last_use_at``, which is also ``moved_since`` if it was in another city.
 
     Given ``words``, it also has ``guessing_since``, when the run of falling attempts began that the
     row completes; that run's ``guessing_holder``; and the day of the card's ``next_withdrawal_on``.
@@ -76,12 +76,13 @@ def _in_sequence(dated: DataFrame, histories: Histories, words: Vocabulary | Non
     mart = build_mart(sliced.repartition("sequence") if joins_in_place(histories) else sliced, histories)
 
     uses = over(["sequence", "card_num", "slice"], MART_COLUMNS)
-    moved_since = f"if(terminal_city != lag(terminal_city) {uses}, lag(trans_date) {uses}, NULL) AS moved_since"
+    last_use = (f"lag(trans_date) {uses} AS last_use_at", f"lag(terminal_city) {uses} AS last_city")
+    moved_since = "if(terminal_city != last_city, last_use_at, NULL) AS moved_since"
     own_columns = [column for column in mart.columns if column not in ("sequence", "slice", "borrowed")]
     return (
-        mart.selectExpr("*", moved_since, *(_neighbouring_withdrawals(uses, words) if words else []))
+        mart.selectExpr("*", *last_use, *(_neighbouring_withdrawals(uses, words) if words else []))
         .where("NOT borrowed")
-        .selectExpr(*own_columns, "moved_since", *(_guessing_evidence(words) if words else []))
+        .selectExpr(*own_columns, "last_use_at", moved_since, *(_guessing_evidence(words) if words else []))
     )
 
 

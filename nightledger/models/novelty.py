@@ -1,7 +1,7 @@
 """Transactions that are unusual for their own card although no rule catches them.
 
 Normal behaviour is learned without labels, as each card's distribution of amounts, hours,
-operations and cities. A card with little history leans on the distribution of all cards. A
+operations, pauses and cities. A card with little history leans on the distribution of all cards. A
 transaction's *surprise* in one respect is minus the logarithm of how likely it is there.
 """
 
@@ -18,6 +18,8 @@ from nightledger.storage.scratch import checkpointed
 _CLASSES = {
     "hour": "hour(trans_date) div 6",
     "operation": "coalesce(array_position(array('payment', 'withdraw', 'deposit'), lower(trim(oper_type))), 0)",
+    "pace": """CASE WHEN idle < INTERVAL 10 MINUTE THEN 0 WHEN idle < INTERVAL 2 HOUR THEN 1
+                    WHEN idle < INTERVAL 12 HOUR THEN 2 ELSE 3 END""",
 }
 _CLASS_COUNT = 4
 # A card's history counts as if it began with this many transactions of the usual kind.
@@ -46,7 +48,8 @@ def _uses(transactions: DataFrame, screening: Screening) -> DataFrame:
     """Each distinct transaction with a card and a positive amount, and whether any rule ``caught`` it."""
     judged = screening.judge(transactions.where("card_num IS NOT NULL")).where("amt > 0")
     any_hit = f"bool_or({' + '.join(rule.column for rule in ALL_RULES)} > 0) AS caught"
-    return aggregate(judged, _SHOWN, "max(terminal_city) AS terminal_city", any_hit).selectExpr(
+    idle = "max(coalesce(trans_date - last_use_at, INTERVAL 1 DAY)) AS idle"
+    return aggregate(judged, _SHOWN, "max(terminal_city) AS terminal_city", idle, any_hit).selectExpr(
         "*", "ln(amt) AS log_amt", *(f"int({number}) AS {respect}" for respect, number in _CLASSES.items())
     )
 

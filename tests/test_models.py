@@ -111,14 +111,15 @@ def test_planted_oddities_lead_the_discoveries_unless_a_rule_has_them(spark, tmp
         amount = Decimal(draw.randrange(80, 120) * factor)
         return name, first_day + timedelta(days=day, hours=hour), f"K{card}", "payment", amount, "success", terminal
 
-    rows = [payment("usual", card, day) for card in range(40) for day in range(25)]
-    rows += [payment("amount", 1, 9, hour=16, factor=500), payment("hour", 2, 9, hour=3)]
-    rows += [payment("city", 3, 9, hour=17, terminal="away"), payment("caught", 4, 9, 14.5, 500, "away")]
+    rows = [payment("usual", card, day) for card in range(40) for day in range(25) if day != 9 or card > 3]
+    rows += [payment("amount", 1, 9, factor=500), payment("hour", 2, 9, hour=3)]
+    rows += [payment("city", 3, 9, terminal="away"), payment("caught", 4, 9, 14.5, 500, "away")]
+    rows.append(payment("pace", 5, 9, hour=14.1))
     terminals = [(city, "POS", city, None, datetime(2020, 1, 1), OPEN_END, False) for city in ("home", "away")]
     rows.append((None,) * 7)
     folder = write_capture(tmp_path_factory.mktemp("planted"), fact_transactions=rows, terminals_hist=terminals)
 
     leads = models.novel_fraud_discovery(spark, folder).where("trans_day = '2024-01-10'").orderBy("place").collect()
     assert [row.place for row in leads] == list(range(1, 21))
-    assert {row.trans_id: row.lead for row in leads[:3]} == {"amount": "amount", "hour": "hour", "city": "city"}
+    assert {row.trans_id for row in leads[:4] if row.lead == row.trans_id} == {"amount", "hour", "city", "pace"}
     assert "caught" not in {row.trans_id for row in leads}
