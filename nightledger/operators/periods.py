@@ -24,6 +24,7 @@ HAS_DURATION = "effective_from <= effective_to"
 
 CROWDED_VERSIONS_SETTING = "spark.nightledger.crowdedKeyVersions"
 
+_DEFAULT_CROWDED_VERSIONS = 1000
 # From about a minute to longer than any timestamp reaches.
 _CELL_SECONDS = tuple(64**power for power in range(1, 9))
 
@@ -35,9 +36,10 @@ def join_as_of(
 
     This is an equi-join with the bounds as a residual condition: Spark broadcasts ``versions`` if
     their size allows, and otherwise shuffles both sides and splits the partitions of heavy keys.
-    That compares a row with all versions of its key, so keys with very many are joined by time as well.
+    It compares a row with all versions of its key, so where the history is too large to broadcast,
+    keys with very many versions are joined by time as well.
     """
-    most_versions = int(versions.sparkSession.conf.get(CROWDED_VERSIONS_SETTING, "1000"))
+    most_versions = int(versions.sparkSession.conf.get(CROWDED_VERSIONS_SETTING, str(_DEFAULT_CROWDED_VERSIONS)))
     crowded = not fits_broadcast(versions) and find_heavy_keys(versions.where(f"{key} IS NOT NULL"), key, most_versions)
     if not crowded:
         return _join_valid(rows, versions, [key], moment, how)
@@ -46,7 +48,8 @@ def join_as_of(
     asking = checkpointed(rows.where(crowded.condition))
     matched = _join_by_time(asking, versions.where(crowded.condition), key, moment)
     unmatched = join_splittably(asking, matched.select(key, moment).distinct(), [key, moment], "left_anti")
-    return union_all([ordinary, *{"inner": [matched], "left": [matched, unmatched], "left_anti": [unmatched]}[how]])
+    wanted = {"inner": [matched], "left": [matched, unmatched], "left_anti": [unmatched]}[how]
+    return union_all([ordinary, *wanted])
 
 
 def _join_valid(rows: DataFrame, versions: DataFrame, keys: Sequence[str], moment: str, how: str) -> DataFrame:

@@ -19,7 +19,7 @@ from nightledger.storage.scratch import checkpointed
 HEAVY_ROWS_SETTING = "spark.nightledger.heavyKeyRows"
 
 _DEFAULT_HEAVY_ROWS = 50_000
-# A key that is not among this many largest holds less than that fraction of the rows.
+# Any other key holds less than one part in this many of the rows, and takes the plain path.
 _MOST_HEAVY_KEYS = 10_000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 

@@ -22,10 +22,15 @@ _LOADS = {TRANSACTION_FEED: load_transactions, BLACKLIST_FEED: load_blacklist, T
 def start_ingest(
     drop: DropFolder, feed: Feed, audit: AppendedTable, store: Callable[[DataFrame, str], None], progress: Progress
 ) -> StreamingQuery:
-    """Log each new file's verdict in ``audit``, call ``store(rows, tag)`` with the accepted rows, then archive."""
+    """Log each new file's verdict in ``audit``, call ``store(rows, tag)`` with the accepted rows, then archive.
+
+    Spark knows files by name: one that is dropped again under a name it has seen stays in the folder.
+    """
 
     def ingest(batch: DataFrame, tag: str) -> None:
-        intake, listing = Intake(with_positions(batch), feed), drop.listing()
+        # Listed before they are read, so that a file replaced meanwhile is not archived unread.
+        listing = drop.listing()
+        intake = Intake(with_positions(batch), feed)
         read = listing.join(batch.select("file_name").distinct(), "file_name", "left_semi")
         # A file of no bytes is in no batch.
         empty = listing.where(f"file_size = 0 AND {feed.owns_name}").join(audit.read(), "path", "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -63,7 +63,7 @@ def start_reject_spikes(
         days = distinct_days(batch, "trans_date", f"trans_date - {literal(_STEP)}")
         steps.replace_days(_added_up(union_all([arrived, steps.read_days(days)])), days, tag)
 
-        in_both_periods = steps.read_days({*days, *(day + DAY for day in days if day < day.max)}).selectExpr(
+        in_both_periods = steps.read_days({*days, *(day + DAY for day in days if day < date.max)}).selectExpr(
             "* EXCEPT (window_start)", f"explode(array(window_start, window_start - {literal(_STEP)})) AS window_start"
         )
         spiking = f"rejects >= {least_rejects} AND rejects >= {least_share} * transactions"
