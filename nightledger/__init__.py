@@ -1,3 +1,10 @@
 """A bank's nightly warehouse load and card-fraud screening, as PySpark jobs."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors need pyarrow and the like, but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from nightledger.operators import graph_tasks
@@ -16,8 +15,6 @@ from nightledger.operators.frames import aggregate, union_all
 from nightledger.operators.skew import join_splittably, rows_per_task
 from nightledger.storage.scratch import checkpointed, written
 
-cloudpickle.register_pickle_by_value(graph_tasks)
-
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
     """The distinct memberships of tokens with several members, each with its token's least member as ``anchor``."""
@@ -26,17 +23,18 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(shared: DataFrame) -> DataFrame:
-    """One row of (member, component) for each member of :func:`shared_memberships`.
+    """One row of (member, component) for each end of the (member, anchor) links, which are text or bigint.
 
     Each pass merges every node into the node of least random priority that it reaches, over at
     least all its own edges. The graph so shrinks by a constant factor or more, and the number of
     passes grows with the logarithm of a component's size, not with its length.
     """
     edges = shared.where("member != anchor").selectExpr("member AS a", "anchor AS b")
-    merges = []
+    merges, name_type = [], dict(edges.dtypes)["a"]
+    proposal_columns = f"node {name_type}, priority bigint, leader {name_type}"
     for seed in itertools.count():
         ranked = edges.selectExpr(f"xxhash64({seed}, a) AS a_priority", "a", f"xxhash64({seed}, b) AS b_priority", "b")
-        proposals = ranked.mapInArrow(graph_tasks.local_leaders, "node string, priority bigint, leader string")
+        proposals = ranked.mapInArrow(graph_tasks.local_leaders, proposal_columns)
         merges.append(checkpointed(aggregate(proposals, ["node"], "min(struct(priority, leader)).leader AS leader")))
         # Written, because a checkpoint keeps Spark's estimate of the size, which each pass would cube.
         edges = written(_contract(edges, merges[-1]))

@@ -1,7 +1,4 @@
-"""The in-task steps of the graph operators, each over a bounded number of edges.
-
-The module is sent to the executors with each job and so imports nothing from the package.
-"""
+"""The in-task steps of the graph operators, each over a bounded number of edges."""
 
 from __future__ import annotations
 

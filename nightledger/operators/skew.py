@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from nightledger.functions.literals import is_one_of
 from nightledger.operators.frames import aggregate, top_rows
@@ -78,7 +79,7 @@ def split_off_surplus(
 
 
 def join_splittably(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose heavy keys adaptive execution can split. The first of ``keys`` is text.
+    """An equi-join whose heavy keys adaptive execution can split. The first of ``keys`` is text or an integer.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing afterwards
     relies on the join's partitioning. A plain join next to a grouping or another join on the same
@@ -95,4 +96,5 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def unpartitioned(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, but Spark no longer knows them to be partitioned by ``key``."""
-    return rows.withColumn(key, F.expr(f"concat({key}, '')"))
+    same_value = f"{key} | 0" if isinstance(rows.schema[key].dataType, IntegralType) else f"concat({key}, '')"
+    return rows.withColumn(key, F.expr(same_value))

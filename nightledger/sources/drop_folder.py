@@ -8,7 +8,6 @@ import uuid
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +20,6 @@ from nightledger.sources import files
 from nightledger.sources.feeds import CSV, XLSX, Feed
 from nightledger.storage.folders import Folder
 
-cloudpickle.register_pickle_by_value(files)
-
 _Reader = DataFrameReader | DataStreamReader
 
 _RAW_SCHEMAS = {

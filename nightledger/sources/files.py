@@ -1,7 +1,4 @@
-"""Listing, writing and moving whole files, which Spark's own readers and writers cannot do.
-
-The module is sent to the executors with each job and so imports nothing from the package.
-"""
+"""Listing, writing and moving whole files, which Spark's own readers and writers cannot do."""
 
 from __future__ import annotations
 
@@ -16,7 +13,8 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop writes it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -35,7 +33,7 @@ def _tally(files: int) -> pa.RecordBatch:
 
 def list_folder(folder_uri: str) -> list[fs.FileInfo]:
     """What lies directly in a folder, empty and hidden files included; nothing if the folder is missing."""
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     return system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
 
@@ -44,7 +42,7 @@ def move_files(source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatc
 
     A file that is gone, or has changed since it was listed, is left alone, so a task may be repeated.
     """
-    (system, source), (_, target) = _locate(source_uri), _locate(target_uri)
+    (system, source), (_, target) = locate(source_uri), locate(target_uri)
     moved = 0
     for listed in (row for batch in batches for row in batch.to_pylist()):
         found = system.get_file_info(_inside(source, listed["path"]))
@@ -59,7 +57,7 @@ def move_files(source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatc
 
 def write_files(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each run of (path, content) rows with the same path as one file, piece by piece."""
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
     written = 0
     for path, own_pieces in itertools.groupby(pieces, itemgetter(0)):

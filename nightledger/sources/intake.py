@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from nightledger.functions.literals import literal
@@ -16,8 +15,6 @@ from nightledger.sources import xlsx
 from nightledger.sources.feeds import CSV, TRANSACTION_FEED, Feed, Field
 from nightledger.storage.scratch import checkpointed, written
 
-cloudpickle.register_pickle_by_value(xlsx)
-
 ACCEPTED = "status = 'accepted'"
 
 
