@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.llm.backoff import score_documents
 from nightledger.llm.bpe import BytePairCodec, encode_and_decode
+from nightledger.llm.exact_copies import find_exact_copies
+from nightledger.llm.jaccard import jaccard_classes
 from nightledger.llm.language import LanguageModel
+from nightledger.llm.licenses import LicenseModel, summarise_scan
 from nightledger.llm.packing import pack_documents
 from nightledger.llm.quality import QualityModel
+from nightledger.llm.sharding import ShardedCorpus, equal_capacities
 from nightledger.llm.token_store import TokenStore
 from nightledger.llm.tokenizing import DocumentTokenizer, tokenizer_file
 from nightledger.storage.scratch import scratch_path
@@ -21,6 +26,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def evenly_resharded(corpus: ShardedCorpus, shards: int = 40) -> DataFrame:
+    """Each document's place after the fewest bytes were moved that give ``shards`` shards of nearly equal size."""
+    capacities = equal_capacities(corpus.sizes().total(), shards)
+    resharded, _ = corpus.reshard(capacities, scratch_path(corpus.spark, "shards"))
+    return resharded.read().selectExpr(
+        "document.doc_id",
+        "size",
+        "crc32(CAST(coalesce(document.text, '') AS BINARY)) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the fifth of them that is marked ``held_out``."""
     docs = read_table(spark, data_dir)
@@ -28,6 +48,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, if any, with the place of its notice."""
+    docs = read_table(spark, data_dir)
+    return summarise_scan(LicenseModel.fit(docs).scan(docs))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
@@ -47,12 +73,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a similarity of 0.85 on four-word shingles."""
+    classes = jaccard_classes(read_table(spark, data_dir), shingle_words=4, threshold=0.85)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     tokenizer = DocumentTokenizer(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
     return pack_documents(read_table(spark, data_dir), tokenizer, payload="crc32(token_ids) AS ids_crc32")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigram counts of all other documents predict each document."""
+    return score_documents(read_table(spark, data_dir))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for the case of A-Z, and the one that stays."""
+    return find_exact_copies(read_table(spark, data_dir)).drop("text_key")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place, length and checksum, as read back from a newly written token store."""
     store = TokenStore(spark, scratch_path(spark, "tokens"))

@@ -73,7 +73,7 @@ class TokenStore:
         share one are all stored, in an order fixed by their texts, and other columns are ignored. An
         empty table gives a store without shards.
         """
-        if self._folder.has("manifest/_SUCCESS"):
+        if self._folder.has("manifest"):
             raise FileExistsError(f"{self._folder.uri} already holds a token store")
         texts = docs.selectExpr(DOC_ID, f"{VALID_TEXT} AS text")
         stored_type = np.dtype("<u2" if tokenizer.largest_id < 1 << 16 else "<u4")
@@ -95,7 +95,9 @@ class TokenStore:
 
         order = [F.col("doc_id"), F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.mapInArrow(write_shards, _MANIFEST_COLUMNS).write.parquet(f"{self._folder.uri}/manifest", mode="append")
+        unfinished = f"manifest-{uuid.uuid4().hex}"
+        ordered.mapInArrow(write_shards, _MANIFEST_COLUMNS).write.parquet(f"{self._folder.uri}/{unfinished}")
+        self._folder.rename(unfinished, "manifest")
 
     def read(self, doc_ids: Collection[int] | None = None) -> DataFrame:
         """(doc_id, start, n_tokens, token_ids) from the files; ``start`` counts the ids of all earlier documents.
