@@ -1,7 +1,6 @@
 """Decoding workbooks inside Spark tasks, since Spark has no XLSX reader.
 
-This only turns a sheet into rows of text; Spark cleans, types and checks them. The module is sent
-to the executors with each job and so imports nothing from the package.
+This only turns a sheet into rows of text; Spark cleans, types and checks them.
 """
 
 from __future__ import annotations
