@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from nightledger.fraud.mart import MART_COLUMNS, TRANSACTION_ORDER, build_mart, joins_in_place
 from nightledger.functions.literals import literal
 from nightledger.operators.frames import over, union_all
-from nightledger.operators.sequences import slice_heavy_keys
+from nightledger.operators.sequences import cut_instants, slice_heavy_keys
 from nightledger.operators.skew import HeavyKeys, find_heavy_keys, split_off_surplus
 from nightledger.schemas import Histories
 
@@ -44,13 +44,15 @@ def mart_with_evidence(
     dated = transactions.where("trans_date IS NOT NULL")
     if heavy_cards is None:
         heavy_cards = find_heavy_keys(dated, "card_num")
-    copies = _mass_copies(dated, heavy_cards)
-    if not copies:
-        return _in_sequence(dated, histories, words, heavy_cards)
-    # No slice of time divides the copies of one transaction. Two of them interrupt a pattern as
-    # any number would, and the others complete none.
+    instants = _heavy_among(dated, heavy_cards, "card_num, trans_date")
+    copies = _heavy_among(dated, instants, ", ".join(dated.columns))
+    # No cut divides the copies of one transaction. Two of them interrupt a pattern as any number
+    # would. The others complete none, and each of them follows a copy.
     others, surplus = split_off_surplus(dated, copies, order=[], keep=2)
-    return union_all([_in_sequence(others, histories, words, heavy_cards), build_mart(surplus, histories)])
+    mart = _in_sequence(others, histories, words, heavy_cards, instants)
+    if not copies:
+        return mart
+    return union_all([mart, build_mart(surplus, histories).selectExpr("*", "trans_date AS last_use_at")])
 
 
 def within(since: str, limit: timedelta) -> str:
@@ -58,18 +60,18 @@ def within(since: str, limit: timedelta) -> str:
     return f"trans_date <= {since} + {literal(limit)}"
 
 
-def _mass_copies(dated: DataFrame, heavy: HeavyKeys) -> HeavyKeys:
-    """Transactions with too many copies for a task. All columns are read only if a card has a heavy instant."""
-    for key in ("card_num, trans_date", ", ".join(dated.columns)):
-        if heavy:
-            heavy = find_heavy_keys(dated.where(heavy.condition), key)
-    return heavy
+def _heavy_among(dated: DataFrame, heavy: HeavyKeys, finer_key: str) -> HeavyKeys:
+    """The values of ``finer_key`` that are heavy too. Its columns are read only if there can be any."""
+    return find_heavy_keys(dated.where(heavy.condition), finer_key) if heavy else heavy
 
 
-def _in_sequence(dated: DataFrame, histories: Histories, words: Vocabulary | None, heavy_cards: HeavyKeys) -> DataFrame:
+def _in_sequence(
+    dated: DataFrame, histories: Histories, words: Vocabulary | None, heavy_cards: HeavyKeys, instants: HeavyKeys
+) -> DataFrame:
     behind, lane = (GUESSING_RUN - 1, words.is_withdrawal) if words else (1, None)
+    cuts = cut_instants(dated, instants, TRANSACTION_ORDER)
     # Card numbers share their first digits, so a leading hash spares the sort most row comparisons.
-    sliced = slice_heavy_keys(dated, heavy_cards, TRANSACTION_ORDER, behind, lane).selectExpr(
+    sliced = slice_heavy_keys(dated, heavy_cards, TRANSACTION_ORDER, behind, lane, cuts).selectExpr(
         "*", "xxhash64(card_num, slice) AS sequence"
     )
     # Where the joins keep the partitioning, the rows are shuffled while they are still narrow.

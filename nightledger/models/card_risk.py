@@ -42,7 +42,7 @@ def daily_habits(transactions: DataFrame, screening: Screening) -> DataFrame:
 def train_card_model(habits: DataFrame, today: date, path: str) -> None:
     """Learn how cards' habits foretold the last full week before ``today``; save it in the new folder ``path``."""
     examples = _outlook(habits, today - HORIZON)
-    train_classifier(examples, _FEATURES, "flagged", resolution=0.05, path=f"{path}/classifier")
+    train_classifier(examples, _FEATURES, "flagged", f"{path}/classifier")
 
 
 def score_cards(habits: DataFrame, today: date, path: str) -> DataFrame:

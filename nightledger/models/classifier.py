@@ -6,32 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import aggregate, local_frame, union_all
-from nightledger.schemas import COUNT, FLAG, schema_of
+from nightledger.schemas import FLAG, schema_of
+from nightledger.storage.folders import Folder
 from nightledger.storage.scratch import checkpointed
+from nightledger.storage.tables import ReplacedTable
 
 # Scores closer than 1 / this count as tied in the area under the ROC curve.
 _SCORE_LEVELS = 10_000
 
 
-def train_classifier(examples: DataFrame, features: Sequence[str], label: str, resolution: float, path: str) -> None:
-    """Learn the boolean column ``label`` from never-null SQL ``features``, and save the model at the new ``path``.
-
-    Examples whose features agree to within ``resolution`` are counted together, so the data is
-    read once and the optimiser iterates over the far fewer counts.
-    """
+def train_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
+    """Learn the boolean column ``label`` from never-null SQL ``features``, and save the model at the new ``path``."""
     inputs = [f"input_{number}" for number in range(len(features))]
-    cell = [f"{label} AS outcome"] + [
-        f"rint(double({feature}) / {resolution}D) * {resolution}D AS {name}" for feature, name in zip(features, inputs)
-    ]
+    values = (f"double({feature}) AS {name}" for feature, name in zip(features, inputs))
     # One featureless example of each kind keeps the fit defined where the data lacks a kind.
-    anchors = local_frame(examples.sparkSession, [(False, 1), (True, 1)], schema_of(outcome=FLAG, weight=COUNT))
-    counted = checkpointed(union_all([aggregate(examples, cell, "count(*) AS weight"), anchors]).fillna(0))
-    training = counted.withColumns({"label": F.expr("double(outcome)"), "features": _as_vector(inputs)})
-    LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4).fit(training).save(path)
+    anchors = local_frame(examples.sparkSession, [(False,), (True,)], schema_of(outcome=FLAG))
+    rows = checkpointed(union_all([examples.selectExpr(f"{label} AS outcome", *values), anchors]).fillna(0))
+    training = rows.withColumns({"label": F.expr("double(outcome)"), "features": _as_vector(inputs)})
+    LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training).save(path)
+
+
+def is_trained(spark: SparkSession, path: str) -> bool:
+    """Whether a whole model has been saved in the folder ``path``."""
+    return Folder(spark, path).has("classifier/data/_SUCCESS")
 
 
 def with_score(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
@@ -60,10 +61,11 @@ def measure_quality(scored: DataFrame, label: str) -> DataFrame:
 
 def record_trial(scored: DataFrame, label: str, path: str) -> DataFrame:
     """Store held-out ``scores`` and their ``quality`` beside the model at ``path``, and return the scores."""
-    scored.write.parquet(f"{path}/scores")
-    stored = scored.sparkSession.read.schema(scored.schema).parquet(f"{path}/scores")
-    measure_quality(stored, label).write.parquet(f"{path}/quality")
-    return stored
+    scores = ReplacedTable(scored.sparkSession, f"{path}/scores", scored.schema)
+    scores.replace(scored)
+    quality = measure_quality(scores.read(), label)
+    ReplacedTable(scored.sparkSession, f"{path}/quality", quality.schema).replace(quality)
+    return scores.read()
 
 
 def _as_vector(features: Sequence[str]) -> Column:

@@ -3,6 +3,9 @@
 Normal behaviour is learned without labels, as each card's distribution of amounts, hours,
 operations, pauses and cities. A card with little history leans on the distribution of all cards. A
 transaction's *surprise* in one respect is minus the logarithm of how likely it is there.
+
+Every transaction is judged. A zero, negative or missing amount is a class of its own, as is a missing
+time, and transactions without a card count as one card.
 """
 
 from __future__ import annotations
@@ -10,73 +13,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightledger.fraud.rules import ALL_RULES, Screening
-from nightledger.operators.frames import aggregate, top_rows
+from nightledger.operators.frames import aggregate, top_rows, union_all
 from nightledger.operators.skew import join_splittably
 from nightledger.storage.scratch import checkpointed
 
-# Respects in which a transaction falls into one of four classes, numbered from 0.
+# Respects in which a transaction falls into one of up to five classes, numbered from 0.
 _CLASSES = {
-    "hour": "hour(trans_date) div 6",
+    "sign": "CASE WHEN amt > 0 THEN 0 WHEN amt = 0 THEN 1 WHEN amt < 0 THEN 2 ELSE 3 END",
+    "hour": "coalesce(hour(trans_date) div 6, 4)",
     "operation": "coalesce(array_position(array('payment', 'withdraw', 'deposit'), lower(trim(oper_type))), 0)",
     "pace": """CASE WHEN idle < INTERVAL 10 MINUTE THEN 0 WHEN idle < INTERVAL 2 HOUR THEN 1
                     WHEN idle < INTERVAL 12 HOUR THEN 2 ELSE 3 END""",
 }
-_CLASS_COUNT = 4
+_CLASS_COUNT = 5
 # A card's history counts as if it began with this many transactions of the usual kind.
 _PRIOR_ROWS = 5
 _RESPECTS = ("amount", *_CLASSES, "city")
 _SHOWN = ("trans_id", "trans_date", "card_num", "oper_type", "amt", "terminal")
 
 
-def novel_transactions(transactions: DataFrame, screening: Screening, per_day: int = 20) -> DataFrame:
-    """Each day's most surprising uncaught transactions, one per card, with the ``lead`` that surprises most."""
+def novel_transactions(transactions: DataFrame, screening: Screening) -> DataFrame:
+    """Every distinct uncaught transaction with its ``surprise``, and the ``lead``: the respect that surprises most."""
     surprises = _surprises(checkpointed(_uses(transactions, screening)))
-    scored = surprises.where("NOT caught").selectExpr(
+    return surprises.where("NOT caught").selectExpr(
         "to_date(trans_date) AS trans_day",
         *_SHOWN,
         "terminal_city",
-        f"{' + '.join(f'{respect}_surprise' for respect in _RESPECTS)} AS surprise",
+        f"round({' + '.join(f'{respect}_surprise' for respect in _RESPECTS)}, 6) AS surprise",
         f"greatest({', '.join(f'''struct({r}_surprise AS size, '{r}' AS name)''' for r in _RESPECTS)}).name AS lead",
         *(f"{respect}_surprise" for respect in _RESPECTS),
     )
+
+
+def best_leads(novel: DataFrame, per_day: int) -> DataFrame:
+    """A reading list from :func:`novel_transactions`: each day's most surprising, one per card, by ``place``."""
     most_first = ["surprise DESC", *_SHOWN]
-    per_card = top_rows(scored, ["trans_day", "card_num"], most_first, 1).drop("place")
-    return top_rows(per_card, ["trans_day"], most_first, per_day).select("trans_day", "place", *scored.columns[1:])
+    per_card = top_rows(novel, ["trans_day", "card_num"], most_first, 1).drop("place")
+    return top_rows(per_card, ["trans_day"], most_first, per_day).select("trans_day", "place", *novel.columns[1:])
 
 
 def _uses(transactions: DataFrame, screening: Screening) -> DataFrame:
-    """Each distinct transaction with a card and a positive amount, and whether any rule ``caught`` it."""
-    judged = screening.judge(transactions.where("card_num IS NOT NULL")).where("amt > 0")
-    any_hit = f"bool_or({' + '.join(rule.column for rule in ALL_RULES)} > 0) AS caught"
+    """Each distinct transaction with its classes, and whether any rule ``caught`` it."""
+    judged = union_all([screening.judge(transactions), transactions.where("trans_date IS NULL")])
+    any_hit = f"count_if({' + '.join(rule.column for rule in ALL_RULES)} > 0) > 0 AS caught"
     idle = "max(coalesce(trans_date - last_use_at, INTERVAL 1 DAY)) AS idle"
     return aggregate(judged, _SHOWN, "max(terminal_city) AS terminal_city", idle, any_hit).selectExpr(
-        "*", "ln(amt) AS log_amt", *(f"int({number}) AS {respect}" for respect, number in _CLASSES.items())
+        "*",
+        "coalesce(concat('card ', card_num), 'none') AS card",
+        "if(amt > 0, ln(amt), NULL) AS log_amt",
+        *(f"int({number}) AS {respect}" for respect, number in _CLASSES.items()),
     )
 
 
 def _surprises(uses: DataFrame) -> DataFrame:
     """Judge each transaction by its card's other transactions, so that it cannot make itself look normal."""
-    tallies = ["count(*) AS uses", "sum(log_amt) AS amt_sum", "sum(log_amt * log_amt) AS amt_squares"] + [
+    tallies = [
+        "count(*) AS uses",
+        "count(log_amt) AS amounts",
+        # Decimal sums do not depend on the order of the rows.
+        "double(sum(CAST(log_amt AS DECIMAL(18, 12)))) AS amt_sum",
+        "double(sum(CAST(log_amt * log_amt AS DECIMAL(18, 12)))) AS amt_squares",
+    ] + [
         f"array({', '.join(f'count_if({respect} = {number})' for number in range(_CLASS_COUNT))}) AS {respect}_uses"
         for respect in _CLASSES
     ]
     overall = uses.selectExpr(*tallies).first()
-    usual_mean = (overall.amt_sum or 0) / max(overall.uses, 1)
-    usual_square = (overall.amt_squares or 0) / max(overall.uses, 1)
+    usual_mean = (overall.amt_sum or 0) / max(overall.amounts, 1)
+    usual_square = (overall.amt_squares or 0) / max(overall.amounts, 1)
 
-    cards = aggregate(uses, ["card_num"], *tallies)
-    visits = aggregate(uses, ["card_num", "terminal_city"], "count(*) AS visits")
-    others = f"(uses - 1 + {_PRIOR_ROWS})"
-    mean = f"(amt_sum - log_amt + {_PRIOR_ROWS} * {usual_mean}D) / {others}"
-    variance = f"(amt_squares - log_amt * log_amt + {_PRIOR_ROWS} * {usual_square}D) / {others} - pow({mean}, 2)"
-    columns = [
+    cards = aggregate(uses, ["card"], *tallies)
+    visits = aggregate(uses, ["card", "terminal_city"], "count(*) AS visits")
+    others, other_amounts = (f"({count} - 1 + {_PRIOR_ROWS})" for count in ("uses", "amounts"))
+    mean = f"(amt_sum - log_amt + {_PRIOR_ROWS} * {usual_mean}D) / {other_amounts}"
+    square = f"(amt_squares - log_amt * log_amt + {_PRIOR_ROWS} * {usual_square}D) / {other_amounts}"
+    surprises = {
         # Heavy tails, as in Student's t with four degrees of freedom, keep one wild amount from drowning the rest.
-        f"2.5D * log1p(pow(log_amt - {mean}, 2) / (4 * greatest({variance}, 0.01D))) AS amount_surprise",
-        "coalesce(-ln((visits - 0.5D) / (uses - 0.5D)), 0) AS city_surprise",
-    ]
+        "amount": f"2.5D * log1p(pow(log_amt - {mean}, 2) / (4 * greatest({square} - pow({mean}, 2), 0.01D)))",
+        "city": "-ln((visits - 0.5D) / (uses - 0.5D))",
+    }
     for respect in _CLASSES:
         shares = ", ".join(f"{(count + 1) / (overall.uses + _CLASS_COUNT)}D" for count in overall[f"{respect}_uses"])
         likelihood = f"({respect}_uses[{respect}] - 1 + {_PRIOR_ROWS} * array({shares})[{respect}]) / {others}"
-        columns.append(f"-ln({likelihood}) AS {respect}_surprise")
-    joined = join_splittably(join_splittably(uses, cards, "card_num"), visits, ["card_num", "terminal_city"], "left")
+        surprises[respect] = f"-ln({likelihood})"
+    joined = join_splittably(join_splittably(uses, cards, "card"), visits, ["card", "terminal_city"], "left")
+    columns = (f"round(coalesce({surprise}, 0), 6) AS {respect}_surprise" for respect, surprise in surprises.items())
     return joined.selectExpr(*uses.columns, *columns)

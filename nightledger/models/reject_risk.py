@@ -41,7 +41,7 @@ def train_reject_model(decided: DataFrame, path: str) -> None:
     usual = examples.selectExpr("(count_if(rejected) + 1) / (count(*) + 2)").first()[0]
     run_together(decided.sparkSession, [partial(_save_records, examples, key, usual, path) for key in _RECORD_KEYS])
     described = _with_records(examples, "fold", path)
-    train_classifier(described, _FEATURES, "rejected", resolution=0.25, path=f"{path}/classifier")
+    train_classifier(described, _FEATURES, "rejected", f"{path}/classifier")
 
 
 def score_rejects(transactions: DataFrame, path: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from nightledger.functions.literals import literal
 from nightledger.functions.times import period_number
 from nightledger.operators.frames import descending, over, top_rows
-from nightledger.operators.skew import HeavyKeys
+from nightledger.operators.skew import HeavyKeys, rows_per_task
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -18,6 +19,7 @@ BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # Each of these divides a day, so no slice spans midnight.
 _SLICE_SECONDS = (3600, 600, 60, 10, 1)
 _ROWS_PER_SLICE = 1_000_000
+_MOST_CUTS = 10_000
 
 
 def _slice_length(heavy: HeavyKeys) -> timedelta:
@@ -26,8 +28,25 @@ def _slice_length(heavy: HeavyKeys) -> timedelta:
     return timedelta(seconds=next(fitting, _SLICE_SECONDS[-1]))
 
 
+def cut_instants(rows: DataFrame, instants: HeavyKeys, order: Sequence[str]) -> list[tuple[datetime, str]]:
+    """Places at which to cut the rows of heavy ``instants``, which no slice of time divides.
+
+    They are a sample of the first two columns of ``order``, a timestamp and a text. Any cuts give the same result.
+    """
+    if not instants:
+        return []
+    places = rows.where(instants.condition).selectExpr(order[0], f"coalesce({order[1]}, '')")
+    chosen = places.sample(min(1.0, 4 / rows_per_task(rows)), seed=0).selectExpr("*", "xxhash64(*) AS lot")
+    return sorted({(moment, text) for moment, text, _ in chosen.orderBy("lot").take(_MOST_CUTS)})
+
+
 def slice_heavy_keys(
-    rows: DataFrame, heavy: HeavyKeys, order: Sequence[str], behind: int, lane: str | None = None
+    rows: DataFrame,
+    heavy: HeavyKeys,
+    order: Sequence[str],
+    behind: int,
+    lane: str | None = None,
+    cuts: Sequence[tuple[datetime, str]] = (),
 ) -> DataFrame:
     """Prepare ``rows`` for a ``lag`` over windows partitioned by the key and ``slice``.
 
@@ -37,11 +56,13 @@ def slice_heavy_keys(
 
     ``lane`` is an expression that divides a key's rows into subsequences. A slice then also borrows
     the ``behind`` preceding rows of each lane, and one row of the lane's next slice, so that
-    ``lead`` tells on which day the lane continues.
+    ``lead`` tells on which day the lane continues. A new slice also begins at each of ``cuts``.
     """
     if not heavy:
         return rows.selectExpr("*", "0L AS slice", "false AS borrowed")
     slice_number = period_number(order[0], _slice_length(heavy))
+    if cuts:
+        slice_number += f" + {_cuts_passed(order, cuts)}"
     own = rows.selectExpr("*", f"if({heavy.condition}, {slice_number}, 0L) AS slice", "false AS borrowed")
 
     lane_keys = [heavy.key, lane] if lane else [heavy.key]
@@ -56,6 +77,15 @@ def slice_heavy_keys(
     return own.unionByName(lent)
 
 
+def _cuts_passed(order: Sequence[str], cuts: Sequence[tuple[datetime, str]]) -> str:
+    """How many of the sorted ``cuts`` lie at or before a row, by binary search."""
+    listed = ", ".join(f"struct({literal(moment)} AS moment, {literal(text)} AS text)" for moment, text in cuts)
+    here = f"struct({order[0]} AS moment, coalesce({order[1]}, '') AS text)"
+    steps = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
+    further = f"(passed, step) -> if(get(array({listed}), passed + step - 1) <= {here}, passed + step, passed)"
+    return f"aggregate(array({steps}), 0, {further})"
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], moment: str, function: Literal["sum", "max"], value: str, name: str
 ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Training the models on a capture and applying them to it."""
+"""Training the models on a capture and applying them to it.
+
+A model is saved in the folder ``path``, by default in scratch space. If one is there already, it is applied as it is.
+"""
 
 from __future__ import annotations
 
@@ -9,40 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.functions.literals import literal
 from nightledger.functions.times import midnight
 from nightledger.models import card_risk, novelty, reject_risk, segments
-from nightledger.models.classifier import record_trial
+from nightledger.models.classifier import is_trained, record_trial
 from nightledger.replay.capture import Capture
+from nightledger.storage.folders import Folder
 from nightledger.storage.scratch import checkpointed, scratch_path
 
 DEFAULT_CUT = date(2024, 2, 21)
 
 
-def reject_risk_model(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:
+def reject_risk_model(
+    spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT, path: str | None = None
+) -> DataFrame:
     """Each transaction from ``cut`` on with its probability of rejection, by a model learned from those before."""
     decided = reject_risk.decided_transactions(Capture(spark, data_dir).transactions)
-    path = scratch_path(spark, "reject-model")
-    reject_risk.train_reject_model(decided.where(f"trans_date < {literal(midnight(cut))}"), path)
+    path = path or scratch_path(spark, "reject-model")
+    if not is_trained(spark, path):
+        reject_risk.train_reject_model(decided.where(f"trans_date < {literal(midnight(cut))}"), path)
     scored = reject_risk.score_rejects(decided.where(f"trans_date >= {literal(midnight(cut))}"), path)
     return record_trial(scored.select("trans_id", "trans_date", "card_num", "rejected", "score"), "rejected", path)
 
 
-def card_fraud_risk_model(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:
+def card_fraud_risk_model(
+    spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT, path: str | None = None
+) -> DataFrame:
     """A watch list: each card's probability of suspicious behaviour in the week from ``cut``, learned before it."""
     capture = Capture(spark, data_dir)
     habits = checkpointed(card_risk.daily_habits(capture.transactions, capture.screening))
-    path = scratch_path(spark, "card-model")
-    card_risk.train_card_model(habits, cut, path)
+    path = path or scratch_path(spark, "card-model")
+    if not is_trained(spark, path):
+        card_risk.train_card_model(habits, cut, path)
     return record_trial(card_risk.score_cards(habits, cut, path), "flagged", path)
 
 
-def card_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_behaviour_segments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each card's usage profile and which of five peer groups it belongs to."""
     profiles = checkpointed(segments.usage_profiles(Capture(spark, data_dir).transactions))
-    path = scratch_path(spark, "segments")
-    segments.train_segments(profiles, path)
+    path = path or scratch_path(spark, "segments")
+    if not Folder(spark, path).has("_SUCCESS"):
+        segments.train_segments(profiles, path)
     return segments.assign_segments(profiles, path)
 
 
-def novel_fraud_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty most unusual transactions that no rule catches, as leads for new rules."""
+def novel_fraud_discovery(spark: SparkSession, data_dir: str, per_day: int | None = None) -> DataFrame:
+    """All transactions that no rule catches, the most unusual first, or only each day's ``per_day`` best leads."""
     capture = Capture(spark, data_dir)
-    return novelty.novel_transactions(capture.transactions, capture.screening)
+    novel = novelty.novel_transactions(capture.transactions, capture.screening)
+    return novel.orderBy("surprise", ascending=False) if per_day is None else novelty.best_leads(novel, per_day)

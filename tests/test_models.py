@@ -11,10 +11,11 @@ import pandas as pd
 import pytest
 
 from nightledger.models.classifier import measure_quality
+from nightledger.operators.skew import HEAVY_ROWS_SETTING
 from nightledger.queries import fraud_sql, models
 from nightledger.replay.capture import CAPTURED_SCHEMAS
 from nightledger.schemas import OPEN_END
-from tests.support import assert_same_rows, database_of, write_capture
+from tests.support import assert_same_rows, database_of, session_with, write_capture
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -119,7 +120,35 @@ def test_planted_oddities_lead_the_discoveries_unless_a_rule_has_them(spark, tmp
     rows.append((None,) * 7)
     folder = write_capture(tmp_path_factory.mktemp("planted"), fact_transactions=rows, terminals_hist=terminals)
 
-    leads = models.novel_fraud_discovery(spark, folder).where("trans_day = '2024-01-10'").orderBy("place").collect()
+    best = models.novel_fraud_discovery(spark, folder, per_day=20)
+    leads = best.where("trans_day = '2024-01-10'").orderBy("place").collect()
     assert [row.place for row in leads] == list(range(1, 21))
     assert {row.trans_id for row in leads[:4] if row.lead == row.trans_id} == {"amount", "hour", "city", "pace"}
     assert "caught" not in {row.trans_id for row in leads}
+
+
+def test_every_uncaught_transaction_is_ranked_whichever_keys_count_as_heavy(spark, tmp_path_factory):
+    def payment(name: str, amount: int | None = 100, card: str | None = "K", day: int | None = 28) -> tuple:
+        moment = day and datetime(2024, 1, day, 14)
+        return name, moment, card, "payment", None if amount is None else Decimal(amount), "success", "T"
+
+    rows = [payment(f"usual {day}", 90 + day, day=day) for day in range(1, 26)] + [payment("copied", day=26)] * 50
+    rows += [payment("negative", -100), payment("zero", 0, day=29), payment("no amount", None, day=30)]
+    rows += [payment("no card", card=None), payment("no time", day=None)]
+    folder = write_capture(tmp_path_factory.mktemp("odd"), fact_transactions=rows)
+    low, high = (
+        models.novel_fraud_discovery(session_with(spark, {HEAVY_ROWS_SETTING: limit}), folder).collect()
+        for limit in ("3", "1000000")
+    )
+    assert_same_rows(low, high)
+    assert {row.trans_id for row in low} == {row[0] for row in rows}
+    assert {row.trans_id for row in low[:4]} == {"negative", "zero", "no amount", "no time"}
+
+
+def test_a_saved_model_is_applied_again_and_its_quality_stored(spark, sample, unruly, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model"))
+    scored = models.reject_risk_model(spark, sample, path=path)
+    quality = spark.read.parquet(f"{path}/quality").first()
+    assert quality.examples == scored.count() and quality.auc > 0.7
+    # Left to itself, this capture has no past to learn from.
+    assert models.reject_risk_model(spark, unruly, path=path).toPandas().score.nunique() > 1
