@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 
 from nightledger.operators import graph_tasks
 from nightledger.operators.frames import aggregate, union_all
-from nightledger.operators.skew import join_splittably, rows_per_task
+from nightledger.operators.skew import join_splittably, rows_per_task, rows_with_keys
 from nightledger.storage.scratch import checkpointed, written
 
+# Memberships are narrow, so a block may hold this many times the rows that one key may have in a task.
+_BLOCK_FACTOR = 64
+
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
     """The distinct memberships of tokens with several members, each with its token's least member as ``anchor``."""
@@ -23,28 +26,33 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(shared: DataFrame) -> DataFrame:
-    """One row of (member, component) for each end of the (member, anchor) links, which are text or bigint.
+    """One row of (member, component, route) for each end of the (member, anchor) links, which are text or bigint.
 
     Each pass merges every node into the node of least random priority that it reaches, over at
     least all its own edges. The graph so shrinks by a constant factor or more, and the number of
-    passes grows with the logarithm of a component's size, not with its length.
+    passes grows with the logarithm of a component's size, not with its length. The ``route``
+    names the member's clusters from the last pass to the first; sorting by it keeps neighbours together.
     """
     edges = shared.where("member != anchor").selectExpr("member AS a", "anchor AS b")
     merges, name_type = [], dict(edges.dtypes)["a"]
-    proposal_columns = f"node {name_type}, priority bigint, leader {name_type}"
+    proposal_columns = f"node {name_type}, priority bigint, leader {name_type}, place bigint"
     for seed in itertools.count():
         ranked = edges.selectExpr(f"xxhash64({seed}, a) AS a_priority", "a", f"xxhash64({seed}, b) AS b_priority", "b")
         proposals = ranked.mapInArrow(graph_tasks.local_leaders, proposal_columns)
-        merges.append(checkpointed(aggregate(proposals, ["node"], "min(struct(priority, leader)).leader AS leader")))
+        chosen = aggregate(proposals, ["node"], "min(struct(priority, leader, place)) AS best")
+        merge = chosen.selectExpr("node", "best.leader", "array(best.place, xxhash64(node)) AS route")
+        merges.append(checkpointed(merge))
         # Written, because a checkpoint keeps Spark's estimate of the size, which each pass would cube.
         edges = written(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = join_splittably(earlier, labels.selectExpr("node AS leader", "leader AS final"), "leader", "left")
-        labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    return labels.selectExpr("node AS member", "leader AS component")
+        later = labels.selectExpr("node AS leader", "leader AS final", "route AS above")
+        labels = join_splittably(earlier, later, "leader", "left").selectExpr(
+            "node", "coalesce(final, leader) AS leader", "coalesce(concat(above, route), route) AS route"
+        )
+    return labels.selectExpr("node AS member", "leader AS component", "route")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def nearest_seeds(shared: DataFrame, seeds: DataFrame) -> DataFrame:
     """(member, hops, seed) for each ``member`` of ``seeds`` and everyone connected to one; ties go to the least seed.
 
     A component whose size is checked to fit a task is searched there, whatever its length. Larger
-    ones are searched by the whole cluster, one hop at a time.
+    ones are cut into blocks of neighbours, and take a pass for each block that a path crosses.
     """
     starts = seeds.select("member").distinct()
     members = connected_components(shared).join(starts.selectExpr("member", "true AS is_seed"), "member", "left")
@@ -72,20 +80,33 @@ def nearest_seeds(shared: DataFrame, seeds: DataFrame) -> DataFrame:
         [
             starts.selectExpr("member", "0 AS hops", "member AS seed"),
             in_tasks.where("hops > 0"),
-            *_search_by_hops(reachable.where("NOT fits")),
+            _search_by_blocks(reachable.where("NOT fits")),
         ]
     )
 
 
-def _search_by_hops(memberships: DataFrame) -> list[DataFrame]:
-    """The members at each distance from 1 on. A level's neighbours lie in it, or one level nearer or farther."""
-    levels = [memberships.where("is_seed").selectExpr("member", "0 AS hops", "member AS seed").distinct()]
-    while not levels[-1].isEmpty():
-        tokens = aggregate(join_splittably(memberships, levels[-1], "member"), ["token"], "min(seed) AS seed")
-        touched = join_splittably(memberships, tokens, "token")
-        neighbours = aggregate(touched, ["member"], f"{len(levels)} AS hops", "min(seed) AS seed")
-        levels.append(written(neighbours.join(union_all(levels[-2:]), "member", "left_anti")))
-    return levels[1:]
+def _search_by_blocks(memberships: DataFrame) -> DataFrame:
+    """Members and tokens are both nodes, so a hop is two steps.
+
+    Each pass searches to the end the blocks in which a node got nearer, and merges the outcome into one table.
+    """
+    starts = memberships.where("is_seed").selectExpr("concat('m', member) AS node", "0 AS steps", "member AS seed")
+    distances = starts.distinct().selectExpr("*", "true AS is_new")
+    if size := memberships.count():
+        blocks = size // min(_BLOCK_FACTOR * rows_per_task(memberships), graph_tasks.EDGES_PER_CHUNK) + 1
+        ordered = memberships.repartitionByRange(blocks, "component", "route", "token")
+        ends = ("concat('m', member) AS a", "concat('t', token) AS b")
+        edges = written(ordered.selectExpr("spark_partition_id() AS block", *ends).hint("rebalance"))
+        nodes = written(edges.selectExpr("block", "explode(array(a, b)) AS node").distinct())
+        while not (nearer := distances.where("is_new")).isEmpty():
+            reached = checkpointed(join_splittably(nodes, nearer, "node"))
+            searches = rows_with_keys(edges, reached, "block").groupBy("block").cogroup(reached.groupBy("block"))
+            found = searches.applyInArrow(graph_tasks.search_block, "node string, steps int, seed string")
+            both = union_all([distances.drop("is_new"), found.selectExpr("*", "true AS is_new")])
+            best = aggregate(both, ["node"], "min(struct(steps, seed, is_new)) AS best")
+            distances = written(best.select("node", "best.*"))
+    members = distances.where("startswith(node, 'm') AND steps > 0")
+    return members.selectExpr("substr(node, 2) AS member", "int(steps div 2) AS hops", "seed")
 
 
 def spread_from_seeds(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -2,32 +2,54 @@
 
 from __future__ import annotations
 
+import heapq
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import pyarrow as pa
 
-_EDGES_PER_CHUNK = 200_000
+EDGES_PER_CHUNK = 200_000
 
 
 def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of (a_priority, a, b_priority, b) edges, give each node the first node it reaches there."""
+    """For each chunk of (a_priority, a, b_priority, b) edges, give each node the first node it reaches there.
+
+    A node's ``place`` is its turn in a depth-first walk, so nodes with neighbouring places mostly lie close together.
+    """
     edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
-    while chunk := list(itertools.islice(edges, _EDGES_PER_CHUNK)):
-        parents: dict[tuple, tuple] = {}
-        for edge in chunk:
-            first, second = sorted((_root(parents, edge[:2]), _root(parents, edge[2:])))
-            parents[second] = first
-        priorities, leaders = zip(*(_root(parents, node) for node in parents))
-        yield pa.record_batch({"node": [name for _, name in parents], "priority": priorities, "leader": leaders})
-
-
-def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = parents[parent]
-        node = parents[node]
-    return node
+    for chunk in itertools.batched(edges, EDGES_PER_CHUNK):
+        neighbours, leader_of = _neighbours((edge[:2], edge[2:]) for edge in chunk), {}
+        for leader in sorted(neighbours):
+            ahead = [leader]
+            while ahead:
+                if (node := ahead.pop()) not in leader_of:
+                    leader_of[node] = leader
+                    ahead += neighbours[node]
+        (_, nodes), (priorities, leaders) = zip(*leader_of), zip(*leader_of.values())
+        yield pa.record_batch({"node": nodes, "priority": priorities, "leader": leaders, "place": range(len(nodes))})
+
+
+def search_block(edges: pa.Table, reached: pa.Table) -> pa.Table:
+    """The least (node, steps, seed) that the (a, b) ``edges`` lead to from the nodes ``reached`` so far."""
+    neighbours, best = _neighbours(zip(edges["a"].to_pylist(), edges["b"].to_pylist())), {}
+    waiting = sorted(zip(*reached.select(["steps", "seed", "node"]).to_pydict().values()))
+    while waiting:
+        steps, seed, node = heapq.heappop(waiting)
+        if node not in best:
+            best[node] = {"node": node, "steps": steps, "seed": seed}
+            for neighbour in neighbours[node]:
+                heapq.heappush(waiting, (steps + 1, seed, neighbour))
+    columns = pa.schema({"node": pa.string(), "steps": pa.int32(), "seed": pa.string()})
+    return pa.Table.from_pylist(list(best.values()), columns)
+
+
+def _neighbours(edges: Iterable[tuple]) -> dict[Hashable, list]:
+    neighbours = defaultdict(list)
+    for a, b in edges:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    return neighbours
 
 
 def search_component(memberships: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from nightledger.functions.literals import literal
 from nightledger.functions.times import SECOND, period_number
 from nightledger.operators.frames import aggregate, over, union_all
 from nightledger.operators.sequences import BEFORE_HERE, with_running
-from nightledger.operators.skew import find_heavy_keys, fits_broadcast, join_splittably
+from nightledger.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast, join_splittably
 from nightledger.schemas import OPEN_END
 from nightledger.storage.scratch import checkpointed
 
@@ -39,8 +39,7 @@ def join_as_of(
     It compares a row with all versions of its key, so where the history is too large to broadcast,
     keys with very many versions are joined by time as well.
     """
-    most_versions = int(versions.sparkSession.conf.get(CROWDED_VERSIONS_SETTING, str(_DEFAULT_CROWDED_VERSIONS)))
-    crowded = not fits_broadcast(versions) and find_heavy_keys(versions.where(f"{key} IS NOT NULL"), key, most_versions)
+    crowded = not fits_broadcast(versions) and _crowded_keys(versions, key)
     if not crowded:
         return _join_valid(rows, versions, [key], moment, how)
 
@@ -52,6 +51,11 @@ def join_as_of(
     return union_all([ordinary, *wanted])
 
 
+def _crowded_keys(versions: DataFrame, key: str) -> HeavyKeys:
+    most_versions = int(versions.sparkSession.conf.get(CROWDED_VERSIONS_SETTING, str(_DEFAULT_CROWDED_VERSIONS)))
+    return find_heavy_keys(versions.where(f"{key} IS NOT NULL"), key, most_versions)
+
+
 def _join_valid(rows: DataFrame, versions: DataFrame, keys: Sequence[str], moment: str, how: str) -> DataFrame:
     renamed = {key: f"version_{key}" for key in keys}
     same_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
@@ -77,7 +81,7 @@ def _join_by_time(rows: DataFrame, versions: DataFrame, key: str, moment: str) -
 
 
 def intersect_periods(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join periods on ``key``, keeping the part of each pair that both cover."""
+    """Join periods on ``key``, keeping the part of each pair that both cover. ``right`` has few for each key."""
     renamed = right.withColumnsRenamed({key: "other_key", "effective_from": "other_from", "effective_to": "other_to"})
     meets = f"{key} = other_key AND effective_from <= other_to AND other_from <= effective_to"
     joined = left.where(HAS_DURATION).join(renamed.where("other_from <= other_to"), F.expr(meets), how)
@@ -88,6 +92,27 @@ def intersect_periods(left: DataFrame, right: DataFrame, key: str, how: str = "i
     )
 
 
+def intersect_histories(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """:func:`intersect_periods` where a key may have very many periods on both sides, which are not paired.
+
+    Two periods meet if one begins within the other, so such keys take two joins by time.
+    """
+    crowded = _crowded_keys(right, key)
+    if not crowded:
+        return intersect_periods(left, right, key)
+
+    def beginning_within(inner: DataFrame, outer: DataFrame, condition: str) -> DataFrame:
+        starts = inner.where(f"{crowded.condition} AND {HAS_DURATION}")
+        starts = starts.withColumnsRenamed({"effective_from": "inner_from", "effective_to": "inner_to"})
+        around = outer.selectExpr("*", "effective_from AS outer_from", "effective_to AS outer_to")
+        met = _join_by_time(starts, around.where(crowded.condition), key, "inner_from").where(condition)
+        return met.selectExpr("*", "inner_from AS effective_from", "least(inner_to, outer_to) AS effective_to")
+
+    ordinary = intersect_periods(*(side.where(f"NOT {crowded.condition}") for side in (left, right)), key)
+    by_time = [beginning_within(left, right, "true"), beginning_within(right, left, "inner_from > outer_from")]
+    return union_all([ordinary, *by_time]).select(ordinary.columns)
+
+
 def unite_periods(periods: DataFrame, keys: Sequence[str], slack: timedelta = timedelta(0)) -> DataFrame:
     """Unite each key's periods that overlap, or where one starts at most ``slack`` after another ends."""
     periods = periods.where(HAS_DURATION)

@@ -72,7 +72,7 @@ def test_a_long_chain_over_many_partitions_is_one_component(spark):
 
 
 @pytest.mark.parametrize("rows_per_task", ["1000", "2"])
-def test_searching_in_one_task_and_hop_by_hop_agree_with_brute_force(spark, rows_per_task):
+def test_searching_in_one_task_and_block_by_block_agree_with_brute_force(spark, rows_per_task):
     spark, draw = session_with(spark, {HEAVY_ROWS_SETTING: rows_per_task}), random.Random(0)
     memberships = [(f"m{draw.randrange(90)}", f"t{draw.randrange(60)}") for _ in range(150)]
     seeds = {"alone", *(f"m{number}" for number in range(12))}
@@ -82,6 +82,17 @@ def test_searching_in_one_task_and_hop_by_hop_agree_with_brute_force(spark, rows
     assert_same_rows(found, nearest(seeds, memberships))
 
 
+def test_a_long_chain_in_a_large_component_takes_far_fewer_passes_than_links(spark):
+    session = session_with(spark, {HEAVY_ROWS_SETTING: "8"})
+    names = [f"m{number}" for number in random.Random(0).sample(range(10**6), 1001)]
+    chain = [(names[link + end], f"t{link}") for link in range(1000) for end in (0, 1)]
+    shared = shared_memberships(local_frame(session, chain, schema_of(member=TEXT, token=TEXT)))
+    session.sparkContext.setJobGroup("long chain", "")
+    found = nearest_seeds(shared, local_frame(session, [(names[0],)], schema_of(member=TEXT)))
+    assert len(session.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 200
+    assert_same_rows(found, [(name, hops, names[0]) for hops, name in enumerate(names)])
+
+
 def test_risk_propagation(spark, sample):
     database, neighbours = database_of(sample), defaultdict(set)
     for card, terminal in database.sql("SELECT card_num, terminal FROM fact_transactions").fetchall():

@@ -9,11 +9,11 @@ from itertools import accumulate
 import pytest
 
 from nightledger.operators.frames import local_frame
-from nightledger.operators.periods import CROWDED_VERSIONS_SETTING, join_as_of, unite_periods
+from nightledger.operators.periods import CROWDED_VERSIONS_SETTING, intersect_histories, join_as_of, unite_periods
 from nightledger.operators.sequences import with_running
-from nightledger.queries import fraud, fraud_sql
+from nightledger.queries import analytics, fraud, fraud_sql
 from nightledger.schemas import COUNT, OPEN_END, TEXT, TIME, schema_of
-from tests.support import assert_matches_sql, assert_same_rows, database_of, session_with
+from tests.support import assert_matches_sql, assert_same_rows, database_of, session_with, write_capture
 
 VERSION = schema_of(key=TEXT, version=COUNT, effective_from=TIME, effective_to=TIME)
 START = datetime(2024, 1, 1, 23, 58)
@@ -78,3 +78,28 @@ def test_running_values_carry_across_days(spark, function, combine, first):
         expected += [(*row, value) for row, value in zip(own, earlier)]
     values = local_frame(spark, rows, schema_of(key=TEXT, moment=TIME, value=COUNT))
     assert_same_rows(with_running(values, ["key"], "moment", function, "value", "earlier"), expected)
+
+
+def test_crowded_histories_intersect_as_all_pairs_would(spark_with_crowded_keys):
+    draw = random.Random(0)
+    left, right = (
+        [(draw.choice(["a", "b", None]), n, at(start := draw.randrange(40)), at(start + n % 9 - 1)) for n in range(70)]
+        + [("few", 0, at(side), OPEN_END), ("a", -1, at(20), OPEN_END)]
+        for side in (0, 1)
+    )
+    pairs = ((a, b) for a in left for b in right if a[0] and a[0] == b[0])
+    expected = [(*a[:2], b[1], max(a[2], b[2]), min(a[3], b[3])) for a, b in pairs]
+    first, second = (local_frame(spark_with_crowded_keys, side, VERSION) for side in (left, right))
+    found = intersect_histories(first, second.withColumnRenamed("version", "other_version"), "key")
+    assert_same_rows(found, [row for row in expected if row[3] <= row[4]])
+
+
+def test_a_card_and_its_account_with_too_many_versions_to_pair(spark, tmp_path):
+    periods = [(at(60 * number), at(60 * number + 59), False) for number in range(100_000)]
+    folder = write_capture(
+        tmp_path,
+        cards_hist=[("K", "A", *period) for period in periods],
+        accounts_hist=[("A", None, "C", *period) for period in periods],
+        clients_hist=[("C", None, None, None, None, "P", None, None, START, OPEN_END, False)],
+    )
+    assert_same_rows(analytics.card_ownership_timeline(spark, folder), [("K", "C", "P", START, str(periods[-1][1]))])
