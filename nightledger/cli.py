@@ -11,17 +11,20 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from nightledger.plans.maintenance import describe_tables
+from nightledger.plans.housekeeping import obsolete_folders, tidy
+from nightledger.plans.maintenance import describe_tables, resync_history
 from nightledger.plans.nightly import run_nightly_load
 from nightledger.plans.reporting import ReportSettings, backfill_report, write_latest_report
-from nightledger.schemas import WAREHOUSE_SCHEMAS
+from nightledger.schemas import SOURCE_DIMENSIONS
 from nightledger.session import build_session
 from nightledger.sources.database import Database
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.extracts import SourceSystem, parquet_sources
 from nightledger.sources.feeds import FEEDS
+from nightledger.storage.scratch import scratch_scope
+from nightledger.storage.tables import FILE_BYTES
 from nightledger.storage.warehouse import Warehouse, seeds_in
-from nightledger.streaming.loads import start_load
+from nightledger.streaming.loads import start_load, start_warehouse_load
 from nightledger.streaming.runner import Progress
 
 _FEEDS = {feed.prefix: feed for feed in FEEDS}
@@ -48,10 +51,26 @@ def _nightly(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load one feed's files as they arrive."""
-    drop, feed = DropFolder(warehouse.spark, options.drop, options.archive), _FEEDS[options.feed]
-    progress = Progress(f"{warehouse.root}/progress/{feed.prefix}", options.interval)
-    start_load(drop, feed, warehouse, progress).awaitTermination()
+    """Load files as they arrive: all feeds, with the report kept up to date, or one feed alone."""
+    drop = DropFolder(warehouse.spark, options.drop, options.archive)
+    progress = Progress(f"{warehouse.root}/progress/{options.feed or 'all'}", options.interval)
+    if options.feed:
+        start_load(drop, _FEEDS[options.feed], warehouse, progress).awaitTermination()
+    else:
+        start_warehouse_load(drop, warehouse, progress, _report_settings(options)).awaitTermination()
+
+
+def _resync(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the source rows that the nightly extracts have missed."""
+    sources = _sources(warehouse.spark, options)
+    with scratch_scope(warehouse.spark):
+        for dimension in SOURCE_DIMENSIONS:
+            resync_history(warehouse, dimension, sources(dimension), options.run_time)
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Make all tables readable in plain SQL, as views in Spark's catalog that later loads keep current."""
+    warehouse.publish(options.database)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -69,11 +88,16 @@ def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
     describe_tables(warehouse).orderBy("table_name").show(truncate=False)
 
 
+def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge small files, then list the folders that no table needs any more."""
+    for folder in tidy(warehouse, options.file_megabytes << 20):
+        print(folder)
+
+
 def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """List the folders that no table needs any more, for a retention job to remove."""
-    for name in WAREHOUSE_SCHEMAS:
-        for folder in warehouse.table(name).obsolete_folders():
-            print(folder)
+    """List the folders of tables, audits and scratch space that nothing needs, for a retention job to remove."""
+    for folder in obsolete_folders(warehouse):
+        print(folder)
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> SourceSystem:
@@ -90,21 +114,25 @@ def _report_settings(options: argparse.Namespace) -> ReportSettings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for run in (_create, _nightly, _watch, _report, _backfill, _status, _obsolete):
+    for run in (_create, _nightly, _watch, _report, _backfill, _resync, _publish, _status, _tidy, _obsolete):
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, seed=None)
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
         if run is _create:
             command.add_argument("--seed", help="folder of exported tables, <table>.parquet, that it starts from")
-        if run in (_nightly, _report, _backfill):
+        if run in (_nightly, _watch, _report, _backfill):
             command.add_argument("--look-back", type=int, default=1, help="seconds before midnight that a day sees")
         if run in (_nightly, _watch):
             command.add_argument("--drop", required=True, help="folder of the dropped files")
             command.add_argument("--archive", required=True, help="folder to which loaded files move")
         if run is _watch:
-            command.add_argument("--feed", required=True, choices=_FEEDS, help="what the files' names start with")
+            command.add_argument("--feed", choices=_FEEDS, help="what the files' names start with (default: all)")
             command.add_argument("--interval", help="such as '1 minute' (default: load what is there, then stop)")
-        if run is _nightly:
+        if run is _publish:
+            command.add_argument("--database", required=True, help="name of the database that holds the views")
+        if run is _tidy:
+            command.add_argument("--file-megabytes", type=int, default=FILE_BYTES >> 20, help="size of merged files")
+        if run in (_nightly, _resync):
             _add_source_options(command)
     return parser
 

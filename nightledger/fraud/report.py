@@ -33,12 +33,13 @@ def report_every_day(transactions: DataFrame, screening: Screening, look_back: t
 def report_days(
     transactions: DataFrame, screening: Screening, days: Collection[date], look_back: timedelta = LOOK_BACK
 ) -> DataFrame:
-    """:func:`report_every_day` for ``days`` alone, joining only the rows that bear on them."""
+    """:func:`report_every_day` for ``days`` alone, with each hit's card. It joins only the rows that bear on them."""
     start = view_start(min(days, default=date.max), look_back)
     on_a_day = is_one_of("to_date(trans_date)", days)
     just_before = is_one_of(f"to_date(trans_date + {literal(look_back)})", days)
     in_view = transactions.where(f"trans_date >= {literal(start)} AND ({on_a_day} OR {just_before})")
-    return report_every_day(in_view, _since(screening, start), look_back).where(is_one_of("report_dt", days))
+    hits = _since(screening, start).hits(in_view).where(_seen_on_its_day(look_back))
+    return hits.where(is_one_of("report_dt", days)).selectExpr(*REPORT_SCHEMA.fieldNames(), "card_num")
 
 
 def report_since(

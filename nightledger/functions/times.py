@@ -12,6 +12,8 @@ MINUTE = timedelta(minutes=1)
 DAY = timedelta(days=1)
 
 _FIRST_INSTANT = literal(datetime.min)
+_LAST_SECOND = literal(datetime.max.replace(microsecond=0))
+_ROUNDS_INTO_YEAR_10000 = "9999-12-31 23:59:59[.][5-9]"
 _DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_SHAPE = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _SHEET_EPOCH = datetime(1899, 12, 30)
@@ -33,13 +35,13 @@ def period_start(moment: str, length: timedelta) -> str:
 
 
 def round_to_second(moment: str) -> str:
-    """The nearest whole second; halves go up."""
-    return period_start(f"{moment} + {literal(SECOND / 2)}", SECOND)
+    """The nearest whole second; halves go up, except out of the year 9999."""
+    return period_start(f"if({moment} > {_LAST_SECOND}, {_LAST_SECOND}, {moment} + {literal(SECOND / 2)})", SECOND)
 
 
 def parse_timestamp(value: str) -> str:
     """A real ``yyyy-MM-dd HH:mm:ss`` with any fraction rounded away; null if it is anything else."""
-    well_formed = f"{value} RLIKE '^{_DATE_SHAPE} {_TIME_SHAPE}([.][0-9]+)?$'"
+    well_formed = f"{value} RLIKE '^(?!{_ROUNDS_INTO_YEAR_10000}){_DATE_SHAPE} {_TIME_SHAPE}([.][0-9]+)?$'"
     return f"if({well_formed}, {round_to_second(f'try_cast({value} AS TIMESTAMP_NTZ)')}, NULL)"
 
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightledger.operators.frames import over, top_rows
-from nightledger.operators.skew import find_heavy_keys, join_splittably, rows_with_keys, split_off_surplus
+from nightledger.operators.skew import (
+    find_heavy_keys,
+    join_splittably,
+    keys_fit_broadcast,
+    rows_with_keys,
+    split_off_surplus,
+)
 
 
 def first_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -25,17 +31,19 @@ def mark_first_per_key(rows: DataFrame, key: str) -> DataFrame:
     return marked.unionByName(surplus.unionByName(rows.where(f"{key} IS NULL")).selectExpr("*", "false AS is_first"))
 
 
-def stored_matches(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The distinct ``stored`` rows whose ``key`` occurs in ``batch``.
+def stored_matches(batch: DataFrame, stored: DataFrame, key: str, batch_size: int | None = None) -> DataFrame:
+    """The distinct ``stored`` rows whose ``key`` occurs in ``batch``, which is counted unless its size is given.
 
-    With a batch that is small enough to broadcast, ``stored`` is scanned and never shuffled.
+    If the batch's keys are few enough to broadcast, ``stored`` is scanned and never shuffled.
     """
+    if keys_fit_broadcast(batch, batch.count() if batch_size is None else batch_size):
+        return stored.join(batch.select(key).distinct().hint("broadcast"), key, "left_semi").distinct()
     return rows_with_keys(stored, batch, key).distinct()
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, batch_size: int | None = None) -> DataFrame:
     """The first row of each ``key`` that is in ``batch`` and not in ``stored``, of which only the key is read."""
-    seen = stored_matches(batch, stored.select(key), key)
+    seen = stored_matches(batch, stored.select(key), key, batch_size)
     return first_per_key(join_splittably(batch, seen, key, "left_anti"), key)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -50,6 +51,13 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
 
 
 def distinct_days(rows: DataFrame, *moments: str) -> list[date]:
-    """The dates on which any of ``moments`` falls, in order. The calendar bounds their number."""
+    """The dates of the years 1 to 9999 on which any of ``moments`` falls, in order."""
     days = rows.selectExpr(f"explode(array({', '.join(f'to_date({moment})' for moment in moments)})) AS day")
-    return sorted(row.day for row in days.where("day IS NOT NULL").distinct().collect())
+    return sorted(row.day for row in days.where("year(day) BETWEEN 1 AND 9999").distinct().collect())
+
+
+def fingerprint(*frames: DataFrame) -> str:
+    """A digest of the rows of ``frames``, whatever their order."""
+    hashes = union_all(rows.selectExpr(f"xxhash64({at}, to_json(struct(*))) AS hash") for at, rows in enumerate(frames))
+    totals = hashes.selectExpr("count(*)", "sum(CAST(hash AS DECIMAL(38)))", "bit_xor(hash)").first()
+    return hashlib.sha256(repr(tuple(totals)).encode()).hexdigest()[:32]

@@ -23,6 +23,7 @@ _DEFAULT_HEAVY_ROWS = 50_000
 # Any other key holds less than one part in this many of the rows, and takes the plain path.
 _MOST_HEAVY_KEYS = 10_000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
+_KEY_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,16 @@ def rows_per_task(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of their size lets it broadcast ``rows``. Asking runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
+
+
+def keys_fit_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether the session of ``rows`` allows ``count`` keys of a feed, which limits their length, to be broadcast."""
+    return count * _KEY_BYTES <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def find_heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> HeavyKeys:
@@ -90,7 +99,7 @@ def join_splittably(rows: DataFrame, summary: DataFrame, keys: str | Sequence[st
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose text ``key`` occurs in ``wanted``. Either side may have heavy keys."""
+    """The ``rows`` whose ``key`` occurs in ``wanted``. Either side may have heavy keys."""
     return join_splittably(rows, wanted.select(key).distinct(), key, "left_semi").selectExpr(*rows.columns)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from nightledger.operators.appending import unseen_rows
+from nightledger.operators.frames import fingerprint
 from nightledger.operators.history import Revision, merge_changes, merge_snapshots
 from nightledger.schemas import SOURCE_DIMENSIONS, STG_BLACKLIST, STG_TRANSACTIONS, TERMINALS, Dimension
 from nightledger.session import run_together
@@ -30,46 +32,80 @@ def load_staged(warehouse: Warehouse, run_time: datetime) -> None:
 
 def load_source_changes(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> None:
     """Merge a source dimension's staging table and key snapshot into its history."""
-    history, staged = warehouse.read(dimension.history_table), warehouse.read(dimension.staging_table)
-    revision = merge_changes(history, staged, warehouse.read(dimension.keys_table), dimension, run_time)
-    store_revision(warehouse, dimension, revision)
+    staged, source_keys = warehouse.read(dimension.staging_table), warehouse.read(dimension.keys_table)
+    load_changes(warehouse, dimension, staged, source_keys, run_time)
 
 
-def load_terminals(warehouse: Warehouse, staged: DataFrame, tag: str | None = None) -> None:
+def load_changes(
+    warehouse: Warehouse, dimension: Dimension, staged: DataFrame, source_keys: DataFrame, run_time: datetime
+) -> None:
+    """Merge changed rows into a dimension's history, and delete the keys that ``source_keys`` lacks."""
+    merge = partial(merge_changes, staged=staged, source_keys=source_keys, dimension=dimension, run_time=run_time)
+    _merge_once(warehouse, dimension, merge, fingerprint(staged, source_keys))
+
+
+def load_terminals(warehouse: Warehouse, staged: DataFrame) -> None:
     """Merge daily snapshots into the terminal history."""
-    revision = merge_snapshots(warehouse.read(TERMINALS.history_table), staged, TERMINALS)
-    store_revision(warehouse, TERMINALS, revision, tag)
+    _merge_once(warehouse, TERMINALS, partial(merge_snapshots, staged=staged, dimension=TERMINALS), fingerprint(staged))
 
 
 def store_revision(warehouse: Warehouse, dimension: Dimension, revision: Revision, tag: str | None = None) -> None:
-    """Make a merged history the current one, and set the rows it refused aside."""
+    """Make a merged history the current one, and log the rows it refused."""
     run_together(
         warehouse.spark,
         [
             partial(warehouse.replaced(dimension.history_table).replace, revision.history, tag),
-            partial(_set_aside, revision.rejected, warehouse.rejects(dimension.staging_table), tag),
+            partial(warehouse.rejects(dimension.staging_table).append, revision.rejected, tag),
         ],
     )
 
 
 def load_transactions(warehouse: Warehouse, staged: DataFrame, tag: str | None = None) -> None:
     """Append one row per ``trans_id`` that is not stored on any day; set rows without one aside."""
-    _load_facts(warehouse.transactions, warehouse.rejects(STG_TRANSACTIONS), staged, "trans_id", tag)
+    ids = warehouse.transaction_ids
+    _load_facts(ids.table, ids.unseen_rows, warehouse.rejects(STG_TRANSACTIONS), staged, tag)
 
 
 def load_blacklist(warehouse: Warehouse, staged: DataFrame, tag: str | None = None) -> None:
     """Append each passport that is not listed yet, under its earliest date; set rows without one aside."""
-    _load_facts(warehouse.blacklist, warehouse.rejects(STG_BLACKLIST), staged, "passport_num", tag)
-
-
-def _load_facts(facts: AppendedTable, rejects: AppendedTable, staged: DataFrame, key: str, tag: str | None) -> None:
-    unseen = unseen_rows(staged.selectExpr(*facts.schema.fieldNames()), facts.read(), key)
-    keyless = staged.where(f"{key} IS NULL").selectExpr("*", "'no key' AS reason")
-    run_together(facts.spark, [partial(facts.append, unseen, tag), partial(_set_aside, keyless, rejects, tag)])
+    unseen = partial(unseen_rows, stored=warehouse.blacklist.read(), key="passport_num")
+    _load_facts(warehouse.blacklist, unseen, warehouse.rejects(STG_BLACKLIST), staged, tag)
+
+
+def _merge_once(warehouse: Warehouse, dimension: Dimension, merge: Callable[[DataFrame], Revision], batch: str) -> None:
+    """Tag both writes with the fingerprint of the ``batch``, so that a replay only makes the one that is missing.
+
+    Only the batch of the latest write counts as replayed. After another, the same rows are news again.
+    """
+    history, log = warehouse.replaced(dimension.history_table), warehouse.rejects(dimension.staging_table)
+    number, tag = history.latest_write()
+    tag = tag if tag.startswith(batch) else f"{batch}-{number}"
+    merged, rejected = merge(history.read(without=tag))
+    store_revision(warehouse, dimension, Revision(merged, _not_logged(rejected, log)), tag)
+
+
+def _load_facts(
+    facts: AppendedTable,
+    unseen: Callable[[DataFrame], DataFrame],
+    log: AppendedTable,
+    staged: DataFrame,
+    tag: str | None,
+) -> None:
+    columns = facts.schema.fieldNames()
+    keyless = staged.where(f"{columns[0]} IS NULL").selectExpr("*", "'no key' AS reason")
+    run_together(
+        facts.spark,
+        [
+            lambda: facts.append(unseen(staged.selectExpr(*columns)), tag),
+            # A stream's tag tells a replay, so its many batches need not read the log.
+            lambda: log.append(keyless if tag else _not_logged(keyless, log), tag),
+        ],
+    )
 
 
-def _set_aside(rejected: DataFrame, log: AppendedTable, tag: str | None) -> None:
-    """Add to the log the rows that no earlier load has put there."""
+def _not_logged(rejected: DataFrame, log: AppendedTable) -> DataFrame:
+    """The rows that no earlier load has refused. A source row that is never corrected comes again every night."""
+    if not log.exists():
+        return rejected
     content = f"struct({', '.join(log.schema.fieldNames())}) AS content"
-    logged = log.read().distinct().selectExpr(content)
-    log.append(rejected.selectExpr("*", content).join(logged, "content", "left_anti"), tag)
+    return rejected.selectExpr("*", content).join(log.read().distinct().selectExpr(content), "content", "left_anti")

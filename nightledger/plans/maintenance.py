@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import schemas
+from nightledger.functions.literals import literal
 from nightledger.functions.money import total
+from nightledger.functions.text import stripped_columns
 from nightledger.operators.appending import mark_first_per_key
 from nightledger.operators.frames import aggregate, local_frame, union_all
-from nightledger.operators.history import repair_history
+from nightledger.operators.history import merge_changes, repair_history
+from nightledger.operators.periods import IS_OPEN
+from nightledger.operators.skew import join_splittably, rows_with_keys
+from nightledger.quality.histories import compare_with_sources
 from nightledger.schemas import Dimension
-from nightledger.storage.scratch import checkpointed
+from nightledger.storage.scratch import checkpointed, written
 from nightledger.storage.tables import ReplacedTable, TransactionTable
 from nightledger.storage.warehouse import Warehouse
 
@@ -52,6 +58,25 @@ def repair_stored_history(warehouse: Warehouse, dimension: Dimension, set_aside_
     table.replace(repaired)
 
 
+def resync_history(warehouse: Warehouse, dimension: Dimension, source: DataFrame, run_time: datetime) -> DataFrame:
+    """Load the source rows that incremental extracts missed, and return all stored versions of their keys.
+
+    They take effect at ``run_time``, or with their key's open version if that starts later. Nothing is deleted.
+    """
+    table, key = warehouse.replaced(dimension.history_table), dimension.key
+    history = table.read()
+    keys = written(compare_with_sources([(dimension, source, history)]).selectExpr(f"business_key AS {key}"))
+    versions = rows_with_keys(history, keys, key)
+    opened = aggregate(versions.where(IS_OPEN), [key], "max(effective_from) AS opened_at")
+    missed = rows_with_keys(source.selectExpr(*stripped_columns(dimension.entity)), keys, key)
+    staged = join_splittably(missed, opened, key, "left").selectExpr(
+        *dimension.columns, f"greatest({literal(run_time)}, opened_at) AS update_dt"
+    )
+    revised = merge_changes(versions, written(staged), keys, dimension, run_time).history
+    table.replace(union_all([join_splittably(history, keys, key, "left_anti"), revised]))
+    return rows_with_keys(table.read(), keys, key)
+
+
 def describe_tables(warehouse: Warehouse, names: Iterable[str] = tuple(schemas.WAREHOUSE_SCHEMAS)) -> DataFrame:
     """Per table: its ``row_count``, the ``latest_dt`` of change or transaction in it, and its stored mark."""
     names = list(names)
@@ -70,6 +95,20 @@ def describe_tables(warehouse: Warehouse, names: Iterable[str] = tuple(schemas.W
     )
 
 
+def count_published_rows(spark: SparkSession, database: str) -> DataFrame:
+    """How many rows plain SQL finds in each target of ``database`` for each day on which rows begin or took place."""
+    moments = {dimension.history_table: "effective_from" for dimension in schemas.DIMENSIONS} | {
+        schemas.FACT_TRANSACTIONS: "trans_date",
+        schemas.FACT_BLACKLIST: "entry_dt",
+        schemas.FRAUD_REPORT: "report_dt",
+    }
+    return union_all(
+        spark.sql(f"""SELECT '{name}' AS table_name, to_date({moment}) AS row_day, count(*) AS row_count
+                      FROM {database}.{name} GROUP BY row_day""")
+        for name, moment in moments.items()
+    )
+
+
 def _time_column(table: str) -> str:
     columns = schemas.WAREHOUSE_SCHEMAS[table].fieldNames()
     return next((name for name in ("update_dt", "trans_date") if name in columns), "CAST(NULL AS TIMESTAMP_NTZ)")

@@ -7,22 +7,26 @@ fails is therefore finished by simply starting it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date, datetime
 from enum import Enum
 
 from nightledger import schemas
-from nightledger.operators.frames import aggregate, distinct_days, union_all
+from nightledger.operators.frames import distinct_days
 from nightledger.plans.loading import load_staged
+from nightledger.plans.marks import advance_marks
 from nightledger.plans.reporting import ReportSettings, write_report_days
 from nightledger.plans.staging import refresh_staging
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.extracts import SourceSystem
 from nightledger.sources.intake import ACCEPTED
+from nightledger.storage.scratch import scratch_scope
 from nightledger.storage.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+_LOADED_TABLES = (schemas.STG_TRANSACTIONS, schemas.STG_BLACKLIST, *(each.staging_table for each in schemas.DIMENSIONS))
+
 
 class Step(Enum):
     """The steps of a run, in order."""
@@ -55,41 +59,23 @@ def run_nightly_load(
     if warehouse.loaded_files.exists():
         drop.archive(warehouse.loaded_files.read())
 
-    refresh_staging(drop, sources, warehouse)
-    after_step(Step.STAGE)
+    with scratch_scope(warehouse.spark):
+        refresh_staging(drop, sources, warehouse)
+        after_step(Step.STAGE)
 
-    load_staged(warehouse, run_time)
-    after_step(Step.LOAD)
+        load_staged(warehouse, run_time)
+        after_step(Step.LOAD)
 
-    # The staged days, not the appended ones: a restarted run finds its transactions stored already.
-    days = distinct_days(warehouse.read(schemas.STG_TRANSACTIONS), "trans_date")
-    write_report_days(warehouse, days, settings)
-    after_step(Step.REPORT)
+        # The staged days, not the appended ones: a restarted run finds its transactions stored already.
+        staged = {table: warehouse.read(table) for table in _LOADED_TABLES}
+        days = distinct_days(staged[schemas.STG_TRANSACTIONS], "trans_date")
+        write_report_days(warehouse, days, settings)
+        after_step(Step.REPORT)
 
-    warehouse.raise_marks(_mark_candidates(warehouse, days))
+    advance_marks(warehouse, staged, days)
     warehouse.loaded_files.replace(warehouse.file_audit.read().where(ACCEPTED))
     after_step(Step.MARK)
 
     drop.archive(warehouse.loaded_files.read())
     after_step(Step.ARCHIVE)
     return days
-
-
-def _mark_candidates(warehouse: Warehouse, reported_days: Collection[date]) -> dict[str, datetime | None]:
-    """How far this run has loaded each target.
-
-    Deletions do not count: they may bear the run's own time, and a mark that high would skip source rows.
-    """
-    reached = {
-        dimension.history_table: history.where("NOT deleted_flg").selectExpr("effective_from AS moment")
-        for dimension, history in warehouse.histories().by_dimension()
-    } | {
-        schemas.FACT_TRANSACTIONS: warehouse.read(schemas.STG_TRANSACTIONS).selectExpr("to_date(trans_date) AS moment"),
-        schemas.FACT_BLACKLIST: warehouse.read(schemas.STG_BLACKLIST).selectExpr("update_dt AS moment"),
-        schemas.FRAUD_REPORT: warehouse.report.read_days(reported_days).selectExpr("report_dt AS moment"),
-    }
-    moments = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "CAST(moment AS TIMESTAMP_NTZ) AS moment")
-        for name, rows in reached.items()
-    )
-    return dict(aggregate(moments, ["table_name"], "max(moment)").collect())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from nightledger.fraud.report import LOOK_BACK, report_days, report_every_day, report_since, view_start
 from nightledger.fraud.rules import RuleSettings, Screening
 from nightledger.schemas import FACT_TRANSACTIONS, FRAUD_REPORT
+from nightledger.storage.scratch import scratch_scope
 from nightledger.storage.warehouse import Warehouse
 
 
@@ -24,35 +25,38 @@ class ReportSettings:
     def screening(self, warehouse: Warehouse) -> Screening:
         return Screening(warehouse.histories(), warehouse.blacklist.read(), self.rules)
 
+    def in_view(self, warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+        """The transactions of ``days`` and of the eves that their reports look back into."""
+        return warehouse.transactions.read_days({*days, *(view_start(day, self.look_back).date() for day in days)})
+
 
 def write_latest_report(warehouse: Warehouse, settings: ReportSettings = ReportSettings()) -> DataFrame:
     """Report everything from the newest loaded day on, raise the report's mark, and return the rows."""
     first = warehouse.marks()[FACT_TRANSACTIONS].date()
     transactions = warehouse.transactions.read_since(view_start(first, settings.look_back).date())
     report = warehouse.report
-    rows = report_since(transactions, settings.screening(warehouse), first, settings.look_back)
-    report.replace_days(rows, [day for day in report.days() if day >= first])
+    with scratch_scope(warehouse.spark):
+        rows = report_since(transactions, settings.screening(warehouse), first, settings.look_back)
+        report.replace_days(rows, [day for day in report.days() if day >= first])
     stored = report.read_days({day for day in report.days() if day >= first})
     warehouse.raise_marks({FRAUD_REPORT: _latest_day(stored)})
     return stored
 
 
 def write_report_days(
-    warehouse: Warehouse, days: Collection[date], settings: ReportSettings = ReportSettings(), tag: str | None = None
+    warehouse: Warehouse, days: Collection[date], settings: ReportSettings = ReportSettings()
 ) -> None:
     """Report each of ``days`` as its own nightly run would."""
-    if not days:
-        return
-    eves = {view_start(day, settings.look_back).date() for day in days}
-    transactions = warehouse.transactions.read_days({*days, *eves})
-    rows = report_days(transactions, settings.screening(warehouse), days, settings.look_back)
-    warehouse.report.replace_days(rows, days, tag)
+    if days:
+        rows = report_days(settings.in_view(warehouse, days), settings.screening(warehouse), days, settings.look_back)
+        warehouse.report.replace_days(rows, days)
 
 
 def backfill_report(warehouse: Warehouse, settings: ReportSettings = ReportSettings()) -> None:
     """Rebuild the report of every stored day."""
-    rows = report_every_day(warehouse.transactions.read(), settings.screening(warehouse), settings.look_back)
-    warehouse.report.replace_days(rows, warehouse.report.days())
+    with scratch_scope(warehouse.spark):
+        rows = report_every_day(warehouse.transactions.read(), settings.screening(warehouse), settings.look_back)
+        warehouse.report.replace_days(rows, warehouse.report.days())
 
 
 def _latest_day(report: DataFrame) -> datetime | None:

@@ -54,10 +54,10 @@ def unresolved_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.unresolved_links(capture.transactions, capture.histories)
 
 
-def transaction_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per accepted file, the rows that are new, resent, late or in conflict. The conflicts are written aside."""
+def transaction_feed_reconciliation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per accepted file, the rows that are new, resent, late or in conflict. The conflicts go to ``path``."""
     capture = Capture(spark, data_dir)
     classified = checkpointed(transactions.classify_arrivals(capture.staged(TRANSACTION_FEED), capture.transactions))
-    conflicts = ReplacedTable(spark, Sandbox(capture).path("conflicts"), STAGING_SCHEMAS[STG_TRANSACTIONS])
+    conflicts = ReplacedTable(spark, path or Sandbox(capture).path("conflicts"), STAGING_SCHEMAS[STG_TRANSACTIONS])
     conflicts.replace(classified.where("arrival = 'conflicting'"))
     return transactions.arrivals_per_file(classified, capture.marks[FACT_TRANSACTIONS].date())

@@ -14,15 +14,17 @@ from nightledger import schemas
 from nightledger.fraud.rules import Rule
 from nightledger.functions.literals import literal
 from nightledger.functions.times import file_date
+from nightledger.operators.frames import union_all
 from nightledger.queries.warehouse import history_for_reading
 from nightledger.replay.arrivals import Arrivals
 from nightledger.replay.capture import Capture
 from nightledger.replay.sandbox import Sandbox
 from nightledger.sources.drop_folder import DropFolder
-from nightledger.sources.feeds import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Feed
+from nightledger.sources.feeds import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from nightledger.storage.tables import AppendedTable, DailyTable
 from nightledger.storage.warehouse import STORED_TABLES, Warehouse
 from nightledger.streaming import alerts, loads, reports
+from nightledger.streaming.ingestion import Ingestion
 from nightledger.streaming.runner import Progress
 
 _IN_ORDER = (0, 1, 2)
@@ -32,11 +34,10 @@ _MIDDLE_LATE = (0, 2, 1)
 def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every accepted transaction file, each ingested once across stops and restarts."""
     sandbox = Sandbox(Capture(spark, data_dir))
-    rows = AppendedTable(spark, sandbox.path("ingested"), schemas.STAGING_SCHEMAS[schemas.STG_TRANSACTIONS])
-    audit = AppendedTable(spark, sandbox.path("file_audit"), schemas.FILE_AUDIT_SCHEMA)
-    for drop in _file_waves(sandbox, TRANSACTION_FEED):
-        loads.start_ingest(drop, TRANSACTION_FEED, audit, rows.append, _progress(sandbox)).awaitTermination()
-    return rows.read()
+    ingestion = Ingestion(sandbox.drop, sandbox.path("ingestion"))
+    for _ in _file_waves(sandbox, TRANSACTION_FEED):
+        ingestion.start().awaitTermination()
+    return ingestion.rows.read().drop("batch")
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,15 @@ def stream_terminals_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_for_reading(_loaded_from(Capture(spark, data_dir), TERMINAL_FEED), schemas.TERMINALS)
 
 
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud report of every day, kept right while the files of all three feeds are loaded as they arrive."""
+    sandbox = Sandbox(Capture(spark, data_dir))
+    sandbox.load_source_histories()
+    for drop in _file_waves(sandbox, *FEEDS):
+        loads.start_warehouse_load(drop, sandbox.warehouse, _progress(sandbox)).awaitTermination()
+    return sandbox.warehouse.report.read()
+
+
 def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fraud report, kept right while transactions arrive out of order."""
     sandbox = Sandbox(Capture(spark, data_dir), stored=STORED_TABLES - {schemas.FACT_TRANSACTIONS})
@@ -125,13 +135,13 @@ def _transaction_waves(sandbox: Sandbox, order: Sequence[int]) -> Iterator[DataF
         yield arrivals.stream()
 
 
-def _file_waves(sandbox: Sandbox, feed: Feed) -> Iterator[DropFolder]:
-    """Drop a feed's files date by date, undated ones last, yielding the folder after each date."""
-    date = file_date("file_name")
-    dates = sandbox.capture.raw(feed).where(feed.owns_name).select("file_name").distinct().selectExpr(date).distinct()
-    for (day,) in sorted(dates.collect(), key=lambda row: (row[0] is None, row[0])):
+def _file_waves(sandbox: Sandbox, *feeds: Feed) -> Iterator[DropFolder]:
+    """Drop the files of ``feeds`` date by date, undated ones last, yielding the folder after each date."""
+    date, owned = file_date("file_name"), " OR ".join(feed.owns_name for feed in feeds)
+    names = union_all(sandbox.capture.raw(feed).where(feed.owns_name).select("file_name") for feed in feeds).distinct()
+    for (day,) in sorted(names.selectExpr(date).distinct().collect(), key=lambda row: (row[0] is None, row[0])):
         of_that_day = f"{date} = {literal(day)}" if day else f"{date} IS NULL"
-        sandbox.deliver_files([feed.kind], where=f"{feed.owns_name} AND {of_that_day}")
+        sandbox.deliver_files({feed.kind for feed in feeds}, where=f"({owned}) AND {of_that_day}")
         yield sandbox.drop
 
 

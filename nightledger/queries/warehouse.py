@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import schemas
 from nightledger.functions.times import as_text
-from nightledger.operators.frames import local_frame
-from nightledger.plans.loading import load_blacklist, load_transactions, store_revision
-from nightledger.plans.maintenance import describe_tables, rebuild_transactions, repair_stored_history
+from nightledger.operators.frames import local_frame, union_all
+from nightledger.plans.loading import load_blacklist, load_transactions
+from nightledger.plans.maintenance import (
+    count_published_rows,
+    describe_tables,
+    rebuild_transactions,
+    repair_stored_history,
+    resync_history,
+)
 from nightledger.plans.nightly import Step
+from nightledger.plans.reporting import backfill_report
 from nightledger.replay.capture import Capture
 from nightledger.replay.sandbox import Sandbox
 from nightledger.schemas import Dimension
+from nightledger.session import run_together
 from nightledger.sources.feeds import BLACKLIST_FEED, TRANSACTION_FEED
+from nightledger.storage.scratch import written
 from nightledger.storage.warehouse import Warehouse
 
 
@@ -102,10 +114,38 @@ def repair_clients_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_for_reading(sandbox.warehouse, schemas.CLIENTS)
 
 
+def resync_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the clients, accounts and cards that tonight's extract missed, once they are loaded after all."""
+    sandbox = Sandbox(Capture(spark, data_dir))
+
+    def load_and_resync(dimension: Dimension) -> DataFrame:
+        sandbox.load_history(dimension)
+        source, run_time = sandbox.capture.sources(dimension), sandbox.capture.run_time
+        versions = resync_history(sandbox.warehouse, dimension, source, run_time)
+        return versions.selectExpr(f"'{dimension.history_table}' AS history", "*")
+
+    resynced = union_all(run_together(spark, [partial(load_and_resync, each) for each in schemas.SOURCE_DIMENSIONS]))
+    period = ("effective_from", f"{as_text('effective_to')} AS effective_to", "deleted_flg")
+    return resynced.selectExpr("* EXCEPT (effective_from, effective_to, deleted_flg)", *period)
+
+
+def warehouse_sql_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The rows per day that plain SQL finds in each target of ``database`` after two backfills, then after a night."""
+    sandbox, database = Sandbox(Capture(spark, data_dir)), database or f"nightledger_{uuid.uuid4().hex}"
+    sandbox.warehouse.publish(database)
+    backfill_report(sandbox.warehouse)
+    backfill_report(sandbox.warehouse)
+    phases = {"backfilled": written(count_published_rows(spark, database))}
+    sandbox.deliver_files()
+    sandbox.run_nightly_load()
+    phases["loaded"] = count_published_rows(spark, database)
+    return union_all(counts.selectExpr(f"'{phase}' AS phase", "*") for phase, counts in phases.items())
+
+
 def _load_history(capture: Capture, dimension: Dimension) -> DataFrame:
-    warehouse = Sandbox(capture).warehouse
-    store_revision(warehouse, dimension, capture.merged(dimension))
-    return history_for_reading(warehouse, dimension)
+    sandbox = Sandbox(capture)
+    sandbox.load_history(dimension)
+    return history_for_reading(sandbox.warehouse, dimension)
 
 
 def history_for_reading(warehouse: Warehouse, dimension: Dimension) -> DataFrame:

@@ -80,14 +80,17 @@ class Capture:
         """The rows that the run would stage from a feed."""
         return Intake(self.raw(feed), feed).rows()
 
+    def extracted(self, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+        """The changed rows and the key snapshot that the run would stage from a source."""
+        source = self.sources(dimension)
+        return changed_rows(source, dimension, self.marks[dimension.history_table]), key_snapshot(source, dimension)
+
     def merged(self, dimension: Dimension) -> Revision:
         """The history that the run would leave."""
         history = self.read(dimension.history_table)
         if dimension is schemas.TERMINALS:
             return merge_snapshots(history, self.staged(TERMINAL_FEED), dimension)
-        source = self.sources(dimension)
-        changes = changed_rows(source, dimension, self.marks[dimension.history_table])
-        return merge_changes(history, changes, key_snapshot(source, dimension), dimension, self.run_time)
+        return merge_changes(history, *self.extracted(dimension), dimension, self.run_time)
 
     def merged_histories(self) -> Histories:
         """All four histories that the run would leave, in scratch space."""

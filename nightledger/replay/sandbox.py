@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from contextlib import suppress
 from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from nightledger.operators.frames import union_all
+from nightledger.plans.loading import load_changes, load_terminals
 from nightledger.plans.nightly import Step, run_nightly_load
 from nightledger.replay.capture import DROP_LINES, DROP_WORKBOOKS, Capture
+from nightledger.schemas import SOURCE_DIMENSIONS, TERMINALS, Dimension
+from nightledger.session import run_together
 from nightledger.sources.drop_folder import DropFolder
-from nightledger.sources.feeds import CSV, XLSX
+from nightledger.sources.feeds import CSV, TERMINAL_FEED, XLSX
 from nightledger.storage.scratch import scratch_path
 from nightledger.storage.warehouse import STORED_TABLES, Warehouse, seeds_in
 
@@ -41,17 +47,25 @@ class Sandbox:
 
     def deliver_files(self, kinds: Collection[str] = (CSV, XLSX), where: str = "true") -> None:
         """Put the captured files whose ``file_name`` meets ``where`` into the drop folder."""
-        pieces = {
+        self.drop.put(union_all(self.file_pieces(kind).where(where) for kind in kinds))
+
+    def file_pieces(self, kind: str) -> DataFrame:
+        """The captured files of one kind, as ``DropFolder.put`` takes them."""
+        table, *columns = {
             CSV: (DROP_LINES, "line_no AS piece_no", "CAST(concat(line, chr(10)) AS BINARY) AS content"),
             XLSX: (DROP_WORKBOOKS, "1L AS piece_no", "content"),
-        }
-        self.drop.put(
-            union_all(
-                self.capture.read(table).where(where).selectExpr(f"'{kind}' AS file_kind", "file_name", *columns)
-                for kind, (table, *columns) in pieces.items()
-                if kind in kinds
-            )
-        )
+        }[kind]
+        return self.capture.read(table).selectExpr(f"'{kind}' AS file_kind", "file_name", *columns)
+
+    def load_history(self, dimension: Dimension) -> None:
+        """Do the nightly load's merge of one dimension."""
+        if dimension is TERMINALS:
+            load_terminals(self.warehouse, self.capture.staged(TERMINAL_FEED))
+        else:
+            load_changes(self.warehouse, dimension, *self.capture.extracted(dimension), self.capture.run_time)
+
+    def load_source_histories(self) -> None:
+        run_together(self.spark, [partial(self.load_history, dimension) for dimension in SOURCE_DIMENSIONS])
 
     def run_nightly_load(self, after_step: Callable[[Step], None] = lambda step: None) -> list[date]:
         capture = self.capture

@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-import fnmatch
-import posixpath
+import re
 import uuid
+from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
-from nightledger.operators.frames import local_frame
+from nightledger.functions.literals import is_one_of
+from nightledger.operators.frames import local_frame, union_all
 from nightledger.operators.skew import find_heavy_keys, rows_per_task
 from nightledger.schemas import COUNT, FILE_SCHEMA, TEXT, schema_of
 from nightledger.sources import files
+from nightledger.sources.arrivals import arriving_files
 from nightledger.sources.feeds import CSV, XLSX, Feed
+from nightledger.sources.files import IN_PARTS, PART
 from nightledger.storage.folders import Folder
 
-_Reader = DataFrameReader | DataStreamReader
-
 _RAW_SCHEMAS = {
     CSV: schema_of(file_name=TEXT, position=T.ArrayType(COUNT), line=TEXT),
     XLSX: schema_of(file_name=TEXT, content=T.BinaryType()),
 }
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_KIND_BY_EXTENSION = f"if(endswith(lower(file_name), '.{XLSX}'), '{XLSX}', '{CSV}')"
-_IN_PARTS = ".parts"
-_PART = "part-"
+# The names that Hadoop cannot open, or would decompress whatever the file holds.
+_AWKWARD_NAME = re.compile(r":|\.(bz2|deflate|gz|gzip|lz4|lzo|passthrough|snappy|zst|zstd)$", re.IGNORECASE)
 
 
 class DropFolder:
@@ -50,30 +49,29 @@ class DropFolder:
 
     def listing(self) -> DataFrame:
         """The files that are there now, including the empty ones that a scan skips."""
-        entries = []
-        for kind in (CSV, XLSX) if self._by_kind else ("",):
-            for entry in files.list_folder(f"{self._folder.uri}/{kind}"):
-                if entry.is_file or entry.base_name.endswith(_IN_PARTS):
-                    name = entry.base_name if entry.is_file else entry.base_name.removesuffix(_IN_PARTS)
-                    entries.append((kind, name, posixpath.join(kind, entry.base_name), entry.size, entry.mtime_ns))
-        listed = local_frame(self.spark, entries, FILE_SCHEMA)
-        return listed if self._by_kind else listed.withColumn("file_kind", F.expr(_KIND_BY_EXTENSION))
-
-    def read(self, feed: Feed) -> DataFrame:
-        """A feed's raw content: (file_name, position, line) for text, (file_name, content) for workbooks."""
-        if not self._folder.has(self._subfolder(feed)):
-            return local_frame(self.spark, [], _RAW_SCHEMAS[feed.kind])
-        folder = self._folder_of(feed)
-        names = (entry.base_name for entry in files.list_folder(folder) if not entry.is_file)
-        in_parts = [f"{folder}/{_parts_pattern(feed)}"] if fnmatch.filter(names, _parts_pattern(feed)) else []
-        return with_positions(self._scan(self.spark.read, [folder, *in_parts], feed))
-
-    def read_stream(self, feed: Feed) -> DataFrame:
-        """A feed's new files as a stream. Pass each batch through :func:`with_positions`."""
-        self._folder.make(self._subfolder(feed))
-        # Spark would otherwise pass over a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return self._scan(reader, f"{self._folder_of(feed)}{{,/{_parts_pattern(feed)}}}", feed)
+        return local_frame(self.spark, files.list_dropped(self._folder.uri, self._by_kind), FILE_SCHEMA)
+
+    def arrivals(self) -> DataFrame:
+        """The rows of :meth:`listing` as a stream. A file that is dropped again under its name comes again."""
+        return arriving_files(self.spark, self._folder.uri, self._by_kind)
+
+    def read(self, feed: Feed, names: Collection[str] | None = None) -> DataFrame:
+        """The raw content of a feed's files, or of those among ``names``.
+
+        That is (file_name, content) for workbooks and (file_name, position, line) for text. Lines end at a
+        line feed, with or without a carriage return before it; a null line means that the file is unreadable.
+        """
+        own = [
+            (name, path)
+            for kind, name, path, *_ in files.list_dropped(self._folder.uri, self._by_kind)
+            if kind == feed.kind and name.startswith(feed.prefix) and (names is None or name in names)
+        ]
+        awkward = {file for file in own if _AWKWARD_NAME.search(file[0])}
+        routes = ((self._scan, set(own) - awkward), (self._read_in_tasks, awkward))
+        parts = [read(feed, sorted(chosen)) for read, chosen in routes if chosen]
+        raw = union_all(parts) if parts else local_frame(self.spark, [], _RAW_SCHEMAS[feed.kind])
+        without_return = F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)")
+        return raw.withColumn("line", without_return) if feed.kind == CSV else raw
 
     def archive(self, listed: DataFrame) -> None:
         """Move rows of :meth:`listing` into a new folder of the archive, on the executors."""
@@ -88,7 +86,7 @@ class DropFolder:
         """
         large = find_heavy_keys(pieces.where(f"file_kind = '{CSV}'"), "file_kind, file_name")
         subfolder = "concat(file_kind, '/')" if self._by_kind else "''"
-        part = f"if({large.condition}, concat('{_IN_PARTS}/{_PART}', piece_no div {rows_per_task(pieces)}), '')"
+        part = f"if({large.condition}, concat('{IN_PARTS}/{PART}', piece_no div {rows_per_task(pieces)}), '')"
         ordered = (
             pieces.selectExpr(f"concat({subfolder}, file_name, {part}) AS path", "piece_no", "content")
             .repartition("path")
@@ -96,47 +94,37 @@ class DropFolder:
         )
         _run(ordered.mapInArrow(partial(files.write_files, self._folder.uri), "files bigint"))
 
-    def _subfolder(self, feed: Feed) -> str:
-        return feed.kind if self._by_kind else ""
-
-    def _folder_of(self, feed: Feed) -> str:
-        return f"{self._folder.uri}/{self._subfolder(feed)}".rstrip("/")
-
-    def _scan(self, reader: _Reader, paths: str | list[str], feed: Feed) -> DataFrame:
-        reader = reader.option("ignoreMissingFiles", True)
-        raw = (_scan_lines if feed.kind == CSV else _scan_workbooks)(reader, paths, feed.prefix)
-        return raw if self._by_kind else raw.where(f"{_KIND_BY_EXTENSION} = '{feed.kind}'")
-
-
-def with_positions(raw: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``position`` that orders them within their file.
-
-    It needs no shuffle, and many tasks may read one file.
-    """
-    if "block_start" not in raw.columns:
-        return raw
-    return raw.selectExpr("file_name", "array(part, block_start, monotonically_increasing_id()) AS position", "line")
-
-
-def _parts_pattern(feed: Feed) -> str:
-    return f"{feed.prefix}*{_IN_PARTS}"
-
-
-def _scan_lines(reader: _Reader, paths: str | list[str], prefix: str) -> DataFrame:
-    lines = reader.load(paths, "text", "line string", pathGlobFilter=f"{{{prefix},{_PART}}}*")
-    is_part = f"startswith(_metadata.file_name, '{_PART}')"
-    whole = f"regexp_extract(_metadata.file_path, '/([^/]*){_IN_PARTS}/[^/]*$', 1)"
-    return lines.selectExpr(
-        _decoded(f"if({is_part}, {whole}, _metadata.file_name)"),
-        f"if({is_part}, try_cast(regexp_substr(_metadata.file_name, '[0-9]+') AS BIGINT), 0L) AS part",
-        "_metadata.file_block_start AS block_start",
-        "line",
-    )
-
-
-def _scan_workbooks(reader: _Reader, paths: str | list[str], prefix: str) -> DataFrame:
-    workbooks = reader.load(paths, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=f"{prefix}*")
-    return workbooks.selectExpr(_decoded("_metadata.file_name"), "content")
+    def _scan(self, feed: Feed, chosen: list[tuple[str, str]]) -> DataFrame:
+        """By Spark's own readers, which open only the files whose names pass the filter."""
+        folder = f"{self._folder.uri}/{feed.kind}" if self._by_kind else self._folder.uri
+        reader = self.spark.read.option("ignoreMissingFiles", True)
+        wanted = is_one_of("file_name", (name for name, _ in chosen))
+        if feed.kind == XLSX:
+            workbooks = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter=f"{feed.prefix}*")
+            return workbooks.selectExpr(_decoded("_metadata.file_name"), "content").where(wanted)
+
+        in_parts = any(not path.endswith(name) for name, path in chosen)
+        paths = [folder, f"{folder}/{feed.prefix}*{IN_PARTS}"] if in_parts else folder
+        lines = reader.load(paths, "text", "line string", pathGlobFilter=f"{{{feed.prefix},{PART}}}*", lineSep="\n")
+        is_part = f"startswith(_metadata.file_name, '{PART}')"
+        whole = f"regexp_extract(_metadata.file_path, '/([^/]*){IN_PARTS}/[^/]*$', 1)"
+        named = lines.selectExpr(
+            _decoded(f"if({is_part}, {whole}, _metadata.file_name)"),
+            f"if({is_part}, try_cast(regexp_substr(_metadata.file_name, '[0-9]+') AS BIGINT), 0L) AS part",
+            "_metadata.file_block_start AS block_start",
+            "line",
+        )
+        # This orders a file's lines without a shuffle, however many tasks read it.
+        position = "array(part, block_start, monotonically_increasing_id()) AS position"
+        return named.where(wanted).selectExpr("file_name", position, "line")
+
+    def _read_in_tasks(self, feed: Feed, chosen: list[tuple[str, str]]) -> DataFrame:
+        listed = local_frame(self.spark, chosen, schema_of(file_name=TEXT, path=TEXT))
+        if feed.kind == XLSX:
+            return listed.mapInArrow(partial(files.read_contents, self._folder.uri), _RAW_SCHEMAS[XLSX])
+        columns = "file_name string, position array<bigint>, line binary"
+        lines = listed.mapInArrow(partial(files.read_lines, self._folder.uri), columns)
+        return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def _decoded(name: str) -> str:

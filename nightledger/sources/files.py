@@ -1,16 +1,29 @@
-"""Listing, writing and moving whole files, which Spark's own readers and writers cannot do."""
+"""Listing, reading, writing and moving whole files, where Spark's own readers and writers cannot."""
 
 from __future__ import annotations
 
+import codecs
+import gzip
+import io
 import itertools
+import posixpath
+import zlib
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 
+from nightledger.sources.feeds import CSV, XLSX
+
+IN_PARTS = ".parts"
+PART = "part-"
+
 # Hadoop's names for the file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_GZIP_MAGIC = b"\x1f\x8b"
+_LINE = pa.struct({"file_name": pa.string(), "position": pa.list_(pa.int64()), "line": pa.binary()})
+_LINES_PER_BATCH = 50_000
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -31,10 +44,57 @@ def _tally(files: int) -> pa.RecordBatch:
     return pa.record_batch({"files": pa.array([files], pa.int64())})
 
 
-def list_folder(folder_uri: str) -> list[fs.FileInfo]:
-    """What lies directly in a folder, empty and hidden files included; nothing if the folder is missing."""
+def list_dropped(folder_uri: str, by_kind: bool) -> list[tuple]:
+    """(kind, name, path, size, time) of each dropped file, even an empty one; none if the folder is missing."""
+    (system, folder), dropped = locate(folder_uri), []
+    for subfolder in (CSV, XLSX) if by_kind else ("",):
+        for entry in system.get_file_info(fs.FileSelector(f"{folder}/{subfolder}", allow_not_found=True)):
+            if entry.is_file or entry.base_name.endswith(IN_PARTS):
+                name = entry.base_name if entry.is_file else entry.base_name.removesuffix(IN_PARTS)
+                kind = subfolder or (XLSX if name.lower().endswith(f".{XLSX}") else CSV)
+                dropped.append((kind, name, posixpath.join(subfolder, entry.base_name), entry.size, entry.mtime_ns))
+    return sorted(dropped)
+
+
+def read_lines(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(file_name, position, line) for the files given as (file_name, path). An unreadable one ends in a null line."""
+    system, folder = locate(folder_uri)
+    lines = (
+        (listed["file_name"], [number], line)
+        for batch in batches
+        for listed in batch.to_pylist()
+        for number, line in enumerate(_lines_of(system, _inside(folder, listed["path"])))
+    )
+    for chunk in itertools.batched(lines, _LINES_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _LINE))
+
+
+def _lines_of(system: fs.FileSystem, path: str) -> Iterator[bytes | None]:
+    """Whether a file is compressed is told by its first bytes, not by its name."""
+    try:
+        parts = [path]
+        if system.get_file_info(path).type == fs.FileType.Directory:
+            inside = system.get_file_info(fs.FileSelector(path))
+            parts = [entry.path for entry in inside if entry.base_name.startswith(PART)]
+        for part in sorted(parts, key=lambda name: (len(name), name)):
+            with io.BufferedReader(system.open_input_stream(part, compression=None)) as file:
+                lines = gzip.open(file) if file.peek().startswith(_GZIP_MAGIC) else file
+                for line in itertools.chain([lines.readline().removeprefix(codecs.BOM_UTF8)], lines):
+                    yield line.removesuffix(b"\n")
+    except (OSError, EOFError, zlib.error):
+        yield None
+
+
+def read_contents(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(file_name, content) for the files given as (file_name, path). An unreadable one has no bytes."""
     system, folder = locate(folder_uri)
-    return system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    for listed in (row for batch in batches for row in batch.to_pylist()):
+        try:
+            with system.open_input_stream(_inside(folder, listed["path"]), compression=None) as file:
+                content = file.read()
+        except OSError:
+            content = b""
+        yield pa.record_batch({"file_name": [listed["file_name"]], "content": [content]})
 
 
 def move_files(source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

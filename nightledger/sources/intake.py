@@ -10,6 +10,7 @@ from nightledger.functions.literals import literal
 from nightledger.functions.text import WHITE_SPACE, split_fields, strip
 from nightledger.functions.times import file_date
 from nightledger.operators.frames import aggregate, union_all
+from nightledger.operators.skew import join_splittably
 from nightledger.schemas import FILE_SCHEMA, STAGING_SCHEMAS, TRANSACTION_SCHEMA
 from nightledger.sources import xlsx
 from nightledger.sources.feeds import CSV, TRANSACTION_FEED, Feed, Field
@@ -32,9 +33,10 @@ class Intake:
             ["file_name"],
             "min(position) AS header_position",
             "max(if(problem IS NULL, NULL, struct(position, problem))) AS last_problem",
+            "max(damage) AS damage",
             "count(*) - 1 AS data_rows",
         )
-        reason = "if(last_problem.position > header_position, last_problem.problem, NULL)"
+        reason = "coalesce(damage, if(last_problem.position > header_position, last_problem.problem, NULL))"
         if self.feed.dated:
             reason = f"if({file_date('file_name')} IS NULL, 'the name does not end in a real date', {reason})"
         return per_file.selectExpr("*", f"{reason} AS reason").selectExpr(
@@ -46,6 +48,12 @@ class Intake:
             "header_position",
         )
 
+    def faults(self) -> DataFrame:
+        """(file_name, position, problem) of every data row that breaks a rule: what a sender has to correct."""
+        headers = aggregate(self._records, ["file_name"], "min(position) AS header_position")
+        faulty = join_splittably(self._records.where("problem IS NOT NULL"), headers, "file_name")
+        return faulty.where("position > header_position").select("file_name", "position", "problem")
+
     def rows(self, verdicts: DataFrame | None = None) -> DataFrame:
         """The data rows of accepted files. Pass ``verdicts`` if they are stored already."""
         verdicts = written(self.verdicts()) if verdicts is None else verdicts
@@ -105,9 +113,10 @@ def _records(raw: DataFrame, feed: Feed) -> DataFrame:
     own = raw.where(feed.owns_name)
     if feed.kind != CSV:
         return own.mapInArrow(xlsx.decode_workbooks, xlsx.RECORD_COLUMNS)
-    return own.where(f"line RLIKE {literal(f'[^{WHITE_SPACE}]')}").selectExpr(
-        "file_name", "position", f"{split_fields('line')} AS cells", "CAST(NULL AS STRING) AS damage"
-    )
+    damage = """CASE WHEN line IS NULL THEN 'the file is unreadable'
+                     WHEN NOT is_valid_utf8(line) THEN 'the file is not valid UTF-8' END AS damage"""
+    filled = own.where(f"line IS NULL OR line RLIKE {literal(f'[^{WHITE_SPACE}]')}")
+    return filled.selectExpr("file_name", "position", f"{split_fields('line')} AS cells", damage)
 
 
 def _checked(records: DataFrame, feed: Feed) -> DataFrame:
@@ -116,8 +125,8 @@ def _checked(records: DataFrame, feed: Feed) -> DataFrame:
     texts = records.selectExpr("*", *(_stripped(field, index) for index, field in enumerate(feed.fields)))
     typed = texts.selectExpr("*", *(_typed(field, index) for index, field in enumerate(feed.fields)))
     breaches = " ".join(f"WHEN {_breached(field)} THEN '{field.name} {field.breach}'" for field in feed.fields)
-    problem = f"coalesce(damage, CASE WHEN size(cells) > {width} THEN 'a row has over {width} fields' {breaches} END)"
-    return typed.selectExpr("file_name", "position", *(field.name for field in feed.fields), f"{problem} AS problem")
+    problem = f"CASE WHEN size(cells) > {width} THEN 'a row has over {width} fields' {breaches} END AS problem"
+    return typed.selectExpr("file_name", "position", *(field.name for field in feed.fields), "damage", problem)
 
 
 def _stripped(field: Field, index: int | str) -> str:

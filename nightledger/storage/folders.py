@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from itertools import accumulate
+
 from pyspark.sql import SparkSession
 
+# The folders that this run has made anew. Nothing else is ever removed.
+_MADE_IN_THIS_RUN: set[str] = set()
+
+
+def glob_escaped(path: str) -> str:
+    """The Hadoop glob that matches ``path`` alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
 
 class Folder:
     """A folder that may not exist yet. Its methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_of(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(location).toString()
@@ -17,12 +29,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(f"{self.uri}/{name}"))
 
-    def names(self, inside: str = "") -> list[str]:
-        """The entries of the folder, or of a folder ``inside`` it, in order; none if it is missing."""
-        if not self.has(inside):
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a Hadoop glob, in order. However many they are, they leave the JVM as one text."""
+        found = self._files.globStatus(self._path_of(f"{glob_escaped(self.uri)}/{pattern}"))
+        if not found:
             return []
-        entries = self._files.listStatus(self._path_of(f"{self.uri}/{inside}"))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.uri}/")[1:])
+
+    def bytes_in(self, name: str) -> int:
+        return self._files.getContentSummary(self._path_of(f"{self.uri}/{name}")).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._path_of(f"{self.uri}/{name}"), self._path_of(f"{self.uri}/{new_name}")):
@@ -30,3 +47,18 @@ class Folder:
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._path_of(f"{self.uri}/{name}"))
+
+    def make_own(self, name: str) -> None:
+        """Make a new folder that this run may :meth:`remove_own` again."""
+        if self.has(name):
+            raise FileExistsError(f"{self.uri}/{name}")
+        self.make(name)
+        _MADE_IN_THIS_RUN.add(f"{self.uri}/{name}")
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a folder if it is, or lies in, one that this run made, and tell whether it did."""
+        target = f"{self.uri}/{name}"
+        if _MADE_IN_THIS_RUN.isdisjoint(accumulate(target.split("/"), "{}/{}".format)):
+            return False
+        _MADE_IN_THIS_RUN.discard(target)
+        return self._files.delete(self._path_of(target), True)

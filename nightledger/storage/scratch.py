@@ -8,9 +8,15 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.storage.folders import Folder
+
+_SCOPE = "nightledger.scratchScope"
+_SCOPE_PREFIX = "nightledger-run-"
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -30,6 +36,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the tables :func:`written` meanwhile by this thread and those it starts."""
+    context, shared = spark.sparkContext, Folder(spark, _shared_folder(spark))
+    outer, name = context.getLocalProperty(_SCOPE), f"{_SCOPE_PREFIX}{uuid.uuid4().hex}"
+    shared.make_own(name)
+    context.setLocalProperty(_SCOPE, f"{name}/")
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        shared.remove_own(name)
+
+
+def abandoned_scratch(spark: SparkSession) -> list[str]:
+    """The folders of scopes that have not ended. While no job is running, these are of runs that were killed."""
+    shared = Folder(spark, _shared_folder(spark))
+    return [f"{shared.uri}/{name}" for name in shared.matching(f"{_SCOPE_PREFIX}*")]
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage."""
     _shared_folder(rows.sparkSession)
@@ -42,6 +68,6 @@ def written(rows: DataFrame) -> DataFrame:
     Spark then knows the true size, so a later join broadcasts the rows only if they are below
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    path = scratch_path(rows.sparkSession, f"{rows.sparkSession.sparkContext.getLocalProperty(_SCOPE) or ''}rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

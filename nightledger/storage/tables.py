@@ -1,44 +1,86 @@
 """Parquet tables that stay readable while a job writes them, and after it dies.
 
 Every write goes to a new folder ``write=<number>-<tag>`` and counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or removed, so a plan may read the table it
-replaces, and half-written output is never content. A table has one writer at a time.
+``_SUCCESS`` marker there. Nothing is overwritten, so a plan may read the table it replaces, and
+half-written output is never content. A table has one writer at a time.
+
+A table may be *divided* by a column, such as the day. Each write then has a subfolder for each of its
+divisions. The folders that hold a table's current rows are its *pieces*.
 """
 
 from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from datetime import date
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.functions.literals import is_one_of, literal
 from nightledger.functions.times import midnight
 from nightledger.operators.frames import local_frame, union_all
-from nightledger.schemas import DATE, TRANSACTION_SCHEMA, schema_of
-from nightledger.storage.folders import Folder
+from nightledger.schemas import TRANSACTION_SCHEMA
+from nightledger.storage.folders import Folder, glob_escaped
+
+FILE_BYTES = 128 << 20
 
 _WRITE = "write="
+_COMPACTED = ".compacted"
+# Holds an empty folder for each tag that is to outlast its write.
+_KEPT_TAGS = "_tags"
+_DATA_FILES = "part-*"
+_NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table(ABC):
-    """What all kinds of table share. ``seed`` is existing Parquet data that the table starts from."""
-
-    day_column: str | None = None
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, seed: str | None = None) -> None:
+    """What all kinds of table share.
+
+    ``seed`` is existing Parquet data that the table starts from. ``after_write`` is called with the
+    table whenever a write has finished.
+    """
+
+    division: str | None = None
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        seed: str | None = None,
+        after_write: Callable[[Table], None] = lambda table: None,
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
         self._seed = seed
+        self._after_write = after_write
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
+    def read(self, without: str | None = None) -> DataFrame:
+        """The rows as of now, disregarding the write tagged ``without``. Later writes do not change the frame."""
+        pieces = self._pieces(without=without)
+        if not self._shows_seed(pieces):
+            return self._scan(pieces)
+        return union_all([self._seed_rows(), self._scan(pieces)]) if pieces else self._seed_rows()
+
+    def select_statement(self) -> str:
+        """Plain SQL for the rows as of now, which names their folders and needs nothing of this library."""
+        pieces = self._pieces()
+        filled = self._file_counts(chain(*pieces.values()))
+        columns = {name: name for name in self.schema.fieldNames()}
+        selects = [f"SELECT {', '.join(self._typed(dict.fromkeys(columns, 'NULL')))} WHERE false"]
+        if self._shows_seed(pieces):
+            seed = Folder(self.spark, self._seed).uri
+            selects.append(f"SELECT {', '.join(self._typed(columns))} FROM parquet.`{seed}`")
+        if filled:
+            columns[self.division] = "regexp_extract(_metadata.file_path, '=([^/=]*)/[^/]*$', 1)"
+            folders = f"{glob_escaped(self._folder.uri)}/{_any_of(filled)}"
+            selects.append(f"SELECT {', '.join(self._typed(columns))} FROM parquet.`{folders}`")
+        return " UNION ALL ".join(selects)
 
     def exists(self) -> bool:
         return bool(self._seed) or any(self._finished_writes())
@@ -48,58 +90,139 @@ class Table(ABC):
         if not self.exists():
             self._write(local_frame(self.spark, [], self.schema))
 
+    def has_write(self, tag: str) -> bool:
+        """Whether a write with this tag has ever finished."""
+        tagged = (name for name in self._all_writes() if _tag_of(name) == tag)
+        return any(self._finished_writes(tagged)) or self._folder.has(f"{_KEPT_TAGS}/{tag}")
+
+    def latest_write(self) -> tuple[int, str]:
+        """The number and tag of the latest finished write; 0 and no tag if there is none."""
+        return next(((_number_of(name), _tag_of(name)) for name in self._finished_writes()), (0, ""))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> bool:
+        """Merge scattered rows into files of about ``file_bytes``, in one write, and tell whether there were any.
+
+        The tags of all writes so far stay known, even after their folders have been removed.
+        """
+        for name in self._finished_among(self._all_writes()):
+            self._folder.make(f"{_KEPT_TAGS}/{_tag_of(name)}")
+        pieces = {division: own for division, own in self._pieces().items() if not _is_compacted(own[-1])}
+        needed = {division: sum(map(self._folder.bytes_in, own)) // file_bytes + 1 for division, own in pieces.items()}
+        scattered = self._scattered(pieces, needed)
+        if not scattered:
+            return False
+        rows = self._scan(scattered).selectExpr(*self._stored_columns())
+        if self.division:
+            files = ", ".join(f"{literal(division)}, {needed[division]}" for division in scattered)
+            file = f"pmod(xxhash64(*), map({files})[coalesce(string({self.division}), '{_NULL_DIVISION}')]) AS file"
+            rows = rows.selectExpr("*", file).repartition(self.division, "file").drop("file")
+        else:
+            rows = rows.repartition(*needed.values())
+        self._add_write(rows, f"{self._compaction_tag()}{_COMPACTED}")
+        self._after_write(self)
+        return True
+
     def obsolete_folders(self) -> list[str]:
-        """What a retention job may remove while no job is running: replaced and unfinished writes."""
-        needed = set(self._needed_writes())
-        return [f"{self._folder.uri}/{name}" for name in self._all_writes() if name not in needed]
+        """What may be removed while no job is running: unfinished writes, and replaced writes and divisions."""
+        pieces, needed = set(chain(*self._pieces().values())), set(self._needed_writes())
+        divisions = chain(*self._divide(needed).values()) if self.division else ()
+        obsolete = (set(self._all_writes()) - needed) | (set(divisions) - pieces)
+        return [f"{self._folder.uri}/{name}" for name in sorted(obsolete)]
+
+    def stored_files(self) -> int:
+        """How many data files lie in the table's folder, obsolete ones included."""
+        return len(self._folder.matching(f"{_WRITE}*/{'*/' if self.division else ''}{_DATA_FILES}"))
+
+    @abstractmethod
+    def _pieces(self, divisions: Collection | None = None, without: str | None = None) -> dict[str, list[str]]:
+        """The pieces of ``divisions``, or of all, oldest first. An undivided table has the one division ``""``."""
+
+    def _shows_seed(self, pieces: Mapping[str, list[str]]) -> bool:
+        return bool(self._seed)
 
     def _needed_writes(self) -> Iterable[str]:
-        return self._finished_writes()
+        return (piece.partition("/")[0] for piece in chain(*self._pieces().values()))
+
+    def _scattered(self, pieces: Mapping[str, list[str]], needed: Mapping[str, int]) -> Mapping[str, list[str]]:
+        files = self._file_counts(chain(*pieces.values()))
+        return {division: own for division, own in pieces.items() if files[own[0]] > needed[division]}
+
+    def _compaction_tag(self) -> str:
+        return uuid.uuid4().hex
 
     def _all_writes(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(_WRITE)]
+        return self._folder.matching(f"{_WRITE}*")
 
-    def _finished_writes(self, tag: str | None = None, without: str | None = None) -> Iterator[str]:
+    def _finished_writes(self, among: Iterable[str] | None = None) -> Iterator[str]:
         """Newest first, and lazily, because each one costs a look at the file system."""
-        wanted = (name for name in reversed(self._all_writes()) if tag in (None, _tag_of(name)))
-        return (name for name in wanted if _tag_of(name) != without and self._folder.has(f"{name}/_SUCCESS"))
+        writes = sorted(self._all_writes() if among is None else among, reverse=True)
+        return (name for name in writes if self._folder.has(f"{name}/_SUCCESS"))
+
+    def _finished_among(self, writes: Collection[str]) -> list[str]:
+        return [marker.partition("/")[0] for marker in self._inside(writes, "_SUCCESS")]
+
+    def _inside(self, folders: Collection[str], pattern: str) -> list[str]:
+        return self._folder.matching(f"{_any_of(folders)}/{pattern}") if folders else []
+
+    def _divide(self, writes: Collection[str], divisions: Collection | None = None) -> dict[str, list[str]]:
+        """The folders of ``writes`` by division, oldest first."""
+        if not self.division:
+            return {"": sorted(writes)} if writes else {}
+        folders = defaultdict(list)
+        for folder in self._inside(writes, f"{self.division}={'*' if divisions is None else _any_of(divisions)}"):
+            folders[folder.rpartition("=")[2]].append(folder)
+        return dict(folders)
+
+    def _file_counts(self, pieces: Iterable[str]) -> Counter[str]:
+        return Counter(file.rpartition("/")[0] for file in self._inside(list(pieces), _DATA_FILES))
+
+    def _typed(self, values: Mapping[str, str]) -> list[str]:
+        return [f"CAST({values[each.name]} AS {each.dataType.simpleString()}) AS {each.name}" for each in self.schema]
 
     def _stored_columns(self) -> list[str]:
-        return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return self._typed({name: name for name in self.schema.fieldNames()})
 
-    def _write(self, rows: DataFrame, tag: str | None = None, claimed_days: Collection[date] = ()) -> None:
+    def _write(self, rows: DataFrame, tag: str | None = None, claimed: Collection = ()) -> None:
         """Add a write, unless one with this ``tag`` has finished: a replayed batch changes nothing."""
-        if tag and any(self._finished_writes(tag)):
-            return
-        number = max(map(_number_of, self._all_writes()), default=0) + 1
-        name = f"{_WRITE}{number:09d}-{tag or uuid.uuid4().hex}"
-        for day in claimed_days:
-            self._folder.make(f"{name}/{self.day_column}={day}")
-        rows = rows.selectExpr(*self._stored_columns())
-        if self.day_column:
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self._folder.uri}/{name}", mode="append"
-        )
-
-    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
-        return reader.parquet(*(f"{self._folder.uri}/{name}" for name in folders)).selectExpr(*schema.fieldNames())
+        if not (tag and self.has_write(tag)):
+            rows = rows.selectExpr(*self._stored_columns())
+            rows = rows.hint("rebalance", F.col(self.division)) if self.division else rows
+            self._add_write(rows, tag or uuid.uuid4().hex, claimed)
+        self._after_write(self)
+
+    def _add_write(self, rows: DataFrame, tag: str, claimed: Collection = ()) -> None:
+        name = f"{_WRITE}{max(map(_number_of, self._all_writes()), default=0) + 1:09d}-{tag}"
+        self._folder.make_own(name)
+        for division in claimed:
+            self._folder.make(f"{name}/{self.division}={division}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder.uri}/{name}", mode="append", partitionBy=self.division)
+
+    def _scan(self, pieces: Mapping[str, list[str]]) -> DataFrame:
+        if not pieces:
+            return local_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.uri)
+        folders = (f"{self._folder.uri}/{piece}" for piece in chain(*pieces.values()))
+        return reader.parquet(*folders).selectExpr(*self.schema.fieldNames())
 
     def _seed_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._seed)
 
 
-def _number_of(write: str) -> int:
-    return int(write.removeprefix(_WRITE).partition("-")[0])
+def _any_of(names: Iterable) -> str:
+    return f"{{{','.join(map(str, names))}}}"
 
 
-def _tag_of(write: str) -> str:
-    return write.partition("-")[2]
+def _number_of(piece: str) -> int:
+    return int(piece.removeprefix(_WRITE).partition("-")[0])
+
+
+def _tag_of(piece: str) -> str:
+    return piece.partition("/")[0].partition("-")[2].removesuffix(_COMPACTED)
+
+
+def _is_compacted(piece: str) -> bool:
+    return piece.partition("/")[0].endswith(_COMPACTED)
 
 
 class ReplacedTable(Table):
@@ -108,93 +231,117 @@ class ReplacedTable(Table):
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         self._write(rows, tag)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows, disregarding the write tagged ``without``."""
-        latest = list(islice(self._finished_writes(without=without), 1))
-        return self._seed_rows() if self._seed and not latest else self._scan(latest, self.schema)
+    def _pieces(self, divisions: Collection | None = None, without: str | None = None) -> dict[str, list[str]]:
+        return self._divide(list(islice((name for name in self._finished_writes() if _tag_of(name) != without), 1)))
+
+    def _shows_seed(self, pieces: Mapping[str, list[str]]) -> bool:
+        return bool(self._seed) and not pieces
 
     def _needed_writes(self) -> Iterable[str]:
-        """The latest, and the one before it, from which a stream would replay its last batch."""
-        return islice(self._finished_writes(), 2)
+        """The latest, and until the next compaction the one before it, from which its batch would be replayed."""
+        return islice(self._finished_writes(), 1 if self._folder.has(f"{_KEPT_TAGS}/{self.latest_write()[1]}") else 2)
+
+    def _compaction_tag(self) -> str:
+        """The content stays that of the same batch."""
+        return self.latest_write()[1]
 
 
 class AppendedTable(Table):
-    """A table whose content is all its writes together."""
+    """A table whose content is all its writes together. A compaction takes the place of all appends before it."""
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         self._write(rows, tag)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows, disregarding the write tagged ``without``."""
-        appended = self.read_appended(without)
-        return union_all([self._seed_rows(), appended]) if self._seed else appended
-
-    def read_appended(self, without: str | None = None) -> DataFrame:
-        """Like :meth:`read`, less the rows the table started from."""
-        return self._scan(list(self._finished_writes(without=without)), self.schema)
+    def read_appended(self, after: int = 0) -> DataFrame:
+        """The rows of the writes ``after`` a number, without the seed. Rows that were compacted since count as new."""
+        pieces = {division: [p for p in own if _number_of(p) > after] for division, own in self._pieces().items()}
+        return self._scan({division: own for division, own in pieces.items() if own})
 
     def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that were appended under ``tag``."""
-        return self._scan(list(self._finished_writes(tag)), self.schema)
+        """The rows that were appended under ``tag``, for as long as that write's folder is there."""
+        tagged = self._finished_writes(name for name in self._all_writes() if _tag_of(name) == tag)
+        return self._scan(self._divide(list(tagged)))
+
+    def _pieces(self, divisions: Collection | None = None, without: str | None = None) -> dict[str, list[str]]:
+        compactions, appends = self._compactions_and_appends()
+        folders = self._divide([*compactions, *(name for name in appends if _tag_of(name) != without)], divisions)
+        return {division: own[max(sum(map(_is_compacted, own)) - 1, 0) :] for division, own in folders.items()}
+
+    def _compactions_and_appends(self) -> tuple[list[str], list[str]]:
+        """All compactions, and the appends since the last of them. Earlier appends are not even looked at."""
+        writes = self._all_writes()
+        compactions = self._finished_among(list(filter(_is_compacted, writes)))
+        return compactions, self._finished_among([name for name in writes if name > max(compactions[-1:], default="")])
+
+    def _needed_writes(self) -> Iterable[str]:
+        return [*super()._needed_writes(), *self._compactions_and_appends()[1]]
+
+    def _scattered(self, pieces: Mapping[str, list[str]], needed: Mapping[str, int]) -> Mapping[str, list[str]]:
+        return pieces
+
+
+class DividedTable(AppendedTable):
+    """Appended rows, divided by a column of few values, such as a day or a bucket of keys."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, division: str) -> None:
+        super().__init__(spark, path, schema)
+        self.division = division
+
+    def read_divisions(self, divisions: Collection, without: str | None = None) -> DataFrame:
+        """Like :meth:`read` for some values of the column. The folders of the others are not opened."""
+        return self._scan(self._pieces(divisions, without))
 
 
 class TransactionTable(AppendedTable):
     """Appended transactions, divided by the day on which they took place."""
 
-    day_column = "trans_day"
+    division = "trans_day"
 
-    def __init__(self, spark: SparkSession, path: str, seed: str | None = None) -> None:
-        super().__init__(spark, path, TRANSACTION_SCHEMA, seed)
+    def __init__(self, spark: SparkSession, path: str, **options) -> None:
+        super().__init__(spark, path, TRANSACTION_SCHEMA, **options)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The transactions of ``days``. Other days' files are not opened."""
-        return self._read_from(min(days, default=date.max), is_one_of(self.day_column, days))
+        """The transactions of ``days``. Other days' folders are not opened."""
+        return self._with_seed(self._pieces(days), min(days, default=date.max), is_one_of("to_date(trans_date)", days))
 
     def read_since(self, day: date) -> DataFrame:
-        """The transactions from ``day`` on. Earlier days' files are not opened."""
-        return self._read_from(day, f"{self.day_column} >= {literal(day)}")
+        """The transactions from ``day`` on. Earlier days' folders are not opened."""
+        later = {name: own for name, own in self._pieces().items() if name != _NULL_DIVISION and name >= str(day)}
+        return self._with_seed(later, day)
 
     def _stored_columns(self) -> list[str]:
-        return [*super()._stored_columns(), f"to_date(trans_date) AS {self.day_column}"]
+        return [*super()._stored_columns(), f"to_date(trans_date) AS {self.division}"]
 
-    def _read_from(self, first: date, wanted_days: str) -> DataFrame:
-        parts = [self._scan(list(self._finished_writes()), schema_of(*self.schema, **{self.day_column: DATE}))]
-        if self._seed:
-            recent = self._seed_rows().where(f"trans_date >= {literal(midnight(first))}")
-            parts.append(recent.selectExpr(*self._stored_columns()))
-        return union_all(parts).where(wanted_days).drop(self.day_column)
+    def _with_seed(self, pieces: Mapping[str, list[str]], first: date, wanted: str = "true") -> DataFrame:
+        if not self._seed:
+            return self._scan(pieces)
+        recent = self._seed_rows().where(f"trans_date >= {literal(midnight(first))} AND {wanted}")
+        return union_all([self._scan(pieces), recent])
 
 
 class DailyTable(Table):
     """A table divided by ``day_column``. Each day's content is the latest write that covers the day."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day_column: str) -> None:
-        super().__init__(spark, path, schema)
-        self.day_column = day_column
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day_column: str, **options) -> None:
+        super().__init__(spark, path, schema, **options)
+        self.division = day_column
 
     def replace_days(self, rows: DataFrame, days: Collection[date], tag: str | None = None) -> None:
         """Replace, all at once, the days that occur in ``rows``, and clear the rest of ``days``."""
-        self._write(rows, tag, claimed_days=set(days) & set(self.days()))
+        self._write(rows, tag, claimed=days)
 
     def days(self) -> list[date]:
         """The days that were ever written, cleared ones included."""
-        return sorted(self._day_folders())
+        return sorted(self.day_tags())
 
-    def read(self) -> DataFrame:
-        return self._scan(list(self._day_folders().values()), self.schema)
+    def day_tags(self) -> dict[date, str]:
+        """The tag of the write that each day comes from."""
+        return {date.fromisoformat(day): _tag_of(piece) for day, (piece,) in self._pieces().items()}
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of ``days``. Other days' files are not opened."""
-        return self._scan([folder for day, folder in self._day_folders().items() if day in days], self.schema)
+        """The rows of ``days``. Other days' folders are not opened."""
+        return self._scan(self._pieces(days))
 
-    def _needed_writes(self) -> Iterable[str]:
-        return (folder.partition("/")[0] for folder in self._day_folders().values())
-
-    def _day_folders(self) -> dict[date, str]:
-        prefix = f"{self.day_column}="
-        return {
-            date.fromisoformat(name.removeprefix(prefix)): f"{write}/{name}"
-            for write in sorted(self._finished_writes())
-            for name in self._folder.names(write)
-            if name.startswith(prefix)
-        }
+    def _pieces(self, divisions: Collection | None = None, without: str | None = None) -> dict[str, list[str]]:
+        writes = self._finished_among([name for name in self._all_writes() if _tag_of(name) != without])
+        return {day: own[-1:] for day, own in self._divide(writes, divisions).items()}

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import schemas
-from nightledger.functions.literals import is_one_of
+from nightledger.functions.literals import is_one_of, literal
 from nightledger.operators.frames import local_frame
 from nightledger.schemas import Histories
 from nightledger.session import run_together
 from nightledger.storage.folders import Folder
+from nightledger.storage.key_index import KeyIndex
 from nightledger.storage.tables import AppendedTable, DailyTable, ReplacedTable, Table, TransactionTable
 
 SCHEMA_NAME = "public"
@@ -58,16 +59,21 @@ class Warehouse:
     @property
     def transactions(self) -> TransactionTable:
         name = schemas.FACT_TRANSACTIONS
-        return TransactionTable(self.spark, f"{self.root}/{name}", self._seeds.get(name))
+        return TransactionTable(self.spark, f"{self.root}/{name}", **self._options(name))
+
+    @property
+    def transaction_ids(self) -> KeyIndex:
+        return KeyIndex(self.transactions, "trans_id", f"{self.root}/index/trans_id")
 
     @property
     def blacklist(self) -> AppendedTable:
         name = schemas.FACT_BLACKLIST
-        return AppendedTable(self.spark, f"{self.root}/{name}", schemas.BLACKLIST_SCHEMA, self._seeds.get(name))
+        return AppendedTable(self.spark, f"{self.root}/{name}", schemas.BLACKLIST_SCHEMA, **self._options(name))
 
     @property
     def report(self) -> DailyTable:
-        return DailyTable(self.spark, f"{self.root}/{schemas.FRAUD_REPORT}", schemas.REPORT_SCHEMA, "report_dt")
+        name = schemas.FRAUD_REPORT
+        return DailyTable(self.spark, f"{self.root}/{name}", schemas.REPORT_SCHEMA, "report_dt", **self._options(name))
 
     @property
     def file_audit(self) -> ReplacedTable:
@@ -90,7 +96,7 @@ class Warehouse:
 
     def replaced(self, name: str) -> ReplacedTable:
         """A staging table, a key snapshot, a history or the marks."""
-        return ReplacedTable(self.spark, f"{self.root}/{name}", schemas.WAREHOUSE_SCHEMAS[name], self._seeds.get(name))
+        return ReplacedTable(self.spark, f"{self.root}/{name}", schemas.WAREHOUSE_SCHEMAS[name], **self._options(name))
 
     def table(self, name: str) -> Table:
         match name:
@@ -102,6 +108,16 @@ class Warehouse:
                 return self.report
         return self.replaced(name)
 
+    def all_tables(self) -> list[Table]:
+        """The eighteen tables, then the audits and logs."""
+        return [
+            *map(self.table, schemas.WAREHOUSE_SCHEMAS),
+            self.file_audit,
+            self.loaded_files,
+            *map(self.streamed_files, Folder(self.spark, f"{self.root}/audit/streamed").matching("*")),
+            *map(self.rejects, schemas.STAGING_SCHEMAS),
+        ]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -125,3 +141,31 @@ class Warehouse:
         run_together(self.spark, (self.table(name).create for name in data_tables))
         if not self.table(schemas.LOAD_MARKS).exists():
             self.raise_marks({})
+
+    def publish(self, database: str) -> None:
+        """Make the eighteen tables views in ``database`` of Spark's catalog, for anyone to read in plain SQL.
+
+        The warehouse remembers the name. From then on, whichever job finishes a write replaces that table's view.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not a plain name")
+        self._databases.make(database)
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Define all views again, as a session needs whose catalog is not persistent."""
+        for name in schemas.WAREHOUSE_SCHEMAS:
+            self._define_views(name, self.table(name))
+
+    @cached_property
+    def _databases(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/catalog")
+
+    def _define_views(self, name: str, table: Table) -> None:
+        for database in self._databases.matching("*"):
+            location = literal(f"{self._databases.uri}/{database}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {table.select_statement()}")
+
+    def _options(self, name: str) -> dict:
+        return {"seed": self._seeds.get(name), "after_write": partial(self._define_views, name)}

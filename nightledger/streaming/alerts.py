@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.fraud.evidence import GUESSING_RUN
-from nightledger.fraud.mart import TRANSACTION_ORDER
+from nightledger.fraud.mart import TRANSACTION_ORDER, build_mart
 from nightledger.fraud.rules import DOCUMENT_RULES, Rule, Screening, as_hits
 from nightledger.functions.literals import literal
+from nightledger.functions.times import SECOND, period_number
 from nightledger.operators.frames import descending, top_rows, union_all
-from nightledger.schemas import BLACKLIST_SCHEMA, TRANSACTION_SCHEMA, Histories
+from nightledger.operators.skew import join_splittably
+from nightledger.schemas import ALERT_SCHEMA, COUNT, TEXT, TIME, TRANSACTION_SCHEMA, Histories, schema_of
 from nightledger.session import run_together
-from nightledger.storage.tables import AppendedTable, ReplacedTable
+from nightledger.storage.scratch import written
+from nightledger.storage.tables import AppendedTable, DividedTable, ReplacedTable
 from nightledger.streaming.runner import Progress, start_batches
 
+_PASSPORT_BUCKET = "pmod(xxhash64(passport_num), 32) AS bucket"
+
 
 def start_document_alerts(
     transactions: DataFrame, screening: Screening, alerts: AppendedTable, progress: Progress
@@ -41,7 +46,8 @@ def start_behaviour_alerts(
     """Append the hits of the city or the guessing rule. Batches must come in ascending order of time.
 
     The state is each card's last few transactions, and only while a later one could still come
-    within the rule's time limit, so it does not grow with the stream.
+    within the rule's time limit, so it does not grow with the stream. Time is taken to have reached
+    the batch's first row, but no further than the middle of the state, so future-dated rows do not move it.
     """
     settings = screening.settings
     relevant, remembered, limit = {
@@ -53,9 +59,7 @@ def start_behaviour_alerts(
     def screen(batch: DataFrame, tag: str) -> None:
         known = union_all([batch.selectExpr("*", "true AS arrived"), state.read(without=tag)])
         hits = as_hits(screening.judge(known, [rule]).where("arrived"), [rule])
-        horizon = known.selectExpr(f"max(trans_date) - {literal(limit)}").scalar()
-        recent = known.where(F.col("trans_date") >= horizon)
-        latest = top_rows(recent, ["card_num"], descending(TRANSACTION_ORDER), remembered)
+        latest = _still_relevant(known, limit, remembered)
         run_together(alerts.spark, [partial(alerts.append, hits, tag), partial(state.replace, latest, tag)])
 
     return start_batches(transactions.where(f"trans_date IS NOT NULL AND {relevant}"), progress, screen)
@@ -71,24 +75,60 @@ def start_blacklist_alerts(
 ) -> StreamingQuery:
     """Append one alert per matching transaction and blacklist entry, as soon as both streams have brought theirs.
 
-    New transactions meet all entries, and new entries the earlier transactions, so each pair meets once.
+    Each transaction is joined to its holder once, and kept as the alert it would raise. Both sides are
+    kept in buckets by passport, of which a batch opens only those of its own rows. New transactions meet
+    all entries, and new entries the earlier transactions, so each pair meets once.
     """
-    spark, rules = alerts.spark, [Rule.BLACKLISTED_PASSPORT]
-    past_transactions = AppendedTable(spark, f"{state_path}/transactions", TRANSACTION_SCHEMA)
-    past_entries = AppendedTable(spark, f"{state_path}/entries", BLACKLIST_SCHEMA)
+    spark = alerts.spark
+    past_uses = DividedTable(spark, f"{state_path}/uses", schema_of(*ALERT_SCHEMA, bucket=COUNT), "bucket")
+    entry_columns = schema_of(passport=TEXT, entry_dt=TIME, bucket=COUNT)
+    past_entries = DividedTable(spark, f"{state_path}/entries", entry_columns, "bucket")
+
+    def remember(rows: DataFrame, table: DividedTable, tag: str) -> tuple[DataFrame, list[int]]:
+        rows = written(rows)
+        table.append(rows, tag)
+        return rows, [row.bucket for row in rows.select("bucket").distinct().collect()]
 
     def match(batch: DataFrame, tag: str) -> None:
-        run_together(
-            spark,
-            [
-                partial(past_transactions.append, batch.where("trans_date IS NOT NULL"), tag),
-                partial(past_entries.append, batch.where("entry_dt IS NOT NULL"), tag),
-            ],
+        listed = batch.where("passport_num IS NOT NULL AND entry_dt IS NOT NULL")
+        listed = listed.selectExpr("passport_num AS passport", "entry_dt", _PASSPORT_BUCKET)
+        sides = ((_possible_alerts(batch, histories), past_uses), (listed, past_entries))
+        (new_uses, used_buckets), (new_entries, listed_buckets) = run_together(
+            spark, [partial(remember, *side, tag) for side in sides]
+        )
+        meetings = (
+            (new_uses, past_entries.read_divisions(used_buckets)),
+            (past_uses.read_divisions(listed_buckets, without=tag), new_entries),
         )
-        hits = [Screening(histories, past_entries.read()).hits(past_transactions.read_tagged(tag), rules)]
-        new_entries = past_entries.read_tagged(tag)
-        if not new_entries.isEmpty():
-            hits.append(Screening(histories, new_entries).hits(past_transactions.read(without=tag), rules))
-        alerts.append(union_all(hits), tag)
+        pairs = union_all(join_splittably(uses, listings.drop("bucket"), "passport") for uses, listings in meetings)
+        alerts.append(pairs.where("event_dt > entry_dt"), tag)
 
     return start_batches(union_all([transactions, entries]), progress, match)
+
+
+def _possible_alerts(batch: DataFrame, histories: Histories) -> DataFrame:
+    mart = build_mart(batch.select(TRANSACTION_SCHEMA.fieldNames()), histories)
+    return mart.where("passport_num IS NOT NULL").selectExpr(
+        "trans_id",
+        "card_num",
+        "trans_date AS event_dt",
+        "passport_num AS passport",
+        "fio",
+        "phone",
+        f"{literal(Rule.BLACKLISTED_PASSPORT.label)} AS event_type",
+        "to_date(trans_date) AS report_dt",
+        _PASSPORT_BUCKET,
+    )
+
+
+def _still_relevant(known: DataFrame, limit: timedelta, count: int) -> DataFrame:
+    """Each card's last ``count`` rows that are recent. Remembered rows that lie beyond the batch give way first."""
+    second = period_number("trans_date", SECOND)
+    reached, batch_end = known.selectExpr(
+        f"least(min({second}) FILTER (WHERE arrived), percentile_approx({second}, 0.5) FILTER (WHERE arrived IS NULL))",
+        f"max({second}) FILTER (WHERE arrived)",
+    ).first()
+    if batch_end is None:
+        return known
+    recent = known.where(f"{second} >= {reached - limit // SECOND - 1}")
+    return top_rows(recent, ["card_num"], [f"{second} > {batch_end}", *descending(TRANSACTION_ORDER)], count)

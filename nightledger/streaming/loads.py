@@ -1,52 +1,128 @@
-"""Loading dropped files as they arrive."""
+"""Loading dropped files into the warehouse as they arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.plans.loading import load_blacklist, load_terminals, load_transactions
-from nightledger.sources.drop_folder import DropFolder, with_positions
-from nightledger.sources.feeds import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Feed
-from nightledger.sources.intake import ACCEPTED, Intake, audit_files
-from nightledger.storage.tables import AppendedTable
+from nightledger.fraud.mart import accounts_of, cards_of
+from nightledger.operators.frames import aggregate, distinct_days, union_all
+from nightledger.operators.history import merge_snapshots
+from nightledger.operators.periods import IS_OPEN
+from nightledger.operators.skew import join_splittably, rows_with_keys
+from nightledger.plans.loading import load_blacklist, load_transactions, store_revision
+from nightledger.plans.marks import advance_marks
+from nightledger.plans.reporting import ReportSettings
+from nightledger.schemas import FLAG, TERMINALS, TEXT, TIME, schema_of
+from nightledger.session import run_together
+from nightledger.sources.drop_folder import DropFolder
+from nightledger.sources.feeds import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
+from nightledger.storage.scratch import written
+from nightledger.storage.tables import ReplacedTable
 from nightledger.storage.warehouse import Warehouse
-from nightledger.streaming.runner import Progress, start_batches
+from nightledger.streaming.ingestion import start_intake
+from nightledger.streaming.reports import ReportReviser
+from nightledger.streaming.runner import Progress
 
-_LOADS = {TRANSACTION_FEED: load_transactions, BLACKLIST_FEED: load_blacklist, TERMINAL_FEED: load_terminals}
+# Versions of the terminal history, and snapshot rows, which are those with an update_dt.
+_SNAPSHOT_STATE = schema_of(*TERMINALS.history_schema, update_dt=TIME, file_name=TEXT, just_arrived=FLAG)
 
 
-def start_ingest(
-    drop: DropFolder, feed: Feed, audit: AppendedTable, store: Callable[[DataFrame, str], None], progress: Progress
+def start_load(drop: DropFolder, feed: Feed, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+    """Load a feed into the warehouse batch by batch, as the nightly run would.
+
+    The first batch that holds a transaction id or a passport decides its row. Terminal workbooks
+    must arrive in the order of their dates; those of one date may be spread over several batches.
+    """
+    load = partial(_load_feeds, warehouse, progress)
+    return start_intake(drop, [feed], warehouse.streamed_files(feed.prefix), load, progress)
+
+
+def start_warehouse_load(
+    drop: DropFolder, warehouse: Warehouse, progress: Progress, settings: ReportSettings = ReportSettings()
 ) -> StreamingQuery:
-    """Log each new file's verdict in ``audit``, call ``store(rows, tag)`` with the accepted rows, then archive.
+    """:func:`start_load` for all three feeds, which also keeps the marks and the report of every day up to date.
 
-    Spark knows files by name: one that is dropped again under a name it has seen stays in the folder.
+    The first batch reports all stored days. Later ones screen only the cards that their transactions,
+    blacklist entries and terminal changes concern.
     """
+    reviser = ReportReviser(warehouse, progress.state_path("hits"), settings)
 
-    def ingest(batch: DataFrame, tag: str) -> None:
-        # Listed before they are read, so that a file replaced meanwhile is not archived unread.
-        listing = drop.listing()
-        intake = Intake(with_positions(batch), feed)
-        read = listing.join(batch.select("file_name").distinct(), "file_name", "left_semi")
-        # A file of no bytes is in no batch.
-        empty = listing.where(f"file_size = 0 AND {feed.owns_name}").join(audit.read(), "path", "left_anti")
-        audit.append(audit_files(read.unionByName(empty), [intake]), tag)
-        verdicts = audit.read_tagged(tag)
-        store(intake.rows(verdicts), tag)
-        drop.archive(verdicts.where(ACCEPTED))
+    def load(staged: Mapping[Feed, DataFrame], tag: str) -> None:
+        _load_feeds(warehouse, progress, staged, tag)
+        concerned = _concerned(warehouse, staged, tag) if reviser.has_begun() else warehouse.transactions.read()
+        days = reviser.revise(concerned, tag)
+        advance_marks(warehouse, {feed.staging_table: rows for feed, rows in staged.items()}, days)
 
-    return start_batches(drop.read_stream(feed), progress, ingest)
+    return start_intake(drop, FEEDS, warehouse.streamed_files("all"), load, progress)
 
 
-def start_load(drop: DropFolder, feed: Feed, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
-    """Load a feed into the warehouse batch by batch, as the nightly run would.
+def _load_feeds(warehouse: Warehouse, progress: Progress, staged: Mapping[Feed, DataFrame], tag: str) -> None:
+    snapshots = ReplacedTable(warehouse.spark, progress.state_path("snapshots"), _SNAPSHOT_STATE)
+    loads = {
+        TRANSACTION_FEED: load_transactions,
+        BLACKLIST_FEED: load_blacklist,
+        TERMINAL_FEED: partial(_load_snapshot_rows, snapshots),
+    }
+    run_together(warehouse.spark, [partial(loads[feed], warehouse, rows, tag) for feed, rows in staged.items()])
 
-    The first batch that holds a transaction id or a passport decides its row. All terminal
-    workbooks of one date must arrive in one batch, since together they are a snapshot.
+
+def _load_snapshot_rows(state: ReplacedTable, warehouse: Warehouse, staged: DataFrame, tag: str) -> None:
+    """Merge rows that may be only part of their date's snapshot.
+
+    The state holds the rows of the latest dates and the history as it was before them. A further
+    part is merged together with those rows, into that history, so no part deletes what another lists.
     """
-    audit = warehouse.streamed_files(feed.prefix)
-    return start_ingest(drop, feed, audit, partial(_LOADS[feed], warehouse), progress)
+    if not (days := distinct_days(staged, "update_dt")):
+        return
+    if not state.has_write(tag):
+        arrived = staged.selectExpr("*", "true AS just_arrived")
+        state.replace(union_all([_merge_basis(state, warehouse, days[0]).drop("just_arrived"), arrived]), tag)
+    known = state.read()
+    versions = known.where("update_dt IS NULL").select(TERMINALS.history_schema.fieldNames())
+    revision = merge_snapshots(versions, known.where("update_dt IS NOT NULL"), TERMINALS)
+    store_revision(warehouse, TERMINALS, revision._replace(rejected=revision.rejected.where("just_arrived")), tag)
+
+
+def _merge_basis(state: ReplacedTable, warehouse: Warehouse, first_new_day: date) -> DataFrame:
+    history = warehouse.replaced(TERMINALS.history_table)
+    if not state.exists() or state.latest_write()[1] != history.latest_write()[1]:
+        return history.read()
+    known = state.read()
+    if first_new_day <= distinct_days(known, "update_dt")[-1]:
+        return known
+    # The earlier dates are complete. But a terminal keeps all its open versions until a snapshot reaches the last.
+    reached = known.selectExpr("max(update_dt)").scalar()
+    waiting = known.where(IS_OPEN).where(F.col("effective_from") > reached).select(TERMINALS.key).distinct()
+    untouched = rows_with_keys(known.where("update_dt IS NULL"), waiting, TERMINALS.key)
+    return union_all([untouched, join_splittably(history.read(), waiting, TERMINALS.key, "left_anti")])
+
+
+def _concerned(warehouse: Warehouse, staged: Mapping[Feed, DataFrame], tag: str) -> DataFrame:
+    """The (card_num, trans_date) of the transactions that the batch brought, or that it may have put in a new light."""
+    concerned = [staged.get(TRANSACTION_FEED, warehouse.transactions.read_days([]))]
+    entries = warehouse.blacklist.read_tagged(tag)
+    if days := distinct_days(entries, "entry_dt"):
+        histories = warehouse.histories()
+        cards = cards_of(accounts_of(rows_with_keys(histories.clients, entries, "passport_num"), histories), histories)
+        concerned.append(rows_with_keys(warehouse.transactions.read_since(days[0]), written(cards), "card_num"))
+    if TERMINAL_FEED in staged:
+        changes = written(_city_changes(warehouse.replaced(TERMINALS.history_table), tag))
+        if days := distinct_days(changes, "since"):
+            concerned.append(rows_with_keys(warehouse.transactions.read_since(days[0]), changes, "terminal"))
+    return union_all(rows.select("card_num", "trans_date") for rows in concerned)
+
+
+def _city_changes(history: ReplacedTable, tag: str) -> DataFrame:
+    """Each ``terminal`` whose cities and their periods the write ``tag`` changed, and ``since`` when they differ."""
+    steps = union_all(
+        versions.selectExpr("*", f"stack(2, effective_from, {sign}, effective_to, {-sign}) AS (moment, step)")
+        for versions, sign in ((history.read(), 1), (history.read(without=tag), -1))
+    )
+    moved = aggregate(steps, ["terminal_id", "terminal_city", "moment"], "sum(step) AS step").where("step != 0")
+    return aggregate(moved, ["terminal_id AS terminal"], "min(moment) AS since")

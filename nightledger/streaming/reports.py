@@ -1,4 +1,7 @@
-"""Tables that are revised as transactions arrive, however late. Only the days a batch touches are rewritten."""
+"""Tables that are revised as transactions arrive, however late.
+
+A batch works out anew only the cards or terminals that it touches, and only on the days it touches.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.fraud.report import report_days
 from nightledger.functions.literals import is_one_of, literal
 from nightledger.functions.money import total
 from nightledger.functions.times import DAY, period_start
 from nightledger.operators.frames import aggregate, distinct_days, union_all
-from nightledger.plans.reporting import ReportSettings, write_report_days
-from nightledger.schemas import COUNT, DATE, MONEY_TOTAL, TEXT, TIME, schema_of
-from nightledger.storage.tables import DailyTable
+from nightledger.operators.skew import join_splittably, rows_with_keys
+from nightledger.plans.reporting import ReportSettings
+from nightledger.schemas import COUNT, DATE, MONEY_TOTAL, REPORT_SCHEMA, TEXT, TIME, schema_of
+from nightledger.storage.scratch import written
+from nightledger.storage.tables import DailyTable, DividedTable
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming.runner import Progress, start_batches
 
@@ -23,17 +29,61 @@ REJECT_COUNT_SCHEMA = schema_of(
 
 # A watched period is two steps long, and one starts at every step.
 _STEP = timedelta(minutes=10)
+# A join key under which transactions without a card count as one card.
+_CARD = "xxhash64(card_num) AS card"
+
+
+class ReportReviser:
+    """Revises the fraud report card by card, which is right because no rule looks beyond one card.
+
+    The state in ``state_path`` is the report with each hit's card. A day that the state lacks, or that
+    another job has reported since, is screened whole.
+    """
+
+    def __init__(self, warehouse: Warehouse, state_path: str, settings: ReportSettings = ReportSettings()) -> None:
+        self._warehouse, self._settings = warehouse, settings
+        self._hits = DailyTable(warehouse.spark, state_path, schema_of(*REPORT_SCHEMA, card_num=TEXT), "report_dt")
+
+    def has_begun(self) -> bool:
+        return self._hits.exists()
+
+    def revise(self, concerned: DataFrame, tag: str) -> list[date]:
+        """Report anew the cards of the ``concerned`` transactions on the days they bear on, and return those days."""
+        if not self._hits.has_write(tag):
+            self._screen(concerned, tag)
+        days = [day for day, written_by in self._hits.day_tags().items() if written_by == tag]
+        if days:
+            self._warehouse.report.replace_days(self._hits.read_days(days), days, tag)
+        return days
+
+    def _screen(self, concerned: DataFrame, tag: str) -> None:
+        look_back = self._settings.look_back
+        both_days = f"array(to_date(trans_date), to_date(trans_date + {literal(look_back)}))"
+        touched = written(concerned.selectExpr(_CARD, f"explode({both_days}) AS report_dt").distinct())
+        if not (days := distinct_days(touched, "report_dt")):
+            return
+        in_step = dict(self._hits.day_tags().items() & self._warehouse.report.day_tags().items())
+        known, new = [day for day in days if day in in_step], [day for day in days if day not in in_step]
+        screening, hits = self._settings.screening(self._warehouse), []
+        if new:
+            hits.append(report_days(self._settings.in_view(self._warehouse, new), screening, new, look_back))
+        if known:
+            cards = touched.where(is_one_of("report_dt", known)).select("card").distinct()
+            uses = rows_with_keys(self._settings.in_view(self._warehouse, known).selectExpr("*", _CARD), cards, "card")
+            hits.append(report_days(written(uses.drop("card")), screening, known, look_back))
+            hits.append(join_splittably(self._hits.read_days(known).selectExpr("*", _CARD), cards, "card", "left_anti"))
+        self._hits.replace_days(union_all(hits), days, tag)
 
 
 def start_fraud_report(
     transactions: DataFrame, warehouse: Warehouse, progress: Progress, settings: ReportSettings = ReportSettings()
 ) -> StreamingQuery:
-    """Store each batch as it is in the facts, and report anew the days on which it bears."""
+    """Store each batch as it is in the facts, and report its cards anew on the days on which it bears."""
+    reviser = ReportReviser(warehouse, progress.state_path("hits"), settings)
 
     def revise(batch: DataFrame, tag: str) -> None:
         warehouse.transactions.append(batch, tag)
-        days = distinct_days(batch, "trans_date", f"trans_date + {literal(settings.look_back)}")
-        write_report_days(warehouse, days, settings, tag)
+        reviser.revise(batch, tag)
 
     return start_batches(transactions, progress, revise)
 
@@ -48,9 +98,9 @@ def start_reject_spikes(
 ) -> StreamingQuery:
     """Keep in ``spikes`` the twenty-minute periods in which a terminal rejected most of its transactions.
 
-    The state is each terminal's counts per ten minutes. A late success can take a spike away again.
+    The state is each batch's counts per terminal and ten minutes. A late success can take a spike away again.
     """
-    steps = DailyTable(spikes.spark, state_path, REJECT_COUNT_SCHEMA, "window_day")
+    steps = DividedTable(spikes.spark, state_path, REJECT_COUNT_SCHEMA, "window_day")
 
     def revise(batch: DataFrame, tag: str) -> None:
         arrived = batch.selectExpr(
@@ -60,14 +110,18 @@ def start_reject_spikes(
             "if(oper_result = 'reject', 1L, 0L) AS rejects",
             "if(oper_result = 'reject', amt, NULL) AS rejected_amt",
         )
-        days = distinct_days(batch, "trans_date", f"trans_date - {literal(_STEP)}")
-        steps.replace_days(_added_up(union_all([arrived, steps.read_days(days)])), days, tag)
+        counts = written(_added_up(arrived))
+        steps.append(counts, tag)
 
-        in_both_periods = steps.read_days({*days, *(day + DAY for day in days if day < date.max)}).selectExpr(
+        days = distinct_days(counts, "window_start", f"window_start - {literal(_STEP)}")
+        nearby = steps.read_divisions({*days, *(day + DAY for day in days if day < date.max)})
+        in_both_periods = rows_with_keys(nearby, counts, "terminal").selectExpr(
             "* EXCEPT (window_start)", f"explode(array(window_start, window_start - {literal(_STEP)})) AS window_start"
         )
         spiking = f"rejects >= {least_rejects} AND rejects >= {least_share} * transactions"
-        spikes.replace_days(_added_up(in_both_periods).where(is_one_of("window_day", days)).where(spiking), days, tag)
+        revised = _added_up(in_both_periods).where(is_one_of("window_day", days)).where(spiking)
+        others = join_splittably(spikes.read_days(days), counts.select("terminal").distinct(), "terminal", "left_anti")
+        spikes.replace_days(union_all([others, revised]), days, tag)
 
     return start_batches(transactions.where("terminal IS NOT NULL AND trans_date IS NOT NULL"), progress, revise)
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.storage.scratch import scratch_scope
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -25,6 +27,10 @@ class Progress:
     path: str
     interval: str | None = None
 
+    def state_path(self, name: str) -> str:
+        """Where the stream keeps a table that belongs with its progress."""
+        return f"{self.path}/tables/{name}"
+
 
 def start_batches(stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Call ``handle(batch, tag)`` for each micro-batch.
@@ -35,8 +41,14 @@ def start_batches(stream: DataFrame, progress: Progress, handle: Callable[[DataF
 
     def handle_tagged(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{stream_id}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(handle_tagged).option("checkpointLocation", str(progress.path))
     pace = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return writer.trigger(**pace).start()
+
+
+def batch_number(tag: str) -> int:
+    """The number, within its stream, of the batch that has this tag."""
+    return int(tag.rpartition("-")[2])

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightledger import schemas
-from nightledger.queries import warehouse_sql
+from nightledger.queries import streams_sql, warehouse_sql
 from nightledger.replay.capture import CAPTURED_SCHEMAS
 from nightledger.sources.drop_folder import DropFolder
 from tests import workbooks
@@ -33,6 +33,15 @@ _AFTER_LOAD = {
     "fact_transactions": warehouse_sql.LOADED_TRANSACTIONS,
     "fact_blacklist": warehouse_sql.LOADED_BLACKLIST,
 }
+_CHANGED_TABLES = {
+    "stored": {},
+    "loaded": _AFTER_LOAD,
+    "streamed": _AFTER_LOAD
+    | {
+        "fact_transactions": f"FROM fact_transactions UNION ALL ({streams_sql.TRANSACTIONS_APPENDED_BY_FILE_DATE})",
+        "fact_blacklist": f"FROM fact_blacklist UNION ALL ({streams_sql.ENTRIES_APPENDED_BY_FILE_DATE})",
+    },
+}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -75,7 +84,7 @@ def _store(database, name: str, rows: pa.Table) -> None:
 
 
 @cache
-def _database(folder: str, loaded: bool):
+def _database(folder: str, state: str):
     database = duckdb.connect()
     for name in CAPTURED_SCHEMAS:
         database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{folder}/{name}.parquet'")
@@ -83,27 +92,31 @@ def _database(folder: str, loaded: bool):
     for name, read in (("stg_terminals", workbooks.terminal_rows), ("stg_blacklist", workbooks.blacklist_rows)):
         rows = [row for file in dropped for row in read(*file) or []]
         _store(database, name, arrow_table(rows, schemas.STAGING_SCHEMAS[name]))
-    if loaded:
-        for name, statement in _AFTER_LOAD.items():
-            columns = "* REPLACE (effective_to::TIMESTAMP AS effective_to)" if name.endswith("_hist") else "*"
-            database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT {columns} FROM ({statement})")
+    for name, statement in _CHANGED_TABLES[state].items():
+        columns = "* REPLACE (effective_to::TIMESTAMP AS effective_to)" if name.endswith("_hist") else "*"
+        database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT {columns} FROM ({statement})")
     return database
 
 
 @cache
-def _connection(folder: str, loaded: bool, thread: int):
+def _connection(folder: str, state: str, thread: int):
     with _CONNECTING:
-        return _database(folder, loaded).cursor()
+        return _database(folder, state).cursor()
 
 
 def database_of(folder: str):
     """A capture's tables in DuckDB, plus the two workbook feeds as read by :mod:`tests.workbooks`."""
-    return _connection(folder, False, threading.get_ident())
+    return _connection(folder, "stored", threading.get_ident())
 
 
 def loaded_database_of(folder: str):
     """:func:`database_of`, with histories and facts as the nightly load should leave them."""
-    return _connection(folder, True, threading.get_ident())
+    return _connection(folder, "loaded", threading.get_ident())
+
+
+def streamed_database_of(folder: str):
+    """:func:`loaded_database_of`, but with the facts appended file date by file date, as the streams do."""
+    return _connection(folder, "streamed", threading.get_ident())
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:

@@ -31,6 +31,7 @@ def test_a_night_without_a_drop_folder_then_a_watched_file_and_a_backfill(spark,
     assert_same_rows(warehouse.report.read().select("event_type"), [("outdated contract",)])
     assert file_names(tmp_path / "archive") == ["transactions.txt"]
 
+    main(["tidy", *where], spark)
     main(["status", *where], spark)
     assert "|fact_transactions|1 " in capsys.readouterr().out
 
@@ -40,3 +41,15 @@ def test_a_warehouse_remembers_the_tables_it_took_over(spark, unruly, tmp_path):
     warehouse, capture = Warehouse(spark, tmp_path), Capture(spark, unruly)
     assert warehouse.marks() == capture.marks
     assert_same_rows(warehouse.transactions.read(), capture.transactions)
+
+
+def test_no_single_file_or_row_stops_the_night(spark, tmp_path):
+    # The faulty files are made up for the test.
+    loadable = {"transactions_10:30.txt": "h\n1\r;\n", "transactions_last.txt": "h\n2;9999-12-31 23:59:59\n"}
+    faulty = {"transactions_cut.gz": b"\x1f\x8b\x08", "transactions_beyond.txt": "h\n3;9999-12-31 23:59:59.999\n"}
+    drop_folder_with(spark, tmp_path, loadable | faulty)
+    sources = write_capture(tmp_path / "sources", source_cards=[("K", "A", datetime.max, None)])
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("warehouse", "drop", "archive")]
+    main(["nightly", *folders, "--sources", sources], spark)
+    assert_same_rows(Warehouse(spark, tmp_path / "warehouse").transactions.read().select("trans_id"), [("1",), ("2",)])
+    assert (file_names(tmp_path / "archive"), file_names(tmp_path / "drop")) == (sorted(loadable), sorted(faulty))

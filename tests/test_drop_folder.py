@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import datetime
 from decimal import Decimal
 
@@ -31,10 +32,19 @@ FILES = {
     "transactions_header_only.txt": ("a;b;c;d;e;f;g;h\n", "accepted", 0),
     "transactions_amount.txt": (f"h\n{LINE}\n1;;abc\n", "amt is not an amount", 0),
     "transactions_blank_date.txt": ("h\n1; ;5\n", "trans_date is not a date and time", 0),
+    "transactions_doomsday.txt": ("h\n1;9999-12-31 23:59:59.999\n", "trans_date is not a date and time", 0),
     "transactions_long.txt": (f"h\n{LINE}234567890\n", "terminal is longer than 10 characters", 0),
     "transactions_wide.txt": (f"h\n{LINE};\n", "a row has over 7 fields", 0),
     "transactions_zero_bytes.txt": ("", "the file is empty", 0),
     "transactions_white.txt": (" \n\t\n", "the file is empty", 0),
+    "transactions_plain.gz": ("h\r\n21\r\n", "accepted", 1),
+    "transactions_packed.gz": (gzip.compress(b"h\n22"), "accepted", 1),
+    "transactions_cut.gz": (gzip.compress(b"h\n1\n" * 9_999)[:-12], "the file is unreadable", 0),
+    "transactions_10:30.txt": ("\ufeff\nh\n23\n", "accepted", 1),
+    "transactions_return.txt": ("h\n24\r;;\n", "accepted", 1),
+    "transactions_latin.txt": (b"h\xe9\n1\n", "the file is not valid UTF-8", 0),
+    "transactions_latin:2.txt": (b"h\n1\n\xff", "the file is not valid UTF-8", 0),
+    "terminals_10:30_01032024.xlsx": (workbook([["id"]]), "accepted", 0),
     "Transactions.txt": (f"h\n{LINE}\n", "ignored", 0),
     "_hidden": ("x", "ignored", 0),
     "terminals_01032024.txt": ("id\nT1\n", "ignored", 0),
@@ -75,6 +85,8 @@ def test_only_accepted_text_files_are_staged(staged):
     good = "transactions_good.txt"
     sparse = ("8", None, "", None, None, None, None, good)
     expected = [(*ROW, good), (*ROW, good), sparse, (*ROW, "transactions [headless] 5%+я.csv")]
+    for number, name in enumerate(["plain.gz", "packed.gz", "10:30.txt", "return.txt"], 21):
+        expected.append((str(number), *[None] * 6, f"transactions_{name}"))
     assert_same_rows(staged.read("stg_transactions"), expected)
 
 

@@ -11,7 +11,7 @@ from nightledger.analytics.estimates import frequent_rejects
 from nightledger.fraud.insights import sample_for_review
 from nightledger.operators.bloom import build_bloom_filter, extend_bloom_filter, might_contain
 from nightledger.queries import analytics, fraud, fraud_sql, ingestion_sql
-from tests.support import assert_same_rows, database_of, session_with
+from tests.support import assert_same_rows, database_of, session_with, write_capture
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -123,3 +123,16 @@ def test_the_sample_ignores_row_order_and_favours_no_id(spark):
     assert_same_rows(sample_for_review(hits.repartition(5)), drawn)
     times_drawn = Counter(row.trans_id for row in drawn)
     assert len(times_drawn) == 20 and all(160 < count < 240 for count in times_drawn.values())
+
+
+def test_a_later_run_builds_on_the_stored_sketches_and_id_summary(spark, unruly, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("summaries")
+    (stored_id,) = database_of(unruly).sql("SELECT max(trans_id) FROM fact_transactions").fetchall()[0]
+    lines = [("transactions.txt", 1, "header"), ("transactions.txt", 2, stored_id)]
+    without_facts = write_capture(folder / "later", drop_lines=lines)
+
+    cards = analytics.approx_active_cards(spark, unruly, f"{folder}/sketches").collect()
+    assert cards
+    assert_same_rows(analytics.approx_active_cards(spark, without_facts, f"{folder}/sketches"), cards)
+    analytics.approx_seen_ids(spark, unruly, f"{folder}/ids")
+    assert_same_rows(analytics.approx_seen_ids(spark, without_facts, f"{folder}/ids"), [(stored_id, True)])

@@ -1,16 +1,23 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
 
 from nightledger.operators.frames import local_frame
 from nightledger.operators.history import merge_changes, merge_snapshots, repair_history
+from nightledger.plans.loading import load_changes
+from nightledger.plans.maintenance import repair_stored_history
+from nightledger.quality.histories import compare_with_sources
+from nightledger.queries import audits_sql
+from nightledger.queries.warehouse import resync_histories
 from nightledger.replay.capture import Capture
-from nightledger.schemas import CARDS, CLIENTS, OPEN_END, TERMINALS, schema_of
+from nightledger.schemas import CARDS, CLIENTS, OPEN_END, SOURCE_DIMENSIONS, TERMINALS, schema_of
 from nightledger.storage.scratch import checkpointed
-from tests.support import assert_same_rows
+from nightledger.storage.warehouse import Warehouse
+from tests.support import assert_same_rows, bag, database_of, loaded_database_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -66,6 +73,44 @@ def test_every_kind_of_change_and_its_replay(spark):
     assert_same_rows(merge(spark, CARDS, expected, staged, keys).history, expected)
 
 
+def test_a_replayed_load_changes_nothing_but_the_same_rows_count_again_later(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("replayed"))
+    twice_open = [("K", "A", on(day), OPEN_END, False) for day in (2, 8)]
+    warehouse.replaced("cards_hist").replace(local_frame(spark, twice_open, CARDS.history_schema))
+
+    def load(staged: list[tuple], keys: str) -> list[Counter]:
+        source_keys = local_frame(spark, [(key,) for key in keys], schema_of(CARDS.entity[0]))
+        load_changes(warehouse, CARDS, local_frame(spark, staged, CARDS.staging_schema), source_keys, RUN_TIME)
+        return [bag(warehouse.read("cards_hist")), bag(warehouse.rejects("stg_cards").read())]
+
+    batch = [("K", "B", on(5)), ("L", "A", on(3)), ("L", "B", on(4))]
+    history, refused = load(batch, "KL")
+    assert list(refused) == [("K", "B", on(5), "older than the open version")]
+    assert load(batch, "KL") == [history, refused]
+
+    load([], "KL")
+    load([("M", "A", on(9))], "KLM")
+    assert ("M", "A", RUN_TIME, OPEN_END, True) in load([], "KL")[0]
+
+
+def test_a_resync_leaves_no_source_row_missed_and_touches_no_other_key(spark, unruly):
+    capture = Capture(spark, unruly)
+    missed = defaultdict(set)
+    for history, key, *_ in database_of(unruly).sql(audits_sql.SOURCE_DISAGREEMENTS).fetchall():
+        missed[history].add(key)
+    versions = checkpointed(resync_histories(spark, unruly))
+    for dimension in SOURCE_DIMENSIONS:
+        own = versions.where(f"history = '{dimension.history_table}'").select(dimension.history_schema.fieldNames())
+        own = own.withColumn("effective_to", own.effective_to.cast("timestamp_ntz"))
+        rows, source = bag(own), capture.sources(dimension)
+        loaded = bag(loaded_database_of(unruly).sql(f"FROM {dimension.history_table}").fetchall())
+        assert {row[0] for row in rows} == missed[dimension.history_table] != set()
+        assert all(rows[row] == loaded[row] for row in loaded if row[0] in {r[0] for r in rows} and row[-2] != OPEN_END)
+        assert all(row[-3] >= capture.run_time for row in rows - loaded if row[-2] == OPEN_END)
+        still_missed = compare_with_sources([(dimension, source, own)]).collect()
+        assert missed[dimension.history_table].isdisjoint(row.business_key for row in still_missed)
+
+
 def test_an_empty_batch_deletes_at_the_run_time_but_never_in_the_past(spark):
     later = RUN_TIME + timedelta(days=1)
     history = [("old", "A", on(5), OPEN_END, False), ("future", "A", later, OPEN_END, False)]
@@ -109,3 +154,13 @@ def test_a_repaired_history_is_an_unbroken_chain_that_needs_no_repair(spark, unr
     again, unusable = repair_history(repaired, CLIENTS)
     assert_same_rows(again, versions)
     assert unusable.isEmpty()
+
+
+def test_a_repair_writes_the_rows_it_cannot_use_aside(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("repair")
+    unusable = {"no key": (None, "A", on(1), OPEN_END, False), "ends before it starts": ("K", "A", on(2), on(1), False)}
+    warehouse = Warehouse(spark, folder / "warehouse")
+    warehouse.replaced("cards_hist").replace(local_frame(spark, unusable.values(), CARDS.history_schema))
+    repair_stored_history(warehouse, CARDS, f"{folder}/aside")
+    set_aside = spark.read.parquet(f"{folder}/aside").drop("write")
+    assert_same_rows(set_aside, [(*row, reason) for reason, row in unusable.items()])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,9 +11,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from nightledger import schemas
+from nightledger.plans.housekeeping import tidy_and_describe
 from nightledger.plans.nightly import Step, run_nightly_load
 from nightledger.plans.reporting import write_latest_report
-from nightledger.queries import fraud, fraud_sql, ingestion, ingestion_sql, warehouse
+from nightledger.queries import audits, fraud, fraud_sql, ingestion, ingestion_sql, warehouse
 from nightledger.replay.capture import Capture
 from nightledger.replay.sandbox import Sandbox
 from nightledger.sources.extracts import parquet_sources
@@ -72,6 +74,10 @@ def assert_fully_loaded(loaded: Warehouse, folder: str) -> None:
     assert loaded.marks() == marks_after_load(folder)
 
 
+def reject_logs(loaded: Warehouse) -> dict[str, Counter]:
+    return {name: bag(loaded.rejects(name).read()) for name in schemas.STAGING_SCHEMAS if not name.endswith("_del")}
+
+
 def local(sandbox: Sandbox, name: str) -> Path:
     return Path(sandbox.path(name).removeprefix("file:"))
 
@@ -101,8 +107,8 @@ def test_runs_that_are_cut_off_lose_and_double_nothing(spark, unruly):
     assert file_names(local(sandbox, "drop")) == dropped
     assert sandbox.warehouse.marks() == sandbox.capture.marks
     assert sandbox.warehouse.report.read().isEmpty()
-    refused = sandbox.warehouse.rejects("stg_transactions").read().collect()
-    assert refused
+    refused = reject_logs(sandbox.warehouse)
+    assert len(refused) == 6 and refused["stg_transactions"] and refused["stg_clients"]
 
     sandbox.run_nightly_load_until(Step.MARK)
     assert_fully_loaded(sandbox.warehouse, unruly)
@@ -111,10 +117,17 @@ def test_runs_that_are_cut_off_lose_and_double_nothing(spark, unruly):
 
     assert sandbox.run_nightly_load() == []
     assert_fully_loaded(sandbox.warehouse, unruly)
-    assert_same_rows(sandbox.warehouse.rejects("stg_transactions").read(), refused)
+    assert reject_logs(sandbox.warehouse) == refused
     assert file_names(local(sandbox, "archive")) == accepted
     assert file_names(local(sandbox, "drop")) == sorted(set(dropped) - set(accepted))
 
+    tidied = tidy_and_describe(sandbox.warehouse).collect()
+    assert sum(row.files_after for row in tidied) < sum(row.files_before for row in tidied)
+    assert_fully_loaded(sandbox.warehouse, unruly)
+    assert reject_logs(sandbox.warehouse) == refused
+    tables = sandbox.warehouse.all_tables()
+    assert not any(table.obsolete_folders() or table.compact() for table in tables)
+
 
 def test_a_failed_step_fails_the_run_and_moves_nothing(spark, unruly):
     sandbox = Sandbox(Capture(spark, unruly))
@@ -182,3 +195,36 @@ def test_the_latest_report_replaces_its_own_days_only(spark, sample):
     stored.report.replace_days(spark.createDataFrame(old_rows, schemas.REPORT_SCHEMA), [])
     write_latest_report(stored)
     assert_same_rows(stored.report.read(), [old_rows[0], *database_of(sample).sql(fraud_sql.LATEST_REPORT).fetchall()])
+
+
+def test_the_latest_report_raises_its_mark(spark, sample):
+    stored = Sandbox(Capture(spark, sample), stored=STORED_TABLES - {"load_marks"}).warehouse
+    stored.raise_marks({"fact_transactions": datetime(2024, 2, 27)})
+    write_latest_report(stored)
+    assert stored.marks()["fraud_report"] == datetime(2024, 2, 27)
+
+
+def test_plain_sql_follows_backfills_and_a_night(spark, unruly):
+    night = f"SELECT DISTINCT trans_date::DATE FROM ({ingestion_sql.STAGED_TRANSACTIONS})"
+    reported_days = {day for (day,) in database_of(unruly).sql(night).fetchall()}
+    moments = {name: "effective_from" for name in STORED_TABLES if name.endswith("_hist")}
+    days = " UNION ALL ".join(
+        f"SELECT '{name}', {moment}::DATE FROM {name}"
+        for name, moment in (moments | {"fact_transactions": "trans_date", "fact_blacklist": "entry_dt"}).items()
+    )
+    days += f" UNION ALL SELECT 'fraud_report', report_dt FROM ({fraud_sql.REPORT_OF_EVERY_DAY})"
+    before, after = (bag(state(unruly).sql(days).fetchall()) for state in (database_of, loaded_database_of))
+    for name, day in before | after:
+        if name == "fraud_report" and day not in reported_days:
+            after[name, day] = before[name, day]
+    phases = {"backfilled": before, "loaded": +after}
+    expected = [(phase, *key, count) for phase, counts in phases.items() for key, count in counts.items()]
+    assert_same_rows(warehouse.warehouse_sql_tables(spark, unruly), expected)
+
+
+def test_conflicting_rows_are_written_aside(spark, unruly, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("conflicts"))
+    conflicting = audits.transaction_feed_reconciliation(spark, unruly, path).where("conflicting_rows > 0").collect()
+    assert conflicting
+    stored = spark.read.parquet(path).groupBy("file_name").count()
+    assert_same_rows(stored, [(row.file_name, row.conflicting_rows) for row in conflicting])

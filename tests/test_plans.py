@@ -6,13 +6,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightledger.fraud.mart import TRANSACTION_ORDER, build_mart
 from nightledger.fraud.report import report_days
 from nightledger.operators.appending import unseen_rows
-from nightledger.operators.frames import aggregate
+from nightledger.operators.frames import aggregate, over
 from nightledger.operators.periods import BOUNDS
-from nightledger.operators.sequences import slice_heavy_keys
+from nightledger.operators.sequences import cut_instants, slice_heavy_keys
 from nightledger.operators.skew import find_heavy_keys, join_splittably
 from nightledger.replay.capture import Capture
 from nightledger.schemas import CLIENTS, DIMENSIONS, TERMINALS, Histories
@@ -67,8 +68,9 @@ def test_all_five_rules_take_one_scan_one_shuffle_and_no_python(spark, sample):
 def test_a_day_s_report_opens_only_that_day_and_its_eve(spark, sample, tmp_path):
     capture, table, day = Capture(spark, sample), TransactionTable(spark, tmp_path), date(2024, 2, 27)
     table.append(capture.transactions)
-    plan = plan_of(report_days(table.read_days([date(2024, 2, 26), day]), capture.screening, [day]))
-    assert re.search(r"PartitionFilters: \[.*trans_day#\d+ IN \(2024-02-26,2024-02-27\)", plan)
+    in_view = table.read_days([date(2024, 2, 26), day])
+    assert {file.split("/")[-2] for file in in_view.inputFiles()} == {"trans_day=2024-02-26", "trans_day=2024-02-27"}
+    plan = plan_of(report_days(in_view, capture.screening, [day]))
     assert "GreaterThanOrEqual(effective_to,2024-02-26T23:59:59)" in plan
 
 
@@ -89,6 +91,19 @@ def test_a_heavy_card_is_cut_into_small_slices_that_borrow_little(lopsided):
     assert largest < ROWS / 60 and own == ROWS and borrowed < 200
 
 
+def test_a_heavy_second_is_cut_by_transaction_id(lopsided):
+    rows = lopsided.withColumn("trans_date", F.expr("TIMESTAMP_NTZ'2024-01-01'"))
+    cuts = cut_instants(rows, find_heavy_keys(rows, "card_num, trans_date"), TRANSACTION_ORDER)
+    sliced = slice_heavy_keys(rows, find_heavy_keys(rows, "card_num"), TRANSACTION_ORDER, behind=1, cuts=cuts)
+    assert aggregate(sliced, ["card_num", "slice"], "count(*) AS size").selectExpr("max(size)").first()[0] < ROWS / 6
+
+    def predecessors(uses, *keys: str) -> int:
+        paired = uses.selectExpr("*", f"lag(trans_id) {over(keys, TRANSACTION_ORDER)} AS before")
+        return paired.where("NOT borrowed").selectExpr("bit_xor(xxhash64(trans_id, before))").first()[0]
+
+    assert predecessors(sliced, "card_num", "slice") == predecessors(sliced.where("NOT borrowed"), "card_num")
+
+
 def test_every_join_of_the_mart_splits_a_heavy_key(lopsided):
     versions = lopsided.sparkSession.range(999).selectExpr(
         *(f"string(id) AS {key}" for key in ("card_num", "terminal_id", "account", "client", "client_id")),

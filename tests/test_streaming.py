@@ -7,12 +7,19 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nightledger.queries import streams
+from nightledger.queries import fraud_sql, streams
 from nightledger.sources.feeds import TRANSACTION_FEED
 from nightledger.storage.warehouse import Warehouse
-from nightledger.streaming import alerts, loads, reports
+from nightledger.streaming import alerts, ingestion, loads, reports
 from nightledger.streaming.runner import Progress, start_batches
-from tests.support import assert_matches_sql, assert_same_rows, database_of, drop_folder_with, file_names
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    database_of,
+    drop_folder_with,
+    file_names,
+    streamed_database_of,
+)
 from tests.test_against_sql import STATEMENTS
 
 STREAMS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
@@ -29,7 +36,7 @@ def test_files_are_judged_once_and_archived_only_when_stored(spark, tmp_path):
         raise OSError("the disk is full")
 
     with pytest.raises(StreamingQueryException, match="the disk is full"):
-        loads.start_ingest(drop, TRANSACTION_FEED, audit, fail, progress).awaitTermination()
+        ingestion.start_ingest(drop, TRANSACTION_FEED, audit, fail, progress).awaitTermination()
     assert file_names(tmp_path / "drop") == sorted(files)
 
     drop_folder_with(spark, tmp_path, {"transactions_2.txt": "h\n1\n3\n"})
@@ -62,7 +69,7 @@ def power_cuts():
         return start_batches(stream, progress, handle_then_die)
 
     with pytest.MonkeyPatch.context() as patch:
-        for module in (alerts, loads, reports):
+        for module in (alerts, ingestion, reports):
             patch.setattr(module, "start_batches", start_and_die_once)
         yield
 
@@ -71,3 +78,9 @@ def power_cuts():
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_a_replayed_batch_changes_nothing(spark, unruly, power_cuts, query):
     assert_matches_sql(query(spark, unruly), database_of(unruly), STATEMENTS[query])
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_the_continuous_warehouse_ends_with_the_report_of_a_backfill(spark, unruly, power_cuts):
+    report = streams.stream_warehouse_load(spark, unruly)
+    assert_matches_sql(report, streamed_database_of(unruly), fraud_sql.REPORT_OF_EVERY_DAY)

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,9 +12,12 @@ from pyspark.errors import PySparkException
 from nightledger import schemas
 from nightledger.operators.frames import local_frame
 from nightledger.schemas import COUNT, DATE, schema_of
-from nightledger.storage.tables import AppendedTable, DailyTable, ReplacedTable, TransactionTable
+from nightledger.session import run_together
+from nightledger.storage.folders import Folder
+from nightledger.storage.scratch import abandoned_scratch, scratch_scope, written
+from nightledger.storage.tables import AppendedTable, DailyTable, DividedTable, ReplacedTable, TransactionTable
 from nightledger.storage.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 SCHEMA = schema_of(number=COUNT, day=DATE)
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -81,6 +87,86 @@ def test_only_writes_that_no_reader_needs_are_obsolete(spark, tmp_path, rows):
     assert tags == [["a"], ["d"], ["b"]]
 
 
+def test_after_a_compaction_a_day_is_one_file_and_tags_still_count(spark, tmp_path, rows):
+    table = DividedTable(spark, tmp_path, SCHEMA, "day")
+    table.append(rows((1, MONDAY), (2, TUESDAY), (3, None)), "batch-1")
+    for number in range(2, 1001):
+        shutil.copytree(tmp_path / "write=000000001-batch-1", tmp_path / f"write={number:09d}-batch-{number}")
+    assert table.compact() and not table.compact()
+    assert len(table.obsolete_folders()) == 1000
+    assert len(table.read_divisions([MONDAY]).inputFiles()) == 1
+
+    shutil.rmtree(tmp_path / "write=000000007-batch-7")
+    table.append(rows((1, MONDAY)), "batch-7")
+    table.append(rows((4, TUESDAY)), "batch-1001")
+    monday = table.read_divisions([MONDAY]).inputFiles()
+    assert table.compact() and table.read_divisions([MONDAY]).inputFiles() == monday
+    assert_same_rows(table.read(), [(1, MONDAY), (2, TUESDAY), (3, None)] * 1000 + [(4, TUESDAY)])
+
+
+def test_a_compaction_that_stops_halfway_is_not_content(spark, tmp_path, rows):
+    table = AppendedTable(spark, tmp_path, SCHEMA)
+    table.append(rows((1, MONDAY)))
+    table.compact()
+    next(tmp_path.glob("*.compacted/_SUCCESS")).unlink()
+    table.append(rows((2, MONDAY)))
+    assert_same_rows(table.read(), [(1, MONDAY), (2, MONDAY)])
+
+
+def test_only_folders_made_in_this_run_are_removed(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    (tmp_path / "found").mkdir()
+    folder.make_own("made")
+    with pytest.raises(FileExistsError):
+        folder.make_own("found")
+    assert folder.remove_own("made") and not folder.remove_own("found")
+    assert [entry.name for entry in tmp_path.iterdir()] == ["found"]
+
+
+def test_intermediates_end_with_their_scope(spark, rows):
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: written(rows((1, MONDAY)))])
+        file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert any(folder.endswith(file.parents[1].name) for folder in abandoned_scratch(spark))
+    assert not file.parents[1].exists()
+
+
+def test_a_large_batch_meets_the_stored_ids_without_their_being_shuffled(spark_as_at_scale, tmp_path):
+    def batch(*ids: int):
+        return local_frame(spark_as_at_scale, [(str(n), *[None] * 6) for n in ids], schemas.TRANSACTION_SCHEMA)
+
+    batch(1, 2).write.parquet(f"{tmp_path}/seed")
+    warehouse = Warehouse(spark_as_at_scale, tmp_path / "a warehouse", {"fact_transactions": f"{tmp_path}/seed"})
+    index = warehouse.transaction_ids
+    warehouse.transactions.append(index.unseen_rows(batch(2, 3, 3)))
+    # The index has not seen that append yet, just as after a crash.
+    unseen = index.unseen_rows(batch(1, 3, 4))
+    assert_same_rows(unseen, batch(4))
+    tree = plan_of(unseen).split("== Initial Plan ==")[1].splitlines()
+    scan = next(number for number, line in enumerate(tree) if "nightledger_keys" in line)
+    assert "Join LeftSemi" in tree[scan - 1] or "Join LeftSemi" in tree[scan - 2] and "Filter" in tree[scan - 1]
+    assert "fact_transactions" not in plan_of(unseen)
+
+    index.compact()
+    assert len(index.obsolete_folders()) == 1
+    assert_same_rows(index.unseen_rows(batch(1, 2, 3, 5)), batch(5))
+
+
+def test_plain_sql_sees_finished_writes_only(spark, tmp_path):
+    def report(*days: date):
+        return local_frame(spark, [(None, "P", None, None, "rule", day) for day in days], schemas.REPORT_SCHEMA)
+
+    Warehouse(spark, tmp_path / "a warehouse").publish("published")
+    reader, table = spark.newSession(), Warehouse(spark, tmp_path / "a warehouse").report
+    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
+        assert reader.table(f"published.{name}").dtypes == local_frame(spark, [], schema).dtypes
+    table.replace_days(report(MONDAY, TUESDAY, WEDNESDAY), [])
+    table.replace_days(report(TUESDAY), [TUESDAY, WEDNESDAY])
+    with pytest.raises(PySparkException, match="full"):
+        table.replace_days(written(report(MONDAY)).where("raise_error('full') IS NULL"), [MONDAY])
+    assert_same_rows(reader.sql("SELECT * FROM published.fraud_report"), report(MONDAY, TUESDAY))
+
+
 def test_transactions_are_read_by_day_from_seed_and_appends(spark, tmp_path):
     def transactions(*moments):
         values = [(str(moment), moment, "K", "payment", Decimal(1), "success", "T") for moment in moments]
