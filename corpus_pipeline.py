@@ -15,7 +15,7 @@ from nightledger.llm.packing import pack_documents
 from nightledger.llm.quality import QualityModel
 from nightledger.llm.queries import TRAINING_TOKENIZER, read_table
 from nightledger.llm.tokenizing import DocumentTokenizer, tokenizer_file
-from nightledger.storage.scratch import written
+from nightledger.storage.scratch import scratch_path, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
