@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -47,24 +47,28 @@ class DropFolder:
         self._archive = Folder(spark, archive)
         self._by_kind = by_kind
 
-    def listing(self) -> DataFrame:
-        """The files that are there now, including the empty ones that a scan skips."""
-        return local_frame(self.spark, files.list_dropped(self._folder.uri, self._by_kind), FILE_SCHEMA)
+    def list_files(self) -> list[tuple]:
+        """The files that are there now, as rows of ``FILE_SCHEMA``, including the empty ones that a scan skips."""
+        return files.list_dropped(self._folder.uri, self._by_kind)
+
+    def listing(self, listed: Sequence[tuple] | None = None) -> DataFrame:
+        """The ``listed`` files, by default those that are there now, as a frame."""
+        return local_frame(self.spark, self.list_files() if listed is None else listed, FILE_SCHEMA)
 
     def arrivals(self) -> DataFrame:
         """The rows of :meth:`listing` as a stream. A file that is dropped again under its name comes again."""
         return arriving_files(self.spark, self._folder.uri, self._by_kind)
 
-    def read(self, feed: Feed, names: Collection[str] | None = None) -> DataFrame:
-        """The raw content of a feed's files, or of those among ``names``.
+    def read(self, feed: Feed, listed: Sequence[tuple] | None = None) -> DataFrame:
+        """The raw content of a feed's files among those ``listed``, by default those that are there now.
 
         That is (file_name, content) for workbooks and (file_name, position, line) for text. Lines end at a
         line feed, with or without a carriage return before it; a null line means that the file is unreadable.
         """
         own = [
             (name, path)
-            for kind, name, path, *_ in files.list_dropped(self._folder.uri, self._by_kind)
-            if kind == feed.kind and name.startswith(feed.prefix) and (names is None or name in names)
+            for kind, name, path, *_ in (self.list_files() if listed is None else listed)
+            if kind == feed.kind and name.startswith(feed.prefix)
         ]
         awkward = {file for file in own if _AWKWARD_NAME.search(file[0])}
         routes = ((self._scan, set(own) - awkward), (self._read_in_tasks, awkward))

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.functions.literals import literal
 from nightledger.functions.money import total
-from nightledger.operators.frames import aggregate, local_frame, over, union_all
-from nightledger.schemas import COUNT, FILE_AUDIT_SCHEMA, FILE_SCHEMA, STAGING_SCHEMAS, STG_TRANSACTIONS, schema_of
+from nightledger.operators.frames import aggregate, over, union_all
+from nightledger.schemas import COUNT, FILE_AUDIT_SCHEMA, STAGING_SCHEMAS, STG_TRANSACTIONS, schema_of
 from nightledger.session import run_together
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.feeds import TRANSACTION_FEED, Feed
@@ -38,13 +38,12 @@ def start_intake(
         files = batch.collect()
         if not files:
             return
-        arrived = local_frame(drop.spark, files, FILE_SCHEMA)
+        arrived = drop.listing(files)
         if audit.has_write(tag):
             drop.archive(audit.read().join(arrived, ["path", "modified_ns"], "left_semi").where(ACCEPTED))
             return
-        names = {file.file_name for file in files}
-        present = [feed for feed in feeds if any(name.startswith(feed.prefix) for name in names)]
-        intakes = run_together(drop.spark, [partial(Intake, drop.read(feed, names), feed) for feed in present or feeds])
+        present = [feed for feed in feeds if any(file.file_name.startswith(feed.prefix) for file in files)]
+        intakes = run_together(drop.spark, [partial(Intake, drop.read(feed, files), feed) for feed in present or feeds])
         # A file that was replaced before it had been read is left to the next batch.
         verdicts = written(audit_files(arrived.intersect(drop.listing()), intakes))
         if present:
