@@ -28,9 +28,9 @@ _SCORE_COLUMNS = "doc_id bigint, n_words bigint, n_unseen bigint, n_full_matches
 
 
 def score_documents(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+    docs: DataFrame, training: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
-    """Score every whole text by the counts of ``reference``, or else by those of all *other* rows of ``docs``.
+    """Score every whole text by the counts of ``training``, or else by those of all *other* rows of ``docs``.
 
     Words are the runs between ASCII white space, with A-Z in lower case. A text's first words use the
     shorter n-grams that they have, without penalty. Returns for each row its doc_id, n_words, n_unseen
@@ -42,12 +42,12 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff above 0 and at most 1")
-    corpora = [Batches.of(corpus) for corpus in (docs, reference) if corpus is not None]
+    corpora = [Batches.of(corpus) for corpus in (docs, training) if corpus is not None]
     batches, text_bytes = sum(each.count for each in corpora), sum(each.text_bytes for each in corpora)
     space = KeySpace.sized(order * text_bytes // 10, senders=batches, owners=2 * batches, spare_bits=_SPARE_BITS)
-    scorer = _Scorer(space, order, backoff, leaves_one_out=reference is None)
+    scorer = _Scorer(space, order, backoff, leaves_one_out=training is None)
     exploded = [corpus.explode(space, scorer.count_ngrams) for corpus in corpora]
-    joined = join_own_counts(*exploded, space) if reference is None else join_counts(*exploded, space)
+    joined = join_own_counts(*exploded, space) if training is None else join_counts(*exploded, space)
     scores = corpora[0].regroup(joined, scorer.score, _SCORE_COLUMNS)
     return scores.selectExpr("*", "power(10, try_divide(-log10_score, n_words)) AS perplexity")
 

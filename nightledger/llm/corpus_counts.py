@@ -83,14 +83,14 @@ def join_own_counts(exploded: DataFrame, space: KeySpace) -> DataFrame:
     return exploded.groupBy("owner").applyInArrow(join_partition, _JOINED_COLUMNS)
 
 
-def join_counts(exploded: DataFrame, reference: DataFrame, space: KeySpace) -> DataFrame:
+def join_counts(exploded: DataFrame, training: DataFrame, space: KeySpace) -> DataFrame:
     """Each exploded key's count in another corpus, which was exploded into the same ``space``."""
 
     def join_partition(rows: pa.Table, counted: pa.Table) -> pa.Table:
         keys, bounds = space.decode(rows)
         return _answers(rows, _CountTable(space.decode(counted)[0], decode_counts(counted)).counts_of(keys), bounds)
 
-    return exploded.groupBy("owner").cogroup(reference.groupBy("owner")).applyInArrow(join_partition, _JOINED_COLUMNS)
+    return exploded.groupBy("owner").cogroup(training.groupBy("owner")).applyInArrow(join_partition, _JOINED_COLUMNS)
 
 
 class _CountTable:

@@ -21,12 +21,12 @@ def ngram_counts(text: str | None, order: int) -> Counter:
     return Counter(tuple(words[start:stop]) for start, stop in spans)
 
 
-def brute_force(rows: list[tuple], reference: list[tuple] | None, order: int) -> list[tuple]:
+def brute_force(rows: list[tuple], training: list[tuple] | None, order: int) -> list[tuple]:
     corpus, scored = Counter(), []
-    for _, text in rows if reference is None else reference:
+    for _, text in rows if training is None else training:
         corpus.update(ngram_counts(text, order))
     for doc_id, text in rows:
-        words, own = words_of(lowered(text)), ngram_counts(text, order) if reference is None else Counter()
+        words, own = words_of(lowered(text)), ngram_counts(text, order) if training is None else Counter()
 
         def seen(gram: tuple, own: Counter = own) -> int:
             return corpus[gram] - own[gram]
@@ -54,7 +54,7 @@ def assert_same_scores(scores, expected: list[tuple]) -> None:
 
 
 @pytest.mark.parametrize(
-    ("rows", "reference", "order"),
+    ("rows", "training", "order"),
     [
         (ODD_ROWS, None, 3),
         (FEW_WORDS, None, 5),
@@ -65,12 +65,12 @@ def assert_same_scores(scores, expected: list[tuple]) -> None:
         ([(1, None), (2, " ")], None, 3),
         ([], None, 3),
     ],
-    ids=["odd", "order five", "order one", "reference", "large reference", "empty reference", "no words", "empty"],
+    ids=["odd", "order five", "order one", "training", "large training", "empty training", "no words", "empty"],
 )
-def test_scores_equal_brute_force(finely_divided, rows, reference, order):
-    counted = None if reference is None else documents(finely_divided, reference)
+def test_scores_equal_brute_force(finely_divided, rows, training, order):
+    counted = None if training is None else documents(finely_divided, training)
     scores = score_documents(documents(finely_divided, rows), counted, order)
-    assert_same_scores(scores, brute_force(rows, reference, order))
+    assert_same_scores(scores, brute_force(rows, training, order))
 
 
 def test_the_query_equals_brute_force_and_shuffles_the_texts_once(spark, sample):
