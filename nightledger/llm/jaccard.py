@@ -12,6 +12,9 @@ Spark narrows down who can meet whom, and loses no link in doing so:
    signature trees and traverses them together (:mod:`nightledger.llm.signature_tree`).
 
 A pair that meets in several cells counts in the first. Tasks return a row per profile, not per link.
+
+A huge family of near copies is not paired off. Its tiles first meet only their neighbours, which is
+enough to join it into one component. A second pass then compares only what lies outside of that.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from nightledger.llm.signature_tree import SignatureTree, similar_pairs, token_b
 from nightledger.llm.words import extend, find_words, lower_ascii
 from nightledger.operators.frames import aggregate
 from nightledger.operators.graph import connected_components
-from nightledger.operators.skew import join_splittably
+from nightledger.operators.skew import join_splittably, rows_with_keys
 from nightledger.storage.scratch import written
 
 TILE_SHINGLES_SETTING = "spark.nightledger.tileShingles"
@@ -42,22 +45,30 @@ TILE_SHINGLES_SETTING = "spark.nightledger.tileShingles"
 _DEFAULT_TILE_SHINGLES = 1 << 20
 # A tile's bitmaps take at most a bit per profile and shingle, so a tile of more profiles gets fewer shingles.
 _PROFILES_PER_FULL_TILE = 256
+# In a first pass, tiles hold this few profiles and meet only the next tile on either side.
+_SMALL_TILE = 32
 # Shingles that share a key by chance only seem more frequent than they are, which costs time and no link.
 _SPARE_BITS = 8
 _DESCRIPTION_COLUMNS = (
     "row_id bigint, doc_id bigint, text_key bigint, n_shingles bigint, n_shared bigint, bulk bigint, "
     "profile string, rarest array<bigint>, text binary"
 )
+_LINK_COLUMNS = "node bigint, leader bigint, links bigint"
 
 
-def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of (doc_id, text_key, n_shingles, component_id, n_links, kept) for each row of ``docs``.
+def jaccard_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
+    """One row of (doc_id, text_key, n_shingles, component_id, kept) for each row of ``docs``.
 
     A text's set holds its distinct runs of ``shingle_words`` words, which lie between ASCII white space
     and have A-Z in lower case; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Two
     rows are linked if their sets' similarity is at least ``threshold``. ``component_id`` is the least
     doc_id that links lead to, and ``kept`` marks exactly one row that has it.
 
+    ``count_links`` adds each row's ``n_links``. Every link must then be found, also within a component,
+    so the work grows with the square of the number of profiles in one family.
+
     A text that is null or has no words is linked with nothing. Repeated rows are linked with each other.
     A null id names a component only if it has no other. Other columns are ignored, and an empty table
     gives an empty result.
@@ -71,9 +82,20 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     described = written(batches.regroup(frequencies, tasks.describe, _DESCRIPTION_COLUMNS))
     profiles = written(_profiles_of(described))
     texts = described.where("profile IS NOT NULL").selectExpr("row_id AS node", "text")
-    tile_pairs = join_splittably(_deal_tiles(_cell_members(profiles)), texts, "node").groupBy("cell", "low", "high")
-    linked = written(tile_pairs.applyInArrow(lambda rows: tasks.link(rows), "node bigint, leader bigint, links bigint"))
-    return _classify(described, _linked_profiles(profiles, linked, tasks.threshold))
+
+    def search(members: DataFrame, layout: DataFrame, exhaustive: bool) -> DataFrame:
+        dealt = join_splittably(_deal_tiles(members, layout, exhaustive), texts, "node")
+        return written(dealt.groupBy("cell", "low", "high").applyInArrow(lambda rows: tasks.link(rows), _LINK_COLUMNS))
+
+    members = _cell_members(profiles)
+    layout = written(_lay_out_cells(members, exhaustive=count_links))
+    linked = search(members, layout, exhaustive=count_links)
+    unfinished = layout.where("other_tiles + crowd_tiles > 2")
+    if not count_links and not unfinished.isEmpty():
+        members = written(_by_component(rows_with_keys(members, unfinished, "cell"), linked))
+        linked = linked.union(search(members, _lay_out_cells(members, exhaustive=True), exhaustive=True))
+    classes = _classify(described, _linked_profiles(profiles, linked, tasks.threshold))
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -94,49 +116,68 @@ def _profiles_of(described: DataFrame) -> DataFrame:
 
 
 def _cell_members(profiles: DataFrame) -> DataFrame:
-    """A row for each profile and cell, with the profile's ``earlier`` cells and the first of them as ``home``."""
+    """A row for each profile and cell, with its ``earlier`` cells. Those with the same first cell are a ``party``."""
     postings = profiles.selectExpr("node", "twins", "bulk", "explode(rarest) AS shingle")
     meetings = aggregate(postings, ["shingle"], "min(node) AS cell", "count(*) AS holders").where("holders > 1")
     visits = join_splittably(postings, meetings, "shingle")
     cells = written(aggregate(visits, ["node", "twins", "bulk"], "sort_array(collect_set(cell)) AS cells"))
     members = cells.selectExpr("*", "posexplode(cells) AS (place, cell)")
-    return members.selectExpr("cell", "node", "twins", "bulk", "slice(cells, 1, place) AS earlier", "cells[0] AS home")
+    earlier = ("slice(cells, 1, place) AS earlier", "if(place > 0, cells[0], NULL) AS party")
+    return members.selectExpr("cell", "node", "twins", "bulk", *earlier)
 
 
-def _deal_tiles(members: DataFrame) -> DataFrame:
-    """Each member once for every pair of tiles (``low``, ``high``) that its own ``tile`` is part of.
+def _by_component(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members, with the components found so far as their parties."""
+    parties = _components(linked).selectExpr("node", "component AS party")
+    return join_splittably(members.drop("party"), parties, "node", "left")
 
-    A cell's *crowd* is its largest party of visitors from one earlier home. They have met there, so
-    they get tiles of their own, which are not paired with each other.
+
+def _lay_out_cells(members: DataFrame, exhaustive: bool) -> DataFrame:
+    """How many tiles each cell has for its ``crowd``, the largest party, and how many for its other members.
+
+    The members of a party need not meet each other, so the crowd's tiles are not paired among
+    themselves, and a cell that holds nothing else is left out. An ``exhaustive`` search copies each tile
+    once for every other, so there the others' tiles are as large as a task allows, and the crowd's no larger.
     """
     limit = int(members.sparkSession.conf.get(TILE_SHINGLES_SETTING, str(_DEFAULT_TILE_SHINGLES)))
 
     def tiles_for(size: str, bulk: str) -> str:
-        return f"int(ceil(greatest({bulk} / {limit}, sqrt({bulk} / {limit} * {size} / {_PROFILES_PER_FULL_TILE}))))"
+        most_profiles = f"greatest(size - largest.size, {_SMALL_TILE})" if exhaustive else _SMALL_TILE
+        for_bitmaps = f"sqrt({bulk} / {limit} * {size} / {_PROFILES_PER_FULL_TILE})"
+        return f"int(ceil(greatest({bulk} / {limit}, {for_bitmaps}, {size} / {most_profiles})))"
 
-    parties = aggregate(members, ["cell", "home"], "count(*) AS size", "sum(bulk) AS bulk")
-    visitors = "if(home != cell, struct(bulk, size, home), struct(0L AS bulk, 0L AS size, -1L AS home))"
-    cells = aggregate(parties, ["cell"], "sum(size) AS size", "sum(bulk) AS bulk", f"max({visitors}) AS crowd")
-    layout = cells.selectExpr(
+    parties = aggregate(members, ["cell", "party"], "count(*) AS size", "sum(bulk) AS bulk")
+    largest = "max(if(party IS NULL, struct(0L AS bulk, 0L AS size, party), struct(bulk, size, party))) AS largest"
+    layout = aggregate(parties, ["cell"], "sum(size) AS size", "sum(bulk) AS bulk", largest).selectExpr(
         "cell",
-        "crowd.home AS crowd_home",
-        f"{tiles_for('crowd.size', 'crowd.bulk')} AS crowd_tiles",
-        f"{tiles_for('(size - crowd.size)', '(bulk - crowd.bulk)')} AS other_tiles",
+        "largest.party AS crowd",
+        f"{tiles_for('largest.size', 'largest.bulk')} AS crowd_tiles",
+        f"{tiles_for('(size - largest.size)', '(bulk - largest.bulk)')} AS other_tiles",
     )
-    placed = join_splittably(members, layout.where("other_tiles > 0"), "cell").selectExpr(
+    return layout.where("other_tiles > 0")
+
+
+def _deal_tiles(members: DataFrame, layout: DataFrame, exhaustive: bool) -> DataFrame:
+    """Each member once for every pair (``low``, ``high``) of its own ``tile`` and one that it is to meet."""
+    placed = join_splittably(members, layout, "cell").selectExpr(
         "*",
-        "if(home = crowd_home, other_tiles + pmod(hash(node), crowd_tiles), pmod(hash(node), other_tiles)) AS tile",
-        "explode(sequence(0, other_tiles + if(home = crowd_home, 0, crowd_tiles) - 1)) AS partner",
+        "if(party = crowd, other_tiles + pmod(hash(node), crowd_tiles), pmod(hash(node), other_tiles)) AS tile",
+        "other_tiles + if(party = crowd, 0, crowd_tiles) - 1 AS last_partner",
     )
+    first, last = ("0", "last_partner") if exhaustive else ("greatest(tile - 1, 0)", "least(tile + 1, last_partner)")
+    paired = placed.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS partner")
     pair = ("least(tile, partner) AS low", "greatest(tile, partner) AS high")
-    return placed.selectExpr("node", "twins", "earlier", "cell", "tile", *pair)
+    return paired.selectExpr("node", "twins", "earlier", "cell", "tile", *pair)
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    components = connected_components(linked.selectExpr("node AS member", "leader AS anchor"))
+    return components.selectExpr("member AS node", "component")
 
 
 def _linked_profiles(profiles: DataFrame, linked: DataFrame, threshold: Fraction) -> DataFrame:
     """(profile, n_links, first) for the profiles whose rows have links; ``first`` is their component's first row."""
-    components = connected_components(linked.selectExpr("node AS member", "leader AS anchor"))
-    totals = aggregate(linked, ["node"], "sum(links) AS links")
-    others = totals.join(components.withColumnRenamed("member", "node"), "node")
+    others = aggregate(linked, ["node"], "sum(links) AS links").join(_components(linked), "node")
     twins_are_linked = f"n_shared * {threshold.denominator} >= (2 * n_shingles - n_shared) * {threshold.numerator}"
     placed = profiles.join(others, "node", "left").selectExpr(
         "profile",
@@ -156,8 +197,8 @@ def _classify(described: DataFrame, linked_profiles: DataFrame) -> DataFrame:
         "text_key",
         "n_shingles",
         "coalesce(first.doc_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
         "coalesce(first.row_id, row_id) = row_id AS kept",
+        "coalesce(n_links, 0) AS n_links",
     )
 
 

@@ -74,9 +74,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, where a link is a similarity of 0.85 on four-word shingles."""
+    """Each document's class of near copies, where a link is a similarity of 0.85 on four-word shingles."""
     classes = jaccard_classes(read_table(spark, data_dir), shingle_words=4, threshold=0.85)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -33,8 +33,5 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT links.other, origin FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, n_shingles,
-       (SELECT min(origin) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """

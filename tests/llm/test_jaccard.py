@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightledger.llm import queries, queries_sql, signature_tree
-from nightledger.llm.jaccard import drop_near_copies, jaccard_classes
+from nightledger.llm.jaccard import TILE_SHINGLES_SETTING, drop_near_copies, jaccard_classes
 from nightledger.llm.ragged import bounds_of
 from nightledger.llm.signature_tree import SignatureTree, similar_pairs, token_bitmaps
 from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, words_of
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, session_with
 
 
 def is_similar(first: set, second: set, threshold: Fraction) -> bool:
@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
             links[a], links[b] = links[a] + 1, links[b] + 1
             low, high = sorted((first[a], first[b]))
             first = [low if each == high else each for each in first]
-    return [(row[0], len(sets[at]), rows[first[at]][0], links[at], first[at] == at) for at, row in enumerate(rows)]
+    return [(row[0], len(sets[at]), rows[first[at]][0], first[at] == at, links[at]) for at, row in enumerate(rows)]
 
 
 def families(seed: int) -> list[tuple[int, str]]:
@@ -93,10 +93,18 @@ def test_unrelated_families_are_pruned_above_the_leaves(monkeypatch):
     ids=["four words", "five words", "single words", "odd", "empty"],
 )
 def test_classes_and_links_equal_brute_force(finely_divided, rows, width, threshold):
-    classes = jaccard_classes(documents(finely_divided, rows), width, float(threshold))
+    classes = jaccard_classes(documents(finely_divided, rows), width, float(threshold), count_links=True)
     assert_same_rows(classes.drop("text_key"), brute_force(rows, width, threshold))
 
 
+@pytest.mark.usefixtures("side_by_side")
+@pytest.mark.parametrize(("seed", "threshold"), [(4, "0.85"), (5, "0.92")])
+def test_skipping_the_links_within_components_changes_no_class(spark, seed, threshold):
+    docs = documents(session_with(spark, {TILE_SHINGLES_SETTING: "200"}), families(seed))
+    classes = jaccard_classes(docs, 4, float(threshold)).drop("text_key")
+    assert_same_rows(classes, [row[:-1] for row in brute_force(families(seed), 4, threshold)])
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words, others = prose(1, 24).split(), prose(2, 24).split()
