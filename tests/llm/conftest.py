@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, settings
 
 from nightledger.llm.corpus_counts import BATCH_BYTES_SETTING
 from nightledger.llm.jaccard import TILE_SHINGLES_SETTING
@@ -9,6 +10,10 @@ from nightledger.llm.queries import TRAINING_TOKENIZER
 from nightledger.llm.tokenizing import DocumentTokenizer, tokenizer_file
 from tests.support import session_with
 
+# Spark jobs of other tests run meanwhile, so the time that an example takes says nothing.
+settings.register_profile("beside Spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside Spark")
+
 
 @pytest.fixture(scope="session")
 def finely_divided(spark):

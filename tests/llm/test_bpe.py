@@ -37,7 +37,7 @@ def unpacked(ids: pa.Array) -> list[list[int]]:
     return [np.frombuffer(value, "<u4").tolist() for value in ids.to_pylist()]
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(TRICKY_TEXTS)
 def test_ids_equal_the_librarys_and_decode_to_the_text(texts):
     ids = CODEC.encode(pa.array(texts))
@@ -45,7 +45,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(texts):
     assert CODEC.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(TRICKY_TEXTS)
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     whole = [[*ids, 0] for ids in CACHED_TOKENIZER._id_lists(texts)]
