@@ -50,6 +50,12 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def release_memory() -> None:
+    """Give back what the allocators keep for reuse. Workers outlive tasks, and would carry it into later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int
 ) -> Callable[[Column], Column]:
@@ -57,7 +63,9 @@ def sliced_udf(
     shared = share(spark, function)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(values[part]) for part in bounded_slices(values, slice_bytes)])
+        results = pa.concat_arrays([shared.value(values[part]) for part in bounded_slices(values, slice_bytes)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)
 

@@ -12,15 +12,16 @@ read more than once and must give the same partitions each time, as any table do
 
 from __future__ import annotations
 
+import base64
 import hashlib
-import itertools
+import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from nightledger.llm.documents import DOC_ID, TEXT_BYTES, TEXT_KEY, keep_documents
 from nightledger.llm.golomb import KEY_COLUMNS, KeySpace, pack_bits, unpack_bits
@@ -29,7 +30,7 @@ from nightledger.operators.skew import join_splittably
 from nightledger.storage.scratch import written
 
 _ROWS_PER_OWNER = 1_000_000
-_MESSAGE_COLUMNS = f"sender int, sender_rows bigint, {KEY_COLUMNS}"
+_MESSAGE_COLUMNS = f"sender int, sender_rows int, {KEY_COLUMNS}"
 _SCREENED_COLUMNS = "doc_id bigint, text_key bigint, text_sha256 string, suspect binary"
 
 
@@ -70,7 +71,8 @@ def _screen(docs: DataFrame, normalise: Callable[[bytes], bytes], spare_bits: in
     spark, count = docs.sparkSession, docs.count()
     if not count:
         return spark.createDataFrame([], _SCREENED_COLUMNS)
-    rows = docs.selectExpr(DOC_ID, f"{TEXT_KEY} AS text_key", f"{TEXT_BYTES} AS text").rdd
+    # As JSON, both sides of the zip come straight from the JVM. Pickled rows would each need a Python process more.
+    rows = docs.selectExpr(DOC_ID, f"{TEXT_KEY} AS text_key", f"{TEXT_BYTES} AS text").toJSON()
     senders = rows.getNumPartitions()
     owners = max(count // _ROWS_PER_OWNER + 1, min(senders, spark.sparkContext.defaultParallelism))
     exchange = _Exchange(KeySpace.sized(count, senders, owners, spare_bits), normalise)
@@ -78,9 +80,14 @@ def _screen(docs: DataFrame, normalise: Callable[[bytes], bytes], spare_bits: in
     bitmaps = sent.groupBy("owner").applyInArrow(
         lambda messages: exchange.answer(messages), "sender int, owner bigint, bitmap binary"
     )
-    answered = sent.join(bitmaps, ["sender", "owner"]).repartitionById(senders, "sender").rdd
-    screened = rows.zip(answered.mapPartitions(exchange.receive)).mapPartitions(exchange.screen)
-    return spark.createDataFrame(screened, _SCREENED_COLUMNS, verifySchema=False)
+    answered = sent.join(bitmaps, ["sender", "owner"]).groupBy("sender")
+    received = answered.applyInArrow(
+        lambda messages: exchange.receive(messages), "sender int, sender_rows int, repeated array<bigint>"
+    )
+    # A zip pairs rows off, so a partition's first row gets the repeated fingerprints and all others a blank.
+    padded = "explode(array_prepend(array_repeat(CAST(NULL AS ARRAY<BIGINT>), sender_rows - 1), repeated)) AS repeated"
+    news = received.repartitionById(senders, "sender").selectExpr(padded).toJSON()
+    return spark.createDataFrame(rows.zip(news).mapPartitions(exchange.screen), _SCREENED_COLUMNS, verifySchema=False)
 
 
 @dataclass(frozen=True)
@@ -90,8 +97,8 @@ class _Exchange:
     space: KeySpace
     normalise: Callable[[bytes], bytes]
 
-    def send(self, sender: int, rows: Iterable[Row]) -> Iterator[tuple]:
-        fingerprints = np.fromiter((self._fingerprint(self.normalise(bytes(row[-1]))) for row in rows), np.int64)
+    def send(self, sender: int, rows: Iterable[str]) -> Iterator[tuple]:
+        fingerprints = np.fromiter((self._fingerprint(self._normal_text(json.loads(row))) for row in rows), np.int64)
         distinct, counts = np.unique(fingerprints, return_counts=True)
         messages, _ = self.space.encode(np.repeat(distinct, np.minimum(counts, 2)))
         for message in zip(*(column.to_pylist() for column in messages.values())):
@@ -102,22 +109,22 @@ class _Exchange:
         _, inverse, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
         return messages.select(["sender", "owner"]).append_column("bitmap", pack_bits(counts[inverse] > 1, bounds))
 
-    def receive(self, answered: Iterable[Row]) -> Iterator[np.ndarray | None]:
-        """A partition's repeated fingerprints, then a blank for each further row, since ``zip`` pairs items off."""
-        messages = pa.Table.from_pylist([message.asDict() for message in answered])
-        if len(messages):
-            fingerprints, bounds = self.space.decode(messages)
-            yield fingerprints[unpack_bits(messages["bitmap"], bounds)]
-            yield from itertools.repeat(None, messages["sender_rows"][0].as_py() - 1)
+    def receive(self, messages: pa.Table) -> pa.Table:
+        """From a partition's messages and their bitmaps, its fingerprints that are repeated anywhere."""
+        fingerprints, bounds = self.space.decode(messages)
+        repeated = fingerprints[unpack_bits(messages["bitmap"], bounds)]
+        return messages.select(["sender", "sender_rows"]).slice(0, 1).append_column("repeated", pa.array([repeated]))
 
-    def screen(self, zipped: Iterable[tuple[Row, np.ndarray | None]]) -> Iterator[tuple]:
+    def screen(self, zipped: Iterable[tuple[str, str]]) -> Iterator[tuple]:
         repeated: set[int] = set()
-        for (doc_id, text_key, text), received in zipped:
-            if received is not None:
-                repeated = set(received.tolist())
-            normal = self.normalise(bytes(text))
+        for row, news in (map(json.loads, pair) for pair in zipped):
+            repeated.update(news.get("repeated") or ())
+            normal = self._normal_text(row)
             suspect = normal if self._fingerprint(normal) in repeated else None
-            yield doc_id, text_key, hashlib.sha256(normal).hexdigest(), suspect
+            yield row.get("doc_id"), row["text_key"], hashlib.sha256(normal).hexdigest(), suspect
+
+    def _normal_text(self, row: dict) -> bytes:
+        return self.normalise(base64.b64decode(row["text"]))
 
     def _fingerprint(self, normal_text: bytes) -> int:
         return xxhash.xxh3_64_intdigest(normal_text) >> (64 - self.space.bits)

@@ -29,7 +29,7 @@ MOST_LANGUAGES = 500
 # Stands before each text, as its first context. UTF-8 never uses this byte.
 _START = 0xFF
 _BYTE = np.uint64(8)
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightledger.llm.documents import DOC_ID, measure, share
+from nightledger.llm.documents import DOC_ID, measure, release_memory, share
 from nightledger.llm.ragged import binary_array, bounded_slices, bounds_of, flat_bytes, owners_of, places_in
 from nightledger.llm.tokenizing import ID_TYPE, SLICE_BYTES, VALID_TEXT, DocumentTokenizer
 from nightledger.operators.frames import aggregate
@@ -52,6 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = SE
         for batch in batches:
             for part in bounded_slices(batch["text"], SLICE_BYTES):
                 yield _pieces_of(batch["doc_id"][part], shared.value.encode(batch["text"][part]), capacity)
+                release_memory()
 
     return docs.selectExpr(DOC_ID, f"{VALID_TEXT} AS text").mapInArrow(cut, _PIECE_COLUMNS)
 
