@@ -137,12 +137,14 @@ def _lay_out_cells(members: DataFrame, exhaustive: bool) -> DataFrame:
 
     The members of a party need not meet each other, so the crowd's tiles are not paired among
     themselves, and a cell that holds nothing else is left out. An ``exhaustive`` search copies each tile
-    once for every other, so there the others' tiles are as large as a task allows, and the crowd's no larger.
+    once for every other, so there tiles are only so small that a cell's pairs of tiles occupy all partitions.
     """
-    limit = int(members.sparkSession.conf.get(TILE_SHINGLES_SETTING, str(_DEFAULT_TILE_SHINGLES)))
+    settings = members.sparkSession.conf
+    limit = int(settings.get(TILE_SHINGLES_SETTING, str(_DEFAULT_TILE_SHINGLES)))
+    pairs_per_partition = f"(size - largest.size) / {settings.get('spark.sql.shuffle.partitions')} * size"
+    most_profiles = f"greatest(sqrt({pairs_per_partition}), {_SMALL_TILE})" if exhaustive else _SMALL_TILE
 
     def tiles_for(size: str, bulk: str) -> str:
-        most_profiles = f"greatest(size - largest.size, {_SMALL_TILE})" if exhaustive else _SMALL_TILE
         for_bitmaps = f"sqrt({bulk} / {limit} * {size} / {_PROFILES_PER_FULL_TILE})"
         return f"int(ceil(greatest({bulk} / {limit}, {for_bitmaps}, {size} / {most_profiles})))"
 
