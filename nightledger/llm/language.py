@@ -91,11 +91,14 @@ class LanguageModel:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, sample_bytes: int = 4 << 20) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame, order: int = 4, sample_bytes: int = 4 << 20, total_bytes: int = 32 << 20
+    ) -> LanguageModel:
         """Learn from the rows of (text, lang) that have both. Copies of a text count once.
 
-        Each language learns from whole texts, drawn by hash until they reach ``sample_bytes``, which
-        so bounds its tree. There may be at most :data:`MOST_LANGUAGES` languages.
+        Each language learns from whole texts, drawn by hash until they reach ``sample_bytes`` or its
+        equal share of ``total_bytes``, which so bounds the whole model that tasks receive. There may be
+        at most :data:`MOST_LANGUAGES` languages.
         """
         if not 0 <= order <= 6:
             raise ValueError("the order must be between 0 and 6")
@@ -108,7 +111,8 @@ class LanguageModel:
                         grams, counts = np.unique(_grams_of(texts[part], order)[0].view(np.int64), return_counts=True)
                         yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
-        partial_counts = _training_texts(docs, sample_bytes).mapInArrow(count_grams, "lang string, gram long, n long")
+        examples = _training_texts(docs, sample_bytes, total_bytes)
+        partial_counts = examples.mapInArrow(count_grams, "lang string, gram long, n long")
         counts = aggregate(partial_counts.where(f"gram & 255 != {_START}"), ["lang", "gram"], "sum(n) AS n").toArrow()
         trees = {}
         for language in sorted(counts["lang"].unique().to_pylist()):
@@ -176,12 +180,13 @@ class LanguageModel:
         return pa.record_batch(guesses).to_struct_array()
 
 
-def _training_texts(docs: DataFrame, sample_bytes: int) -> DataFrame:
+def _training_texts(docs: DataFrame, sample_bytes: int, total_bytes: int) -> DataFrame:
     labelled = docs.selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT_BYTES} AS text")
     labelled = labelled.where("lang IS NOT NULL AND length(text) > 0")
     sizes = aggregate(labelled, ["lang"], "sum(length(text)) AS bytes").limit(MOST_LANGUAGES + 1).toArrow()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has over {MOST_LANGUAGES} different values")
+    sample_bytes = min(sample_bytes, total_bytes // max(len(sizes), 1))
     # A first cut, before any shuffle, leaves about twice the sample.
     drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang").where(
         f"pmod(xxhash64(text), bytes) < {2 * sample_bytes} + length(text)"

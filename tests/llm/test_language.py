@@ -84,6 +84,15 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert_same_rows(LanguageModel.fit(docs).identify(docs).select("lang_pred", "score"), [("yy", 0.5)] * 2)
 
 
+def test_many_languages_share_one_bound_on_what_is_learned(spark):
+    docs, text = documents(spark, TRAINING, COLUMNS), pa.array([prose(91, 40, "ta ne ül gh")])
+    whole, each, shared = (
+        LanguageModel.fit(docs, **bound).code_lengths(text).tolist()
+        for bound in ({}, {"sample_bytes": 600}, {"total_bytes": 1200})
+    )
+    assert each == shared != whole
+
+
 def test_nothing_to_learn_from(spark):
     nothing, docs = documents(spark, [], COLUMNS), documents(spark, [(1, "text")])
     model = LanguageModel.fit(nothing)
