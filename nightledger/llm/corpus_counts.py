@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightledger.llm.documents import TEXT_KEY, measure, texts_of
+from nightledger.llm.documents import TEXT_KEY, measure, texts_of, with_serials
 from nightledger.llm.golomb import COUNT_COLUMNS, KEY_COLUMNS, KeySpace, decode_counts, encode_counts
 from nightledger.llm.ragged import look_up, reduce_each, run_bounds
 
@@ -40,8 +40,9 @@ class Batches:
         batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
         to_occupy_cores = min(spark.sparkContext.defaultParallelism, 16 * text_bytes // batch_bytes)
         count = max(text_bytes // batch_bytes + 1, to_occupy_cores)
-        keyed = texts_of(docs).selectExpr("*", f"{TEXT_KEY} AS text_key")
-        return cls(keyed.selectExpr("*", f"pmod(xxhash64(doc_id, text_key), {count}) AS batch"), count, text_bytes)
+        keyed = with_serials(texts_of(docs)).selectExpr("*", f"{TEXT_KEY} AS text_key")
+        batch = f"pmod(xxhash64(doc_id, text_key, serial), {count}) AS batch"
+        return cls(keyed.selectExpr("doc_id", "text", "text_key", batch), count, text_bytes)
 
     def explode(self, space: KeySpace, count_keys: Callable[[pa.ChunkedArray], tuple]) -> DataFrame:
         """The rows of (batch, owner, keys, counts). ``count_keys`` gives a :func:`tally` of a batch's texts."""

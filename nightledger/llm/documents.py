@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.ragged import bounded_slices
 from nightledger.operators.frames import aggregate
+from nightledger.operators.skew import find_heavy_keys
 from nightledger.storage.scratch import written
 
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
@@ -20,6 +21,8 @@ TEXT_BYTES = "CAST(coalesce(CAST(text AS STRING), '') AS BINARY)"
 # Tells apart the rows that share a doc_id, or have none.
 TEXT_KEY = f"xxhash64({TEXT_BYTES})"
 
+_CROWDED_ID_ROWS = 1000
+
 
 class CorpusSize(NamedTuple):
     documents: int
@@ -35,6 +38,20 @@ def measure(docs: DataFrame) -> CorpusSize:
     return CorpusSize(*texts_of(docs).selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first())
 
 
+def with_serials(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``serial``, which numbers those of any doc_id that very many share, null included.
+
+    A hash that includes it deals even identical rows evenly. The numbered rows are written once, so
+    that a repeated task deals them as before. All other rows get 0 and are not copied.
+    """
+    crowded = find_heavy_keys(rows, "doc_id", _CROWDED_ID_ROWS)
+    ordinary = rows.where(f"NOT {crowded.condition}").selectExpr("*", "0L AS serial")
+    if not crowded:
+        return ordinary
+    numbered = rows.where(crowded.condition).selectExpr("*", "monotonically_increasing_id() AS serial")
+    return ordinary.union(written(numbered))
+
+
 class _ByValue:
     """Pickles as the value it wraps, code included, which a plain broadcast would leave out."""
 

@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightledger.llm.documents import DOC_ID, measure, release_memory, share
+from nightledger.llm.documents import DOC_ID, measure, release_memory, share, with_serials
 from nightledger.llm.ragged import binary_array, bounded_slices, bounds_of, flat_bytes, owners_of, places_in
 from nightledger.llm.tokenizing import ID_TYPE, SLICE_BYTES, VALID_TEXT, DocumentTokenizer
 from nightledger.operators.frames import aggregate
 
 SEQUENCE_TOKENS = 2048
-_PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+_PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, serial bigint"
 _PIECES_PER_GROUP = 16_000
 
 
@@ -35,29 +35,30 @@ def pack_documents(
     """
     size = measure(docs)
     most_pieces = size.documents + size.text_bytes // capacity
-    pieces = cut_pieces(docs, tokenizer, capacity).selectExpr("doc_id", "piece", "start", "length", payload)
+    pieces = cut_pieces(docs, tokenizer, capacity).selectExpr("doc_id", "piece", "start", "length", payload, "serial")
     return pack_pieces(pieces, capacity, most_pieces // _PIECES_PER_GROUP + 1)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """(doc_id, piece, start, length, token_ids): each whole text's ids, cut only if they exceed ``capacity``.
+    """(doc_id, piece, start, length, token_ids, serial): each whole text's ids, cut only if they exceed ``capacity``.
 
     The first piece takes the remainder and the others are full. A null or empty text is one piece
-    that holds the end id. Null ids and repeated rows give pieces like any other row, other columns
-    are ignored, and an empty table gives an empty result.
+    that holds the end id. Null ids and repeated rows give pieces like any other row, and where they
+    are very many, ``serial`` tells them apart. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     shared = share(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["text"], SLICE_BYTES):
-                yield _pieces_of(batch["doc_id"][part], shared.value.encode(batch["text"][part]), capacity)
+                yield _pieces_of(batch[part], shared.value.encode(batch["text"][part]), capacity)
                 release_memory()
 
-    return docs.selectExpr(DOC_ID, f"{VALID_TEXT} AS text").mapInArrow(cut, _PIECE_COLUMNS)
+    return with_serials(docs.selectExpr(DOC_ID, f"{VALID_TEXT} AS text")).mapInArrow(cut, _PIECE_COLUMNS)
 
 
-def _pieces_of(doc_ids: pa.Array, packed_ids: pa.Array, capacity: int) -> pa.RecordBatch:
+def _pieces_of(docs: pa.RecordBatch, packed_ids: pa.Array, capacity: int) -> pa.RecordBatch:
     packed, byte_bounds = flat_bytes(packed_ids)
     tokens = np.diff(byte_bounds) // ID_TYPE.itemsize
     counts = -(-tokens // capacity)
@@ -66,21 +67,23 @@ def _pieces_of(doc_ids: pa.Array, packed_ids: pa.Array, capacity: int) -> pa.Rec
     lengths = np.minimum(ends, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(document),
+            "doc_id": docs["doc_id"].take(document),
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
             "token_ids": binary_array(packed.view(ID_TYPE), bounds_of(lengths)),
+            "serial": docs["serial"].take(document),
         }
     )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
-    """Each row of (doc_id, piece, length, ...) with its ``sequence_id`` and its gapless ``offset`` there.
+    """Each row of (doc_id, piece, length, serial, ...), less its serial, with a ``sequence_id`` and gapless ``offset``.
 
     Pieces of equal length are placed in the order of their columns, so the result is repeatable.
     """
-    columns = pieces.columns
+    carried = pieces.drop("serial").schema
+    columns = carried.fieldNames()
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         group = group.select(columns).sort_by([(name, "ascending") for name in columns])
@@ -91,8 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
         placed = group.take(order).append_column("sequence_id", [owners_of(bounds) * groups + key[0].as_py()])
         return placed.append_column("offset", [filled[:-1] - np.repeat(filled[bounds[:-1]], np.diff(bounds))])
 
-    dealt = pieces.selectExpr("*", f"pmod(xxhash64(doc_id, piece, length), {groups}) AS packing_group")
-    placed_columns = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
+    dealt = pieces.selectExpr(*columns, f"pmod(xxhash64(doc_id, serial, piece, length), {groups}) AS packing_group")
+    placed_columns = f"{carried.toDDL()}, sequence_id bigint, offset bigint"
     return dealt.groupBy("packing_group").applyInArrow(pack, placed_columns)
 
 

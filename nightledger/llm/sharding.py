@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger.llm.documents import TEXT_BYTES, TEXT_KEY
+from nightledger.llm.documents import TEXT_BYTES, TEXT_KEY, with_serials
 from nightledger.llm.flow import Transfer, plan_transfers
 from nightledger.operators.frames import aggregate, local_frame, over
 from nightledger.storage.folders import Folder
@@ -75,12 +75,14 @@ class ShardedCorpus:
         Null ids and repeated rows are stored like any other, and an empty table gives no parts.
         """
         corpus = cls(docs.sparkSession, path)
-        rows = docs.select(
+        keyed = docs.select(
+            "doc_id",
             F.coalesce(shard.cast("int"), F.lit(0)).alias("shard"),
             F.expr(f"{_SIZE} AS size"),
-            F.expr(f"xxhash64(doc_id, {TEXT_KEY}) AS lot"),
+            F.expr(f"{TEXT_KEY} AS text_key"),
             F.struct("*").alias("document"),
         )
+        rows = with_serials(keyed).selectExpr("shard", "size", "xxhash64(doc_id, text_key, serial) AS lot", "document")
         counts = aggregate(rows, ["shard"], f"sum(size) DIV {part_bytes} + 1 AS parts").collect()
         dealt = corpus._attach(rows, counts, "shard int, parts bigint").selectExpr("*", "pmod(lot, parts) AS rank")
         so_far = over(["shard", "rank"], ["document.doc_id", "lot"], "ROWS UNBOUNDED PRECEDING")

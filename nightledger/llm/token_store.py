@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.llm.documents import DOC_ID, share, sliced_udf
+from nightledger.llm.documents import DOC_ID, share, sliced_udf, with_serials
 from nightledger.llm.ragged import binary_array, bounded_slices, bounds_of, flat_bytes, run_bounds
 from nightledger.llm.tokenizing import ID_TYPE, SLICE_BYTES, VALID_TEXT, DocumentTokenizer
 from nightledger.sources.files import locate
@@ -93,8 +93,8 @@ class TokenStore:
                 shard = files.write_shard(chain([first], waiting), stored_type, settings)
                 yield pa.record_batch({"task": [TaskContext.get().partitionId()], "part": [part], **shard})
 
-        order = [F.col("doc_id"), F.xxhash64("text")]
-        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        order = [F.col("doc_id"), F.xxhash64("text"), F.col("serial")]
+        ordered = with_serials(texts).repartitionByRange(*order).sortWithinPartitions(*order).drop("serial")
         unfinished = f"manifest-{uuid.uuid4().hex}"
         ordered.mapInArrow(write_shards, _MANIFEST_COLUMNS).write.parquet(f"{self._folder.uri}/{unfinished}")
         self._folder.rename(unfinished, "manifest")

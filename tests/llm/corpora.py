@@ -16,7 +16,7 @@ from nightledger.llm.tokenizing import tokenizer_file
 from nightledger.operators.frames import local_frame
 
 # Names that the operators use themselves, for columns that must not disturb them.
-CLASHING = "batch kept score size shard text_key row_id profile length piece token_ids verdict doc row".split()
+CLASHING = "batch kept score size shard text_key row_id profile length piece token_ids verdict doc row serial".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ta ne ko ri su ma lo vi") -> str:
