@@ -20,9 +20,9 @@ from nightledger.fraud.mart import TRANSACTION_ORDER, accounts_of, build_mart, c
 from nightledger.functions.literals import literal
 from nightledger.functions.times import MICROSECOND
 from nightledger.operators.frames import aggregate, descending, over, top_rows, union_all
-from nightledger.operators.periods import intersect_periods
+from nightledger.operators.periods import intersect_periods, join_as_of
 from nightledger.operators.sequences import UP_TO_HERE
-from nightledger.operators.skew import HeavyKeys, rows_with_keys, unpartitioned
+from nightledger.operators.skew import HeavyKeys, fits_broadcast, rows_with_keys
 from nightledger.schemas import Histories
 from nightledger.storage.scratch import written
 
@@ -73,14 +73,19 @@ class Screening:
 
         With a behaviour rule the rows are those of :func:`mart_with_evidence`.
         """
-        histories = self.histories
-        if Rule.BLACKLISTED_PASSPORT in rules:
-            histories = histories._replace(clients=self._clients_with_listings)
+        histories, needs_listings = self.histories, Rule.BLACKLISTED_PASSPORT in rules
+        # A short blacklist is looked up in place. A long one cuts the client versions, which spares the mart a shuffle.
+        looked_up = needs_listings and fits_broadcast(self._listings)
+        if needs_listings and not looked_up:
+            clients = intersect_periods(histories.clients, self._listings, "passport_num", "left")
+            histories = histories._replace(clients=clients)
         if set(rules) <= set(DOCUMENT_RULES):
             mart = build_mart(transactions, histories)
         else:
             words = self.settings.words if Rule.AMOUNT_GUESSING in rules else None
             mart = mart_with_evidence(transactions, histories, words, heavy_cards)
+        if looked_up:
+            mart = join_as_of(mart, self._listings, "passport_num", "trans_date")
         counts = {
             Rule.EXPIRED_PASSPORT: "if(trans_date > passport_valid_to, 1L, 0L)",
             Rule.BLACKLISTED_PASSPORT: "coalesce(listings, 0L)",
@@ -110,9 +115,9 @@ class Screening:
         return as_hits(self.judge(latest, rules, HeavyKeys("card_num")), rules).where("superseded_on IS NULL")
 
     @cached_property
-    def _clients_with_listings(self) -> DataFrame:
-        """Written out, because Spark would take the result of a join to be too large to broadcast."""
-        return written(_with_listings(self.histories.clients, self._entries()))
+    def _listings(self) -> DataFrame:
+        """Written out, so that their true size is known."""
+        return written(_listings_in_force(self._entries()))
 
     def _entries(self) -> DataFrame:
         if self.blacklist is None:
@@ -135,23 +140,19 @@ class Screening:
         return cards_of(union_all(doubtful_accounts), self.histories)
 
 
-def _with_listings(clients: DataFrame, entries: DataFrame) -> DataFrame:
-    """Cut client versions wherever their passport gets listed, and count the ``listings`` in force.
-
-    Doing this to the history spares the transactions a fifth join.
-    """
+def _listings_in_force(entries: DataFrame) -> DataFrame:
+    """For each listed passport, periods that cover all time, with the number of its ``listings`` in each."""
     tick = literal(MICROSECOND)
     changes = entries.selectExpr(
         "passport_num", f"stack(2, {literal(datetime.min)}, 0, entry_dt + {tick}, 1) AS (effective_from, added)"
     )
     in_order = (["passport_num"], ["effective_from"])
-    steps = aggregate(changes, ["passport_num", "effective_from"], "sum(added) AS added").selectExpr(
+    return aggregate(changes, ["passport_num", "effective_from"], "sum(added) AS added").selectExpr(
         "passport_num",
         "effective_from",
         f"coalesce(lead(effective_from) {over(*in_order)} - {tick}, {literal(datetime.max)}) AS effective_to",
         f"sum(added) {over(*in_order, UP_TO_HERE)} AS listings",
     )
-    return intersect_periods(clients, unpartitioned(steps, "passport_num"), "passport_num", "left")
 
 
 def as_hits(judged: DataFrame, rules: Collection[Rule]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud.mart import TRANSACTION_ORDER, build_mart
 from nightledger.fraud.report import report_days
+from nightledger.fraud.rules import Rule
 from nightledger.operators.appending import unseen_rows
 from nightledger.operators.frames import aggregate, over
 from nightledger.operators.periods import BOUNDS
@@ -61,10 +62,18 @@ def split_joins(rows) -> int:
 def test_all_five_rules_take_one_scan_one_shuffle_and_no_python(spark, sample):
     capture = Capture(spark, sample)
     plan = plan_of(capture.screening.hits(capture.transactions))
-    assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange"), nodes(plan, "Window")) == (5, 1, 1)
+    tables = ["transactions", "listings", *capture.histories]
+    assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange"), nodes(plan, "Window")) == (len(tables), 1, 1)
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("night", ["sample", "unruly"])
+def test_the_blacklist_rule_makes_no_copy_of_the_client_history(nights, night):
+    capture = Capture(*nights[night])
+    judged = capture.screening.judge(capture.transactions, [Rule.BLACKLISTED_PASSPORT])
+    assert set(capture.histories.clients.inputFiles()) <= set(judged.inputFiles())
+
+
 def test_a_day_s_report_opens_only_that_day_and_its_eve(spark, sample, tmp_path):
     capture, table, day = Capture(spark, sample), TransactionTable(spark, tmp_path), date(2024, 2, 27)
     table.append(capture.transactions)
