@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from nightledger.operators.bloom import sieve
 from nightledger.operators.frames import over, top_rows
 from nightledger.operators.skew import (
     find_heavy_keys,
@@ -34,11 +35,13 @@ def mark_first_per_key(rows: DataFrame, key: str) -> DataFrame:
 def stored_matches(batch: DataFrame, stored: DataFrame, key: str, batch_size: int | None = None) -> DataFrame:
     """The distinct ``stored`` rows whose ``key`` occurs in ``batch``, which is counted unless its size is given.
 
-    If the batch's keys are few enough to broadcast, ``stored`` is scanned and never shuffled.
+    If the batch's keys are few enough to broadcast, ``stored`` is scanned and never shuffled. Otherwise
+    only those of its rows are shuffled that pass a Bloom filter of the keys.
     """
-    if keys_fit_broadcast(batch, batch.count() if batch_size is None else batch_size):
+    batch_size = batch.count() if batch_size is None else batch_size
+    if keys_fit_broadcast(batch, batch_size):
         return stored.join(batch.select(key).distinct().hint("broadcast"), key, "left_semi").distinct()
-    return rows_with_keys(stored, batch, key).distinct()
+    return rows_with_keys(sieve(stored, batch, key, batch_size), batch, key).distinct()
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, batch_size: int | None = None) -> DataFrame:

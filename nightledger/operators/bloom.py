@@ -14,6 +14,9 @@ from nightledger.schemas import COUNT, schema_of
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 # 2.5 bytes a value, block number included, for about 0.15% false positives.
 _VALUES_PER_BLOCK = 16
+# Some 60 MB in memory.
+_MOST_BROADCAST_BLOCKS = 1 << 20
+_ALL_SET = " AND ".join(f"(stored_{word} & {word}) <=> {word}" for word in _WORDS)
 
 BLOOM_SCHEMA = schema_of(blocks=COUNT, block=COUNT, **dict.fromkeys(_WORDS, COUNT))
 
@@ -32,9 +35,21 @@ def extend_bloom_filter(bloom: DataFrame, rows: DataFrame, column: str) -> DataF
 def might_contain(bloom: DataFrame, rows: DataFrame, column: str, name: str) -> DataFrame:
     """Each distinct non-null value of ``column``, with ``name`` false only if the filter never saw it."""
     probes = _signatures(rows.select(column).distinct(), column, _blocks(bloom))
-    stored = bloom.selectExpr("block", *(f"{word} AS stored_{word}" for word in _WORDS))
-    all_set = " AND ".join(f"(stored_{word} & {word}) <=> {word}" for word in _WORDS)
-    return probes.join(stored, "block", "left").selectExpr(column, f"{all_set} AS {name}")
+    return probes.join(_as_stored(bloom), "block", "left").selectExpr(column, f"{_ALL_SET} AS {name}")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, column: str, count: int) -> DataFrame:
+    """Without shuffling them, the ``rows`` whose ``column`` is among the ``count`` rows ``wanted``, and a few others.
+
+    The filter is broadcast, so it stops growing at 16 million values. Beyond that, more others slip through.
+    """
+    blocks = min(count // _VALUES_PER_BLOCK + 1, _MOST_BROADCAST_BLOCKS)
+    bloom = _as_stored(_combine(_signatures(wanted.select(column), column, blocks)))
+    return _signatures(rows, column, blocks).join(bloom.hint("broadcast"), "block").where(_ALL_SET).select(rows.columns)
+
+
+def _as_stored(bloom: DataFrame) -> DataFrame:
+    return bloom.selectExpr("block", *(f"{word} AS stored_{word}" for word in _WORDS))
 
 
 def _blocks(bloom: DataFrame) -> int:
@@ -46,9 +61,9 @@ def _signatures(values: DataFrame, column: str, blocks: int) -> DataFrame:
     def bit(index: int) -> str:
         return f"shiftleft(1L, int(shiftrightunsigned(bits, {6 * index}) & 63))"
 
-    hashed = values.where(f"{column} IS NOT NULL").selectExpr(column, f"xxhash64('bits', {column}) AS bits")
+    hashed = values.where(f"{column} IS NOT NULL").selectExpr("*", f"xxhash64('bits', {column}) AS bits")
     return hashed.selectExpr(
-        column,
+        *values.columns,
         f"{blocks}L AS blocks",
         f"pmod(xxhash64({column}), {blocks}L) AS block",
         *(f"{bit(2 * index)} | {bit(2 * index + 1)} AS {word}" for index, word in enumerate(_WORDS)),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from nightledger.fraud.mart import TRANSACTION_ORDER, build_mart
 from nightledger.fraud.report import report_days
 from nightledger.fraud.rules import Rule
-from nightledger.operators.appending import unseen_rows
+from nightledger.operators.appending import stored_matches, unseen_rows
+from nightledger.operators.bloom import sieve
 from nightledger.operators.frames import aggregate, over
 from nightledger.operators.periods import BOUNDS
 from nightledger.operators.sequences import cut_instants, slice_heavy_keys
@@ -20,7 +21,7 @@ from nightledger.replay.capture import Capture
 from nightledger.schemas import CLIENTS, DIMENSIONS, TERMINALS, Histories
 from nightledger.sources.extracts import changed_rows
 from nightledger.storage.tables import TransactionTable
-from tests.support import plan_of, session_with
+from tests.support import assert_same_rows, plan_of, session_with
 
 ROWS = 240_000
 
@@ -91,6 +92,16 @@ def test_filters_and_columns_reach_the_scans(spark, sample):
     assert re.findall("ReadSchema: (.*)", append) == ["struct<trans_id:string>"]
 
 
+def test_a_large_batch_meets_only_the_stored_rows_that_pass_its_sieve(lopsided):
+    batch = lopsided.where("amt % 100 = 0")
+    passed = sieve(lopsided, batch, "trans_id", ROWS // 100)
+    assert ROWS // 100 <= passed.count() < ROWS // 70
+    assert "hashpartitioning(trans_id" not in plan_of(passed)
+    matches = stored_matches(batch, lopsided, "trans_id")
+    assert nodes(plan_of(matches), "BroadcastHashJoin") == 1
+    assert_same_rows(matches, batch)
+
+
 def test_a_heavy_card_is_cut_into_small_slices_that_borrow_little(lopsided):
     heavy = find_heavy_keys(lopsided, "card_num")
     sliced = slice_heavy_keys(lopsided, heavy, TRANSACTION_ORDER, behind=3, lane="oper_type")
