@@ -35,7 +35,7 @@ def stage_files(drop: DropFolder, warehouse: Warehouse, feeds: Sequence[Feed] =
     A file that arrives meanwhile is not listed, and so waits whole for the next run.
     """
     listed = drop.list_files()
-    intakes = run_together(warehouse.spark, [partial(Intake, drop.read(feed, listed), feed) for feed in feeds])
+    intakes = run_together(warehouse.spark, [partial(drop.intake, feed, listed) for feed in feeds])
     warehouse.file_audit.replace(audit_files(drop.listing(listed), intakes))
     audit = warehouse.file_audit.read()
     run_together(warehouse.spark, [partial(_stage_feed, intake, audit, warehouse) for intake in intakes])

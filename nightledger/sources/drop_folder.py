@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from nightledger.sources import files
 from nightledger.sources.arrivals import arriving_files
 from nightledger.sources.feeds import CSV, XLSX, Feed
 from nightledger.sources.files import IN_PARTS, PART
+from nightledger.sources.intake import Intake
 from nightledger.storage.folders import Folder
 
 _RAW_SCHEMAS = {
@@ -59,7 +62,19 @@ class DropFolder:
         """The rows of :meth:`listing` as a stream. A file that is dropped again under its name comes again."""
         return arriving_files(self.spark, self._folder.uri, self._by_kind)
 
-    def read(self, feed: Feed, listed: Sequence[tuple] | None = None) -> DataFrame:
+    def intake(self, feed: Feed, listed: Sequence[tuple] | None = None) -> Intake:
+        """A feed's files, read and checked. One that the system refuses to read is rejected, and no other.
+
+        Spark's own readers can only fail on such a file, so then all are read again, each by itself.
+        """
+        try:
+            return Intake(self.read(feed, listed), feed)
+        except (Py4JJavaError, PySparkException) as failure:
+            if "FAILED_READ_FILE" not in str(failure):
+                raise
+        return Intake(self.read(feed, listed, one_by_one=True), feed)
+
+    def read(self, feed: Feed, listed: Sequence[tuple] | None = None, one_by_one: bool = False) -> DataFrame:
         """The raw content of a feed's files among those ``listed``, by default those that are there now.
 
         That is (file_name, content) for workbooks and (file_name, position, line) for text. Lines end at a
@@ -70,7 +85,7 @@ class DropFolder:
             for kind, name, path, *_ in (self.list_files() if listed is None else listed)
             if kind == feed.kind and name.startswith(feed.prefix)
         ]
-        awkward = {file for file in own if _AWKWARD_NAME.search(file[0])}
+        awkward = {file for file in own if one_by_one or _AWKWARD_NAME.search(file[0])}
         routes = ((self._scan, set(own) - awkward), (self._read_in_tasks, awkward))
         parts = [read(feed, sorted(chosen)) for read, chosen in routes if chosen]
         raw = union_all(parts) if parts else local_frame(self.spark, [], _RAW_SCHEMAS[feed.kind])

@@ -15,7 +15,7 @@ from nightledger.schemas import COUNT, FILE_AUDIT_SCHEMA, STAGING_SCHEMAS, STG_T
 from nightledger.session import run_together
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.feeds import TRANSACTION_FEED, Feed
-from nightledger.sources.intake import ACCEPTED, Intake, audit_files
+from nightledger.sources.intake import ACCEPTED, audit_files
 from nightledger.storage.scratch import written
 from nightledger.storage.tables import AppendedTable
 from nightledger.streaming.runner import Progress, batch_number, start_batches
@@ -43,7 +43,7 @@ def start_intake(
             drop.archive(audit.read().join(arrived, ["path", "modified_ns"], "left_semi").where(ACCEPTED))
             return
         present = [feed for feed in feeds if any(file.file_name.startswith(feed.prefix) for file in files)]
-        intakes = run_together(drop.spark, [partial(Intake, drop.read(feed, files), feed) for feed in present or feeds])
+        intakes = run_together(drop.spark, [partial(drop.intake, feed, files) for feed in present or feeds])
         # A file that was replaced before it had been read is left to the next batch.
         verdicts = written(audit_files(arrived.intersect(drop.listing()), intakes))
         if present:

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from nightledger.plans.staging import stage_files
 from nightledger.sources.drop_folder import DropFolder
-from nightledger.sources.feeds import TRANSACTION_FEED
+from nightledger.sources.feeds import TERMINAL_FEED, TRANSACTION_FEED
 from nightledger.sources.intake import ACCEPTED, Intake
 from nightledger.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, drop_folder_with, file_names, session_with
@@ -115,6 +115,15 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, tmp
     assert_same_rows(Intake(lines, TRANSACTION_FEED).rows().select("trans_id"), [(str(n),) for n in range(1, 2001)])
 
 
+def test_a_file_on_which_spark_s_reader_fails_stops_no_other(spark, tmp_path):
+    good = workbook([["id"], ["T1"]])
+    session = session_with(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(good))})
+    files = {"terminals_a_01032024.xlsx": good, "terminals_b_01032024.xlsx": bytes(2 * len(good))}
+    intake = drop_folder_with(session, tmp_path, files).intake(TERMINAL_FEED)
+    assert_same_rows(intake.verdicts().select("file_name", "status"), list(zip(files, ["accepted", "rejected"])))
+    assert_same_rows(intake.rows().select("terminal_id"), [("T1",)])
+
+
 def test_a_folder_of_parts_is_one_file(spark, tmp_path):
     drop = drop_folder_with(
         spark,
