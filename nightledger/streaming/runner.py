@@ -7,6 +7,7 @@ row is ever too late.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.storage.scratch import scratch_scope
 
+# PySpark sets up its calls from the JVM to Python at the first foreachBatch, without guarding against other threads.
+_ATTACHING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -44,7 +48,8 @@ def start_batches(stream: DataFrame, progress: Progress, handle: Callable[[DataF
         with scratch_scope(batch.sparkSession):
             handle(batch, f"{stream_id}-{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(handle_tagged).option("checkpointLocation", str(progress.path))
+    with _ATTACHING:
+        writer = stream.writeStream.foreachBatch(handle_tagged).option("checkpointLocation", str(progress.path))
     pace = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return writer.trigger(**pace).start()
 
