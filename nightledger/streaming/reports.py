@@ -5,15 +5,20 @@ A batch works out anew only the cards or terminals that it touches, and only on
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.fraud.mart import narrowed_to
 from nightledger.fraud.report import report_days
+from nightledger.fraud.rules import Screening
 from nightledger.functions.literals import is_one_of, literal
 from nightledger.functions.money import total
 from nightledger.functions.times import DAY, period_start
+from nightledger.operators.bloom import sieve
 from nightledger.operators.frames import aggregate, distinct_days, union_all
 from nightledger.operators.skew import join_splittably, rows_with_keys
 from nightledger.plans.reporting import ReportSettings
@@ -34,7 +39,7 @@ _CARD = "xxhash64(card_num) AS card"
 
 
 class ReportReviser:
-    """Revises the fraud report card by card, which is right because no rule looks beyond one card.
+    """Revises the fraud report by card and day, which is right because no rule looks beyond one card.
 
     The state in ``state_path`` is the report with each hit's card. A day that the state lacks, or that
     another job has reported since, is screened whole.
@@ -57,22 +62,49 @@ class ReportReviser:
         return days
 
     def _screen(self, concerned: DataFrame, tag: str) -> None:
-        look_back = self._settings.look_back
-        both_days = f"array(to_date(trans_date), to_date(trans_date + {literal(look_back)}))"
-        touched = written(concerned.selectExpr(_CARD, f"explode({both_days}) AS report_dt").distinct())
+        in_step = dict(self._hits.day_tags().items() & self._warehouse.report.day_tags().items())
+        # Of a day that is screened whole, the cards do not matter.
+        touched = written(
+            concerned.selectExpr(_CARD, f"explode(array({', '.join(self._days_of_a_row)})) AS report_dt")
+            .selectExpr(f"if({is_one_of('report_dt', in_step)}, card, NULL) AS card", "report_dt")
+            .distinct()
+        )
         if not (days := distinct_days(touched, "report_dt")):
             return
-        in_step = dict(self._hits.day_tags().items() & self._warehouse.report.day_tags().items())
         known, new = [day for day in days if day in in_step], [day for day in days if day not in in_step]
-        screening, hits = self._settings.screening(self._warehouse), []
-        if new:
-            hits.append(report_days(self._settings.in_view(self._warehouse, new), screening, new, look_back))
+        screening = self._settings.screening(self._warehouse)
         if known:
-            cards = touched.where(is_one_of("report_dt", known)).select("card").distinct()
-            uses = rows_with_keys(self._settings.in_view(self._warehouse, known).selectExpr("*", _CARD), cards, "card")
-            hits.append(report_days(written(uses.drop("card")), screening, known, look_back))
-            hits.append(join_splittably(self._hits.read_days(known).selectExpr("*", _CARD), cards, "card", "left_anti"))
-        self._hits.replace_days(union_all(hits), days, tag)
+            hits = self._revised(screening, touched.where("card IS NOT NULL"), known, new)
+        else:
+            hits = report_days(self._settings.in_view(self._warehouse, new), screening, new, self._settings.look_back)
+        self._hits.replace_days(hits, days, tag)
+
+    def _revised(self, screening: Screening, touched: DataFrame, known: list[date], new: list[date]) -> DataFrame:
+        """The hits of all these days, from one screening of the ``new`` ones and the ``touched`` part of the others."""
+        in_new_view = " OR ".join(is_one_of(day, new) for day in self._days_of_a_row)
+        uses = written(self._bearing_on(touched, known).where(f"NOT ({in_new_view})"))
+        if new:
+            uses = uses.unionByName(self._settings.in_view(self._warehouse, new).where(in_new_view))
+        screening = replace(screening, histories=narrowed_to(screening.histories, uses))
+        screened = report_days(uses, screening, known + new, self._settings.look_back).selectExpr("*", _CARD)
+        # An untouched card and day may have been seen in part, so it keeps the hits that it had.
+        marked = join_splittably(screened, touched.selectExpr("*", "true AS is_touched"), touched.columns, "left")
+        stored = self._hits.read_days(known).selectExpr("*", _CARD)
+        kept = join_splittably(stored, touched, touched.columns, "left_anti")
+        return union_all([marked.where(f"is_touched OR {is_one_of('report_dt', new)}"), kept])
+
+    def _bearing_on(self, touched: DataFrame, days: Collection[date]) -> DataFrame:
+        """Without shuffling them, the transactions that bear on a ``touched`` card and day, and a few others."""
+        spans = ("report_dt - 1, report_dt", "report_dt, report_dt", "report_dt, report_dt + 1")
+        wanted = touched.selectExpr(f"explode(array({', '.join(f'xxhash64(card, {s})' for s in spans)})) AS span")
+        stored = self._settings.in_view(self._warehouse, days)
+        keyed = stored.selectExpr("*", _CARD, f"xxhash64(card, {', '.join(self._days_of_a_row)}) AS span")
+        return sieve(keyed, wanted, "span", len(spans) * touched.count()).select(stored.columns)
+
+    @property
+    def _days_of_a_row(self) -> tuple[str, str]:
+        """SQL for a transaction's own day and for the last day that looks back to it."""
+        return "to_date(trans_date)", f"to_date(trans_date + {literal(self._settings.look_back)})"
 
 
 def start_fraud_report(

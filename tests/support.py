@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import threading
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -78,6 +79,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many of the planned shuffles carry ``column``."""
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", plan_of(rows), re.MULTILINE))
+
+
 def _store(database, name: str, rows: pa.Table) -> None:
     database.register("given_rows", rows)
     database.execute(f"CREATE TABLE {name} AS SELECT * FROM given_rows")

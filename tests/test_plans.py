@@ -132,7 +132,8 @@ def test_every_join_of_the_mart_splits_a_heavy_key(lopsided):
         "TIMESTAMP_NTZ'2999-12-31' AS effective_to",
     )
     histories = Histories(*(versions.select(*dimension.columns, *BOUNDS) for dimension in DIMENSIONS))
-    assert split_joins(build_mart(lopsided, histories)) == 4
+    # The transactions meet the terminals in one join, and their card, account and client in another.
+    assert split_joins(build_mart(lopsided, histories)) == 2
 
 
 def test_a_merge_sorts_by_key_and_day_never_by_key_alone(spark_as_at_scale, unruly):

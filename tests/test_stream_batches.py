@@ -171,3 +171,21 @@ def test_a_future_dated_row_makes_no_card_forget(spark, tmp_path_factory):
     for batch in ([use("K")], future, [use("K", 5, "away"), use("L", 5)], [use("L", 9, "away")]):
         inbox.send(batch, start)
     assert_same_rows(table.read().select("trans_id"), [("K5",), ("L9",)])
+
+
+def test_a_batch_screens_each_card_only_on_its_own_days(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("days")
+    warehouse = Warehouse(spark, folder / "warehouse", seeds_in(write_capture(folder / "stored", **STORED)))
+    inbox, next_day = Inbox(spark, folder / "inbox"), datetime(2024, 3, 2)
+    last_second = next_day - timedelta(seconds=1)
+
+    def start() -> StreamingQuery:
+        return reports.start_fraud_report(inbox.stream, warehouse, Progress(folder / "progress"))
+
+    inbox.send([use("K"), use("K", at=next_day), use("L"), use("L", at=last_second)], start)
+    # From here on, a card and day that is screened again has no contract and so loses its hits.
+    warehouse.replaced("accounts_hist").replace(warehouse.read("accounts_hist").where("false"))
+    inbox.send([use("K", 5, "away"), use("L", 0, "away", at=next_day)], start)
+    moved = [(NOON + timedelta(minutes=5), None), (next_day, None)]
+    untouched = [(next_day, "PK"), (NOON, "PL"), (last_second, "PL")]
+    assert_same_rows(warehouse.report.read().select("event_dt", "passport"), moved + untouched)
