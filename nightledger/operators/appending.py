@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 
 from nightledger.operators.bloom import sieve
 from nightledger.operators.frames import over, top_rows
-from nightledger.operators.skew import (
-    find_heavy_keys,
-    join_splittably,
-    keys_fit_broadcast,
-    rows_with_keys,
-    split_off_surplus,
-)
+from nightledger.operators.skew import find_heavy_keys, keys_fit_broadcast, rows_with_keys, split_off_surplus
 
 
 def first_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -47,7 +41,14 @@ def stored_matches(batch: DataFrame, stored: DataFrame, key: str, batch_size: in
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, batch_size: int | None = None) -> DataFrame:
     """The first row of each ``key`` that is in ``batch`` and not in ``stored``, of which only the key is read."""
     seen = stored_matches(batch, stored.select(key), key, batch_size)
-    return first_per_key(join_splittably(batch, seen, key, "left_anti"), key)
+    return first_of_other_keys(batch, seen, key)
+
+
+def first_of_other_keys(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """:func:`first_per_key` without the distinct keys ``seen``. No key is heavy by then, so one shuffle serves both."""
+    # Spark would move an anti join ahead of the choice, and with it all rows of a heavy key into one task.
+    marked = first_per_key(batch, key).join(seen.selectExpr(key, "true AS is_seen"), key, "left")
+    return marked.where("is_seen IS NULL").drop("is_seen")
 
 
 def _precedence(rows: DataFrame, key: str) -> list[str]:

@@ -18,6 +18,8 @@ _VALUES_PER_BLOCK = 16
 _MOST_BROADCAST_BLOCKS = 1 << 20
 _ALL_SET = " AND ".join(f"(stored_{word} & {word}) <=> {word}" for word in _WORDS)
 
+# Up to this many wanted values, a sieve keeps its rate of false positives.
+SIEVE_CAPACITY = _MOST_BROADCAST_BLOCKS * _VALUES_PER_BLOCK
 BLOOM_SCHEMA = schema_of(blocks=COUNT, block=COUNT, **dict.fromkeys(_WORDS, COUNT))
 
 

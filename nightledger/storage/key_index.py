@@ -13,8 +13,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from nightledger.functions.literals import literal
-from nightledger.operators.appending import first_per_key, unseen_rows
-from nightledger.operators.skew import join_splittably, keys_fit_broadcast, unpartitioned
+from nightledger.operators.appending import first_of_other_keys, unseen_rows
+from nightledger.operators.bloom import SIEVE_CAPACITY
+from nightledger.operators.skew import allows_broadcasts, find_heavy_keys, unpartitioned
 from nightledger.storage.folders import Folder
 from nightledger.storage.tables import AppendedTable
 
@@ -33,12 +34,13 @@ class KeyIndex:
         self._folder = Folder(table.spark, path)
 
     def unseen_rows(self, batch: DataFrame) -> DataFrame:
-        """The first row of each key of ``batch`` that the table lacks. Only the batch is ever shuffled.
+        """The first row of each key of ``batch`` that the table lacks.
 
-        A batch whose keys are few enough to broadcast needs no index, and none is made for it.
+        A batch needs no index, and none is made for it, if its keys or a Bloom filter of them can be
+        broadcast. Of the stored keys, only those that pass such a filter are shuffled.
         """
         size = batch.count()
-        if keys_fit_broadcast(batch, size):
+        if allows_broadcasts(batch) and size <= SIEVE_CAPACITY:
             return unseen_rows(batch, self.table.read(), self.key, size)
         generation = self._up_to_date(size)
         wanted = unpartitioned(batch.select(self.key).distinct(), self.key)
@@ -46,7 +48,7 @@ class KeyIndex:
             wanted = wanted.hint("shuffle_hash")
         with self._in_catalog(generation) as name:
             seen = batch.sparkSession.table(name).join(wanted, self.key, "left_semi").distinct()
-        return first_per_key(join_splittably(batch, seen, self.key, "left_anti"), self.key)
+        return first_of_other_keys(batch, seen, self.key)
 
     def compact(self) -> None:
         """If there is an index, build it anew: with one file for each bucket, and as many as the table now needs."""
@@ -77,9 +79,12 @@ class KeyIndex:
         return generation
 
     def _take_in(self, generation: str, rows: DataFrame) -> None:
-        keys = rows.select(self.key).dropna().distinct()
+        keys = rows.select(self.key).dropna()
+        # Repeats vanish in the shuffle to the buckets. Only those of heavy keys are worth a shuffle before it.
+        if heavy := find_heavy_keys(keys, self.key):
+            keys = keys.where(f"NOT {heavy.condition}").union(keys.where(heavy.condition).distinct())
         with self._in_catalog(generation) as name:
-            keys.repartition(_buckets_of(generation), self.key).write.insertInto(name)
+            keys.repartition(_buckets_of(generation), self.key).distinct().write.insertInto(name)
         self._folder.make(f"{generation}/{_REACHED}{self.table.latest_write()[0]:09d}")
 
     @contextmanager
