@@ -15,6 +15,7 @@ from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from datetime import date
+from functools import partial
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from nightledger.functions.literals import is_one_of, literal
 from nightledger.functions.times import midnight
 from nightledger.operators.frames import local_frame, union_all
 from nightledger.schemas import TRANSACTION_SCHEMA
+from nightledger.session import run_together
 from nightledger.storage.folders import Folder, glob_escaped
 
 FILE_BYTES = 128 << 20
@@ -111,14 +113,21 @@ class Table(ABC):
         scattered = self._scattered(pieces, needed)
         if not scattered:
             return False
-        rows = self._scan(scattered).selectExpr(*self._stored_columns())
+
+        def merged(division: str) -> DataFrame:
+            rows = self._scan({division: scattered[division]}).selectExpr(*self._stored_columns())
+            return _in_files(rows, needed[division])
+
+        def store(write: str, division: str) -> None:
+            merged(division).drop(self.division).write.parquet(f"{self._folder.uri}/{write}/{self.division}={division}")
+
+        write = self._begin_write(f"{self._compaction_tag()}{_COMPACTED}")
         if self.division:
-            files = ", ".join(f"{literal(division)}, {needed[division]}" for division in scattered)
-            file = f"pmod(xxhash64(*), map({files})[coalesce(string({self.division}), '{_NULL_DIVISION}')]) AS file"
-            rows = rows.selectExpr("*", file).repartition(self.division, "file").drop("file")
+            # The divisions lie apart already, so a job for each needs no shuffle. None counts until all are there.
+            run_together(self.spark, [partial(store, write, division) for division in scattered])
+            self._finish_write(write, self._scan({}).selectExpr(*self._stored_columns()))
         else:
-            rows = rows.repartition(*needed.values())
-        self._add_write(rows, f"{self._compaction_tag()}{_COMPACTED}")
+            self._finish_write(write, merged(""))
         self._after_write(self)
         return True
 
@@ -187,14 +196,17 @@ class Table(ABC):
         if not (tag and self.has_write(tag)):
             rows = rows.selectExpr(*self._stored_columns())
             rows = rows.hint("rebalance", F.col(self.division)) if self.division else rows
-            self._add_write(rows, tag or uuid.uuid4().hex, claimed)
+            self._finish_write(self._begin_write(tag or uuid.uuid4().hex, claimed), rows)
         self._after_write(self)
 
-    def _add_write(self, rows: DataFrame, tag: str, claimed: Collection = ()) -> None:
+    def _begin_write(self, tag: str, claimed: Collection = ()) -> str:
         name = f"{_WRITE}{max(map(_number_of, self._all_writes()), default=0) + 1:09d}-{tag}"
         self._folder.make_own(name)
         for division in claimed:
             self._folder.make(f"{name}/{self.division}={division}")
+        return name
+
+    def _finish_write(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder.uri}/{name}", mode="append", partitionBy=self.division)
 
@@ -209,6 +221,11 @@ class Table(ABC):
         return self.spark.read.schema(self.schema).parquet(self._seed)
 
 
+def _in_files(rows: DataFrame, files: int) -> DataFrame:
+    """Scanned ``rows`` in so many partitions. They are shuffled only if the scan has fewer."""
+    return rows.coalesce(files) if files == 1 or files <= rows.rdd.getNumPartitions() else rows.repartition(files)
+
+
 def _any_of(names: Iterable) -> str:
     return f"{{{','.join(map(str, names))}}}"
 
