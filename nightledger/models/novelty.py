@@ -10,12 +10,16 @@ time, and transactions without a card count as one card.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nightledger.fraud.evidence import SEQUENCE_KEYS
 from nightledger.fraud.rules import ALL_RULES, Screening
 from nightledger.operators.frames import aggregate, top_rows, union_all
-from nightledger.operators.skew import join_splittably
-from nightledger.storage.scratch import checkpointed
+from nightledger.operators.periods import leading_hash
+from nightledger.storage.scratch import written
 
 # Respects in which a transaction falls into one of up to five classes, numbered from 0.
 _CLASSES = {
@@ -34,7 +38,7 @@ _SHOWN = ("trans_id", "trans_date", "card_num", "oper_type", "amt", "terminal")
 
 def novel_transactions(transactions: DataFrame, screening: Screening) -> DataFrame:
     """Every distinct uncaught transaction with its ``surprise``, and the ``lead``: the respect that surprises most."""
-    surprises = _surprises(checkpointed(_uses(transactions, screening)))
+    surprises = _surprises(written(_uses(transactions, screening)))
     return surprises.where("NOT caught").selectExpr(
         "to_date(trans_date) AS trans_day",
         *_SHOWN,
@@ -53,16 +57,28 @@ def best_leads(novel: DataFrame, per_day: int) -> DataFrame:
 
 
 def _uses(transactions: DataFrame, screening: Screening) -> DataFrame:
-    """Each distinct transaction with its classes, and whether any rule ``caught`` it."""
-    judged = union_all([screening.judge(transactions), transactions.where("trans_date IS NULL")])
+    """Each distinct transaction with its city, its class of ``pace``, and whether any rule ``caught`` it."""
     any_hit = f"count_if({' + '.join(rule.column for rule in ALL_RULES)} > 0) > 0 AS caught"
     idle = "max(coalesce(trans_date - last_use_at, INTERVAL 1 DAY)) AS idle"
-    return aggregate(judged, _SHOWN, "max(terminal_city) AS terminal_city", idle, any_hit).selectExpr(
-        "*",
-        "coalesce(concat('card ', card_num), 'none') AS card",
-        "if(amt > 0, ln(amt), NULL) AS log_amt",
-        *(f"int({number}) AS {respect}" for respect, number in _CLASSES.items()),
-    )
+    keys = list(dict.fromkeys([*SEQUENCE_KEYS, "trans_date", *_SHOWN]))
+    dated = aggregate(screening.judge(transactions), keys, "max(terminal_city) AS terminal_city", idle, any_hit)
+    undated = transactions.where("trans_date IS NULL").select(*_SHOWN).distinct()
+    uses = union_all([dated, undated.selectExpr("*", "INTERVAL 1 DAY AS idle", "false AS caught")])
+    return uses.select(*_SHOWN, "terminal_city", F.expr(f"{_CLASSES['pace']} AS pace"), "caught")
+
+
+def _classified(uses: DataFrame) -> DataFrame:
+    """Add what follows from a row alone, and so is neither stored nor shuffled."""
+    classes = (f"int({number}) AS {respect}" for respect, number in _CLASSES.items() if respect not in uses.columns)
+    return uses.selectExpr("*", "if(amt > 0, ln(amt), NULL) AS log_amt", *classes)
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A join that Spark can split, in which null is a key like any other."""
+    renamed = {key: f"summary_{key}" for key in keys}
+    same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    same_hash = f"{leading_hash(keys)} = {leading_hash(list(renamed.values()))}"
+    return rows.join(summary.withColumnsRenamed(renamed), F.expr(f"{same_hash} AND {same}")).drop(*renamed.values())
 
 
 def _surprises(uses: DataFrame) -> DataFrame:
@@ -77,12 +93,14 @@ def _surprises(uses: DataFrame) -> DataFrame:
         f"array({', '.join(f'count_if({respect} = {number})' for number in range(_CLASS_COUNT))}) AS {respect}_uses"
         for respect in _CLASSES
     ]
-    overall = uses.selectExpr(*tallies).first()
+    overall = _classified(uses).selectExpr(*tallies).first()
     usual_mean = (overall.amt_sum or 0) / max(overall.amounts, 1)
     usual_square = (overall.amt_squares or 0) / max(overall.amounts, 1)
 
-    cards = aggregate(uses, ["card"], *tallies)
-    visits = aggregate(uses, ["card", "terminal_city"], "count(*) AS visits")
+    place = ["card_num", "terminal_city"]
+    cards = aggregate(_classified(uses), ["card_num"], *tallies)
+    # An unknown city is no surprise.
+    visits = aggregate(uses, place, "nullif(count(terminal_city), 0) AS visits")
     others, other_amounts = (f"({count} - 1 + {_PRIOR_ROWS})" for count in ("uses", "amounts"))
     mean = f"(amt_sum - log_amt + {_PRIOR_ROWS} * {usual_mean}D) / {other_amounts}"
     square = f"(amt_squares - log_amt * log_amt + {_PRIOR_ROWS} * {usual_square}D) / {other_amounts}"
@@ -95,6 +113,6 @@ def _surprises(uses: DataFrame) -> DataFrame:
         shares = ", ".join(f"{(count + 1) / (overall.uses + _CLASS_COUNT)}D" for count in overall[f"{respect}_uses"])
         likelihood = f"({respect}_uses[{respect}] - 1 + {_PRIOR_ROWS} * array({shares})[{respect}]) / {others}"
         surprises[respect] = f"-ln({likelihood})"
-    joined = join_splittably(join_splittably(uses, cards, "card"), visits, ["card", "terminal_city"], "left")
+    joined = _classified(_with_summary(uses, _with_summary(visits, cards, ["card_num"]), place))
     columns = (f"round(coalesce({surprise}, 0), 6) AS {respect}_surprise" for respect, surprise in surprises.items())
     return joined.selectExpr(*uses.columns, *columns)
