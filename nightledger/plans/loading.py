@@ -80,8 +80,13 @@ def _merge_once(warehouse: Warehouse, dimension: Dimension, merge: Callable[[Dat
     history, log = warehouse.replaced(dimension.history_table), warehouse.rejects(dimension.staging_table)
     number, tag = history.latest_write()
     tag = tag if tag.startswith(batch) else f"{batch}-{number}"
-    merged, rejected = merge(history.read(without=tag))
-    store_revision(warehouse, dimension, Revision(merged, _not_logged(rejected, log)), tag)
+    if history.has_write(tag) and log.has_write(tag):
+        # Storing it again writes nothing, but renews the views, which a crash may have left behind.
+        revision = Revision(history.read(), log.read())
+    else:
+        merged, rejected = merge(history.read(without=tag))
+        revision = Revision(merged, _not_logged(rejected, log))
+    store_revision(warehouse, dimension, revision, tag)
 
 
 def _load_facts(
