@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from nightledger.fraud.mart import accounts_of, build_mart, cards_of
+from nightledger.fraud.mart import accounts_of, build_mart, cards_of, narrowed_to
 from nightledger.fraud.report import report_every_day
 from nightledger.fraud.rules import Screening
 from nightledger.functions.literals import literal
@@ -53,6 +54,7 @@ def restate_report(
     cards = written(union_all([late.select("card_num"), _cards_seen_otherwise(stored, before, after, end)]).distinct())
     # Transactions without a card count as one card, which no join finds.
     touched = written(union_all([rows_with_keys(stored, cards, "card_num"), stored.where("card_num IS NULL")]))
+    before, after = (replace(each, histories=narrowed_to(each.histories, cards)) for each in (before, after))
     return _differences(report_every_day(touched, before), report_every_day(touched.unionByName(late), after))
 
 
