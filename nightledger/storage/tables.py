@@ -31,6 +31,7 @@ from nightledger.storage.folders import Folder, glob_escaped
 
 FILE_BYTES = 128 << 20
 
+_LEAST_FILE_ROWS = 25_000
 _WRITE = "write="
 _COMPACTED = ".compacted"
 # Holds an empty folder for each tag that is to outlast its write.
@@ -191,11 +192,12 @@ class Table(ABC):
     def _stored_columns(self) -> list[str]:
         return self._typed({name: name for name in self.schema.fieldNames()})
 
-    def _write(self, rows: DataFrame, tag: str | None = None, claimed: Collection = ()) -> None:
+    def _write(self, rows: DataFrame, tag: str | None = None, claimed: Collection = (), scanned: bool = False) -> None:
         """Add a write, unless one with this ``tag`` has finished: a replayed batch changes nothing."""
         if not (tag and self.has_write(tag)):
             rows = rows.selectExpr(*self._stored_columns())
-            rows = rows.hint("rebalance", F.col(self.division)) if self.division else rows
+            if self.division and not (scanned and _fills_files(rows, self.division)):
+                rows = rows.hint("rebalance", F.col(self.division))
             self._finish_write(self._begin_write(tag or uuid.uuid4().hex, claimed), rows)
         self._after_write(self)
 
@@ -226,6 +228,12 @@ def _in_files(rows: DataFrame, files: int) -> DataFrame:
     return rows.coalesce(files) if files == 1 or files <= rows.rdd.getNumPartitions() else rows.repartition(files)
 
 
+def _fills_files(rows: DataFrame, division: str) -> bool:
+    """Whether ``rows`` give files of a useful size without a shuffle, when each task writes one for each division."""
+    files = rows.groupBy(F.spark_partition_id(), division).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= _LEAST_FILE_ROWS
+
+
 def _any_of(names: Iterable) -> str:
     return f"{{{','.join(map(str, names))}}}"
 
@@ -266,8 +274,9 @@ class ReplacedTable(Table):
 class AppendedTable(Table):
     """A table whose content is all its writes together. A compaction takes the place of all appends before it."""
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, tag)
+    def append(self, rows: DataFrame, tag: str | None = None, scanned: bool = False) -> None:
+        """Rows ``scanned`` straight from files are counted first, and shuffled only if they would give small files."""
+        self._write(rows, tag, scanned=scanned)
 
     def read_appended(self, after: int = 0) -> DataFrame:
         """The rows of the writes ``after`` a number, without the seed. Rows that were compacted since count as new."""

@@ -114,7 +114,7 @@ def start_fraud_report(
     reviser = ReportReviser(warehouse, progress.state_path("hits"), settings)
 
     def revise(batch: DataFrame, tag: str) -> None:
-        warehouse.transactions.append(batch, tag)
+        warehouse.transactions.append(batch, tag, scanned=True)
         reviser.revise(batch, tag)
 
     return start_batches(transactions, progress, revise)
