@@ -58,8 +58,8 @@ def start_behaviour_alerts(
 
     def screen(batch: DataFrame, tag: str) -> None:
         known = union_all([batch.selectExpr("*", "true AS arrived"), state.read(without=tag)])
-        hits = as_hits(screening.judge(known, [rule]).where("arrived"), [rule])
-        latest = _still_relevant(known, limit, remembered)
+        in_reach, latest = _still_relevant(known, limit, remembered)
+        hits = as_hits(screening.judge(in_reach, [rule]).where("arrived"), [rule])
         run_together(alerts.spark, [partial(alerts.append, hits, tag), partial(state.replace, latest, tag)])
 
     return start_batches(transactions.where(f"trans_date IS NOT NULL AND {relevant}"), progress, screen)
@@ -121,14 +121,18 @@ def _possible_alerts(batch: DataFrame, histories: Histories) -> DataFrame:
     )
 
 
-def _still_relevant(known: DataFrame, limit: timedelta, count: int) -> DataFrame:
-    """Each card's last ``count`` rows that are recent. Remembered rows that lie beyond the batch give way first."""
+def _still_relevant(known: DataFrame, limit: timedelta, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that bear on this batch, and those to remember for later ones.
+
+    The latter are each card's last ``count`` recent rows. Remembered rows that lie beyond the batch give way first.
+    """
     second = period_number("trans_date", SECOND)
-    reached, batch_end = known.selectExpr(
+    batch_start, reached, batch_end = known.selectExpr(
+        f"min({second}) FILTER (WHERE arrived)",
         f"least(min({second}) FILTER (WHERE arrived), percentile_approx({second}, 0.5) FILTER (WHERE arrived IS NULL))",
         f"max({second}) FILTER (WHERE arrived)",
     ).first()
     if batch_end is None:
-        return known
-    recent = known.where(f"{second} >= {reached - limit // SECOND - 1}")
-    return top_rows(recent, ["card_num"], [f"{second} > {batch_end}", *descending(TRANSACTION_ORDER)], count)
+        return known, known
+    in_reach, recent = (known.where(f"{second} >= {start - limit // SECOND - 1}") for start in (batch_start, reached))
+    return in_reach, top_rows(recent, ["card_num"], [f"{second} > {batch_end}", *descending(TRANSACTION_ORDER)], count)

@@ -9,9 +9,13 @@ import pytest
 
 from nightledger.fraud.mart import build_mart, valid_during
 from nightledger.fraud.report import report_days
+from nightledger.fraud.rules import Rule, Screening
+from nightledger.operators.frames import local_frame
 from nightledger.replay.capture import Capture
-from nightledger.schemas import OPEN_END
-from nightledger.storage.tables import TransactionTable
+from nightledger.schemas import ALERT_SCHEMA, OPEN_END, TRANSACTION_SCHEMA
+from nightledger.storage.tables import AppendedTable, TransactionTable
+from nightledger.streaming.alerts import start_behaviour_alerts
+from nightledger.streaming.runner import Progress
 from tests.support import assert_same_rows, plan_of, session_with, write_capture
 
 NOON = datetime(2024, 3, 1, 12)
@@ -78,3 +82,24 @@ def test_a_scanned_batch_is_shuffled_only_if_its_files_would_be_small(capture, t
     table.append(batch, "batch", scanned=True)
     stored = table.read_days([date(2024, 3, 1)])
     assert (stored.count(), len(stored.inputFiles())) == (rows, files)
+
+
+def test_a_batch_is_screened_only_with_the_remembered_uses_within_its_reach(capture, tmp_path):
+    screened = []
+
+    class Watched(Screening):
+        def judge(self, transactions, rules):
+            screened.append({row.trans_id for row in transactions.collect()})
+            return super().judge(transactions, rules)
+
+    spark, inbox, progress = capture.spark, f"{tmp_path}/inbox", Progress(tmp_path / "progress")
+    alerts = AppendedTable(spark, tmp_path / "alerts", ALERT_SCHEMA)
+    earlier = [use("K", NOON - timedelta(hours=1), "home"), use("L", NOON - timedelta(hours=2), "home")]
+    for batch in (earlier, [use("K", NOON, "away"), use("L", NOON, "away")]):
+        local_frame(spark, batch, TRANSACTION_SCHEMA).write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(TRANSACTION_SCHEMA).parquet(inbox)
+        start_behaviour_alerts(
+            stream, Watched(capture.histories), Rule.DIFFERENT_CITIES, alerts, f"{tmp_path}/state", progress
+        ).awaitTermination()
+    assert screened == [{"K home", "L home"}, {"K home", "K away", "L away"}]
+    assert_same_rows(alerts.read().select("trans_id"), [("K away",)])
