@@ -134,7 +134,8 @@ def backtest_limits(
             {minutes} AS limit_minutes,
             coalesce(sum(hits_{index}), 0L) AS hits,
             count(if(hits_{index} > 0, card_num, NULL)) AS cards)""")
-    evidence = screening.judge(transactions, BEHAVIOUR_RULES).where("coalesce(moved_since, guessing_since) IS NOT NULL")
+    judged = screening.anonymous(BEHAVIOUR_RULES).judge(transactions, BEHAVIOUR_RULES)
+    evidence = judged.where("coalesce(moved_since, guessing_since) IS NOT NULL")
     per_card = aggregate(evidence, ["card_num"], *per_card_counts)
     return per_card.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
 

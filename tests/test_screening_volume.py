@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -11,12 +12,13 @@ from nightledger.fraud.mart import build_mart, valid_during
 from nightledger.fraud.report import report_days
 from nightledger.fraud.rules import Rule, Screening
 from nightledger.operators.frames import local_frame
+from nightledger.queries import fraud, fraud_sql
 from nightledger.replay.capture import Capture
-from nightledger.schemas import ALERT_SCHEMA, OPEN_END, TRANSACTION_SCHEMA
+from nightledger.schemas import ALERT_SCHEMA, CLIENTS, OPEN_END, TRANSACTION_SCHEMA
 from nightledger.storage.tables import AppendedTable, TransactionTable
 from nightledger.streaming.alerts import start_behaviour_alerts
 from nightledger.streaming.runner import Progress
-from tests.support import assert_same_rows, plan_of, session_with, write_capture
+from tests.support import assert_matches_sql, assert_same_rows, database_of, plan_of, session_with, write_capture
 
 NOON = datetime(2024, 3, 1, 12)
 LATER = NOON + timedelta(minutes=5)
@@ -55,6 +57,10 @@ def scans_within_span(plan: str) -> int:
     return sum(all(bound in line for bound in bounds) for line in plan.splitlines())
 
 
+def personal_data_read(rows) -> set[str]:
+    return set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: .*", plan_of(rows))))) & set(CLIENTS.attributes)
+
+
 def test_large_histories_are_cut_to_the_span_of_the_transactions(capture):
     clipped = valid_during(capture.histories, capture.transactions)
     assert_same_rows(clipped.cards, [("K", "A", NOON, NOON, False), ("K", "A", LATER, LATER, False)])
@@ -103,3 +109,9 @@ def test_a_batch_is_screened_only_with_the_remembered_uses_within_its_reach(capt
         ).awaitTermination()
     assert screened == [{"K home", "L home"}, {"K home", "K away", "L away"}]
     assert_same_rows(alerts.read().select("trans_id"), [("K away",)])
+
+
+def test_the_backtest_reads_no_personal_data(capture):
+    result = fraud.fraud_threshold_backtest(capture.spark, capture.folder)
+    assert personal_data_read(result) == set()
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.HITS_PER_LIMIT)
