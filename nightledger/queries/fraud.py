@@ -136,7 +136,7 @@ def fraud_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten flagged transactions per day and rule, drawn repeatably at random, to be checked by hand."""
-    return insights.sample_for_review(_hits(Capture(spark, data_dir)))
+    return insights.sample_for_review(_anonymous_hits(Capture(spark, data_dir)))
 
 
 def client_different_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +166,10 @@ def _hits(capture: Capture) -> DataFrame:
     return capture.screening.hits(capture.transactions)
 
 
+def _anonymous_hits(capture: Capture) -> DataFrame:
+    return capture.screening.anonymous().hits(capture.transactions)
+
+
 def _alerts(capture: Capture, rule: Rule) -> DataFrame:
     return capture.screening.hits(capture.transactions, [rule]).selectExpr(*schemas.ALERT_SCHEMA.fieldNames())
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from nightledger.fraud import insights
 from nightledger.fraud.mart import build_mart, valid_during
 from nightledger.fraud.report import report_days
 from nightledger.fraud.rules import Rule, Screening
@@ -115,3 +116,10 @@ def test_the_backtest_reads_no_personal_data(capture):
     result = fraud.fraud_threshold_backtest(capture.spark, capture.folder)
     assert personal_data_read(result) == set()
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.HITS_PER_LIMIT)
+
+
+def test_the_sample_reads_no_names_or_phones(capture, monkeypatch):
+    monkeypatch.setattr(insights, "checkpointed", lambda rows: rows)
+    result = fraud.review_sample(capture.spark, capture.folder)
+    assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
+    assert_same_rows(result.select("event_type"), [("blacklist passport",), ("different cities",)])
