@@ -10,7 +10,7 @@ import pytest
 
 from nightledger.fraud import insights
 from nightledger.fraud.mart import build_mart, valid_during
-from nightledger.fraud.report import report_days
+from nightledger.fraud.report import report_days, report_every_day
 from nightledger.fraud.rules import Rule, Screening
 from nightledger.operators.frames import local_frame
 from nightledger.queries import fraud, fraud_sql
@@ -123,3 +123,9 @@ def test_the_sample_reads_no_names_or_phones(capture, monkeypatch):
     result = fraud.review_sample(capture.spark, capture.folder)
     assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
     assert_same_rows(result.select("event_type"), [("blacklist passport",), ("different cities",)])
+
+
+def test_the_backfill_reads_only_the_versions_of_the_stored_period(capture):
+    result = report_every_day(capture.transactions, capture.screening)
+    assert scans_within_span(plan_of(result)) == 4
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.REPORT_OF_EVERY_DAY)
