@@ -76,10 +76,10 @@ def client_profiles(transactions: DataFrame, screening: Screening) -> DataFrame:
 
 def terminal_hotspots(transactions: DataFrame, screening: Screening, places: int = 10) -> DataFrame:
     """Each city's terminals at which the most cards changed city or guessed amounts."""
-    judged = screening.judge(transactions, BEHAVIOUR_RULES).where("terminal_city IS NOT NULL")
+    judged = screening.anonymous(BEHAVIOUR_RULES).judge(transactions, BEHAVIOUR_RULES)
     hits = " + ".join(rule.column for rule in BEHAVIOUR_RULES)
     terminals = aggregate(
-        judged,
+        judged.where("terminal_city IS NOT NULL"),
         ["terminal_city", "terminal"],
         f"count(DISTINCT if({hits} > 0, card_num, NULL)) AS hit_cards",
         f"sum({hits}) AS hits",

@@ -129,3 +129,9 @@ def test_the_backfill_reads_only_the_versions_of_the_stored_period(capture):
     result = report_every_day(capture.transactions, capture.screening)
     assert scans_within_span(plan_of(result)) == 4
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.REPORT_OF_EVERY_DAY)
+
+
+def test_the_hotspots_read_no_personal_data(capture):
+    result = fraud.terminal_fraud_hotspots(capture.spark, capture.folder)
+    assert personal_data_read(result) == set()
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.TERMINAL_HOTSPOTS)
