@@ -125,7 +125,7 @@ def terminal_fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's hits bundled into episodes that end after a quiet day."""
-    return insights.bundle_cases(_hits(Capture(spark, data_dir)))
+    return insights.bundle_cases(_anonymous_hits(Capture(spark, data_dir)))
 
 
 def fraud_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

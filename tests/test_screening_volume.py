@@ -135,3 +135,10 @@ def test_the_hotspots_read_no_personal_data(capture):
     result = fraud.terminal_fraud_hotspots(capture.spark, capture.folder)
     assert personal_data_read(result) == set()
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.TERMINAL_HOTSPOTS)
+
+
+def test_the_cases_read_no_names_or_phones(capture, monkeypatch):
+    monkeypatch.setattr(insights, "checkpointed", lambda rows: rows)
+    result = fraud.fraud_cases(capture.spark, capture.folder)
+    assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.CASES)
