@@ -53,7 +53,7 @@ def client_profiles(transactions: DataFrame, screening: Screening) -> DataFrame:
     """One line per client with transactions: their activity, and their hits under each rule."""
     counts = [rule.column for rule in ALL_RULES]
     sums = [f"sum({column}) AS {column}" for column in counts]
-    judged = screening.judge(transactions).where("client IS NOT NULL")
+    judged = screening.anonymous().judge(transactions).where("client IS NOT NULL")
     per_card_and_day = aggregate(
         judged.selectExpr("*", f"if({' + '.join(counts)} > 0, trans_date, NULL) AS hit_dt"),
         ["client", "card_num", "to_date(hit_dt) AS hit_day"],

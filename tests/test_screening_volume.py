@@ -142,3 +142,9 @@ def test_the_cases_read_no_names_or_phones(capture, monkeypatch):
     result = fraud.fraud_cases(capture.spark, capture.folder)
     assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.CASES)
+
+
+def test_the_profiles_read_no_names_or_phones(capture):
+    result = fraud.client_fraud_profile(capture.spark, capture.folder)
+    assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.CLIENT_PROFILES)
