@@ -108,7 +108,7 @@ def blacklist_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits by rule, day and city with subtotals, for management."""
-    return insights.summarise_hits(_hits(Capture(spark, data_dir)))
+    return insights.summarise_hits(_anonymous_hits(Capture(spark, data_dir)))
 
 
 def client_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:

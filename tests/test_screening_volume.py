@@ -148,3 +148,9 @@ def test_the_profiles_read_no_names_or_phones(capture):
     result = fraud.client_fraud_profile(capture.spark, capture.folder)
     assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.CLIENT_PROFILES)
+
+
+def test_the_summary_reads_no_names_or_phones(capture):
+    result = fraud.fraud_summary(capture.spark, capture.folder)
+    assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.HIT_TOTALS)
