@@ -15,7 +15,7 @@ from nightledger.fraud.rules import Rule, Screening
 from nightledger.operators.frames import local_frame
 from nightledger.queries import fraud, fraud_sql
 from nightledger.replay.capture import Capture
-from nightledger.schemas import ALERT_SCHEMA, CLIENTS, OPEN_END, TRANSACTION_SCHEMA
+from nightledger.schemas import ALERT_SCHEMA, CLIENTS, HIT_SCHEMA, OPEN_END, TRANSACTION_SCHEMA
 from nightledger.storage.tables import AppendedTable, TransactionTable
 from nightledger.streaming.alerts import start_behaviour_alerts
 from nightledger.streaming.runner import Progress
@@ -154,3 +154,9 @@ def test_the_summary_reads_no_names_or_phones(capture):
     result = fraud.fraud_summary(capture.spark, capture.folder)
     assert personal_data_read(result) == {"passport_num", "passport_valid_to"}
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.HIT_TOTALS)
+
+
+def test_the_hits_read_only_the_versions_of_the_stored_period(capture):
+    result = capture.screening.hits(capture.transactions).select(HIT_SCHEMA.fieldNames())
+    assert scans_within_span(plan_of(result)) == 4
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.ALL_HITS)
