@@ -160,3 +160,9 @@ def test_the_hits_read_only_the_versions_of_the_stored_period(capture):
     result = capture.screening.hits(capture.transactions).select(HIT_SCHEMA.fieldNames())
     assert scans_within_span(plan_of(result)) == 4
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.ALL_HITS)
+
+
+def test_the_city_rule_reads_only_the_versions_of_the_stored_period(capture):
+    result = fraud.fraud_different_cities(capture.spark, capture.folder)
+    assert scans_within_span(plan_of(result)) == 4
+    assert_matches_sql(result, database_of(capture.folder), fraud_sql.CITY_CHANGES)
