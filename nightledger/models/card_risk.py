@@ -34,7 +34,7 @@ _FEATURES = (
 
 def daily_habits(transactions: DataFrame, screening: Screening) -> DataFrame:
     """What each card did on each day. A day's figures depend on nothing later."""
-    judged = screening.judge(transactions.where("card_num IS NOT NULL"), BEHAVIOUR_RULES)
+    judged = screening.anonymous(BEHAVIOUR_RULES).judge(transactions.where("card_num IS NOT NULL"), BEHAVIOUR_RULES)
     counts = (f"count_if({condition}) AS {habit}" for habit, condition in _HABITS.items())
     return aggregate(judged, ["card_num", "to_date(trans_date) AS day"], *counts)
 

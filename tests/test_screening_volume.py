@@ -12,6 +12,7 @@ from nightledger.fraud import insights
 from nightledger.fraud.mart import build_mart, valid_during
 from nightledger.fraud.report import report_days, report_every_day
 from nightledger.fraud.rules import Rule, Screening
+from nightledger.models.card_risk import daily_habits
 from nightledger.operators.frames import local_frame
 from nightledger.queries import fraud, fraud_sql
 from nightledger.replay.capture import Capture
@@ -166,3 +167,9 @@ def test_the_city_rule_reads_only_the_versions_of_the_stored_period(capture):
     result = fraud.fraud_different_cities(capture.spark, capture.folder)
     assert scans_within_span(plan_of(result)) == 4
     assert_matches_sql(result, database_of(capture.folder), fraud_sql.CITY_CHANGES)
+
+
+def test_the_habits_of_cards_read_no_personal_data(capture):
+    habits = daily_habits(capture.transactions, capture.screening)
+    assert personal_data_read(habits) == set()
+    assert_same_rows(habits.select("card_num", "uses", "city_hits"), [("K", 2, 1)])
